@@ -36,7 +36,7 @@ class Text:
     def cleaned(self) -> Column:
         if self.default is None:
             return self.parsed()
-        return F.coalesce(self.parsed(), F.lit(self.default))
+        return F.coalesce(self.name, F.lit(self.default))
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class Number:
         return self.stored_as or f"decimal({self.precision},{self.scale})"
 
     def parsed(self) -> Column:
-        return parse_number(F.col(self.name), self.precision, self.scale)
+        return parse_number(self.name, self.precision, self.scale)
 
     def cleaned(self) -> Column:
         return F.coalesce(self.parsed(), F.lit(0)).cast(self.sql_type)
@@ -68,7 +68,7 @@ class Day:
     sql_type = "date"
 
     def parsed(self) -> Column:
-        return parse_date(F.col(self.name), self.other_formats)
+        return parse_date(self.name, self.other_formats)
 
     def cleaned(self) -> Column:
         return F.coalesce(self.parsed(), utc_date("load_ts"))

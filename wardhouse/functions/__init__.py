@@ -1 +1,5 @@
-"""Column expressions. None of them depends on the session's time zone or ANSI mode."""
+"""Column expressions over named columns. None depends on the session's time zone or ANSI mode.
+
+The larger ones are written as SQL, which reaches the JVM in one call instead of one per operator.
+That matters because a streaming job builds its plans anew for every micro-batch.
+"""

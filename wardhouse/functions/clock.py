@@ -3,26 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SECONDS_PER_MINUTE = 60
-_SECONDS_PER_DAY = 86_400
 
-
-def utc_minute(timestamp: Column | str) -> Column:
+def utc_minute(timestamp: str) -> Column:
     """The first instant of the timestamp's minute."""
-    minutes = F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_MINUTE)
-    return F.timestamp_seconds(minutes * _SECONDS_PER_MINUTE)
+    return F.expr(f"timestamp_seconds(floor(unix_seconds({timestamp}) / 60) * 60)")
 
 
-def utc_date(timestamp: Column | str) -> Column:
+def utc_date(timestamp: str) -> Column:
     """The timestamp's date in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY))
+    return F.expr(f"date_from_unix_date(floor(unix_seconds({timestamp}) / (24 * 60 * 60)))")
 
 
-def date_key(day: Column | str) -> Column:
+def date_key(day: str) -> Column:
     """The date as the integer yyyymmdd."""
-    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
-def year_and_month(day: Column | str) -> tuple[Column, Column]:
+def year_and_month(day: str) -> tuple[Column, Column]:
     """The columns `year` and `month` of a date, for grouping."""
-    return F.year(day).alias("year"), F.month(day).alias("month")
+    return F.expr(f"year({day}) AS year"), F.expr(f"month({day}) AS month")

@@ -8,5 +8,5 @@ MONEY = "decimal(12,2)"
 
 def percentage(part: str, whole: str) -> Column:
     """One count as a percentage of another, half up to two decimals; null if `whole` is 0."""
-    exact = F.try_divide(F.col(part).cast("decimal(19,0)") * 100, whole)
-    return F.round(exact, 2).cast("decimal(5,2)")
+    exact = f"try_divide(CAST({part} AS decimal(19,0)) * 100, {whole})"
+    return F.expr(f"CAST(round({exact}, 2) AS decimal(5,2))")

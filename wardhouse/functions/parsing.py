@@ -14,29 +14,31 @@ _ZERO_MANTISSA = r"^[^1-9eE]*+[eE]"
 _YEAR_MONTH_DAY = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
-def parse_number(text: Column, precision: int = MAX_PRECISION, scale: int = 0) -> Column:
+def parse_number(text: str, precision: int = MAX_PRECISION, scale: int = 0) -> Column:
     """Read an ASCII decimal with optional sign, fraction, exponent and outer spaces.
 
     The value is rounded half away from zero. Other text, and values that do not fit the
     precision, give null.
     """
-    decimal = f"decimal({precision},{scale})"
-    value = text.try_cast(decimal)
     # A cast expands the exponent digit by digit, so one `1e-999999999` would stall its task.
-    exponent = F.regexp_extract(text, _SCIENTIFIC_NUMBER, 1).try_cast("double")
-    reach = F.length(text) + MAX_PRECISION
-    return (
-        F.when(text.rlike(_PLAIN_NUMBER), value)
-        .when(exponent.isNull(), None)
-        .when(text.rlike(_ZERO_MANTISSA) | (exponent < -reach), F.lit(0).cast(decimal))
-        .when(exponent <= reach, value)
+    exponent = f"try_cast(regexp_extract({text}, r'{_SCIENTIFIC_NUMBER}') AS double)"
+    reach = f"(length({text}) + {MAX_PRECISION})"
+    return F.expr(
+        f"""try_cast(
+            CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {text}
+                 WHEN {exponent} IS NULL THEN NULL
+                 WHEN {text} RLIKE r'{_ZERO_MANTISSA}' OR {exponent} < -{reach} THEN '0'
+                 WHEN {exponent} <= {reach} THEN {text}
+            END AS decimal({precision},{scale}))"""
     )
 
 
-def parse_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
+def parse_date(text: str, other_formats: Sequence[str] = ()) -> Column:
     """Read a real date written year-month-day, or else in the first of `other_formats` that fits.
 
     A bare cast would also accept a lone year, padding and trailing text.
     """
-    year_month_day = F.when(text.rlike(_YEAR_MONTH_DAY), text.try_cast("date"))
-    return F.coalesce(year_month_day, *[F.try_to_date(text, layout) for layout in other_formats])
+    day = F.expr(f"CASE WHEN {text} RLIKE r'{_YEAR_MONTH_DAY}' THEN try_cast({text} AS date) END")
+    for layout in other_formats:
+        day = F.coalesce(day, F.try_to_date(text, layout))
+    return day

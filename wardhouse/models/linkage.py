@@ -4,8 +4,8 @@ A row is looked up under ever weaker clues, from all its details down to its nam
 first clue that fits anyone decides. Known patients are reduced to one best candidate per clue
 beforehand, so rows are never paired with all their namesakes.
 
-Confidence is measured, not assumed: every known delivery under these names is treated in turn as
-if its id were missing, to see how often each kind of clue leads back to the right patient.
+Confidence is measured, not assumed: every known delivery is treated in turn as if its id were
+missing, to see how often each kind of clue leads back to the right patient.
 """
 
 from pyspark.sql import DataFrame
@@ -17,13 +17,9 @@ from wardhouse.operators.joins import lookup
 from wardhouse.plans.networks import comparable
 from wardhouse.sources.scratch import materialize
 
-_DETAILS = ("name", "gender", "city", "birth_year")
-_CLUES = (
-    ("name", "gender", "city", "birth_year"),
-    ("name", "birth_year"),
-    ("name", "city"),
-    ("name",),
-)
+# What must agree besides the name, from the strongest clue to the weakest.
+_CLUES = (("gender", "city", "birth_year"), ("birth_year",), ("city",), ())
+_CLUE_KEY = ("clue_name", "clue_rank", "clue_details")
 _OLDEST_AGE = 120
 
 
@@ -34,38 +30,24 @@ def suggest_patients(raw_patients: DataFrame) -> DataFrame:
     row whose name nobody else has gets no suggestion, and confidence 0.
     """
     rows = _with_profile(raw_patients)
-    keyless = materialize(rows.where("patient_id IS NULL"), "keyless-rows")
-    profiles = keyless.where("profile.name IS NOT NULL").select("profile").distinct()
-    names = profiles.selectExpr("profile.name AS shared_name").distinct()
-    keyed = rows.dropna(subset="patient_id").withColumn("shared_name", F.col("profile.name"))
-    namesakes = lookup(keyed, names, ["shared_name"], "left_semi")
-    known = materialize(
-        _clues(namesakes.select("patient_id", "load_ts", "profile").distinct()), "known-clues"
-    )
+    keyless = rows.where("patient_id IS NULL")
+    keyed = rows.where("patient_id IS NOT NULL").select("patient_id", "load_ts", "profile")
+    known = _clues(materialize(keyed.distinct(), "deliveries"))
+
+    per_patient = known.groupBy(*_CLUE_KEY, "patient_id").agg(F.count("*").alias("deliveries"))
+    per_patient = materialize(per_patient, "clues")
+    matches = _best_matches(_clues(keyless.select("profile").distinct()).where("exact"), per_patient)
+    matches = matches.join(F.broadcast(_trials_per_rank(known, per_patient)), "clue_rank", "left")
 
-    per_patient = known.groupBy("clue", "patient_id").agg(
-        F.count("*").alias("deliveries"), F.max("load_ts").alias("last_seen")
-    )
-    per_clue = per_patient.groupBy("clue").agg(
-        F.count("*").alias("candidates"),
-        (F.max("deliveries") / F.sum("deliveries")).alias("lead"),
-        F.max(F.struct("deliveries", "last_seen", "patient_id"))["patient_id"].alias("best"),
-    )
-    matches = (
-        lookup(_clues(profiles).where("exact"), per_clue, ["clue"])
-        .groupBy("profile")
-        .agg(F.min(F.struct("clue.rank", "candidates", "lead", "best")).alias("match"))
-        .select("profile", "match.*")
-        .join(F.broadcast(_reliability(known, per_patient, per_clue)), "rank", "left")
-    )
     reliability = (F.zeroifnull("hits") + 1) / (F.zeroifnull("trials") + 2)
+    descriptions = F.lit([", ".join(("name", *details)) for details in _CLUES])
     return lookup(keyless, matches, ["profile"], "left").select(
         *PATIENTS.attributes,
         "load_ts",
         "source_file",
         F.col("best").alias("suggested_patient_id"),
         F.zeroifnull(reliability * F.col("lead")).alias("confidence"),
-        F.get(F.lit([", ".join(details) for details in _CLUES]), "rank").alias("matched_on"),
+        F.get(descriptions, "clue_rank").alias("matched_on"),
         F.zeroifnull("candidates").alias("candidates"),
     )
 
@@ -73,9 +55,11 @@ def suggest_patients(raw_patients: DataFrame) -> DataFrame:
 def _with_profile(raw_patients: DataFrame) -> DataFrame:
     age = PATIENTS.field("age").parsed().try_cast("int")
     birth_year = F.when(age.between(0, _OLDEST_AGE), F.year(utc_date("load_ts")) - age)
-    gender = F.left(comparable("gender"), F.lit(1))
     profile = F.struct(
-        comparable("name"), gender.alias("gender"), comparable("city"), birth_year.alias("birth_year")
+        comparable("name"),
+        F.left(comparable("gender"), F.lit(1)).alias("gender"),
+        comparable("city"),
+        birth_year.alias("birth_year"),
     )
     return raw_patients.withColumn("profile", profile)
 
@@ -88,26 +72,48 @@ def _clues(rows: DataFrame) -> DataFrame:
     """
     variants = []
     for rank, details in enumerate(_CLUES):
-        complete = F.expr(" AND ".join(f"profile.{name} IS NOT NULL" for name in details))
+        complete = " AND ".join(f"profile.{name} IS NOT NULL" for name in ("name", *details))
         for years_off in (-1, 0, 1) if "birth_year" in details else (0,):
-            values = {name: F.col(f"profile.{name}") for name in details}
-            if years_off:
-                values["birth_year"] += years_off
-            fields = [values.get(name, F.lit(None)).alias(name) for name in _DETAILS]
-            clue = F.when(complete, F.struct(F.lit(rank).alias("rank"), *fields))
-            variants.append(F.struct(clue.alias("clue"), F.lit(years_off == 0).alias("exact")))
-    return rows.select("*", F.inline(F.array(*variants))).dropna(subset="clue")
-
-
-def _reliability(known: DataFrame, per_patient: DataFrame, per_clue: DataFrame) -> DataFrame:
-    """One row per clue `rank`: how often it decided a hidden delivery, and how often rightly."""
-    own = lookup(known.where("exact"), per_patient, ["clue", "patient_id"])
-    still_fits_self = F.col("deliveries") > 1
+            shifted = {"birth_year": f"birth_year + {years_off}"}
+            values = "".join(f", profile.{shifted.get(name, name)}" for name in details)
+            variants.append(
+                f"struct({rank} AS clue_rank, xxhash64({rank}{values}) AS clue_details,"
+                f" {years_off} = 0 AS exact, {complete} AS complete)"
+            )
+    clues = f"inline(array({', '.join(variants)}))"
+    return rows.selectExpr("*", "profile.name AS clue_name", clues).where("complete")
+
+
+def _best_matches(asked: DataFrame, per_patient: DataFrame) -> DataFrame:
+    """Per profile, the most often delivered patient under its strongest clue that fits anyone."""
+    per_clue = (
+        lookup(per_patient, asked.select(*_CLUE_KEY).distinct(), _CLUE_KEY, "left_semi")
+        .groupBy(*_CLUE_KEY)
+        .agg(
+            F.count("*").alias("candidates"),
+            (F.max("deliveries") / F.sum("deliveries")).alias("lead"),
+            F.max(F.struct("deliveries", "patient_id"))["patient_id"].alias("best"),
+        )
+    )
+    return (
+        lookup(asked, per_clue, _CLUE_KEY)
+        .groupBy("profile")
+        .agg(F.min(F.struct("clue_rank", "candidates", "lead", "best")).alias("match"))
+        .select("profile", "match.*")
+    )
+
+
+def _trials_per_rank(known: DataFrame, per_patient: DataFrame) -> DataFrame:
+    """One row per kind of clue: how often it decided a hidden delivery, and how often rightly."""
+    shared = (
+        per_patient.groupBy(*_CLUE_KEY).agg(F.sum("deliveries").alias("total")).where("total > 1")
+    )
+    still_matched = lookup(per_patient, shared, _CLUE_KEY, "left_semi")
+    fits_self = F.when(F.col("deliveries") > 1, F.col("clue_rank"))
     return (
-        lookup(own, per_clue, ["clue"])
-        .where(still_fits_self | (F.col("candidates") > 1))
+        lookup(known.where("exact"), still_matched, [*_CLUE_KEY, "patient_id"])
         .groupBy("patient_id", "load_ts", "profile")
-        .agg(F.min(F.struct("clue.rank", still_fits_self.alias("hit"))).alias("decision"))
-        .groupBy(F.col("decision.rank").alias("rank"))
-        .agg(F.count("*").alias("trials"), F.count_if("decision.hit").alias("hits"))
+        .agg(F.min("clue_rank").alias("clue_rank"), F.min(fits_self).alias("own_rank"))
+        .groupBy("clue_rank")
+        .agg(F.count("*").alias("trials"), F.expr("count_if(own_rank = clue_rank) AS hits"))
     )

@@ -22,15 +22,17 @@ def lookup(
     key to one task. Joining on throwaway copies of the keys meets both. Spark still broadcasts
     `table` when it measures it to be small.
     """
-    copies = [F.greatest(key, key) for key in keys]
-    left = [f"_left_{key}" for key in keys]
-    right = [f"_right_{key}" for key in keys]
+
+    def with_copies(frame: DataFrame, side: str) -> DataFrame:
+        # The optimizer would see through a mere alias.
+        return frame.selectExpr("*", *[f"greatest({key}, {key}) AS {side}{key}" for key in keys])
+
     equals = "<=>" if match_nulls else "="
-    condition = F.expr(" AND ".join(f"`{a}` {equals} `{b}`" for a, b in zip(left, right)))
+    condition = " AND ".join(f"_left_{key} {equals} _right_{key}" for key in keys)
     return (
-        rows.withColumns(dict(zip(left, copies)))
-        .join(table.withColumns(dict(zip(right, copies))).drop(*keys), condition, how)
-        .drop(*left, *right)
+        with_copies(rows, "_left_")
+        .join(with_copies(table, "_right_").drop(*keys), F.expr(condition), how)
+        .drop(*[side + key for side in ("_left_", "_right_") for key in keys])
     )
 
 

@@ -12,28 +12,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.clock import utc_minute
 
-
-def first_winner(columns: Sequence[str]) -> Column:
-    """Aggregate: the winner of the earliest batch, as a struct with `columns` and `load_ts`."""
-    return F.min(_ranked(columns, utc_minute("load_ts").alias("_batch")))
-
-
-def last_winner(columns: Sequence[str]) -> Column:
-    """Aggregate: the winner of the latest batch, as a struct with `columns` and `load_ts`."""
-    return F.min(_ranked(columns))
+def winners_per_key(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Per key, the winners of its `first` and its `last` batch, and any further `aggregates`.
+
+    Each winner is a struct that holds `columns` and `load_ts`.
+    """
+    values = ", ".join(f"{column} IS NULL AS _{column}_last, {column}" for column in columns)
+    within_batch = f"-unix_micros(load_ts) AS _newest_first, {values}, load_ts"
+    ranked = rows.selectExpr(
+        "*",
+        f"struct(floor(unix_seconds(load_ts) / 60) AS _minute, {within_batch}) AS first",
+        f"struct({within_batch}) AS last",
+        # Spark sorts to take the minimum of a struct, and sorts by a number faster than by text.
+        f"xxhash64({', '.join(keys)}) AS _hash",
+    )
+    return (
+        ranked.groupBy("_hash", *keys)
+        .agg(F.expr("min(first) AS first"), F.expr("min(last) AS last"), *aggregates)
+        .drop("_hash")
+    )
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """`keys`, `columns` and `load_ts` of each key's last winner."""
-    chosen = [f"_winner.{column}" for column in (*columns, "load_ts")]
-    return rows.groupBy(*keys).agg(last_winner(columns).alias("_winner")).select(*keys, *chosen)
-
-
-def _ranked(columns: Sequence[str], *leading: Column) -> Column:
-    """A struct that carries the row and sorts the winner first."""
-    parts = [*leading, F.expr("-unix_micros(load_ts) AS _newest_first")]
-    for column in columns:
-        parts += [F.expr(f"`{column}` IS NULL AS `_{column}_last`"), column]
-    return F.struct(*parts, "load_ts")
+    chosen = [f"last.{column}" for column in (*columns, "load_ts")]
+    return winners_per_key(rows, keys, columns).selectExpr(*keys, *chosen)

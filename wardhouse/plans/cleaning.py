@@ -12,7 +12,7 @@ from wardhouse.feeds import ErrorRule, Feed
 from wardhouse.functions.clock import utc_minute
 from wardhouse.operators.joins import union_all
 from wardhouse.operators.merge import Update, overwrite
-from wardhouse.operators.winners import first_winner, last_winner, latest_per_key
+from wardhouse.operators.winners import latest_per_key, winners_per_key
 
 RawRows = Mapping[Feed, DataFrame]
 
@@ -40,16 +40,7 @@ def typed(feed: Feed, rows: DataFrame, *extra: Column | str) -> DataFrame:
 
 def first_and_last(feed: Feed, raw: DataFrame, *aggregates: Column) -> DataFrame:
     """Per id, the raw winners of its `first` and its `last` batch as structs, in one shuffle."""
-    return (
-        accepted(feed, raw)
-        .where(f"{feed.key} IS NOT NULL")
-        .groupBy(feed.key)
-        .agg(
-            first_winner(feed.attributes).alias("first"),
-            last_winner(feed.attributes).alias("last"),
-            *aggregates,
-        )
-    )
+    return winners_per_key(_keyed(feed, raw), [feed.key], feed.attributes, *aggregates)
 
 
 def validate(feed: Feed, raw: DataFrame) -> DataFrame:
@@ -61,7 +52,7 @@ def validate(feed: Feed, raw: DataFrame) -> DataFrame:
     """
     from_last = {*feed.updated, "load_ts"} if feed.updated else set()
     columns = [*feed.attributes, "load_ts"]
-    rows = first_and_last(feed, raw).select(
+    rows = first_and_last(feed, raw).selectExpr(
         feed.key, *[f"{'last' if name in from_last else 'first'}.{name}" for name in columns]
     )
     if feed.required != feed.key:
@@ -81,14 +72,12 @@ def validate_keeping_duplicates(raw: RawRows) -> Validated:
 
 def validate_as_one_batch(feed: Feed, raw: DataFrame) -> DataFrame:
     """Each id's newest row, as when a backlog is taken in at once."""
-    keyed = accepted(feed, raw).where(f"{feed.key} IS NOT NULL")
-    return typed(feed, latest_per_key(keyed, [feed.key], feed.attributes))
+    return typed(feed, latest_per_key(_keyed(feed, raw), [feed.key], feed.attributes))
 
 
 def validate_each_batch(feed: Feed, raw: DataFrame) -> DataFrame:
     """Each id's winner in every batch that holds it: at most one row per id and minute."""
-    keyed = accepted(feed, raw).where(f"{feed.key} IS NOT NULL")
-    batched = keyed.withColumn("batch", utc_minute("load_ts"))
+    batched = _keyed(feed, raw).withColumn("batch", utc_minute("load_ts"))
     return typed(feed, latest_per_key(batched, [feed.key, "batch"], feed.attributes))
 
 
@@ -154,6 +143,10 @@ def row_accounts(raw: RawRows, validated: Mapping[Feed, DataFrame], errors: Data
     )
 
 
+def _keyed(feed: Feed, raw: DataFrame) -> DataFrame:
+    return raw.where(f"{feed.required} IS NOT NULL AND {feed.key} IS NOT NULL")
+
+
 def _breaks(feed: Feed, rule: ErrorRule) -> Column:
     return reduce(operator.or_, [feed.field(name).parsed().isNull() for name in rule.checked])
 

@@ -8,6 +8,8 @@ Appointments and bills are reduced to days before any join, and diseases are att
 first, so the fan-out is the last step and its rows are never shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ PATIENT_DAY = ("patient_id", "date_sk")
 def fact_by_business_keys(validated: Validated, calendar: Calendar = Calendar()) -> DataFrame:
     """The fact, keyed by patient id, doctor id, day and disease name."""
     patients = _with_diagnoses(validated.patients.select("patient_id"), _diseases(validated.medical))
-    visits = _with_billing(_visits(validated.appointments, calendar), validated.billing, calendar)
+    visits = _billed_visits(validated, calendar)
     return _of_known(visits, patients, validated.doctors.select("doctor_id")).select(
         *FACT_KEY, *MEASURES
     )
@@ -51,7 +53,7 @@ def fact_by_surrogate_keys(
         dim_patient.where("is_current").select("patient_id", "patient_sk"), diagnoses
     )
     doctors = dim_doctor.where("is_current").select("doctor_id", "doctor_sk")
-    visits = _with_billing(_visits(validated.appointments, calendar), validated.billing, calendar)
+    visits = _billed_visits(validated, calendar)
     fact = _of_known(visits, patients, doctors)
     return with_fresh_keys(
         fact.select("patient_sk", "doctor_sk", "date_sk", "diagnosis_sk", *MEASURES), "fact_sk"
@@ -60,7 +62,7 @@ def fact_by_surrogate_keys(
 
 def fact_without_diagnosis(validated: Validated, calendar: Calendar = Calendar()) -> DataFrame:
     """The fact at patient, doctor and day grain, in which every appointment counts once."""
-    visits = _with_billing(_visits(validated.appointments, calendar), validated.billing, calendar)
+    visits = _billed_visits(validated, calendar)
     patients, doctors = validated.patients.select("patient_id"), validated.doctors.select("doctor_id")
     return _of_known(visits, patients, doctors).select(*VISIT_KEY, *MEASURES)
 
@@ -81,29 +83,44 @@ def fact_with_copies(duplicated: Validated, calendar: Calendar = Calendar()) ->
     )
     patients = _with_diagnoses(copies(duplicated.patients, "patient_id", "patient_rows"), diagnoses)
     doctors = copies(duplicated.doctors, "doctor_id", "doctor_rows")
-    visits = _visits(duplicated.appointments, calendar, ids_repeat=True)
-    return _of_known(_with_billing(visits, duplicated.billing, calendar), patients, doctors).selectExpr(
+    visits = _billed_visits(duplicated, calendar, ids_repeat=True)
+    return _of_known(visits, patients, doctors).selectExpr(
         *FACT_KEY, *MEASURES, "patient_rows * doctor_rows * coalesce(flags, 1) AS copies"
     )
 
 
-def allocated_revenue(fact: DataFrame) -> DataFrame:
+def allocated_revenue(validated: Validated, calendar: Calendar = Calendar()) -> DataFrame:
     """Split each patient-day's billing evenly over its fact rows, to the cent.
 
-    The row with the smallest doctor id and disease name also gets what does not divide.
+    The row with the smallest doctor id and disease name also gets what does not divide. A
+    patient-day's rows are its doctors times its diseases, so both are counted before the fan-out.
     """
-    place = F.struct("doctor_id", "disease_name")
-    days = fact.groupBy(*PATIENT_DAY).agg(
-        F.count("*").alias("shares"), F.min(place).alias("first_place")
-    )
-    cents = (F.col("billing_amount") * 100).cast("bigint")
-    remainder = F.when(place == F.col("first_place"), cents % F.col("shares")).otherwise(0)
-    allocated = F.call_function("div", cents, F.col("shares")) + remainder
-    return lookup(fact, days, PATIENT_DAY).select(
-        *FACT_KEY,
-        "billing_amount",
-        "shares",
-        (allocated.cast("decimal(19,0)") / 100).cast(MONEY).alias("allocated_amount"),
+
+    def with_count_and_first(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
+        summary = rows.groupBy(*group).agg(
+            F.count(column).alias(f"{column}s"), F.min(column).alias(f"first_{column}")
+        )
+        return lookup(rows, summary, group)
+
+    visits = lookup(_billed_visits(validated, calendar), validated.doctors, ["doctor_id"], "left_semi")
+    visits = with_count_and_first(visits, PATIENT_DAY, "doctor_id")
+    diseases = with_count_and_first(_diseases(validated.medical), ["patient_id"], "disease_name")
+    patients = _with_diagnoses(validated.patients.select("patient_id"), diseases)
+    return (
+        lookup(visits, patients, ["patient_id"])
+        .selectExpr(
+            "*",
+            "doctor_ids * coalesce(disease_names, 1) AS shares",
+            "bigint(billing_amount * 100) AS cents",
+            "doctor_id = first_doctor_id AND disease_name <=> first_disease_name AS is_first",
+        )
+        .selectExpr(
+            *FACT_KEY,
+            "billing_amount",
+            "shares",
+            f"CAST((cents div shares + if(is_first, cents % shares, 0)) * 0.01 AS {MONEY})"
+            " AS allocated_amount",
+        )
     )
 
 
@@ -132,25 +149,29 @@ def _visits(appointments: DataFrame, calendar: Calendar, ids_repeat: bool = Fals
     booked = F.count_distinct("appointment_id") if ids_repeat else F.count("*")
     return (
         appointments.where(calendar.covers("appointment_date"))
-        .groupBy("patient_id", "doctor_id", "appointment_date")
+        .groupBy("patient_id", "doctor_id", date_key("appointment_date").alias("date_sk"))
         .agg(
             booked.alias("appointment_count"),
             F.count_if(F.col("status") == NO_SHOW).alias("no_show_count"),
         )
-        .withColumn("date_sk", date_key("appointment_date"))
     )
 
 
-def _with_billing(visits: DataFrame, billing: DataFrame, calendar: Calendar) -> DataFrame:
-    """Add the patient's total of the day: 0 without bills, null if the type cannot hold it."""
+def _billed_visits(validated: Validated, calendar: Calendar, ids_repeat: bool = False) -> DataFrame:
+    """Visits with the patient's total of the day: 0 without bills, null if it is too large.
+
+    Both sides are aggregates, so a patient-day brings at most one row per doctor to the join, and
+    a query that reads no amount skips the bills altogether.
+    """
     totals = (
-        billing.where(calendar.covers("billing_date"))
-        .groupBy("patient_id", "billing_date")
+        validated.billing.where(calendar.covers("billing_date"))
+        .groupBy("patient_id", date_key("billing_date").alias("date_sk"))
         .agg(F.sum("amount").alias("total"))
-        .select("patient_id", date_key("billing_date").alias("date_sk"), "total")
     )
-    return lookup(visits, totals, PATIENT_DAY, "left").withColumn(
-        "billing_amount", F.zeroifnull("total").try_cast(MONEY)
+    return (
+        _visits(validated.appointments, calendar, ids_repeat)
+        .join(totals, list(PATIENT_DAY), "left")
+        .withColumn("billing_amount", F.zeroifnull("total").try_cast(MONEY))
     )
 
 

@@ -4,6 +4,7 @@ They state what a query returns with no regard for speed, and the tests hold the
 them. A file may build on other files by naming them in a first line like `-- uses: a, b`.
 """
 
+from functools import cache
 from importlib.resources import files
 
 _USES = "-- uses:"
@@ -15,9 +16,13 @@ def definition(name: str) -> str:
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
+def has_definition(name: str) -> bool:
+    return name in _texts()
+
+
 def _steps(name: str) -> dict[str, str]:
     """The texts of a definition and of all that it builds on, each after those it uses."""
-    sql = _text(name)
+    sql = _texts()[name]
     heading = sql.partition("\n")[0]
     steps = {}
     if heading.startswith(_USES):
@@ -26,9 +31,12 @@ def _steps(name: str) -> dict[str, str]:
     return steps | {name: sql}
 
 
-def _text(name: str) -> str:
-    for area in files(__package__).iterdir():
-        file = area / f"{name}.sql"
-        if area.is_dir() and file.is_file():
-            return file.read_text(encoding="utf-8").strip()
-    raise LookupError(f"no SQL definition named {name}")
+@cache
+def _texts() -> dict[str, str]:
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8").strip()
+        for area in files(__package__).iterdir()
+        if area.is_dir()
+        for file in area.iterdir()
+        if file.name.endswith(".sql")
+    }

@@ -43,7 +43,7 @@ def fact_keeping_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_allocated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient-day's billing split over its fact rows, so that revenue adds up."""
-    return facts.allocated_revenue(facts.fact_by_business_keys(all_validated(spark, data_dir)))
+    return facts.allocated_revenue(all_validated(spark, data_dir))
 
 
 def fact_changes_since_run(
