@@ -27,10 +27,10 @@ def test_a_failed_transaction_leaves_no_trace(spark, store):
     store.replace(LEFT, spark.range(1))
     with pytest.raises(ZeroDivisionError), store.transaction() as transaction:
         transaction.replace(LEFT, spark.range(5))
-        transaction.record_progress("stream", 3)
+        transaction.mark("stream", 3)
         raise ZeroDivisionError
     assert rows(store.read(LEFT)) == bag([(0,)])
-    assert store.snapshot().progress == {}
+    assert store.snapshot().marks == {}
 
 
 def test_the_slower_of_two_writers_fails(spark, store):

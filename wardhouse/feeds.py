@@ -33,11 +33,6 @@ class Text:
     def parsed(self) -> Column:
         return F.col(self.name)
 
-    def cleaned(self) -> Column:
-        if self.default is None:
-            return self.parsed()
-        return F.coalesce(self.name, F.lit(self.default))
-
 
 @dataclass(frozen=True)
 class Number:
@@ -123,6 +118,15 @@ class Feed:
     def attributes(self) -> list[str]:
         return self.columns[1:]
 
+    @property
+    def typed_fields(self) -> list[Number | Day]:
+        return [field for field in self.fields if not isinstance(field, Text)]
+
+    @property
+    def text_defaults(self) -> dict[str, str]:
+        texts = [field for field in self.fields if isinstance(field, Text)]
+        return {text.name: text.default for text in texts if text.default is not None}
+
     @property
     def never_updated(self) -> list[str]:
         return [name for name in self.attributes if name not in self.updated]

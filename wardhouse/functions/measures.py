@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(12,2)"
+REVENUE = "decimal(22,2)"
 
 
 def percentage(part: str, whole: str) -> Column:

@@ -17,6 +17,7 @@ from wardhouse.plans.cleaning import (
     validate,
     validate_as_one_batch,
     validate_corrections,
+    with_delivery_count,
 )
 from wardhouse.session import in_parallel
 from wardhouse.sources.scratch import materialize
@@ -28,10 +29,11 @@ def read_validated(snapshot: Snapshot, feeds: tuple[Feed, ...]) -> Validated:
     return Validated(**{feed.name: snapshot.read(feed.validated_table) for feed in feeds})
 
 
-def clean(transaction: Transaction, batch: RawRows) -> None:
-    """Log the batch's errors and merge its rows. A logged row that has its id is still loaded."""
-    steps = [partial(step, transaction, batch) for step in (log_errors, merge_feeds)]
-    in_parallel(transaction.spark, steps)
+def clean(transaction: Transaction, batch: RawRows) -> dict[Feed, DataFrame]:
+    """Log the batch's errors and run `merge_feeds`. A logged row that has its id is still loaded."""
+    steps = [partial(step, transaction, batch) for step in (merge_feeds, log_errors)]
+    merged, _ = in_parallel(transaction.spark, steps)
+    return merged
 
 
 def log_errors(transaction: Transaction, batch: RawRows) -> None:
@@ -47,7 +49,7 @@ def merge_feeds(transaction: Transaction, batch: RawRows) -> dict[Feed, DataFram
 
 
 def merge_feed(transaction: Transaction, feed: Feed, raw: DataFrame) -> DataFrame:
-    """Merge raw rows into the feed's validated table; return the incoming rows that took effect.
+    """Merge raw rows into the feed's validated table; return the rows it added or replaced.
 
     An insert-only table is appended to, and only its key column is read.
     """
@@ -56,7 +58,7 @@ def merge_feed(transaction: Transaction, feed: Feed, raw: DataFrame) -> DataFram
     if not feed.updated:
         return transaction.append(table, unseen(stored, incoming, feed.key))
     transaction.replace(table, upsert(stored, incoming, feed.key, updates(feed)))
-    return incoming
+    return incoming.unionByName(stored.join(incoming, feed.key, "left_semi"))
 
 
 def catch_up(transaction: Transaction, feed: Feed, backlog: DataFrame) -> DataFrame:
@@ -69,10 +71,8 @@ def catch_up(transaction: Transaction, feed: Feed, backlog: DataFrame) -> DataFr
 
 def apply_appointment_corrections(transaction: Transaction, batch: RawRows) -> None:
     """Keep each appointment's latest delivery, its first status and its number of deliveries."""
-    feed = APPOINTMENTS.in_update_mode()
-    incoming = validate_corrections(
-        feed, batch[APPOINTMENTS], "status", deliveries=F.count_distinct("load_ts")
-    )
+    feed, raw = APPOINTMENTS.in_update_mode(), batch[APPOINTMENTS]
+    incoming = with_delivery_count(validate_corrections(feed, raw, "status"), feed, raw)
     stored = transaction.read(CORRECTED_APPOINTMENTS)
     merged = upsert(stored, incoming, feed.key, {**updates(feed), "deliveries": operator.add})
     transaction.replace(CORRECTED_APPOINTMENTS, merged)

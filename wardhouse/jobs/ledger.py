@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 
+from pyspark.sql import functions as F
+
 from wardhouse.plans.cleaning import RawRows
 from wardhouse.plans.monitoring import deliveries, unconsumed
 from wardhouse.session import in_parallel
@@ -14,14 +16,17 @@ BatchJob = Callable[[Transaction, RawRows], object]
 def pending(snapshot: Snapshot, raw: RawRows) -> RawRows:
     """The rows that the next run would take. Looking consumes nothing."""
     consumed = snapshot.read(CONSUMED_FILES)
-    return {feed: unconsumed(feed, rows, consumed) for feed, rows in raw.items()}
+    return {
+        feed: unconsumed(rows.withColumn("feed", F.lit(feed.name)), consumed).drop("feed")
+        for feed, rows in raw.items()
+    }
 
 
 def consume(store: TableStore, raw: RawRows, job: BatchJob) -> bool:
     """Run `job` on the feeds that have pending rows; say whether there were any.
 
     The files of `raw` and the record are both fixed when the run starts, so every step of the job
-    sees the same rows. They count as consumed only once the transaction ends, after all writes.
+    sees the same rows.
     """
     with store.transaction() as transaction:
         batch = raw
@@ -30,11 +35,16 @@ def consume(store: TableStore, raw: RawRows, job: BatchJob) -> bool:
             idle = in_parallel(store.spark, [rows.isEmpty for rows in batch.values()])
             batch = {feed: batch[feed] for feed, is_idle in zip(batch, idle) if not is_idle}
         if batch:
-            in_parallel(
-                store.spark,
-                [
-                    lambda: job(transaction, batch),
-                    lambda: transaction.append(CONSUMED_FILES, deliveries(batch)),
-                ],
-            )
+            apply_and_record(transaction, batch, job)
     return bool(batch)
+
+
+def apply_and_record(transaction: Transaction, batch: RawRows, job: BatchJob) -> None:
+    """Run `job` on pending rows. They count as consumed once the transaction ends, after all writes."""
+    in_parallel(
+        transaction.spark,
+        [
+            lambda: job(transaction, batch),
+            lambda: transaction.append(CONSUMED_FILES, deliveries(batch)),
+        ],
+    )

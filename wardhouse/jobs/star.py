@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from wardhouse.feeds import Feed
 from wardhouse.operators.joins import lookup
+from wardhouse.operators.keys import with_fresh_keys
 from wardhouse.operators.scd import merge_versions
 from wardhouse.plans.cleaning import Validated
 from wardhouse.plans.dimensions import (
@@ -18,10 +19,11 @@ from wardhouse.plans.dimensions import (
     merge_patients,
     patient_versions,
 )
-from wardhouse.plans.facts import fact_by_surrogate_keys
+from wardhouse.plans.facts import fact_by_surrogate_keys, narrowed, of_patients
 from wardhouse.plans.kpis import Star
 from wardhouse.session import in_parallel
 from wardhouse.settings import Calendar
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.store import Snapshot, Transaction
 from wardhouse.tables import DIM_DATE, DIM_DIAGNOSIS, DIM_DOCTOR, DIM_PATIENT, FACT_HEALTHCARE
 
@@ -63,21 +65,38 @@ def merge_patient_batches(
     """
     settled = patients.select(feed.key, *feed.never_updated)
     versions = patient_versions(raw_patients, feed).drop(*feed.never_updated)
-    return merge_versions(stored, lookup(versions, settled, [feed.key]), PATIENT_VERSIONING)
+    versions = materialize(lookup(versions, settled, [feed.key]), "patient-versions")
+    return merge_versions(stored, versions, PATIENT_VERSIONING)
 
 
 def load_star(
-    transaction: Transaction, validated: Validated, updated: Dimensions, calendar: Calendar = Calendar()
+    transaction: Transaction,
+    validated: Validated,
+    updated: Dimensions,
+    calendar: Calendar = Calendar(),
+    affected: DataFrame | None = None,
 ) -> None:
     """Write the calendar and the `updated` dimensions, then replace the fact.
 
     The fact is built from the dimensions as read back, so each key in it is one that was stored.
+    If `affected` lists the only patients whose rows can have changed since the last load, the rows
+    of all others are copied instead of being computed again.
     """
-    contents = [(DIM_DATE, calendar_days(transaction.spark, calendar)), *zip(DIMENSION_TABLES, updated)]
-    writes = [partial(transaction.replace, table, rows) for table, rows in contents if rows is not None]
-    in_parallel(transaction.spark, writes)
-    fact = fact_by_surrogate_keys(validated, *read_dimensions(transaction), calendar)
-    transaction.replace(FACT_HEALTHCARE, fact)
+    contents = list(zip(DIMENSION_TABLES, updated))
+    span = f"{calendar.start}/{calendar.end}"
+    if transaction.marks.get(DIM_DATE.name) != span:
+        contents.append((DIM_DATE, calendar_days(transaction.spark, calendar)))
+        transaction.mark(DIM_DATE.name, span)
+        affected = None
+    in_parallel(
+        transaction.spark,
+        [partial(transaction.replace, table, rows) for table, rows in contents if rows is not None],
+    )
+    if affected is None:
+        fact = fact_by_surrogate_keys(validated, *read_dimensions(transaction), calendar)
+    else:
+        fact = _patched_fact(transaction, validated, affected, calendar)
+    transaction.replace(FACT_HEALTHCARE, with_fresh_keys(fact, "fact_sk"))
 
 
 def resolved_fact(snapshot: Snapshot) -> DataFrame:
@@ -87,3 +106,16 @@ def resolved_fact(snapshot: Snapshot) -> DataFrame:
     fact = lookup(fact, patient.select("patient_sk", "patient_id", "city"), ["patient_sk"])
     fact = lookup(fact, doctor.select("doctor_sk", "doctor_id", "specialization"), ["doctor_sk"])
     return lookup(fact, diagnosis, ["diagnosis_sk"], "left")
+
+
+def _patched_fact(
+    snapshot: Snapshot, validated: Validated, affected: DataFrame, calendar: Calendar
+) -> DataFrame:
+    # Once stored, the two lists have a known size, so the large tables are filtered in place.
+    patient, doctor, diagnosis = read_dimensions(snapshot)
+    affected = materialize(affected, "affected-patients")
+    versions = materialize(of_patients(patient, affected), "affected-versions")
+    stored = snapshot.read(FACT_HEALTHCARE).drop("fact_sk")
+    return lookup(stored, versions.select("patient_sk"), ["patient_sk"], "left_anti").unionByName(
+        fact_by_surrogate_keys(narrowed(validated, affected), versions, doctor, diagnosis, calendar)
+    )

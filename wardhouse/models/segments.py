@@ -1,7 +1,5 @@
 """Patient segments: k-means on visits, no-shows, billing and diseases."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,7 +8,6 @@ from pyspark.sql import functions as F
 from wardhouse.feeds import NO_SHOW
 from wardhouse.plans.cleaning import Validated
 from wardhouse.plans.operations import charges
-from wardhouse.session import in_parallel
 from wardhouse.sources.scratch import materialize
 
 MEASURES = ("visits", "no_shows", "billed", "diseases")
@@ -32,8 +29,8 @@ def patient_measures(validated: Validated) -> DataFrame:
     return patients.fillna(0)
 
 
-def with_segments(measures: DataFrame, segments: int = 4, starts: int = 4) -> DataFrame:
-    """Add each patient's `segment`, from the best of several k-means runs.
+def with_segments(measures: DataFrame, segments: int = 4) -> DataFrame:
+    """Add each patient's `segment`.
 
     Coordinates are the standardized logarithms of one plus each measure.
     """
@@ -47,13 +44,9 @@ def with_segments(measures: DataFrame, segments: int = 4, starts: int = 4) -> Da
         F.count("*").alias("patients"),
     )
     cells = materialize(cells.select("features", "patients"), "patient-cells")
-    runs = [
-        partial(KMeans(k=segments, weightCol="patients", predictionCol="segment", seed=seed).fit, cells)
-        for seed in range(starts)
-    ]
-    best = min(in_parallel(measures.sparkSession, runs), key=lambda model: model.summary.trainingCost)
+    model = KMeans(k=segments, weightCol="patients", predictionCol="segment", seed=0).fit(cells)
     points = measures.withColumn("features", array_to_vector(F.array(*coordinates)))
-    return best.transform(points).drop("features")
+    return model.transform(points).drop("features")
 
 
 def _standardized(measures: DataFrame) -> list[Column]:

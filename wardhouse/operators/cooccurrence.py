@@ -15,22 +15,18 @@ def shared_pairs(memberships: DataFrame, basket: str, item: str, wide_above: int
     asked about pairs that some other basket holds too, since no other pair can reach 2.
     """
     rows = memberships.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-    rows = _with_shared_items(rows)
-    wide = rows.groupBy("basket").count().where(F.col("count") > wide_above).select("basket")
-    wide = materialize(wide, "wide-baskets")
+    shared_items = rows.groupBy("item").count().where("count > 1")
+    rows = lookup(rows, shared_items, ["item"], "left_semi")
+    widths = rows.groupBy("basket").agg(F.count("*").alias("width"))
+    wide = materialize(widths.where(F.col("width") > wide_above), "wide-baskets")
 
     if wide.isEmpty():
         return _narrow_pairs(rows).where("baskets > 1")
     narrow_pairs = _narrow_pairs(lookup(rows, wide, ["basket"], "left_anti"))
-    wide_pairs = _wide_pairs(lookup(rows, wide, ["basket"], "left_semi"), narrow_pairs)
+    wide_pairs = _wide_pairs(lookup(rows, wide, ["basket"]), narrow_pairs)
     return _summed(union_all([narrow_pairs, wide_pairs])).where("baskets > 1")
 
 
-def _with_shared_items(rows: DataFrame) -> DataFrame:
-    shared = rows.groupBy("item").count().where("count > 1").select("item")
-    return lookup(rows, shared, ["item"], "left_semi")
-
-
 def _narrow_pairs(rows: DataFrame) -> DataFrame:
     contents = (
         rows.groupBy("basket")
@@ -47,8 +43,15 @@ def _narrow_pairs(rows: DataFrame) -> DataFrame:
 
 
 def _wide_pairs(rows: DataFrame, narrow_pairs: DataFrame) -> DataFrame:
-    """A row for each wide basket and candidate pair that it holds."""
-    overlap = _with_shared_items(rows)
+    """A row for each wide basket and candidate pair that it holds.
+
+    A pair found in wide baskets alone is proposed by the narrower of them, from just the items
+    that a wider one has too.
+    """
+    size = F.struct("width", "basket")
+    widest = rows.groupBy("item").agg(F.max(size).alias("widest"))
+    overlap = lookup(rows, widest, ["item"]).where(size < F.col("widest")).select("basket", "item")
+    rows = rows.drop("width")
     among_wide = lookup(
         overlap.toDF("basket", "item_a"), overlap.toDF("basket", "item_b"), ["basket"]
     ).where("item_a < item_b")

@@ -1,6 +1,7 @@
 """Merges as pure functions from a stored table and incoming rows.
 
-Keys are unique on both sides of every join here, so none of them can be skewed.
+The stored table is only ever filtered by the incoming keys. When those are few, Spark broadcasts
+them, and the table is scanned but not shuffled.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -23,7 +24,8 @@ def overwrite(_stored: Column, incoming: Column) -> Column:
 
 def unseen(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """What an insert-only merge adds. A null key matches nothing, so such rows are always new."""
-    return lookup(incoming, stored.select(key), [key], "left_anti")
+    seen = stored.select(key).join(incoming.select(key), key, "left_semi")
+    return lookup(incoming, seen, [key], "left_anti")
 
 
 def upsert(
@@ -35,19 +37,18 @@ def upsert(
     value; the other columns keep their stored values.
     """
     columns = [column for column in stored.columns if column != key]
-    old, new = F.col("_old"), F.col("_new")
-    is_new, is_untouched = old.isNull(), new.isNull()
+    is_new = F.isnull("_old")
 
     def merged(column: str) -> Column:
-        before, after = F.col(f"_old.{column}"), F.col(f"_new.{column}")
+        before, after = F.col(f"_old.{column}"), F.col(column)
         on_match = updates[column](before, after) if column in updates else before
-        return F.when(is_new, after).when(is_untouched, before).otherwise(on_match).alias(column)
+        return F.when(is_new, after).otherwise(on_match).alias(column)
 
-    action = F.when(is_new, INSERTED).when(is_untouched, KEPT).otherwise(UPDATED)
-    return (
-        stored.select(key, F.struct(*columns).alias("_old"))
-        .join(incoming.select(key, F.struct(*columns).alias("_new")), key, "full_outer")
-        .select(key, *map(merged, columns), action.alias("action"))
+    kept, matched = [stored.join(incoming.select(key), key, how) for how in ("anti", "semi")]
+    written = incoming.join(matched.select(key, F.struct(*columns).alias("_old")), key, "left")
+    action = F.when(is_new, INSERTED).otherwise(UPDATED)
+    return kept.withColumn("action", F.lit(KEPT)).unionByName(
+        written.select(key, *map(merged, columns), action.alias("action"))
     )
 
 

@@ -73,8 +73,6 @@ def merge_versions(stored: DataFrame, versions: DataFrame, versioning: Versionin
     without incoming versions pass unchanged, the closed rows without a shuffle.
     """
     key, tracked = versioning.business_key, versioning.tracked
-    current = stored.where("is_current")
-
     firsts = versions.where("version_no = 1").select(
         key,
         F.struct(*tracked).alias("_incoming"),
@@ -83,12 +81,12 @@ def merge_versions(stored: DataFrame, versions: DataFrame, versioning: Versionin
     )
     agrees = F.struct(*tracked).eqNullSafe(F.col("_incoming"))
     closes_on = F.when(agrees, F.col("_ends")).otherwise(F.col("_starts"))
-    carried = lookup(current, firsts, [key], "left").withColumns(
+    carried = lookup(stored.where("is_current"), firsts, [key], "left").withColumns(
         {"end_date": F.coalesce(closes_on, "end_date"), "is_current": closes_on.isNull()}
     )
 
-    stand_ins = current.select(key, *tracked, F.lit(1).alias("version_no")).distinct()
-    opened = lookup(versions, stand_ins, stand_ins.columns, "left_anti", match_nulls=True).select(
+    stand_ins = carried.where(agrees).selectExpr(key, "1 AS version_no").distinct()
+    opened = lookup(versions, stand_ins, [key, "version_no"], "left_anti").select(
         *[column for column in stored.columns if column != versioning.surrogate_key]
     )
     return union_all(

@@ -9,14 +9,12 @@ shuffle, several winners share one shuffle, and a query that needs only the keys
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def winners_per_key(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *aggregates: Column
-) -> DataFrame:
-    """Per key, the winners of its `first` and its `last` batch, and any further `aggregates`.
+def winners_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key, the winners of its `first` and its `last` batch.
 
     Each winner is a struct that holds `columns` and `load_ts`.
     """
@@ -31,7 +29,7 @@ def winners_per_key(
     )
     return (
         ranked.groupBy("_hash", *keys)
-        .agg(F.expr("min(first) AS first"), F.expr("min(last) AS last"), *aggregates)
+        .agg(F.expr("min(first) AS first"), F.expr("min(last) AS last"))
         .drop("_hash")
     )
 

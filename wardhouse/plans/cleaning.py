@@ -32,15 +32,9 @@ def accepted(feed: Feed, raw: DataFrame) -> DataFrame:
     return raw.where(f"{feed.required} IS NOT NULL")
 
 
-def typed(feed: Feed, rows: DataFrame, *extra: Column | str) -> DataFrame:
-    """Parse each field and fill in its default. Text is never trimmed or case-folded."""
-    cleaned = [field.cleaned().alias(field.name) for field in feed.fields]
-    return rows.select(*cleaned, "load_ts", *extra)
-
-
-def first_and_last(feed: Feed, raw: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per id, the raw winners of its `first` and its `last` batch as structs, in one shuffle."""
-    return winners_per_key(_keyed(feed, raw), [feed.key], feed.attributes, *aggregates)
+def keyed(feed: Feed, raw: DataFrame) -> DataFrame:
+    """The accepted rows that also have an id to be merged on."""
+    return raw.where(f"{feed.required} IS NOT NULL AND {feed.key} IS NOT NULL")
 
 
 def validate(feed: Feed, raw: DataFrame) -> DataFrame:
@@ -48,17 +42,18 @@ def validate(feed: Feed, raw: DataFrame) -> DataFrame:
 
     No batch is replayed: a field that updates overwrite ends at its value in the id's last batch,
     and any other field stays as the first batch inserted it. Accepted rows without an id match
-    nothing, so all of them are kept.
+    nothing, so all of them are kept. Text is never trimmed or case-folded.
     """
+    typed = _typed(feed, raw)
     from_last = {*feed.updated, "load_ts"} if feed.updated else set()
     columns = [*feed.attributes, "load_ts"]
-    rows = first_and_last(feed, raw).selectExpr(
+    rows = winners_per_key(keyed(feed, typed), [feed.key], _tie_breakers(feed)).selectExpr(
         feed.key, *[f"{'last' if name in from_last else 'first'}.{name}" for name in columns]
     )
     if feed.required != feed.key:
-        keyless = accepted(feed, raw).where(f"{feed.key} IS NULL")
-        rows = rows.unionByName(keyless.select(feed.key, *columns))
-    return typed(feed, rows)
+        keyless = accepted(feed, typed).where(f"{feed.key} IS NULL")
+        rows = rows.union(keyless.selectExpr(feed.key, *columns))
+    return _finished(feed, rows)
 
 
 def validate_feeds(raw: RawRows) -> Validated:
@@ -67,30 +62,39 @@ def validate_feeds(raw: RawRows) -> Validated:
 
 def validate_keeping_duplicates(raw: RawRows) -> Validated:
     """Every accepted row, parsed and defaulted, as a load without deduplication stores them."""
-    return Validated(**{feed.name: typed(feed, accepted(feed, rows)) for feed, rows in raw.items()})
+    typed = {feed: _typed(feed, accepted(feed, rows)) for feed, rows in raw.items()}
+    return Validated(**{feed.name: _finished(feed, rows) for feed, rows in typed.items()})
 
 
 def validate_as_one_batch(feed: Feed, raw: DataFrame) -> DataFrame:
     """Each id's newest row, as when a backlog is taken in at once."""
-    return typed(feed, latest_per_key(_keyed(feed, raw), [feed.key], feed.attributes))
+    typed = _typed(feed, keyed(feed, raw))
+    return _finished(feed, latest_per_key(typed, [feed.key], _tie_breakers(feed)))
 
 
 def validate_each_batch(feed: Feed, raw: DataFrame) -> DataFrame:
     """Each id's winner in every batch that holds it: at most one row per id and minute."""
-    batched = _keyed(feed, raw).withColumn("batch", utc_minute("load_ts"))
-    return typed(feed, latest_per_key(batched, [feed.key, "batch"], feed.attributes))
+    batched = _typed(feed, keyed(feed, raw)).withColumn("batch", utc_minute("load_ts"))
+    return _finished(feed, latest_per_key(batched, [feed.key, "batch"], _tie_breakers(feed)))
 
 
-def validate_corrections(feed: Feed, raw: DataFrame, traced: str, **aggregates: Column) -> DataFrame:
+def validate_corrections(feed: Feed, raw: DataFrame, traced: str) -> DataFrame:
     """Each id's newest row, beside `first_<traced>`: what an insert-only merge keeps of a field."""
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     original = f"first_{traced}"
-    rows = (
-        first_and_last(feed, raw, *named)
-        .select("*", f"first.{traced}")
-        .select(feed.key, "last.*", feed.field(traced).cleaned().alias(original), *aggregates)
+    first_value = F.coalesce(f"first.{traced}", F.lit(feed.text_defaults.get(traced)))
+    winners = winners_per_key(_typed(feed, keyed(feed, raw)), [feed.key], _tie_breakers(feed))
+    return _finished(feed, winners.select(feed.key, "last.*", first_value.alias(original)), original)
+
+
+def with_delivery_count(rows: DataFrame, feed: Feed, raw: DataFrame) -> DataFrame:
+    """Add `deliveries` to each id's single row: at how many different times `raw` brought it."""
+    repeated = (
+        keyed(feed, raw)
+        .groupBy(feed.key)
+        .agg(F.count_distinct("load_ts").alias("deliveries"))
+        .where("deliveries > 1")
     )
-    return typed(feed, rows, original, *aggregates)
+    return rows.join(repeated, feed.key, "left").fillna({"deliveries": 1})
 
 
 def updates(feed: Feed) -> dict[str, Update]:
@@ -143,8 +147,28 @@ def row_accounts(raw: RawRows, validated: Mapping[Feed, DataFrame], errors: Data
     )
 
 
-def _keyed(feed: Feed, raw: DataFrame) -> DataFrame:
-    return raw.where(f"{feed.required} IS NOT NULL AND {feed.key} IS NOT NULL")
+def _typed(feed: Feed, raw: DataFrame) -> DataFrame:
+    """Turn numbers and dates into their types, keeping the text of each as `<name>_text`.
+
+    This comes before the choice of winners. After it, Spark would copy the parser into every
+    later filter on the field.
+    """
+    if not feed.typed_fields:
+        return raw
+    texts = [f"{field.name} AS {field.name}_text" for field in feed.typed_fields]
+    values = {field.name: field.cleaned() for field in feed.typed_fields}
+    return raw.selectExpr("*", *texts).withColumns(values)
+
+
+def _tie_breakers(feed: Feed) -> list[str]:
+    """The attributes of `_typed` rows, in an order in which the raw text decides."""
+    typed = [field.name for field in feed.typed_fields]
+    return [f"{name}_text" if name in typed else name for name in feed.attributes] + typed
+
+
+def _finished(feed: Feed, rows: DataFrame, *extra: str) -> DataFrame:
+    rows = rows.selectExpr(*feed.columns, "load_ts", *extra)
+    return rows.fillna(feed.text_defaults) if feed.text_defaults else rows
 
 
 def _breaks(feed: Feed, rule: ErrorRule) -> Column:

@@ -8,16 +8,15 @@ Appointments and bills are reduced to days before any join, and diseases are att
 first, so the fan-out is the last step and its rows are never shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.feeds import NO_SHOW
+from wardhouse.feeds import NO_SHOW, Feed
 from wardhouse.functions.clock import date_key
 from wardhouse.functions.measures import MONEY
 from wardhouse.operators.joins import lookup, union_all
-from wardhouse.operators.keys import with_fresh_keys
 from wardhouse.plans.cleaning import Validated
 from wardhouse.settings import Calendar
 
@@ -43,7 +42,7 @@ def fact_by_surrogate_keys(
     dim_diagnosis: DataFrame,
     calendar: Calendar = Calendar(),
 ) -> DataFrame:
-    """The fact on the keys of the dimensions' current versions, ready to be written."""
+    """The fact on the keys of the dimensions' current versions."""
     diagnoses = lookup(
         _diseases(validated.medical),
         dim_diagnosis.select("disease_name", "diagnosis_sk"),
@@ -54,9 +53,8 @@ def fact_by_surrogate_keys(
     )
     doctors = dim_doctor.where("is_current").select("doctor_id", "doctor_sk")
     visits = _billed_visits(validated, calendar)
-    fact = _of_known(visits, patients, doctors)
-    return with_fresh_keys(
-        fact.select("patient_sk", "doctor_sk", "date_sk", "diagnosis_sk", *MEASURES), "fact_sk"
+    return _of_known(visits, patients, doctors).select(
+        "patient_sk", "doctor_sk", "date_sk", "diagnosis_sk", *MEASURES
     )
 
 
@@ -136,13 +134,26 @@ def rows_per_patient_day(validated: Validated, calendar: Calendar = Calendar())
     )
 
 
-def affected_patients(validated: Validated, arrived: Validated) -> DataFrame:
-    """The patients whose fact rows can differ now that `arrived` has joined `validated`."""
-    seen_by_new_doctors = lookup(
-        validated.appointments, arrived.doctors.select("doctor_id"), ["doctor_id"], "left_semi"
+def affected_patients(validated: Validated, merged: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The patients whose fact rows can differ now that the `merged` rows are in `validated`."""
+
+    def patients_of(rows: DataFrame) -> DataFrame:
+        if "patient_id" not in rows.columns:
+            rows = lookup(validated.appointments, rows.select("doctor_id"), ["doctor_id"], "left_semi")
+        return rows.select("patient_id")
+
+    return union_all(map(patients_of, merged.values())).distinct()
+
+
+def of_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
+    return lookup(rows, patients, ["patient_id"], "left_semi")
+
+
+def narrowed(validated: Validated, patients: DataFrame) -> Validated:
+    """Just the validated rows from which the fact rows of these patients are built."""
+    return Validated._make(
+        of_patients(rows, patients) if "patient_id" in rows.columns else rows for rows in validated
     )
-    sources = [arrived.patients, arrived.appointments, arrived.billing, arrived.medical]
-    return union_all(rows.select("patient_id") for rows in [*sources, seen_by_new_doctors]).distinct()
 
 
 def _visits(appointments: DataFrame, calendar: Calendar, ids_repeat: bool = False) -> DataFrame:

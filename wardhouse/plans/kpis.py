@@ -12,15 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.measures import percentage
+from wardhouse.functions.measures import REVENUE, percentage
 from wardhouse.operators.joins import lookup
 from wardhouse.plans.cleaning import Validated
 from wardhouse.plans.dimensions import calendar_days
 from wardhouse.plans.facts import fact_by_business_keys
 from wardhouse.settings import Calendar, RiskBands
 
-_REVENUE = "decimal(22,2)"
-
 
 class Star(NamedTuple):
     """The fact and the dimensions that the views join it to."""
@@ -143,6 +141,6 @@ def _totals(fact: DataFrame, dimension: DataFrame, key: str, *attributes: str) -
         .agg(
             F.sum("visits").alias("visits"),
             F.sum("missed").alias("missed"),
-            F.sum("revenue").cast(_REVENUE).alias("revenue"),
+            F.sum("revenue").cast(REVENUE).alias("revenue"),
         )
     )

@@ -29,10 +29,9 @@ def files_begun_before(raw: RawRows, moment: datetime) -> DataFrame:
     return lookup(delivered, files, files.columns, "left_semi")
 
 
-def unconsumed(feed: Feed, raw: DataFrame, consumed: DataFrame) -> DataFrame:
-    """The raw rows whose delivery is not among the `consumed` ones."""
-    taken = consumed.where(F.col("feed") == feed.name).select(*_DELIVERY)
-    return lookup(raw, taken, _DELIVERY, "left_anti")
+def unconsumed(rows: DataFrame, consumed: DataFrame) -> DataFrame:
+    """The raw rows, tagged with their `feed`, whose delivery is not among the `consumed` ones."""
+    return lookup(rows, consumed, ["feed", *_DELIVERY], "left_anti")
 
 
 def row_listing(raw: RawRows) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.feeds import COMPLETED, NO_SHOW
 from wardhouse.functions.clock import year_and_month
-from wardhouse.functions.measures import percentage
+from wardhouse.functions.measures import REVENUE, percentage
 from wardhouse.operators.joins import as_of_join, lookup
 
 
@@ -117,3 +117,27 @@ def top_no_show_doctors(
         .select("specialization", "year", "place", "doctor_id", "doctor_name", "appointments", "no_shows")
         .withColumn("no_show_rate", percentage("no_shows", "appointments"))
     )
+
+
+def calendar_activity(visits: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Every calendar day, idle ones included, with the totals of a fact without diagnoses."""
+    days = visits.groupBy("date_sk").agg(
+        F.sum("appointment_count").alias("appointments"),
+        F.sum("no_show_count").alias("no_shows"),
+        F.count_distinct("doctor_id").alias("doctors"),
+    )
+    return dim_date.join(days, "date_sk", "left").fillna(0)
+
+
+def revenue_by_specialization(allocated: DataFrame, doctors: DataFrame) -> DataFrame:
+    """Monthly revenue per specialization from allocated fact rows, in which each bill counts once."""
+    per_doctor = allocated.groupBy(
+        "doctor_id",
+        F.expr("int(date_sk div 10000) AS year"),
+        F.expr("int(date_sk div 100 % 100) AS month"),
+    ).agg(F.sum("allocated_amount").alias("revenue"))
+    return (
+        with_specialization(per_doctor, doctors)
+        .groupBy("specialization", "year", "month")
+        .agg(F.sum("revenue").cast(REVENUE).alias("revenue"))
+    )

@@ -1,16 +1,18 @@
 """Data-quality reports: what the feeds deliver, and what the warehouse loses or counts twice."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.feeds import APPOINTMENTS, BILLING, MEDICAL, Day, Feed
+from wardhouse.feeds import APPOINTMENTS, BILLING, FEEDS, MEDICAL, Day, Feed, Text
 from wardhouse.functions.clock import date_key, utc_date, year_and_month
-from wardhouse.functions.measures import MONEY
+from wardhouse.functions.measures import MONEY, percentage
 from wardhouse.operators.joins import lookup, union_all
 from wardhouse.operators.scd import audit_versions
-from wardhouse.plans.cleaning import RawRows, Validated, first_and_last
+from wardhouse.operators.winners import winners_per_key
+from wardhouse.plans.cleaning import RawRows, Validated, keyed
 from wardhouse.plans.facts import PATIENT_DAY, rows_per_patient_day
 from wardhouse.settings import Calendar
 
@@ -18,33 +20,33 @@ from wardhouse.settings import Calendar
 def column_profile(raw: RawRows) -> DataFrame:
     """Missing, distinct, padded, longest and most frequent values of every raw business column."""
 
-    def cells(feed: Feed, rows: DataFrame) -> DataFrame:
-        # A weightless blank row gives the columns of an empty feed their line in the report.
-        blank = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("weight"))
-        weighted = union_all([rows.withColumn("weight", F.lit(1)), blank])
-        return weighted.unpivot("weight", feed.columns, "column_name", "value")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("frequency")).otherwise(0))
-
-    value = F.col("value")
-    popularity = F.struct((-F.col("frequency")).alias("rarity"), "value")
-    return (
-        _for_each_feed(raw, cells)
-        .groupBy("feed", "column_name", "value")
-        .agg(F.sum("weight").alias("frequency"))
-        .groupBy("feed", "column_name")
-        .agg(
-            F.sum("frequency").alias("row_count"),
-            rows_where(value.isNull()).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            rows_where(value.startswith(" ") | value.endswith(" ")).alias("padded_count"),
-            F.max(F.length("value")).alias("max_length"),
-            F.min(F.when(value.isNotNull(), popularity)).alias("top"),
+    def profile(feed: Feed, rows: DataFrame) -> DataFrame:
+        frequencies = (
+            rows.select(F.posexplode(F.array(*feed.columns)).alias("place", "value"))
+            .groupBy("place", "value")
+            .agg(F.count("*").alias("n"))
         )
-        .withColumns({"top_value": F.col("top.value"), "top_count": -F.zeroifnull("top.rarity")})
-        .drop("top")
-    )
+        # Gives the columns of an empty feed their line in the report.
+        every_column = rows.sparkSession.range(len(feed.columns), numPartitions=1).selectExpr(
+            "int(id) AS place", "0 AS n"
+        )
+        statistics = (
+            "sum(n) AS row_count",
+            "sum(if(value IS NULL, n, 0)) AS null_count",
+            "count(value) AS distinct_count",
+            "sum(if(value LIKE ' %' OR value LIKE '% ', n, 0)) AS padded_count",
+            "max(length(value)) AS max_length",
+            "min(struct(value IS NULL, -n, value)).value AS top_value",
+            "max(if(value IS NULL, 0, n)) AS top_count",
+        )
+        return (
+            union_all([frequencies, every_column])
+            .groupBy("place")
+            .agg(F.get(F.lit(feed.columns), "place").alias("column_name"), *map(F.expr, statistics))
+            .drop("place")
+        )
+
+    return _for_each_feed(raw, profile)
 
 
 def repeated_keys(raw: RawRows) -> DataFrame:
@@ -86,7 +88,7 @@ def ignored_corrections(raw: RawRows) -> DataFrame:
             for name in feed.attributes
         ]
         return (
-            first_and_last(feed, rows)
+            winners_per_key(keyed(feed, rows), [feed.key], feed.attributes)
             .where("first.load_ts < last.load_ts")
             .select(
                 F.col(feed.key).alias("record_id"),
@@ -99,6 +101,55 @@ def ignored_corrections(raw: RawRows) -> DataFrame:
     return _for_each_feed(raw, report)
 
 
+def defaulted_values(raw: RawRows) -> DataFrame:
+    """Per field with a default: how many validated rows carry it, and whether that gets logged."""
+
+    def report(feed: Feed, rows: DataFrame) -> DataFrame:
+        as_delivered = replace(feed, fields=tuple(map(Text, feed.columns)))
+        checked = {name for rule in feed.error_rules for name in rule.checked}
+        lines = [
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.count("*").alias("validated_rows"),
+                F.count_if(field.parsed().isNull()).alias("defaulted_rows"),
+                F.lit(field.name in checked).alias("logged"),
+            )
+            for field in [*feed.typed_fields, *map(feed.field, feed.text_defaults)]
+        ]
+        return validate(as_delivered, rows).agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+    share = percentage("defaulted_rows", "validated_rows")
+    return _for_each_feed(raw, report).withColumn("defaulted_share", share)
+
+
+def offending_values(error_log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """The raw values behind the logged errors, with how often and when each was delivered."""
+    found = []
+    for feed in feeds:
+        for rule in feed.error_rules:
+            entries = error_log.where(
+                (F.col("table_name") == feed.table_name) & (F.col("error_type") == rule.error_type)
+            ).withColumns(
+                {name: F.variant_get("record_data", f"$.{key}", "string") for key, name in rule.payload}
+            )
+            found += [
+                entries.where(feed.field(name).parsed().isNull()).select(
+                    "table_name", F.lit(name).alias("column_name"), F.col(name).alias("value"), "error_time"
+                )
+                for _, name in rule.payload
+                if name in rule.checked
+            ]
+    return (
+        union_all(found)
+        .groupBy("table_name", "column_name", "value")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("error_time").alias("first_seen"),
+            F.max("error_time").alias("last_seen"),
+        )
+    )
+
+
 def late_arrivals(raw: RawRows) -> DataFrame:
     """Per dated feed and month of the event, how many days later the rows were loaded.
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.feeds import APPOINTMENTS, BILLING, FEEDS
+from wardhouse.jobs.cleaning import log_errors
 from wardhouse.plans import quality
-from wardhouse.queries.inputs import all_validated, raw_feeds
+from wardhouse.queries.inputs import all_validated, new_store, raw_feeds
 from wardhouse.sources.extract import Extract
-from wardhouse.tables import DIM_DOCTOR, DIM_PATIENT
+from wardhouse.tables import DIM_DOCTOR, DIM_PATIENT, ERROR_LOG
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,19 @@ def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ignored_corrections(raw_feeds(spark, data_dir, *insert_only))
 
 
+def defaulted_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many validated values are only defaults, including those the error log never mentions."""
+    return quality.defaulted_values(raw_feeds(spark, data_dir))
+
+
+def error_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bad values in the stored error log with their frequency, to take up with the senders."""
+    store = new_store(spark)
+    with store.transaction() as transaction:
+        log_errors(transaction, raw_feeds(spark, data_dir))
+    return quality.offending_values(store.read(ERROR_LOG))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late appointments and bills arrive, to judge when a month's figures have settled."""
     return quality.late_arrivals(raw_feeds(spark, data_dir, APPOINTMENTS, BILLING))

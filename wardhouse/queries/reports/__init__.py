@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.feeds import APPOINTMENTS, BILLING, DOCTORS, MEDICAL, PATIENTS
-from wardhouse.plans import clinical, networks, operations
-from wardhouse.plans.dimensions import patient_versions
-from wardhouse.queries.inputs import validated
+from wardhouse.plans import clinical, facts, networks, operations
+from wardhouse.plans.dimensions import calendar_days, patient_versions
+from wardhouse.queries.inputs import all_validated, validated
+from wardhouse.settings import Calendar
 from wardhouse.sources.extract import Extract
 
 
@@ -40,6 +41,18 @@ def top_no_show_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension with each day's appointments, no-shows and doctors, idle days included."""
+    visits = facts.fact_without_diagnosis(all_validated(spark, data_dir))
+    return operations.calendar_activity(visits, calendar_days(spark, Calendar()))
+
+
+def revenue_by_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per specialization, free of the double counting in the KPI views."""
+    tables = all_validated(spark, data_dir)
+    return operations.revenue_by_specialization(facts.allocated_revenue(tables), tables.doctors)
+
+
 def appointments_with_patient_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each appointment with the patient version valid on its day, instead of today's."""
     versions = patient_versions(Extract(spark, data_dir).raw(PATIENTS))

@@ -69,7 +69,7 @@ class TableStore:
         return self.spark.read.schema(table.ddl).parquet(*[self.folder / name for name in names])
 
     def _publish(self, transaction: "Transaction") -> None:
-        manifest = {"tables": transaction.tables, "progress": transaction.progress}
+        manifest = {"tables": transaction.tables, "marks": transaction.marks}
         self.folder.create_text(
             f"{_MANIFESTS}/{transaction.version + 1:012d}.json", json.dumps(manifest, indent=1)
         )
@@ -82,7 +82,7 @@ class TableStore:
 
 
 class Snapshot:
-    """One version of every table of a store. `progress` holds each stream's last applied batch."""
+    """One version of every table of a store, and the `marks` that jobs have left with it."""
 
     def __init__(self, store: TableStore):
         self._store = store
@@ -91,7 +91,7 @@ class Snapshot:
         manifest = json.loads(store.folder.read_text(f"{_MANIFESTS}/{newest}")) if newest else {}
         self.version = int(newest.removesuffix(".json")) if newest else 0
         self.tables: dict[str, dict] = manifest.get("tables", {})
-        self.progress: dict[str, int] = manifest.get("progress", {})
+        self.marks: dict[str, int | str] = manifest.get("marks", {})
 
     def was_written(self, table: Table) -> bool:
         return bool(self._folders(table))
@@ -132,8 +132,9 @@ class Transaction(Snapshot):
         self._point(table, [*self._folders(table), added])
         return self._store.read_folders(table, [added])
 
-    def record_progress(self, stream: str, batch_id: int) -> None:
-        self.progress[stream] = batch_id
+    def mark(self, name: str, value: int | str) -> None:
+        """Store a small fact, such as a stream's last batch, together with the writes."""
+        self.marks[name] = value
         self.changed = True
 
     def _point(self, table: Table, folders: list[str]) -> None:

@@ -52,9 +52,9 @@ def start_job(
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         with store.transaction() as transaction:
-            if batch_id > transaction.progress.get(name, -1):
+            if batch_id > transaction.marks.get(name, -1):
                 job(transaction, split_by_feed(rows, feeds))
-                transaction.record_progress(name, batch_id)
+                transaction.mark(name, batch_id)
 
     return start(combined_stream(raw, feeds), store.folder, name, handle, interval)
 
