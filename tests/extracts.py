@@ -38,9 +38,30 @@ _VALUES = {
     "appointment_id": ["A0"] * 150 + [f"A{n}" for n in range(1, 500)],
     "billing_id": ["B0"] * 80 + [f"B{n}" for n in range(1, 250)],
     "record_id": [f"R{n}" for n in range(30)],
-    "name": ["Ána Vell", " ÁNA VELL", "Bo O'Tarn", 'Cy "Red", jr', "Newborn", "", "要確認", "x" * 4000],
+    "name": [
+        "Ána Vell",
+        " ÁNA VELL",
+        "Bo O'Tarn",
+        'Cy "Red", jr',
+        "Newborn",
+        "",
+        "要確認",
+        "x" * 4000,
+    ],
     "gender": ["F", "f", "M", "X"],
-    "age": ["47.0", "47", "46.5", "-2.5", "4.7e1", " 48 ", "1e30", "NaN", "forty", 'a"\\é', "9" * 39],
+    "age": [
+        "47.0",
+        "47",
+        "46.5",
+        "-2.5",
+        "4.7e1",
+        " 48 ",
+        "1e30",
+        "NaN",
+        "forty",
+        'a"\\é',
+        "9" * 39,
+    ],
     "city": ["Velmora", "Velmora", "T\u00f3l, Upper", "To\u0301l, Upper", "UNKNOWN", " "],
     "doctor_name": ["Dr Orn", "Dr Orn", "DR ORN", "Dr Pell"],
     "specialization": ["Urology", "Urology", "urology", "GENERAL"],
@@ -49,7 +70,8 @@ _VALUES = {
     "status": ["COMPLETED", "COMPLETED", "COMPLETED", "NO_SHOW", "no_show", "SCHEDULED"],
     "visit_type": ["INPATIENT", "OUTPATIENT"],
     "amount": [
-        *["100", "100.4", "99.5", "1e2", "-700.505", "0", "5000", "5001", "10000.49", "10000.50"] * 3,
+        *["100", "100.4", "99.5", "1e2", "-700.505", "0"] * 3,
+        *["5000", "5001", "10000.49", "10000.50"] * 3,
         *["9999999999.994", "9999999999.995", "1,000", "Infinity", "1" * 41],
     ],
     "disease": ["Asthma", "Asthma", "asthma", "Gout", "Flu", "UNKNOWN", "Ａ", "\U0001d400"],
@@ -83,7 +105,14 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         ]
         tables[f"raw_{feed.name}"] = delivered + rng.sample(delivered, len(delivered) // 10)
     tables["dim_patient_prior"] = [
-        (3 * n, rng.choice([*_PATIENT_IDS, "P99"]), "Old Name", None, rng.choice([0, 47]), "Velmora")
+        (
+            3 * n,
+            rng.choice([*_PATIENT_IDS, "P99"]),
+            "Old Name",
+            None,
+            rng.choice([0, 47]),
+            "Velmora",
+        )
         + _validity(rng)
         for n in range(40)
     ]
@@ -128,7 +157,15 @@ def _landed_files(rng: random.Random) -> list[tuple[str, datetime, str]]:
             ",".join(map(field, [*_business_values(rng, feed), *["CASH"] * len(feed.discarded)]))
             for _ in range(25)
         ]
-        broken = ["", " ", "END", f'"{lines[0]}', f'"a"b{lines[1]}', f"{lines[2]},", f"a\rb{lines[3]}"]
+        broken = [
+            "",
+            " ",
+            "END",
+            f'"{lines[0]}',
+            f'"a"b{lines[1]}',
+            f"{lines[2]},",
+            f"a\rb{lines[3]}",
+        ]
         lines += [*broken, ",".join([*feed.columns, *feed.discarded])]
         rng.shuffle(lines)
         return line_end.join([header, *lines]) + rng.choice(["", line_end])
@@ -138,7 +175,9 @@ def _landed_files(rng: random.Random) -> list[tuple[str, datetime, str]]:
         header = ",".join([*feed.columns, *feed.discarded])
         files |= {
             f"{feed.name}/plain.csv": content(feed, header, "\n"),
-            f"{feed.name}/resent/again/windows.csv": content(feed, f"\ufeff{header.upper()}", "\r\n"),
+            f"{feed.name}/resent/again/windows.csv": content(
+                feed, f"\ufeff{header.upper()}", "\r\n"
+            ),
             f"{feed.name}/blank_first_line.csv": content(feed, "", "\n"),
             f"{feed.name}/_odd name: 100% [é]+.gz": content(feed, header, "\n"),
             f"{feed.name}/header_only.csv": header,

@@ -38,7 +38,9 @@ def raw(spark: SparkSession, feed: Feed, *deliveries: tuple) -> DataFrame:
 
 def validated(spark: SparkSession, **deliveries: list[tuple]) -> Validated:
     """The validated tables for raw rows given per feed name."""
-    return validate_feeds({feed: raw(spark, feed, *deliveries.get(feed.name, [])) for feed in FEEDS})
+    return validate_feeds(
+        {feed: raw(spark, feed, *deliveries.get(feed.name, [])) for feed in FEEDS}
+    )
 
 
 def bag(values) -> Counter:

@@ -10,7 +10,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_as_defined, at, bag, raw, rows
-from wardhouse.feeds import APPOINTMENTS, BILLING, DOCTORS, MEDICAL, PATIENTS, Day, ErrorRule, Number
+from wardhouse.feeds import (
+    APPOINTMENTS,
+    BILLING,
+    DOCTORS,
+    MEDICAL,
+    PATIENTS,
+    Day,
+    ErrorRule,
+    Number,
+)
 from wardhouse.jobs import cleaning
 from wardhouse.jobs.ledger import consume, pending
 from wardhouse.plans.cleaning import error_rows, validate
@@ -37,7 +46,8 @@ def test_validating_at_once_equals_merging_minute_by_minute(spark, deliveries):
     table = {}
     for minute in range(3):
         batch = sorted((row for row in deliveries if row[0] and row[-1].minute == minute), key=rank)
-        for key, name, gender, age, city, load_ts in {row[0]: row for row in reversed(batch)}.values():
+        winners = {row[0]: row for row in reversed(batch)}
+        for key, name, gender, age, city, load_ts in winners.values():
             gender = table[key][2] if key in table else gender
             table[key] = (key, name or "UNKNOWN", gender, int(age or 0), city or "UNKNOWN", load_ts)
 
@@ -94,18 +104,31 @@ def test_merging_a_backlog_twice_changes_nothing(spark, store):
     )
     for action in ("INSERTED", "UPDATED"):
         with store.transaction() as transaction:
-            assert rows(cleaning.catch_up(transaction, PATIENTS, backlog), "action") == bag([(action,)])
+            merged = cleaning.catch_up(transaction, PATIENTS, backlog)
+            assert rows(merged, "action") == bag([(action,)])
         assert rows(store.read(PATIENTS.validated_table), "gender", "age") == bag([("X", 2)])
 
 
 @pytest.mark.parametrize(
     ("feed", "job", "table", "definition"),
     [
-        (APPOINTMENTS, cleaning.apply_appointment_corrections, CORRECTED_APPOINTMENTS, "appointment_status_upsert"),
-        (BILLING, cleaning.apply_billing_corrections, CORRECTED_BILLING, "billing_corrections_upsert"),
+        (
+            APPOINTMENTS,
+            cleaning.apply_appointment_corrections,
+            CORRECTED_APPOINTMENTS,
+            "appointment_status_upsert",
+        ),
+        (
+            BILLING,
+            cleaning.apply_billing_corrections,
+            CORRECTED_BILLING,
+            "billing_corrections_upsert",
+        ),
     ],
 )
-def test_corrections_add_up_over_several_runs(spark, store, awkward_extract, feed, job, table, definition):
+def test_corrections_add_up_over_several_runs(
+    spark, store, awkward_extract, feed, job, table, definition
+):
     everything = Extract(spark, awkward_extract).raw(feed)
     for delivered in (everything.where(F.col("load_ts") < at(days=60)), everything, everything):
         consume(store, {feed: delivered}, job)
@@ -113,7 +136,9 @@ def test_corrections_add_up_over_several_runs(spark, store, awkward_extract, fee
 
 
 def test_a_feed_can_keep_cents_and_read_other_date_formats(spark):
-    feed = BILLING.with_field(Number("amount", 12, 2)).with_field(Day("billing_date", ("d.M.yyyy",)))
+    feed = BILLING.with_field(Number("amount", 12, 2)).with_field(
+        Day("billing_date", ("d.M.yyyy",))
+    )
     bills = validate(feed, raw(spark, feed, ("B1", "P1", "7.3.2025", "10.505")))
     assert rows(bills, "billing_date", "amount") == bag([(date(2025, 3, 7), Decimal("10.51"))])
 

@@ -39,7 +39,9 @@ def without_new_keys(result, extract, *tables):
         (queries.dim_diagnosis_merge, DIM_DIAGNOSIS, "merged_diagnoses"),
     ],
 )
-def test_merges_keep_stored_keys_and_give_new_rows_higher_ones(spark, any_extract, query, table, definition):
+def test_merges_keep_stored_keys_and_give_new_rows_higher_ones(
+    spark, any_extract, query, table, definition
+):
     merged = query(spark, any_extract)
     assert_unique(merged, merged.columns[0])
     assert_as_defined(without_new_keys(merged, any_extract, table), definition, any_extract)
@@ -54,7 +56,9 @@ def test_rebuilt_history(spark, any_extract):
 def test_loaded_star(spark, any_extract):
     fact = load_curated_star(spark, any_extract)
     assert_unique(fact, "fact_sk")
-    comparable = without_new_keys(fact.drop("fact_sk"), any_extract, DIM_PATIENT, DIM_DOCTOR, DIM_DIAGNOSIS)
+    comparable = without_new_keys(
+        fact.drop("fact_sk"), any_extract, DIM_PATIENT, DIM_DOCTOR, DIM_DIAGNOSIS
+    )
     assert_as_defined(comparable, "star_rows", any_extract)
 
 
@@ -80,7 +84,8 @@ def test_successive_runs_leave_one_current_version_and_stable_keys(spark, store)
 def test_two_changes_in_a_day_leave_a_version_of_no_length(spark):
     moves = [("P1", "Ana", "F", "40", city, at(minutes=n)) for n, city in enumerate("AAB")]
     day = at().date()
-    assert rows(dimensions.patient_versions(raw(spark, PATIENTS, *moves)), "city", "start_date", "end_date") == bag(
+    versions = dimensions.patient_versions(raw(spark, PATIENTS, *moves))
+    assert rows(versions, "city", "start_date", "end_date") == bag(
         [("A", day, day), ("B", day, None)]
     )
 

@@ -19,10 +19,13 @@ def test_distinct_patients(spark, any_extract):
 
 def test_large_months_combine_into_a_year_without_counting_anyone_twice(spark):
     appointments = spark.range(600_000).selectExpr(
-        "string(id % 100003) AS patient_id", "'D1' AS doctor_id", "make_date(2025, 1 + id % 12, 1) AS appointment_date"
+        "string(id % 100003) AS patient_id",
+        "'D1' AS doctor_id",
+        "make_date(2025, 1 + id % 12, 1) AS appointment_date",
     )
     doctors = frame(spark, "doctor_id string, specialization string", [("D1", "Urology")])
-    figures = estimates.distinct_patients(estimates.monthly_patient_sketches(appointments, doctors)).collect()
+    sketches = estimates.monthly_patient_sketches(appointments, doctors)
+    figures = estimates.distinct_patients(sketches).collect()
     assert len(figures) == 13
     for figure in figures:
         true = 100_003 if figure.month is None else 50_000
@@ -31,25 +34,33 @@ def test_large_months_combine_into_a_year_without_counting_anyone_twice(spark):
 
 def test_bill_quantiles(spark, any_extract):
     amounts = defaultdict(list)
-    for _, _, day, amount, _ in defined("clean_billing", any_extract).filter("amount > 0").order("amount").fetchall():
+    charges = defined("clean_billing", any_extract).filter("amount > 0").order("amount")
+    for day, amount in charges.project("billing_date, amount").fetchall():
         amounts[day.year, day.month].append(amount)
     months = approx_bill_quantiles(spark, any_extract).collect()
-    assert {month[:2]: month.bills for month in months} == {key: len(bills) for key, bills in amounts.items()}
+    assert {month[:2]: month.bills for month in months} == {
+        key: len(bills) for key, bills in amounts.items()
+    }
     for month in months:
         slack = 0.002 * month.bills + 1
         for share, estimate in zip((0.5, 0.9, 0.99), month[3:]):
-            first, last = bisect_left(amounts[month[:2]], estimate) + 1, bisect_right(amounts[month[:2]], estimate)
+            first = bisect_left(amounts[month[:2]], estimate) + 1
+            last = bisect_right(amounts[month[:2]], estimate)
             assert first <= last
             assert first - slack <= share * month.bills <= last + slack
 
 
 def test_quantiles_of_a_large_month(spark):
-    bills = spark.range(1, 500_001).selectExpr("DATE '2025-03-07' AS billing_date", "double(id) AS amount")
+    bills = spark.range(1, 500_001).selectExpr(
+        "DATE '2025-03-07' AS billing_date", "double(id) AS amount"
+    )
     month = estimates.bill_percentiles(bills).first()
     assert all(abs(month[f"p{percent}"] - 5_000 * percent) <= 1_000 for percent in (50, 90, 99))
 
 
 def test_a_dominant_value_is_found_among_many_rare_ones(spark):
-    value = "CASE WHEN id % 200 = 0 THEN 'enough' WHEN id % 400 = 1 THEN 'too rare' ELSE string(id) END"
-    values = spark.range(200_000).select(F.expr(value).alias("v")).union(frame(spark, "v string", [(None,)]))
+    value = "if(id % 200 = 0, 'enough', if(id % 400 = 1, 'too rare', string(id)))"
+    values = spark.range(200_000).select(F.expr(value).alias("v")).union(
+        frame(spark, "v string", [(None,)])
+    )
     assert rows(estimates.dominant_values(values, ["v"])) == bag([("v", "enough", 1_000, 200_000)])

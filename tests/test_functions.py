@@ -17,7 +17,9 @@ from wardhouse.functions.parsing import parse_date, parse_number
 
 
 def applied(spark, expression, texts) -> dict:
-    return dict(frame(spark, "t string", [(text,) for text in texts]).select("t", expression).collect())
+    return dict(
+        frame(spark, "t string", [(text,) for text in texts]).select("t", expression).collect()
+    )
 
 
 @pytest.fixture(params=["true", "false"])
@@ -77,7 +79,10 @@ def test_other_date_formats_are_tried_in_turn(spark):
 
 
 def test_clock_is_utc_whatever_the_session_zone(spark):
-    moments = [datetime(2025, 3, 1, 23, 59, 59, 999999, UTC), datetime(1969, 12, 31, 23, 59, 30, 0, UTC)]
+    moments = [
+        datetime(2025, 3, 1, 23, 59, 59, 999999, UTC),
+        datetime(1969, 12, 31, 23, 59, 30, 0, UTC),
+    ]
     result = (
         frame(spark, "t timestamp", [(moment,) for moment in moments])
         .select(utc_minute("t"), utc_date("t").alias("day"))
@@ -116,7 +121,9 @@ def split_by_hand(line: str) -> list[str] | None:
 
 
 def test_every_short_line_splits_as_by_hand(spark):
-    lines = ["".join(marks) for size in range(7) for marks in itertools.product('a", ', repeat=size)]
+    lines = [
+        "".join(marks) for size in range(7) for marks in itertools.product('a", ', repeat=size)
+    ]
     assert applied(spark, split_fields("t"), lines) == {line: split_by_hand(line) for line in lines}
 
 
@@ -127,5 +134,12 @@ def test_a_very_long_quoted_field_is_split_whole(spark):
 
 def test_field_values(spark):
     expected = dict.fromkeys(["", "NULL", "null", '""', '"NULL"', '"null"'])
-    expected |= {"Null": "Null", " ": " ", '"a,b"': "a,b", '"a""b"': 'a"b', 'a""b': 'a""b', '""""': '"'}
+    expected |= {
+        "Null": "Null",
+        " ": " ",
+        '"a,b"': "a,b",
+        '"a""b"': 'a"b',
+        'a""b': 'a""b',
+        '""""': '"',
+    }
     assert applied(spark, field_value("t"), expected) == expected

@@ -64,7 +64,8 @@ def assert_pagerank(result, nodes, weights, iterations):
             passed[target] += scores[source] * weight / out_of[source]
         scores = {node: 0.15 / len(nodes) + 0.85 * passed[node] for node in nodes}
     assert sorted(map(tuple, result.collect())) == [
-        (node, into[node], out_of[node], pytest.approx(scores[node], rel=1e-10)) for node in sorted(nodes)
+        (node, into[node], out_of[node], pytest.approx(scores[node], rel=1e-10))
+        for node in sorted(nodes)
     ]
 
 
@@ -80,7 +81,9 @@ def test_grouped_pagerank_equals_pagerank_over_all_links(spark):
         for number, (givers, receivers) in enumerate(groups)
         for node in givers | receivers
     ]
-    links = Counter(link for group in groups for link in itertools.product(*group) if link[0] != link[1])
+    links = Counter(
+        link for group in groups for link in itertools.product(*group) if link[0] != link[1]
+    )
     result = grouped_pagerank(
         frame(spark, "node string", zip(nodes)),
         frame(spark, "group string, node string, gives boolean, receives boolean", members),
@@ -101,7 +104,9 @@ def test_pair_counts_do_not_depend_on_which_baskets_are_wide(spark, wide_above):
     rng = random.Random(6)
     baskets = [sorted(rng.sample(range(30), rng.choice([1, 2, 3, 4, 12]))) for _ in range(30)]
     counts = Counter(pair for basket in baskets for pair in itertools.combinations(basket, 2))
-    memberships = frame(spark, "b int, i int", [(b, i) for b, basket in enumerate(baskets) for i in basket])
+    memberships = frame(
+        spark, "b int, i int", [(b, i) for b, basket in enumerate(baskets) for i in basket]
+    )
     assert rows(shared_pairs(memberships, "b", "i", wide_above)) == bag(
         (*pair, count) for pair, count in counts.items() if count > 1
     )
@@ -110,4 +115,5 @@ def test_pair_counts_do_not_depend_on_which_baskets_are_wide(spark, wide_above):
 def test_a_basket_that_holds_everything_does_not_list_its_pairs(spark):
     items = spark.range(100_000)
     memberships = items.selectExpr("-1 AS b", "id").union(items.selectExpr("id div 2", "id"))
-    assert rows(shared_pairs(memberships, "b", "id").groupBy("baskets").count()) == bag([(2, 50_000)])
+    pairs = shared_pairs(memberships, "b", "id")
+    assert rows(pairs.groupBy("baskets").count()) == bag([(2, 50_000)])

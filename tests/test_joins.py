@@ -33,7 +33,8 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(large_scale, how):
     def regrouped(joined):
         return joined.groupBy("k").agg(*map(F.max, joined.columns[1:]))
 
-    split, plain = regrouped(lookup(events, totals, ["k"], how)), regrouped(events.join(totals, "k", how))
+    split = regrouped(lookup(events, totals, ["k"], how))
+    plain = regrouped(events.join(totals, "k", how))
     assert "skew=true" in executed_plan(split)
     assert "skew=true" not in executed_plan(plain)
     assert rows(split) == rows(plain)
@@ -50,7 +51,9 @@ def test_lookup_matches_nulls_only_on_request(spark):
 def test_as_of_join_agrees_with_a_search(spark, forward):
     rng = random.Random(3)
     days = [date(2025, 1, 1) + timedelta(days=n) for n in range(12)]
-    entries = {(rng.choice(["a", "b", None]), rng.choice(days)): rng.choice([n, None]) for n in range(12)}
+    entries = {
+        (rng.choice(["a", "b", None]), rng.choice(days)): rng.choice([n, None]) for n in range(12)
+    }
     asked = [(rng.choice(["a", "b", "c", None]), rng.choice([*days, None])) for _ in range(150)]
 
     def search(key, day):
@@ -59,7 +62,9 @@ def test_as_of_join_agrees_with_a_search(spark, forward):
         found = [d for k, d in entries if k == key and (d >= day if forward else d <= day)]
         return entries[key, (min if forward else max)(found)] if found else None
 
-    timeline = frame(spark, "k string, d date, v int", [(*entry, v) for entry, v in entries.items()])
+    timeline = frame(
+        spark, "k string, d date, v int", [(*entry, v) for entry, v in entries.items()]
+    )
     result = as_of_join(frame(spark, "k string, d date", asked), timeline, "k", "d", forward)
     assert rows(result) == bag((key, day, search(key, day)) for key, day in asked)
 
@@ -83,7 +88,8 @@ def test_applying_a_diff_gives_the_new_table(spark):
     rng = random.Random(5)
     cells = [None, 0, 1, 2]
     old, new = [
-        [(a, b, rng.choice(cells[:2])) for a in cells for b in cells if rng.random() < 0.7] for _ in "12"
+        [(a, b, rng.choice(cells[:2])) for a in cells for b in cells if rng.random() < 0.7]
+        for _ in range(2)
     ]
     before, after = [frame(spark, "a int, b int, v int", table) for table in (old, new)]
     changes = diff(before, after, ["a", "b"])

@@ -34,7 +34,9 @@ class DyingStore(TableStore):
         raise RuntimeError("died after publishing")
 
 
-def test_streams_lose_and_repeat_nothing_over_many_batches_and_a_crash(spark, tmp_path, raw_tables, awkward_extract):
+def test_streams_lose_and_repeat_nothing_over_many_batches_and_a_crash(
+    spark, tmp_path, raw_tables, awkward_extract
+):
     def advance(name: str, crash: bool) -> None:
         start, location = STREAMS[name][0], str(tmp_path / name)
         if crash:
@@ -47,7 +49,9 @@ def test_streams_lose_and_repeat_nothing_over_many_batches_and_a_crash(spark, tm
         for number in replay(history, raw_tables, parts=4):
             list(pool.map(advance, STREAMS, [number == 1] * len(STREAMS)))
     for name, (_, table) in STREAMS.items():
-        assert_as_defined(TableStore(spark, str(tmp_path / name)).read(table), name, awkward_extract)
+        assert_as_defined(
+            TableStore(spark, str(tmp_path / name)).read(table), name, awkward_extract
+        )
 
 
 def test_an_alert_fires_with_the_sixth_appointment_and_never_again(spark, raw_tables, store):
@@ -55,7 +59,9 @@ def test_an_alert_fires_with_the_sixth_appointment_and_never_again(spark, raw_ta
         visits = [(key, "P1", None, "2020-01-01", None, None, at(day)) for key in ids]
         raw_tables.append(APPOINTMENTS, raw(spark, APPOINTMENTS, *visits))
         live.start_overload_alerts(raw_tables, store).awaitTermination()
-        return rows(store.read(tables.OVERLOAD_ALERTS), "doctor_id", "raised_at", "appointments_at_alert")
+        return rows(
+            store.read(tables.OVERLOAD_ALERTS), "doctor_id", "raised_at", "appointments_at_alert"
+        )
 
     assert alerts_after("abcde", day=0) == bag([])
     assert alerts_after("efg", day=1) == bag([(None, at(1), 7)])
@@ -65,5 +71,7 @@ def test_an_alert_fires_with_the_sixth_appointment_and_never_again(spark, raw_ta
 def test_replay_delivers_everything_in_order_and_splits_no_minute(spark, raw_tables):
     times = [at(minutes=minute, seconds=second) for minute in range(3) for second in (0, 59)]
     history = {BILLING: raw(spark, BILLING, *[("B1", None, None, None, time) for time in times])}
-    delivered = [rows(raw_tables.read(BILLING), "load_ts") for _ in replay(history, raw_tables, parts=4)]
+    delivered = [
+        rows(raw_tables.read(BILLING), "load_ts") for _ in replay(history, raw_tables, parts=4)
+    ]
     assert delivered == [bag(zip(times[:count])) for count in (2, 4, 6, 6)]

@@ -27,7 +27,8 @@ def odd_extract(request):
 def test_no_show_probabilities_rank_and_add_up(spark, medium_extract):
     scored = models.no_show_model(spark, medium_extract).toPandas()
     missed, kept = scored.no_show.sum(), (~scored.no_show).sum()
-    area = (scored.probability.rank()[scored.no_show].sum() - missed * (missed + 1) / 2) / (missed * kept)
+    rank_sum = scored.probability.rank()[scored.no_show].sum()
+    area = (rank_sum - missed * (missed + 1) / 2) / (missed * kept)
     assert area >= 0.62
     assert abs(scored.probability.mean() - scored.no_show.mean()) <= 0.03
 
@@ -37,7 +38,9 @@ def test_every_later_appointment_is_scored(spark, odd_extract):
     later = defined("clean_appointments", odd_extract).filter(
         f"appointment_date >= {SCORED} AND status IN ('COMPLETED', 'NO_SHOW')"
     )
-    assert sorted(row[:2] for row in scored) == sorted(later.project("appointment_id, status = 'NO_SHOW'").fetchall())
+    assert sorted(row[:2] for row in scored) == sorted(
+        later.project("appointment_id, status = 'NO_SHOW'").fetchall()
+    )
     assert all(0 < row.probability < 1 for row in scored)
 
 
@@ -46,18 +49,25 @@ def test_later_outcomes_never_reach_the_models(spark, tmp_path_factory):
         visits = [("2025-03-07", "NO_SHOW", "50"), ("2025-03-08", "COMPLETED", "900")]
         visits += [("2026-03-07", later_status, "0"), ("2026-03-08", "SCHEDULED", later_amount)]
         tables = {
-            "raw_appointments": [(day, "P1", "D1", day, status, None, at(), "f") for day, status, _ in visits],
+            "raw_appointments": [
+                (day, "P1", "D1", day, status, None, at(), "f") for day, status, _ in visits
+            ],
             "raw_billing": [(day, "P1", day, amount, at(), "f") for day, _, amount in visits],
         }
         extract = extracts.write(tmp_path_factory.mktemp("leak"), tables)
-        return [model(spark, extract).first()[2] for model in (models.no_show_model, models.bill_amount_model)]
+        return [
+            model(spark, extract).first()[2]
+            for model in (models.no_show_model, models.bill_amount_model)
+        ]
 
     assert predictions("NO_SHOW", "10") == pytest.approx(predictions("COMPLETED", "99999"))
 
 
 def test_expected_amounts_beat_the_overall_mean(spark, medium_extract):
     scored = models.bill_amount_model(spark, medium_extract).toPandas()
-    training = defined("clean_billing", medium_extract).filter(f"amount > 0 AND billing_date < {SCORED}")
+    training = defined("clean_billing", medium_extract).filter(
+        f"amount > 0 AND billing_date < {SCORED}"
+    )
     ((mean,),) = training.aggregate("avg(ln(amount))").fetchall()
     error = np.sqrt(np.mean(np.log(scored.amount / scored.expected_amount) ** 2))
     assert error <= 0.85 * np.sqrt(np.mean((np.log(scored.amount) - mean) ** 2))
@@ -68,14 +78,17 @@ def test_expected_amounts_beat_the_overall_mean(spark, medium_extract):
 def test_every_later_charge_is_scored_once(spark, odd_extract):
     scored = models.bill_amount_model(spark, odd_extract).collect()
     later = defined("clean_billing", odd_extract).filter(f"amount > 0 AND billing_date >= {SCORED}")
-    assert sorted(row[:2] for row in scored) == sorted(later.project("billing_id, amount").fetchall())
+    assert sorted(row[:2] for row in scored) == sorted(
+        later.project("billing_id, amount").fetchall()
+    )
     assert all(0 < row.expected_amount < math.inf for row in scored)
 
 
 def test_a_single_training_bill_sets_the_expectation(spark):
     tables = validated(spark, billing=[("B1", None, "2025-03-07", "400")])
     bills = bill_amount.charges_with_visit(tables.billing, tables.appointments, tables.doctors)
-    assert bill_amount.BillAmountModel.fit(bills).score(bills).first().expected_amount == pytest.approx(400)
+    scored = bill_amount.BillAmountModel.fit(bills).score(bills)
+    assert scored.first().expected_amount == pytest.approx(400)
 
 
 @pytest.mark.parametrize("extract", ["small_extract", "medium_extract"])
@@ -84,7 +97,9 @@ def test_segments_are_compact(spark, request, extract):
     points = np.log1p(patients[list(segments.MEASURES)])
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(patients.segment).mean()
-    distances = pd.DataFrame({n: ((points - centre) ** 2).sum(axis=1) for n, centre in centres.iterrows()})
+    distances = pd.DataFrame(
+        {n: ((points - centre) ** 2).sum(axis=1) for n, centre in centres.iterrows()}
+    )
     own = distances.to_numpy()[np.arange(len(patients)), patients.segment]
     assert list(centres.index) == [0, 1, 2, 3]
     assert (distances.idxmin(axis=1) == patients.segment).mean() >= 0.95
@@ -93,14 +108,17 @@ def test_segments_are_compact(spark, request, extract):
 
 def test_every_patient_gets_true_measures_and_a_segment(spark, odd_extract):
     patients = models.patient_segments(spark, odd_extract).collect()
-    assert sorted(row[:5] for row in patients) == sorted(defined("patient_measures", odd_extract).fetchall())
+    assert sorted(row[:5] for row in patients) == sorted(
+        defined("patient_measures", odd_extract).fetchall()
+    )
     assert {row.segment for row in patients} <= {0, 1, 2, 3}
 
 
 @pytest.mark.parametrize("visits", [[3, 3, 3], [3, 3, 9]])
 def test_equal_patients_share_a_segment(spark, visits):
     columns = "visits bigint, no_shows bigint, billed double, diseases bigint"
-    found = segments.with_segments(frame(spark, columns, [(n, 0, 0.1, 1) for n in visits])).collect()
+    measures = frame(spark, columns, [(n, 0, 0.1, 1) for n in visits])
+    found = segments.with_segments(measures).collect()
     assert len({(row.visits, row.segment) for row in found}) == len(set(visits))
 
 
@@ -111,7 +129,8 @@ def test_forecast_beats_the_training_mean(spark, medium_extract):
     )
     means = dict(training.aggregate("specialization, count(*) / 972").fetchall())
     assert len(days) == 28 * len(means)
-    assert (days.forecast_date.min(), days.forecast_date.max()) == (date(2026, 8, 30), date(2026, 9, 26))
+    assert days.forecast_date.min() == date(2026, 8, 30)
+    assert days.forecast_date.max() == date(2026, 9, 26)
     naive_errors = ((days.actual - days.specialization.map(means)) ** 2).sum()
     assert ((days.actual - days.forecast) ** 2).sum() <= 0.85 * naive_errors
 
@@ -120,7 +139,8 @@ def test_forecast_repeats_a_steady_week_and_ignores_the_future(spark):
     mondays = [("Urology", date(2025, 3, day), 10) for day in (3, 10, 17)]
     future = [("Urology", date(2025, 3, 25), 99), ("Oncology", date(2025, 3, 25), 99)]
     daily = frame(spark, "specialization string, day date, appointments bigint", mondays + future)
-    assert sorted(demand.forecast(daily, Calendar(date(2025, 3, 3), 21), days_ahead=2).collect()) == [
+    days = demand.forecast(daily, Calendar(date(2025, 3, 3), 21), days_ahead=2)
+    assert sorted(days.collect()) == [
         ("Urology", date(2025, 3, 24), 0, pytest.approx(10)),
         ("Urology", date(2025, 3, 25), 99, 0),
     ]

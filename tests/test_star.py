@@ -43,8 +43,15 @@ def busy_day(spark):
             visit(5, "unknown"),
             visit(6, "P1", day="2026-09-27"),
         ],
-        billing=[("B1", "P1", DAY, "60"), ("B2", "P1", DAY, "40.6"), ("B3", "P1", "2025-03-08", "9")],
-        medical=[(f"R{n}", "P1", disease, "LOW", "NO") for n, disease in enumerate(["Flu", "Flu", "Gout"])],
+        billing=[
+            ("B1", "P1", DAY, "60"),
+            ("B2", "P1", DAY, "40.6"),
+            ("B3", "P1", "2025-03-08", "9"),
+        ],
+        medical=[
+            (f"R{n}", "P1", disease, "LOW", "NO")
+            for n, disease in enumerate(["Flu", "Flu", "Gout"])
+        ],
     )
 
 
@@ -57,7 +64,9 @@ def test_measures_repeat_for_each_disease_and_bills_for_each_doctor(busy_day):
 
 
 def test_a_longer_calendar_keeps_later_appointments(busy_day):
-    assert (20260927,) in rows(facts.fact_without_diagnosis(busy_day, Calendar(days=1_001)), "date_sk")
+    assert (20260927,) in rows(
+        facts.fact_without_diagnosis(busy_day, Calendar(days=1_001)), "date_sk"
+    )
 
 
 def test_views_sum_the_repeats_and_merge_namesake_doctors(spark, busy_day):
@@ -66,7 +75,9 @@ def test_views_sum_the_repeats_and_merge_namesake_doctors(spark, busy_day):
     assert rows(spark.sql("SELECT * FROM kpi_revenue")) == bag([(2025, 3, 404)])
 
 
-@pytest.mark.parametrize(("amount", "shares"), [("1", ["0.34", "0.33", "0.33"]), ("-2", ["-0.68", "-0.66", "-0.66"])])
+@pytest.mark.parametrize(
+    ("amount", "shares"), [("1", ["0.34", "0.33", "0.33"]), ("-2", ["-0.68", "-0.66", "-0.66"])]
+)
 def test_allocation_gives_the_first_row_the_odd_cents(spark, amount, shares):
     tables = validated(
         spark,
@@ -77,7 +88,8 @@ def test_allocation_gives_the_first_row_the_odd_cents(spark, amount, shares):
         medical=[(disease, "P1", disease, "LOW", "NO") for disease in "abc"],
     )
     allocated = facts.allocated_revenue(tables)
-    assert rows(allocated, "disease_name", "allocated_amount") == bag(zip("abc", map(Decimal, shares)))
+    expected = zip("abc", map(Decimal, shares))
+    assert rows(allocated, "disease_name", "allocated_amount") == bag(expected)
 
 
 def test_risk_bands_at_their_boundaries(spark):
@@ -97,8 +109,12 @@ def test_risk_bands_at_their_boundaries(spark):
         billing=[(key, key, DAY, str(case[1])) for key, case in cases.items()],
     )
     loaded = kpis.transient_star(tables)
-    assert rows(kpis.risk_index(loaded)) == bag((key, f"Name {key}", case[2]) for key, case in cases.items())
-    assert rows(kpis.billing_risk(loaded)) == bag((f"Name {key}", case[3]) for key, case in cases.items())
+    assert rows(kpis.risk_index(loaded)) == bag(
+        (key, f"Name {key}", case[2]) for key, case in cases.items()
+    )
+    assert rows(kpis.billing_risk(loaded)) == bag(
+        (f"Name {key}", case[3]) for key, case in cases.items()
+    )
 
 
 def test_ranked_views_come_in_order(spark, small_extract):
@@ -139,18 +155,33 @@ def test_loading_the_star_again_adds_no_version_and_moves_no_key(spark, store, a
     tables, states = all_validated(spark, awkward_extract), []
     for day in (1, 2):
         with store.transaction() as transaction:
-            merged = star.merge_dimensions(star.read_dimensions(transaction), tables, date(2027, 1, day))
-            star.load_star(transaction, tables, merged)
+            star.load_star(
+                transaction, star.read_dimensions(transaction), tables, date(2027, 1, day)
+            )
         stored = store.snapshot()
-        states.append([*map(rows, star.read_dimensions(stored)), rows(stored.read(FACT_HEALTHCARE).drop("fact_sk"))])
+        states.append(
+            [
+                *map(rows, star.read_dimensions(stored)),
+                rows(stored.read(FACT_HEALTHCARE).drop("fact_sk")),
+            ]
+        )
     assert states[0] == states[1]
-    assert_as_defined(FACT_BY_BUSINESS_KEYS.conform(star.resolved_fact(stored)), "fact_healthcare", awkward_extract)
+    assert_as_defined(
+        FACT_BY_BUSINESS_KEYS.conform(star.resolved_fact(stored)),
+        "fact_healthcare",
+        awkward_extract,
+    )
 
 
 def test_an_updated_fact_equals_a_full_rebuild(spark, store, small_extract):
     everything = raw_feeds(spark, small_extract)
-    early = {feed: delivered.where(F.col("load_ts") < at()) for feed, delivered in everything.items()}
-    without_doctors = [{feed: part[feed] for feed in part if feed.name != "doctors"} for part in (early, everything)]
+    early = {
+        feed: delivered.where(F.col("load_ts") < at()) for feed, delivered in everything.items()
+    }
+    without_doctors = [
+        {feed: part[feed] for feed in part if feed.name != "doctors"}
+        for part in (early, everything)
+    ]
     for delivered in (*without_doctors, everything):
         consume(store, delivered, update_fact)
     assert_as_defined(store.read(FACT_BY_BUSINESS_KEYS), "fact_healthcare", small_extract)

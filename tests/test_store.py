@@ -1,11 +1,14 @@
 """Transactions, housekeeping and scratch folders."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
 from tests.support import bag, rows
+from wardhouse.feeds import DOCTORS
 from wardhouse.schema import Table
 from wardhouse.sources.scratch import materialize, scratch_folder
 from wardhouse.sources.store import TableStore
@@ -66,9 +69,24 @@ def test_only_outdated_folders_of_the_same_run_are_removed(spark, tmp_path):
     assert len(list(Path(tmp_path, LEFT.path).iterdir())) == 3
 
 
+def test_a_transaction_clears_its_intermediate_rows(spark, store):
+    with store.transaction() as transaction:
+        (file,) = transaction.scratch.materialize(spark.range(3, numPartitions=1)).inputFiles()
+        assert Path(urlsplit(file).path).exists()
+    assert not Path(urlsplit(file).path).exists()
+
+
+def test_a_raw_table_cannot_be_declared_with_other_columns(raw_tables):
+    raw_tables.create(DOCTORS)
+    raw_tables.create(DOCTORS.in_update_mode())
+    with pytest.raises(ValueError, match="stored as"):
+        raw_tables.create(replace(DOCTORS, fields=DOCTORS.fields[:2]))
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1), "test").inputFiles()
-    assert (spark.conf.get("spark.checkpoint.dir", None) or "wardhouse-").removeprefix("file:") in file
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert shared.removeprefix("file:") in file
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -49,7 +49,9 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store and show the lines that loading skips."""
-    return loading.quarantine(LandingFolder(spark, options.landing), _warehouse(spark, options).audits)
+    return loading.quarantine(
+        LandingFolder(spark, options.landing), _warehouse(spark, options).audits
+    )
 
 
 def _pending(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -87,7 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
     common.add_argument("--rows", type=int, default=20, help="how many rows to print")
-    common.add_argument("--output", help="write the whole result to this new Parquet folder instead")
+    common.add_argument(
+        "--output", help="write the whole result to this new Parquet folder instead"
+    )
 
     parser = argparse.ArgumentParser(prog="wardhouse", description="A hospital warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -99,7 +103,9 @@ def _parser() -> argparse.ArgumentParser:
         for positional in positionals:
             subparser.add_argument(positional)
         if "warehouse" in positionals:
-            subparser.add_argument("--calendar-start", type=date.fromisoformat, default=Calendar.start)
+            subparser.add_argument(
+                "--calendar-start", type=date.fromisoformat, default=Calendar.start
+            )
             subparser.add_argument("--calendar-days", type=int, default=Calendar.days)
         return subparser
 

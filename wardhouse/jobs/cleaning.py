@@ -30,7 +30,7 @@ def read_validated(snapshot: Snapshot, feeds: tuple[Feed, ...]) -> Validated:
 
 
 def clean(transaction: Transaction, batch: RawRows) -> dict[Feed, DataFrame]:
-    """Log the batch's errors and run `merge_feeds`. A logged row that has its id is still loaded."""
+    """Log the batch's errors and run `merge_feeds`. A logged row with an id is still loaded."""
     steps = [partial(step, transaction, batch) for step in (merge_feeds, log_errors)]
     merged, _ = in_parallel(transaction.spark, steps)
     return merged
@@ -57,6 +57,8 @@ def merge_feed(transaction: Transaction, feed: Feed, raw: DataFrame) -> DataFram
     stored = transaction.read(table)
     if not feed.updated:
         return transaction.append(table, unseen(stored, incoming, feed.key))
+    if transaction.was_written(table):
+        incoming = transaction.scratch.materialize(incoming)
     transaction.replace(table, upsert(stored, incoming, feed.key, updates(feed)))
     return incoming.unionByName(stored.join(incoming, feed.key, "left_semi"))
 
@@ -64,7 +66,9 @@ def merge_feed(transaction: Transaction, feed: Feed, raw: DataFrame) -> DataFram
 def catch_up(transaction: Transaction, feed: Feed, backlog: DataFrame) -> DataFrame:
     """Upsert a whole backlog as one batch. Returns the table with the `action` taken on each id."""
     table, incoming = feed.validated_table, validate_as_one_batch(feed, backlog)
-    merged = materialize(upsert(transaction.read(table), incoming, feed.key, updates(feed)), "merge")
+    merged = materialize(
+        upsert(transaction.read(table), incoming, feed.key, updates(feed)), "merge"
+    )
     transaction.replace(table, merged)
     return merged
 

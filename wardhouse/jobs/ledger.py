@@ -40,7 +40,11 @@ def consume(store: TableStore, raw: RawRows, job: BatchJob) -> bool:
 
 
 def apply_and_record(transaction: Transaction, batch: RawRows, job: BatchJob) -> None:
-    """Run `job` on pending rows. They count as consumed once the transaction ends, after all writes."""
+    """Run `job` on pending rows and record their files.
+
+    The record is written alongside, but it takes effect only when the transaction ends, after
+    every write of the job has succeeded.
+    """
     in_parallel(
         transaction.spark,
         [

@@ -1,4 +1,4 @@
-"""The star stage: bring the dimensions up to date, then rebuild the fact on their keys."""
+"""The star stage: bring the dimensions up to date, then replace the fact on their keys."""
 
 from datetime import date
 from functools import partial
@@ -10,20 +10,12 @@ from wardhouse.feeds import Feed
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.keys import with_fresh_keys
 from wardhouse.operators.scd import merge_versions
+from wardhouse.plans import dimensions
 from wardhouse.plans.cleaning import Validated
-from wardhouse.plans.dimensions import (
-    PATIENT_VERSIONING,
-    calendar_days,
-    merge_diagnoses,
-    merge_doctors,
-    merge_patients,
-    patient_versions,
-)
 from wardhouse.plans.facts import fact_by_surrogate_keys, narrowed, of_patients
 from wardhouse.plans.kpis import Star
 from wardhouse.session import in_parallel
 from wardhouse.settings import Calendar
-from wardhouse.sources.scratch import materialize
 from wardhouse.sources.store import Snapshot, Transaction
 from wardhouse.tables import DIM_DATE, DIM_DIAGNOSIS, DIM_DOCTOR, DIM_PATIENT, FACT_HEALTHCARE
 
@@ -31,11 +23,11 @@ DIMENSION_TABLES = (DIM_PATIENT, DIM_DOCTOR, DIM_DIAGNOSIS)
 
 
 class Dimensions(NamedTuple):
-    """The contents of `DIMENSION_TABLES`. In an update, None leaves a table as it is."""
+    """The contents of `DIMENSION_TABLES`."""
 
-    patient: DataFrame | None = None
-    doctor: DataFrame | None = None
-    diagnosis: DataFrame | None = None
+    patient: DataFrame
+    doctor: DataFrame
+    diagnosis: DataFrame
 
 
 def read_dimensions(snapshot: Snapshot) -> Dimensions:
@@ -46,17 +38,26 @@ def read_star(snapshot: Snapshot) -> Star:
     return Star(*map(snapshot.read, (FACT_HEALTHCARE, DIM_PATIENT, DIM_DOCTOR, DIM_DATE)))
 
 
-def merge_dimensions(stored: Dimensions, validated: Validated, as_of: date) -> Dimensions:
-    """The dimensions after comparing them with the validated tables on the day `as_of`."""
-    return Dimensions(
-        merge_patients(stored.patient, validated.patients, as_of),
-        merge_doctors(stored.doctor, validated.doctors, as_of),
-        merge_diagnoses(stored.diagnosis, validated.medical),
+def load_star(
+    transaction: Transaction,
+    stored: Dimensions,
+    validated: Validated,
+    as_of: date,
+    calendar: Calendar = Calendar(),
+) -> None:
+    """Merge the validated tables into the `stored` dimensions, write those, and load the fact."""
+    merged = Dimensions(
+        dimensions.merge_patients(stored.patient, validated.patients, as_of),
+        dimensions.merge_doctors(stored.doctor, validated.doctors, as_of),
+        dimensions.merge_diagnoses(stored.diagnosis, validated.medical),
     )
+    writes = [partial(transaction.replace, *pair) for pair in zip(DIMENSION_TABLES, merged)]
+    in_parallel(transaction.spark, writes)
+    load_fact(transaction, validated, calendar)
 
 
 def merge_patient_batches(
-    stored: DataFrame, feed: Feed, raw_patients: DataFrame, patients: DataFrame
+    transaction: Transaction, feed: Feed, raw_patients: DataFrame, patients: DataFrame
 ) -> DataFrame:
     """The patient dimension with every version that new raw rows open, batch by batch.
 
@@ -64,38 +65,32 @@ def merge_patient_batches(
     first delivery may lie long before these rows.
     """
     settled = patients.select(feed.key, *feed.never_updated)
-    versions = patient_versions(raw_patients, feed).drop(*feed.never_updated)
-    versions = materialize(lookup(versions, settled, [feed.key]), "patient-versions")
-    return merge_versions(stored, versions, PATIENT_VERSIONING)
+    versions = dimensions.patient_versions(raw_patients, feed).drop(*feed.never_updated)
+    versions = transaction.scratch.materialize(lookup(versions, settled, [feed.key]))
+    return merge_versions(transaction.read(DIM_PATIENT), versions, dimensions.PATIENT_VERSIONING)
 
 
-def load_star(
+def load_fact(
     transaction: Transaction,
     validated: Validated,
-    updated: Dimensions,
     calendar: Calendar = Calendar(),
     affected: DataFrame | None = None,
 ) -> None:
-    """Write the calendar and the `updated` dimensions, then replace the fact.
+    """Replace the fact, and the calendar table too if it is new or has changed.
 
     The fact is built from the dimensions as read back, so each key in it is one that was stored.
     If `affected` lists the only patients whose rows can have changed since the last load, the rows
     of all others are copied instead of being computed again.
     """
-    contents = list(zip(DIMENSION_TABLES, updated))
     span = f"{calendar.start}/{calendar.end}"
-    if transaction.marks.get(DIM_DATE.name) != span:
-        contents.append((DIM_DATE, calendar_days(transaction.spark, calendar)))
+    same_calendar = transaction.marks.get(DIM_DATE.name) == span
+    if not same_calendar:
+        transaction.replace(DIM_DATE, dimensions.calendar_days(transaction.spark, calendar))
         transaction.mark(DIM_DATE.name, span)
-        affected = None
-    in_parallel(
-        transaction.spark,
-        [partial(transaction.replace, table, rows) for table, rows in contents if rows is not None],
-    )
-    if affected is None:
-        fact = fact_by_surrogate_keys(validated, *read_dimensions(transaction), calendar)
-    else:
+    if same_calendar and affected is not None:
         fact = _patched_fact(transaction, validated, affected, calendar)
+    else:
+        fact = fact_by_surrogate_keys(validated, *read_dimensions(transaction), calendar)
     transaction.replace(FACT_HEALTHCARE, with_fresh_keys(fact, "fact_sk"))
 
 
@@ -109,13 +104,13 @@ def resolved_fact(snapshot: Snapshot) -> DataFrame:
 
 
 def _patched_fact(
-    snapshot: Snapshot, validated: Validated, affected: DataFrame, calendar: Calendar
+    transaction: Transaction, validated: Validated, affected: DataFrame, calendar: Calendar
 ) -> DataFrame:
-    # Once stored, the two lists have a known size, so the large tables are filtered in place.
-    patient, doctor, diagnosis = read_dimensions(snapshot)
-    affected = materialize(affected, "affected-patients")
-    versions = materialize(of_patients(patient, affected), "affected-versions")
-    stored = snapshot.read(FACT_HEALTHCARE).drop("fact_sk")
-    return lookup(stored, versions.select("patient_sk"), ["patient_sk"], "left_anti").unionByName(
+    patient, doctor, diagnosis = read_dimensions(transaction)
+    # Once stored, the two lists have a size by which Spark can decide to broadcast them.
+    affected = transaction.scratch.materialize(affected)
+    versions = transaction.scratch.materialize(of_patients(patient, affected))
+    stored = transaction.read(FACT_HEALTHCARE).drop("fact_sk")
+    return lookup(stored, versions, ["patient_sk"], "left_anti").unionByName(
         fact_by_surrogate_keys(narrowed(validated, affected), versions, doctor, diagnosis, calendar)
     )

@@ -18,7 +18,9 @@ _FEATURES = ("status", "visit_type", "specialization", "several_visits")
 _RIDGE = 0.001
 
 
-def charges_with_visit(billing: DataFrame, appointments: DataFrame, doctors: DataFrame) -> DataFrame:
+def charges_with_visit(
+    billing: DataFrame, appointments: DataFrame, doctors: DataFrame
+) -> DataFrame:
     """Each charge with the features of its patient's main appointment that day, if there is one.
 
     The main appointment is a completed one before any other, and then an inpatient one.

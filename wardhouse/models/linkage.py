@@ -36,7 +36,9 @@ def suggest_patients(raw_patients: DataFrame) -> DataFrame:
 
     per_patient = known.groupBy(*_CLUE_KEY, "patient_id").agg(F.count("*").alias("deliveries"))
     per_patient = materialize(per_patient, "clues")
-    matches = _best_matches(_clues(keyless.select("profile").distinct()).where("exact"), per_patient)
+    matches = _best_matches(
+        _clues(keyless.select("profile").distinct()).where("exact"), per_patient
+    )
     matches = matches.join(F.broadcast(_trials_per_rank(known, per_patient)), "clue_rank", "left")
 
     reliability = (F.zeroifnull("hits") + 1) / (F.zeroifnull("trials") + 2)

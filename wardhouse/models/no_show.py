@@ -24,7 +24,9 @@ _RIDGE = 0.01
 _PATIENT_VARIANCE = 0.5
 
 
-def decided_appointments(appointments: DataFrame, patients: DataFrame, doctors: DataFrame) -> DataFrame:
+def decided_appointments(
+    appointments: DataFrame, patients: DataFrame, doctors: DataFrame
+) -> DataFrame:
     """The completed and the missed appointments, with their features and the label `no_show`."""
     decided = appointments.where(F.col("status").isin(COMPLETED, NO_SHOW))
     return with_features(decided, patients, doctors).select(
@@ -55,7 +57,9 @@ class NoShowModel:
     def fit(cls, training: DataFrame) -> "NoShowModel":
         cells = training.groupBy(*_FEATURES, F.col("no_show").cast("double").alias("label")).count()
         # One imagined visit of each outcome keeps the odds finite, even without any training row.
-        prior = training.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "1 AS count")
+        prior = training.sparkSession.range(2, numPartitions=1).selectExpr(
+            "id AS label", "1 AS count"
+        )
         learner = LogisticRegression(weightCol="count", regParam=_RIDGE, maxIter=30, tol=1e-4)
         regression = Pipeline(stages=[categorical_features(_FEATURES), learner]).fit(
             union_all([cells, prior])
@@ -69,9 +73,8 @@ class NoShowModel:
 
     def score(self, appointments: DataFrame) -> DataFrame:
         """Add the `probability` of a no-show to appointments that have their features."""
-        rows = lookup(
-            _with_log_odds(self.regression, appointments), self.patient_shifts, ["patient_id"], "left"
-        )
+        rows = _with_log_odds(self.regression, appointments)
+        rows = lookup(rows, self.patient_shifts, ["patient_id"], "left")
         probability = _logistic(F.col("log_odds") + F.zeroifnull("shift"))
         return rows.select(*appointments.columns, probability.alias("probability"))
 

@@ -22,7 +22,9 @@ def patient_measures(validated: Validated) -> DataFrame:
         F.count("*").alias("visits"), F.count_if(F.col("status") == NO_SHOW).alias("no_shows")
     )
     billed = charges(validated.billing).groupBy("patient_id").agg(F.sum("amount").alias("billed"))
-    diseases = validated.medical.groupBy("patient_id").agg(F.count_distinct("disease").alias("diseases"))
+    diseases = validated.medical.groupBy("patient_id").agg(
+        F.count_distinct("disease").alias("diseases")
+    )
     patients = validated.patients.select("patient_id")
     for measure in (visits, billed, diseases):
         patients = patients.join(measure, "patient_id", "left")
@@ -52,5 +54,6 @@ def with_segments(measures: DataFrame, segments: int = 4) -> DataFrame:
 def _standardized(measures: DataFrame) -> list[Column]:
     """One coordinate per measure that varies at all."""
     logarithms = [F.log1p(name) for name in MEASURES]
-    moments = measures.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in logarithms]).first()
+    summaries = [F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in logarithms]
+    moments = measures.agg(*summaries).first()
     return [(axis - mean) / spread for axis, (mean, spread) in zip(logarithms, moments) if spread]

@@ -57,7 +57,9 @@ def _wide_pairs(rows: DataFrame, narrow_pairs: DataFrame) -> DataFrame:
     ).where("item_a < item_b")
     candidates = union_all([narrow_pairs, among_wide]).select("item_a", "item_b").distinct()
     holding_a = lookup(candidates, rows.toDF("basket", "item_a"), ["item_a"])
-    holding_both = lookup(holding_a, rows.toDF("basket", "item_b"), ["basket", "item_b"], "left_semi")
+    holding_both = lookup(
+        holding_a, rows.toDF("basket", "item_b"), ["basket", "item_b"], "left_semi"
+    )
     return holding_both.select("item_a", "item_b", F.lit(1).alias("baskets"))
 
 

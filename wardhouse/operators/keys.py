@@ -1,6 +1,6 @@
 """Surrogate keys without a global sort or a central counter."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _LANES = 1 << 16
@@ -13,13 +13,13 @@ def with_keys_above(new_rows: DataFrame, stored: DataFrame, key: str) -> DataFra
     leaves remainder k. Lanes fill evenly, so keys stay nearly dense over any number of loads.
     They depend on the rows alone, so a task that is run again gives the same keys.
     """
-    highest = stored.select(F.coalesce(F.max(key), F.lit(0))).scalar()
-    lane = F.pmod(F.xxhash64(*new_rows.columns), F.lit(_LANES))
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*new_rows.columns)) - 1
+    columns = ", ".join(new_rows.columns)
+    highest = stored.selectExpr(f"coalesce(max({key}), 0)").scalar()
+    turn = f"bigint(row_number() OVER (PARTITION BY _lane ORDER BY {columns}) - 1)"
     return (
-        new_rows.withColumn("_lane", lane)
-        .withColumn(key, turn.cast("bigint") * _LANES + F.col("_lane") + 1)
-        .select((F.col(key) + highest).alias(key), *new_rows.columns)
+        new_rows.selectExpr("*", f"pmod(xxhash64({columns}), {_LANES}) AS _lane")
+        .selectExpr(f"{turn} * {_LANES} + _lane + 1 AS {key}", *new_rows.columns)
+        .withColumn(key, highest + F.col(key))
     )
 
 

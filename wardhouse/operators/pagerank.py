@@ -31,7 +31,9 @@ def grouped_pagerank(
             if the node has none, is spread evenly over all nodes.
     """
     links = materialize(_links(members), "links")
-    nodes = nodes.withColumn("stop", _stop(_NODE, "node")).join(_total_weights(links), "stop", "left")
+    nodes = nodes.withColumn("stop", _stop(_NODE, "node")).join(
+        _total_weights(links), "stop", "left"
+    )
     nodes = materialize(nodes.fillna(0), "nodes")
     even = F.lit(1 / max(nodes.count(), 1))
 
@@ -69,7 +71,9 @@ def _links(members: DataFrame) -> DataFrame:
     relayed = (F.col("givers") > 1) & (F.col("receivers") > 1)
     node, relay = _stop(_NODE, "node"), _stop(_RELAY, "group")
 
-    def link(applies: Column, source: Column, target: Column, weight: int = 1, reach: str = "1") -> Column:
+    def link(
+        applies: Column, source: Column, target: Column, weight: int = 1, reach: str = "1"
+    ) -> Column:
         return F.when(
             applies,
             F.struct(

@@ -8,7 +8,7 @@ observations, and one merge handles both.
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardhouse.functions.clock import utc_date
@@ -111,8 +111,8 @@ def audit_versions(dimension: DataFrame, key: str) -> DataFrame:
     version of a start date are followed by one with that same start, which an aggregate can
     count. Only the last one needs the window, which thus holds one row per day.
     """
-    start, last_end, next_start = F.col("start_date"), F.col("last_end"), F.col("next_start")
-    end = F.col("end_date")
+    start, end = F.col("start_date"), F.col("end_date")
+    last_end, next_start = F.col("last_end"), F.col("next_start")
     by_start = dimension.groupBy(key, "start_date").agg(
         F.count("*").alias("versions"),
         F.count_if("is_current").alias("current_rows"),
@@ -121,19 +121,22 @@ def audit_versions(dimension: DataFrame, key: str) -> DataFrame:
         F.when(F.count_if(end.isNull()) == 0, F.max(end)).alias("last_end"),
     )
 
-    def overlaps(day):
+    def last_overlaps(day: Column) -> Column:
         return (day.isNotNull() & F.coalesce(last_end > day, F.lit(True))).cast("int")
 
-    def misses(day):
+    def last_misses(day: Column) -> Column:
         return F.coalesce(last_end < day, F.lit(False)).cast("int")
 
+    overlaps = F.col("past_start") - last_overlaps(start) + last_overlaps(next_start)
+    gaps = F.col("before_start") - last_misses(start) + last_misses(next_start)
+    in_order = Window.partitionBy(key).orderBy(start)
     return (
-        by_start.withColumn("next_start", F.lead(start).over(Window.partitionBy(key).orderBy(start)))
+        by_start.withColumn("next_start", F.lead(start).over(in_order))
         .groupBy(key)
         .agg(
             F.sum("versions").alias("versions"),
             F.sum("current_rows").alias("current_rows"),
-            F.sum(F.col("past_start") - overlaps(start) + overlaps(next_start)).alias("overlap_count"),
-            F.sum(F.col("before_start") - misses(start) + misses(next_start)).alias("gap_count"),
+            F.sum(overlaps).alias("overlap_count"),
+            F.sum(gaps).alias("gap_count"),
         )
     )

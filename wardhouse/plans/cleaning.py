@@ -83,7 +83,9 @@ def validate_corrections(feed: Feed, raw: DataFrame, traced: str) -> DataFrame:
     original = f"first_{traced}"
     first_value = F.coalesce(f"first.{traced}", F.lit(feed.text_defaults.get(traced)))
     winners = winners_per_key(_typed(feed, keyed(feed, raw)), [feed.key], _tie_breakers(feed))
-    return _finished(feed, winners.select(feed.key, "last.*", first_value.alias(original)), original)
+    return _finished(
+        feed, winners.select(feed.key, "last.*", first_value.alias(original)), original
+    )
 
 
 def with_delivery_count(rows: DataFrame, feed: Feed, raw: DataFrame) -> DataFrame:

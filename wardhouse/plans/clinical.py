@@ -71,14 +71,17 @@ def readmissions(appointments: DataFrame, within_days: int = 30) -> DataFrame:
 
 def disease_pairs(medical: DataFrame) -> DataFrame:
     """Diseases that two or more patients share, with their `lift` over chance."""
-    cases = materialize(
-        medical.where(F.col("disease") != UNKNOWN).select("patient_id", "disease").distinct(), "cases"
-    )
+    named = medical.where(F.col("disease") != UNKNOWN)
+    cases = materialize(named.select("patient_id", "disease").distinct(), "cases")
     carriers = cases.groupBy("disease").agg(F.count("*").alias("patients"))
     population = cases.select(F.count_distinct("patient_id")).scalar()
 
-    pairs = shared_pairs(cases, "patient_id", "disease").toDF("disease_a", "disease_b", "patients_both")
+    pairs = shared_pairs(cases, "patient_id", "disease").toDF(
+        "disease_a", "disease_b", "patients_both"
+    )
     for side in "ab":
-        pairs = lookup(pairs, carriers.toDF(f"disease_{side}", f"patients_{side}"), [f"disease_{side}"])
+        pairs = lookup(
+            pairs, carriers.toDF(f"disease_{side}", f"patients_{side}"), [f"disease_{side}"]
+        )
     by_chance = F.col("patients_a").cast("double") * F.col("patients_b")
     return pairs.withColumn("lift", F.col("patients_both").cast("double") * population / by_chance)

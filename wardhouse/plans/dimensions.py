@@ -33,7 +33,8 @@ def patient_versions(raw_patients: DataFrame, feed: Feed = PATIENTS) -> DataFram
     as_first_delivered = {
         name: F.first(name).over(PATIENT_VERSIONING.timeline()) for name in feed.never_updated
     }
-    return versions_from_observations(observations, PATIENT_VERSIONING).withColumns(as_first_delivered)
+    versions = versions_from_observations(observations, PATIENT_VERSIONING)
+    return versions.withColumns(as_first_delivered)
 
 
 def merge_doctors(stored: DataFrame, doctors: DataFrame, as_of: date) -> DataFrame:

@@ -28,7 +28,9 @@ PATIENT_DAY = ("patient_id", "date_sk")
 
 def fact_by_business_keys(validated: Validated, calendar: Calendar = Calendar()) -> DataFrame:
     """The fact, keyed by patient id, doctor id, day and disease name."""
-    patients = _with_diagnoses(validated.patients.select("patient_id"), _diseases(validated.medical))
+    patients = _with_diagnoses(
+        validated.patients.select("patient_id"), _diseases(validated.medical)
+    )
     visits = _billed_visits(validated, calendar)
     return _of_known(visits, patients, validated.doctors.select("doctor_id")).select(
         *FACT_KEY, *MEASURES
@@ -61,7 +63,8 @@ def fact_by_surrogate_keys(
 def fact_without_diagnosis(validated: Validated, calendar: Calendar = Calendar()) -> DataFrame:
     """The fact at patient, doctor and day grain, in which every appointment counts once."""
     visits = _billed_visits(validated, calendar)
-    patients, doctors = validated.patients.select("patient_id"), validated.doctors.select("doctor_id")
+    patients = validated.patients.select("patient_id")
+    doctors = validated.doctors.select("doctor_id")
     return _of_known(visits, patients, doctors).select(*VISIT_KEY, *MEASURES)
 
 
@@ -100,7 +103,9 @@ def allocated_revenue(validated: Validated, calendar: Calendar = Calendar()) ->
         )
         return lookup(rows, summary, group)
 
-    visits = lookup(_billed_visits(validated, calendar), validated.doctors, ["doctor_id"], "left_semi")
+    visits = lookup(
+        _billed_visits(validated, calendar), validated.doctors, ["doctor_id"], "left_semi"
+    )
     visits = with_count_and_first(visits, PATIENT_DAY, "doctor_id")
     diseases = with_count_and_first(_diseases(validated.medical), ["patient_id"], "disease_name")
     patients = _with_diagnoses(validated.patients.select("patient_id"), diseases)
@@ -124,7 +129,9 @@ def allocated_revenue(validated: Validated, calendar: Calendar = Calendar()) ->
 
 def rows_per_patient_day(validated: Validated, calendar: Calendar = Calendar()) -> DataFrame:
     """How many `fact_rows` each patient-day has, counted without producing them."""
-    diseases = _diseases(validated.medical).groupBy("patient_id").agg(F.count("*").alias("diseases"))
+    diseases = _diseases(validated.medical).groupBy("patient_id").agg(
+        F.count("*").alias("diseases")
+    )
     patients = _with_diagnoses(validated.patients.select("patient_id"), diseases)
     visits = _visits(validated.appointments, calendar)
     return (
@@ -139,7 +146,9 @@ def affected_patients(validated: Validated, merged: Mapping[Feed, DataFrame]) ->
 
     def patients_of(rows: DataFrame) -> DataFrame:
         if "patient_id" not in rows.columns:
-            rows = lookup(validated.appointments, rows.select("doctor_id"), ["doctor_id"], "left_semi")
+            rows = lookup(
+                validated.appointments, rows.select("doctor_id"), ["doctor_id"], "left_semi"
+            )
         return rows.select("patient_id")
 
     return union_all(map(patients_of, merged.values())).distinct()
@@ -187,7 +196,7 @@ def _billed_visits(validated: Validated, calendar: Calendar, ids_repeat: bool =
 
 
 def _of_known(visits: DataFrame, patients: DataFrame, doctors: DataFrame) -> DataFrame:
-    """Pair each visit with every row of its doctor and of its patient; without both it is dropped."""
+    """Pair each visit with every row of its doctor and its patient; without both it is dropped."""
     return lookup(lookup(visits, doctors, ["doctor_id"]), patients, ["patient_id"])
 
 

@@ -90,7 +90,9 @@ def noshows(star: Star) -> DataFrame:
 def patient_detail(star: Star) -> DataFrame:
     """Every fact row with its patient's name."""
     names = star.dim_patient.select("patient_sk", "name")
-    return lookup(star.fact, names, ["patient_sk"]).select("name", "appointment_count", "billing_amount")
+    return lookup(star.fact, names, ["patient_sk"]).select(
+        "name", "appointment_count", "billing_amount"
+    )
 
 
 def billing_risk(star: Star, bands: RiskBands = RiskBands()) -> DataFrame:
@@ -101,7 +103,8 @@ def billing_risk(star: Star, bands: RiskBands = RiskBands()) -> DataFrame:
 
 def revenue_by_month(star: Star) -> DataFrame:
     """Revenue per month of the year, all years together."""
-    return _totals(star.fact, star.dim_date, "date_sk", "month").selectExpr("month", "revenue AS rev")
+    totals = _totals(star.fact, star.dim_date, "date_sk", "month")
+    return totals.selectExpr("month", "revenue AS rev")
 
 
 def missed_by_doctor(star: Star) -> DataFrame:
@@ -130,17 +133,12 @@ def publish_views(
 
 def _totals(fact: DataFrame, dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
     """`visits`, `missed` and `revenue` per combination of the dimension's attributes."""
-    per_key = fact.groupBy(key).agg(
-        F.sum("appointment_count").alias("visits"),
-        F.sum("no_show_count").alias("missed"),
-        F.sum("billing_amount").alias("revenue"),
-    )
-    return (
-        per_key.join(dimension, key)
-        .groupBy(*attributes)
-        .agg(
-            F.sum("visits").alias("visits"),
-            F.sum("missed").alias("missed"),
-            F.sum("revenue").cast(REVENUE).alias("revenue"),
-        )
+    measures = fact.selectExpr(
+        key, "appointment_count AS visits", "no_show_count AS missed", "billing_amount AS revenue"
     )
+    sums = [
+        F.expr("sum(visits) AS visits"),
+        F.expr("sum(missed) AS missed"),
+        F.expr(f"CAST(sum(revenue) AS {REVENUE}) AS revenue"),
+    ]
+    return measures.groupBy(key).agg(*sums).join(dimension, key).groupBy(*attributes).agg(*sums)

@@ -28,10 +28,11 @@ def patient_changes(earlier_changes: DataFrame, raw_patients: DataFrame) -> Data
     """
     tracked = PATIENTS.updated
     winners = validate_each_batch(PATIENTS, raw_patients).withColumn("arrived", F.lit(True))
-    history = lookup(earlier_changes, winners.select("patient_id").distinct(), ["patient_id"], "left_semi")
-    standing = latest_per_key(
-        history.withColumnsRenamed({f"new_{name}": name for name in tracked}), ["patient_id"], tracked
+    history = lookup(
+        earlier_changes, winners.select("patient_id").distinct(), ["patient_id"], "left_semi"
     )
+    history = history.withColumnsRenamed({f"new_{name}": name for name in tracked})
+    standing = latest_per_key(history, ["patient_id"], tracked)
     timeline = Window.partitionBy("patient_id").orderBy(F.asc_nulls_first("arrived"), "load_ts")
     return (
         union_all([standing, winners])
@@ -42,7 +43,11 @@ def patient_changes(earlier_changes: DataFrame, raw_patients: DataFrame) -> Data
             "patient_id",
             "load_ts",
             F.when(F.isnull("old"), INSERT).otherwise(UPDATE).alias("change_type"),
-            *[F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in ("old", "new") for name in tracked],
+            *[
+                F.col(f"{side}.{name}").alias(f"{side}_{name}")
+                for side in ("old", "new")
+                for name in tracked
+            ],
         )
     )
 
@@ -92,7 +97,9 @@ def overload_alerts(earlier: DataFrame, arrived: DataFrame, limits: AnomalyLimit
     return (
         lookup(steps, booked, DOCTOR_DAY, "left", match_nulls=True)
         .where((total > limit) & (total - F.col("added") <= limit))
-        .select(*DOCTOR_DAY, F.col("load_ts").alias("raised_at"), total.alias("appointments_at_alert"))
+        .select(
+            *DOCTOR_DAY, F.col("load_ts").alias("raised_at"), total.alias("appointments_at_alert")
+        )
     )
 
 

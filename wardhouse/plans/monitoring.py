@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.feeds import Feed
 from wardhouse.functions.clock import utc_minute
 from wardhouse.operators.joins import lookup, union_all
 from wardhouse.plans.cleaning import RawRows, is_logged
@@ -23,7 +22,7 @@ def deliveries(raw: RawRows) -> DataFrame:
 
 
 def files_begun_before(raw: RawRows, moment: datetime) -> DataFrame:
-    """All deliveries of the files that a run at `moment` has consumed, for a run that left no record."""
+    """The record of consumed files that runs up to `moment` would have left."""
     delivered = deliveries(raw)
     files = delivered.where(F.col("load_ts") < moment).select("feed", "source_file").distinct()
     return lookup(delivered, files, files.columns, "left_semi")

@@ -16,7 +16,8 @@ PLACEHOLDER_NAMES = ("unknown", "not given", "newborn")
 def comparable(column: str) -> Column:
     """A patient detail without outer spaces or case; null if it is blank or a placeholder name."""
     text = F.lower(F.trim(column))
-    return F.when(~text.isin("", *(PLACEHOLDER_NAMES if column == "name" else ())), text).alias(column)
+    meaningless = ("", *PLACEHOLDER_NAMES) if column == "name" else ("",)
+    return F.when(~text.isin(*meaningless), text).alias(column)
 
 
 def identity_groups(raw_patients: DataFrame) -> DataFrame:
@@ -27,9 +28,8 @@ def identity_groups(raw_patients: DataFrame) -> DataFrame:
     """
     signature = ["name", "gender", "city"]
     deliveries = raw_patients.dropna(subset="patient_id")
-    signed = materialize(
-        deliveries.select("patient_id", *map(comparable, signature)).distinct().dropna(), "signatures"
-    )
+    signed = deliveries.select("patient_id", *map(comparable, signature)).dropna()
+    signed = materialize(signed.distinct(), "signatures")
     anchors = (
         signed.groupBy(*signature)
         .agg(F.min("patient_id").alias("anchor"), F.count("*").alias("ids"))
@@ -72,7 +72,9 @@ def referral_rank(
         ),
         "visits",
     )
-    ranks = grouped_pagerank(known.toDF("node"), _handovers(visits, within_days), iterations, damping)
+    ranks = grouped_pagerank(
+        known.toDF("node"), _handovers(visits, within_days), iterations, damping
+    )
     return ranks.selectExpr(
         "node AS doctor_id", "weight_in AS referrals_in", "weight_out AS referrals_out", "score"
     )
@@ -89,7 +91,9 @@ def _handovers(visits: DataFrame, within_days: int) -> DataFrame:
     sides = (
         visits.select("patient_id", "day")
         .distinct()
-        .withColumns({"previous": F.lag(day).over(in_order), "following": F.lead(day).over(in_order)})
+        .withColumns(
+            {"previous": F.lag(day).over(in_order), "following": F.lead(day).over(in_order)}
+        )
         .select("patient_id", "day", F.explode(handover_days).alias("handover_day"))
         .dropna(subset="handover_day")
     )

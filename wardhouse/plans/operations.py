@@ -10,7 +10,7 @@ from wardhouse.operators.joins import as_of_join, lookup
 
 
 def with_specialization(rows: DataFrame, doctors: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the specialization of each row's doctor. By default, unknown doctors' rows are dropped."""
+    """Add the specialization of each row's doctor. By default, rows without one are dropped."""
     return lookup(rows, doctors.select("doctor_id", "specialization"), ["doctor_id"], how)
 
 
@@ -44,7 +44,9 @@ def duplicate_charges(billing: DataFrame) -> DataFrame:
     bills = charges(billing).dropna(subset="patient_id")
     originals = (
         bills.groupBy(*same_charge)
-        .agg(F.count("*").alias("bills"), F.min(F.struct("load_ts", "billing_id")).alias("earliest"))
+        .agg(
+            F.count("*").alias("bills"), F.min(F.struct("load_ts", "billing_id")).alias("earliest")
+        )
         .where("bills > 1")
         .selectExpr(*same_charge, "earliest.billing_id AS original_billing_id")
     )
@@ -55,7 +57,9 @@ def duplicate_charges(billing: DataFrame) -> DataFrame:
     )
 
 
-def unbilled_visits(appointments: DataFrame, billing: DataFrame, within_days: int = 14) -> DataFrame:
+def unbilled_visits(
+    appointments: DataFrame, billing: DataFrame, within_days: int = 14
+) -> DataFrame:
     """Completed appointments whose patient's next charge comes too late, or never."""
     visits = (
         appointments.where(F.col("status") == COMPLETED)
@@ -114,7 +118,15 @@ def top_no_show_doctors(
         doctor_years.join(doctors, "doctor_id")
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
-        .select("specialization", "year", "place", "doctor_id", "doctor_name", "appointments", "no_shows")
+        .select(
+            "specialization",
+            "year",
+            "place",
+            "doctor_id",
+            "doctor_name",
+            "appointments",
+            "no_shows",
+        )
         .withColumn("no_show_rate", percentage("no_shows", "appointments"))
     )
 
@@ -130,7 +142,7 @@ def calendar_activity(visits: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def revenue_by_specialization(allocated: DataFrame, doctors: DataFrame) -> DataFrame:
-    """Monthly revenue per specialization from allocated fact rows, in which each bill counts once."""
+    """Monthly revenue per specialization from allocated fact rows: each bill counts once."""
     per_doctor = allocated.groupBy(
         "doctor_id",
         F.expr("int(date_sk div 10000) AS year"),

@@ -1,4 +1,4 @@
-"""Data-quality reports: what the feeds deliver, and what the warehouse loses or counts twice."""
+"""Reports on what the feeds deliver: gaps, bad values, repeats, corrections and delays."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -6,15 +6,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.feeds import APPOINTMENTS, BILLING, FEEDS, MEDICAL, Day, Feed, Text
-from wardhouse.functions.clock import date_key, utc_date, year_and_month
-from wardhouse.functions.measures import MONEY, percentage
+from wardhouse.feeds import FEEDS, Day, ErrorRule, Feed, Text
+from wardhouse.functions.clock import utc_date
+from wardhouse.functions.measures import percentage
 from wardhouse.operators.joins import lookup, union_all
-from wardhouse.operators.scd import audit_versions
 from wardhouse.operators.winners import winners_per_key
-from wardhouse.plans.cleaning import RawRows, Validated, keyed
-from wardhouse.plans.facts import PATIENT_DAY, rows_per_patient_day
-from wardhouse.settings import Calendar
+from wardhouse.plans.cleaning import RawRows, keyed, validate
 
 
 def column_profile(raw: RawRows) -> DataFrame:
@@ -69,14 +66,21 @@ def repeated_keys(raw: RawRows) -> DataFrame:
             lookup(rows, repeated, ["record_id"])
             .groupBy(*repeated.columns)
             .agg(F.count_distinct(variant).alias("variants"), tied.alias("tied_conflict"))
-            .select("record_id", "row_count", "variants", "tied_conflict", "first_load_ts", "last_load_ts")
+            .select(
+                "record_id",
+                "row_count",
+                "variants",
+                "tied_conflict",
+                "first_load_ts",
+                "last_load_ts",
+            )
         )
 
     return _for_each_feed(raw, report)
 
 
 def ignored_corrections(raw: RawRows) -> DataFrame:
-    """Each field in which an id's newest raw row differs from the row an insert-only merge keeps."""
+    """Each field in which an id's newest raw row differs from what an insert-only merge keeps."""
 
     def report(feed: Feed, rows: DataFrame) -> DataFrame:
         fields = [
@@ -116,7 +120,8 @@ def defaulted_values(raw: RawRows) -> DataFrame:
             )
             for field in [*feed.typed_fields, *map(feed.field, feed.text_defaults)]
         ]
-        return validate(as_delivered, rows).agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+        totals = validate(as_delivered, rows).agg(F.array(*lines).alias("lines"))
+        return totals.select(F.inline("lines"))
 
     share = percentage("defaulted_rows", "validated_rows")
     return _for_each_feed(raw, report).withColumn("defaulted_share", share)
@@ -124,21 +129,23 @@ def defaulted_values(raw: RawRows) -> DataFrame:
 
 def offending_values(error_log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The raw values behind the logged errors, with how often and when each was delivered."""
-    found = []
-    for feed in feeds:
-        for rule in feed.error_rules:
-            entries = error_log.where(
-                (F.col("table_name") == feed.table_name) & (F.col("error_type") == rule.error_type)
-            ).withColumns(
-                {name: F.variant_get("record_data", f"$.{key}", "string") for key, name in rule.payload}
-            )
-            found += [
-                entries.where(feed.field(name).parsed().isNull()).select(
-                    "table_name", F.lit(name).alias("column_name"), F.col(name).alias("value"), "error_time"
-                )
-                for _, name in rule.payload
-                if name in rule.checked
-            ]
+
+    def faults(feed: Feed, rule: ErrorRule, key: str, name: str) -> DataFrame:
+        return (
+            error_log.where(F.col("table_name") == feed.table_name)
+            .where(F.col("error_type") == rule.error_type)
+            .withColumn(name, F.variant_get("record_data", f"$.{key}", "string"))
+            .where(feed.field(name).parsed().isNull())
+            .selectExpr("table_name", f"'{name}' AS column_name", f"{name} AS value", "error_time")
+        )
+
+    found = [
+        faults(feed, rule, key, name)
+        for feed in feeds
+        for rule in feed.error_rules
+        for key, name in rule.payload
+        if name in rule.checked
+    ]
     return (
         union_all(found)
         .groupBy("table_name", "column_name", "value")
@@ -194,83 +201,6 @@ def late_arrivals(raw: RawRows) -> DataFrame:
     )
 
 
-def orphan_references(validated: Validated) -> DataFrame:
-    """Patient and doctor ids that validated rows name but their master feed never delivered."""
-
-    def orphans(key: str, master: DataFrame, *referrers: Feed) -> DataFrame:
-        references = union_all(
-            getattr(validated, feed.name).select(F.lit(feed.table_name).alias("table_name"), key, "load_ts")
-            for feed in referrers
-        )
-        return (
-            references.dropna(subset=key)
-            .groupBy("table_name", key)
-            .agg(F.count("*").alias("row_count"), F.min("load_ts").alias("first_load_ts"))
-            .join(master, key, "left_anti")
-            .select(
-                "table_name",
-                F.lit(key).alias("column_name"),
-                F.col(key).alias("missing_id"),
-                "row_count",
-                "first_load_ts",
-            )
-        )
-
-    patients = orphans("patient_id", validated.patients, APPOINTMENTS, BILLING, MEDICAL)
-    return patients.unionByName(orphans("doctor_id", validated.doctors, APPOINTMENTS))
-
-
-def appointments_missing_from_fact(validated: Validated, calendar: Calendar = Calendar()) -> DataFrame:
-    """The appointments that the fact drops, each with the first reason that applies."""
-    appointments = validated.appointments
-    for key, master in (("doctor_id", validated.doctors), ("patient_id", validated.patients)):
-        known = master.select(key, F.lit(True).alias(f"known_{key}"))
-        appointments = lookup(appointments, known, [key], "left")
-    reason = (
-        F.when(F.isnull("patient_id"), "NULL_PATIENT")
-        .when(F.isnull("known_patient_id"), "UNKNOWN_PATIENT")
-        .when(F.isnull("doctor_id"), "NULL_DOCTOR")
-        .when(F.isnull("known_doctor_id"), "UNKNOWN_DOCTOR")
-        .when(~calendar.covers("appointment_date"), "OUTSIDE_CALENDAR")
-    )
-    return appointments.select(
-        "appointment_id", "patient_id", "doctor_id", "appointment_date", reason.alias("reason")
-    ).dropna(subset="reason")
-
-
-def revenue_reconciliation(validated: Validated, calendar: Calendar = Calendar()) -> DataFrame:
-    """Per month: `billed`, minus what is `unmatched` by a visit, plus `overstated`, is `reported`."""
-    billed_days = (
-        validated.billing.groupBy("patient_id", "billing_date")
-        .agg(F.count("*").alias("bills"), F.sum("amount").alias("total"))
-        .withColumn("date_sk", date_key("billing_date"))
-    )
-    total, fact_rows = F.col("total"), F.col("fact_rows")
-    return (
-        billed_days.join(rows_per_patient_day(validated, calendar), list(PATIENT_DAY), "left")
-        .groupBy(*year_and_month("billing_date"))
-        .agg(
-            F.sum("bills").alias("bills"),
-            F.sum(total).alias("billed"),
-            F.sum(F.when(fact_rows.isNotNull(), total).otherwise(0)).alias("matched"),
-            F.sum(F.when(fact_rows.isNull(), total).otherwise(0)).alias("unmatched"),
-            F.zeroifnull(F.sum(total.try_cast(MONEY) * fact_rows)).cast("double").alias("reported"),
-        )
-        .withColumn("overstated", F.col("reported") - F.col("matched"))
-    )
-
-
-def dimension_faults(dim_patient: DataFrame, dim_doctor: DataFrame) -> DataFrame:
-    """The ids whose history has an overlap, a gap, or not exactly one current version."""
-    dimensions = (("PATIENT", dim_patient, "patient_id"), ("DOCTOR", dim_doctor, "doctor_id"))
-    return union_all(
-        audit_versions(rows, key)
-        .withColumnRenamed(key, "business_id")
-        .select(F.lit(name).alias("dimension"), "*")
-        for name, rows, key in dimensions
-    ).where("current_rows != 1 OR overlap_count > 0 OR gap_count > 0")
-
-
 def _for_each_feed(raw: RawRows, report: Callable[[Feed, DataFrame], DataFrame]) -> DataFrame:
     return union_all(
         report(feed, rows).select(F.lit(feed.name).alias("feed"), "*") for feed, rows in raw.items()

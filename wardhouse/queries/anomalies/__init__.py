@@ -12,8 +12,11 @@ from wardhouse.tables import ANOMALY_LOG
 
 def anomaly_log(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """High bills, overloaded doctor-days and patients with many appointments, in one stored log."""
-    appointments, billing = validated(spark, data_dir, APPOINTMENTS), validated(spark, data_dir, BILLING)
-    return new_store(spark).replace(ANOMALY_LOG, anomalies.anomaly_rows(appointments, billing, run_at))
+    appointments = validated(spark, data_dir, APPOINTMENTS)
+    billing = validated(spark, data_dir, BILLING)
+    return new_store(spark).replace(
+        ANOMALY_LOG, anomalies.anomaly_rows(appointments, billing, run_at)
+    )
 
 
 def anomaly_high_billing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,14 +51,16 @@ def clean_medical_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw patient, appointment and bill that fails validation, with its values as JSON."""
-    log = _table_after(spark, data_dir, cleaning.log_errors, ERROR_LOG, PATIENTS, APPOINTMENTS, BILLING)
+    log = _table_after(
+        spark, data_dir, cleaning.log_errors, ERROR_LOG, PATIENTS, APPOINTMENTS, BILLING
+    )
     return log.withColumn("record_data", F.to_json("record_data"))
 
 
 def patient_catch_up_merge(
     spark: SparkSession, data_dir: str, stopped_at: datetime = datetime(2026, 1, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """Merge the patient rows loaded since a long stop as one batch, and say what became of each id."""
+    """Merge the patient rows loaded since a long stop as one batch; say what became of each id."""
     store, raw = new_store(spark), Extract(spark, data_dir).raw(PATIENTS)
     in_backlog = F.col("load_ts") >= stopped_at
     with store.transaction() as transaction:
@@ -75,14 +77,18 @@ def appointment_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billing_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills merged in update mode with cents kept, and how far corrections moved each amount."""
-    return _table_after(spark, data_dir, cleaning.apply_billing_corrections, CORRECTED_BILLING, BILLING)
+    return _table_after(
+        spark, data_dir, cleaning.apply_billing_corrections, CORRECTED_BILLING, BILLING
+    )
 
 
 def _merged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return _table_after(spark, data_dir, cleaning.merge_feeds, feed.validated_table, feed)
 
 
-def _table_after(spark: SparkSession, data_dir: str, job: BatchJob, table: Table, *feeds: Feed) -> DataFrame:
+def _table_after(
+    spark: SparkSession, data_dir: str, job: BatchJob, table: Table, *feeds: Feed
+) -> DataFrame:
     store = new_store(spark)
     consume(store, raw_feeds(spark, data_dir, *feeds), job)
     return store.read(table)

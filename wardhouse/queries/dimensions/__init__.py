@@ -20,7 +20,7 @@ def dim_patient_merge(spark: SparkSession, data_dir: str, as_of: date = RUN_AT.d
 
 
 def dim_doctor_merge(spark: SparkSession, data_dir: str, as_of: date = RUN_AT.date()) -> DataFrame:
-    """The stored doctor dimension after one run, with a new version where specialization changed."""
+    """The stored doctor dimension after one run, with a version for each new specialization."""
     stored = Extract(spark, data_dir).prior(DIM_DOCTOR)
     merged = dimensions.merge_doctors(stored, validated(spark, data_dir, DOCTORS), as_of)
     return new_store(spark).replace(DIM_DOCTOR, merged)

@@ -10,7 +10,7 @@ from wardhouse.tables import PATIENT_SKETCHES
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct patients per specialization and month, and per year from the stored monthly sketches."""
+    """Distinct patients per specialization and month, and per year from the stored sketches."""
     sketches = estimates.monthly_patient_sketches(
         validated(spark, data_dir, APPOINTMENTS), validated(spark, data_dir, DOCTORS)
     )
@@ -23,6 +23,6 @@ def approx_bill_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_dominant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Doctor and patient ids with an outsized share of the appointment feed, such as desk accounts."""
+    """Doctor and patient ids with an outsized share of all appointments, such as desk accounts."""
     raw = Extract(spark, data_dir).raw(APPOINTMENTS)
     return estimates.dominant_values(raw, ["doctor_id", "patient_id"])

@@ -15,13 +15,20 @@ from wardhouse.tables import FACT_BY_BUSINESS_KEYS, FACT_CHANGES
 
 
 def load_curated_star(spark: SparkSession, data_dir: str, as_of: date = RUN_AT.date()) -> DataFrame:
-    """Update the stored dimensions and rebuild the fact on their keys; show what the keys point to."""
+    """Update the stored dimensions, rebuild the fact on their keys and show what they point to."""
     store, validated = new_store(spark), all_validated(spark, data_dir)
     prior = star.Dimensions(*map(Extract(spark, data_dir).prior, star.DIMENSION_TABLES))
     with store.transaction() as transaction:
-        star.load_star(transaction, validated, star.merge_dimensions(prior, validated, as_of))
+        star.load_star(transaction, prior, validated, as_of)
     keys = ("fact_sk", "patient_sk", "doctor_sk", "date_sk", "diagnosis_sk")
-    attributes = ("patient_id", "city", "doctor_id", "specialization", "disease_name", "chronic_flag")
+    attributes = (
+        "patient_id",
+        "city",
+        "doctor_id",
+        "specialization",
+        "disease_name",
+        "chronic_flag",
+    )
     return star.resolved_fact(store.snapshot()).select(*keys, *attributes, *facts.MEASURES)
 
 
@@ -49,7 +56,7 @@ def fact_allocated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_changes_since_run(
     spark: SparkSession, data_dir: str, last_run_at: datetime = datetime(2026, 9, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """The inserts, updates and deletes that rows loaded since the last run make to the stored fact."""
+    """The inserts, updates and deletes that rows loaded since the last run make to the fact."""
     store, raw = new_store(spark), raw_feeds(spark, data_dir)
     is_new = F.col("load_ts") >= last_run_at
     for period in (~is_new, is_new):

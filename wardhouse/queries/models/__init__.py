@@ -18,19 +18,29 @@ _SCORE_FROM = date(2026, 1, 1)
 def no_show_model(spark: SparkSession, data_dir: str, score_from: date = _SCORE_FROM) -> DataFrame:
     """The no-show probability of each later appointment, learned from the earlier ones."""
     validated = all_validated(spark, data_dir)
-    decided = no_show.decided_appointments(validated.appointments, validated.patients, validated.doctors)
-    decided, is_later = materialize(decided, "appointments"), F.col("appointment_date") >= score_from
+    decided = no_show.decided_appointments(
+        validated.appointments, validated.patients, validated.doctors
+    )
+    decided = materialize(decided, "appointments")
+    is_later = F.col("appointment_date") >= score_from
     model = no_show.NoShowModel.fit(decided.where(~is_later))
     return model.score(decided.where(is_later)).select("appointment_id", "no_show", "probability")
 
 
-def bill_amount_model(spark: SparkSession, data_dir: str, score_from: date = _SCORE_FROM) -> DataFrame:
-    """The usual amount of each later bill, learned from earlier ones, and whether it is far above."""
+def bill_amount_model(
+    spark: SparkSession, data_dir: str, score_from: date = _SCORE_FROM
+) -> DataFrame:
+    """The usual amount of each later bill, learned from earlier ones, and if it is far above."""
     validated = all_validated(spark, data_dir)
-    bills = bill_amount.charges_with_visit(validated.billing, validated.appointments, validated.doctors)
-    bills, is_later = materialize(bills, "bills"), F.col("billing_date") >= score_from
+    bills = bill_amount.charges_with_visit(
+        validated.billing, validated.appointments, validated.doctors
+    )
+    bills = materialize(bills, "bills")
+    is_later = F.col("billing_date") >= score_from
     model = bill_amount.BillAmountModel.fit(bills.where(~is_later))
-    return model.score(bills.where(is_later)).select("billing_id", "amount", "expected_amount", "unusual")
+    return model.score(bills.where(is_later)).select(
+        "billing_id", "amount", "expected_amount", "unusual"
+    )
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +48,15 @@ def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.with_segments(segments.patient_measures(all_validated(spark, data_dir)))
 
 
-def appointment_demand_forecast(spark: SparkSession, data_dir: str, days_ahead: int = 28) -> DataFrame:
-    """Daily appointments per specialization over the calendar's last weeks, forecast from the rest."""
+def appointment_demand_forecast(
+    spark: SparkSession, data_dir: str, days_ahead: int = 28
+) -> DataFrame:
+    """Daily appointments per specialization in the calendar's last weeks, forecast from before."""
     validated, calendar = all_validated(spark, data_dir), Calendar()
     training = Calendar(calendar.start, calendar.days - days_ahead)
-    return demand.forecast(demand.daily_demand(validated.appointments, validated.doctors), training, days_ahead)
+    return demand.forecast(
+        demand.daily_demand(validated.appointments, validated.doctors), training, days_ahead
+    )
 
 
 def keyless_patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:

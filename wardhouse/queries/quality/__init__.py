@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.feeds import APPOINTMENTS, BILLING, FEEDS
 from wardhouse.jobs.cleaning import log_errors
-from wardhouse.plans import quality
+from wardhouse.plans import quality, reconciliation
 from wardhouse.queries.inputs import all_validated, new_store, raw_feeds
 from wardhouse.sources.extract import Extract
 from wardhouse.tables import DIM_DOCTOR, DIM_PATIENT, ERROR_LOG
@@ -46,20 +46,20 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient and doctor ids that validated rows name but no master feed has delivered."""
-    return quality.orphan_references(all_validated(spark, data_dir))
+    return reconciliation.orphan_references(all_validated(spark, data_dir))
 
 
 def appointments_missing_from_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validated appointment that the fact drops, and why."""
-    return quality.appointments_missing_from_fact(all_validated(spark, data_dir))
+    return reconciliation.appointments_missing_from_fact(all_validated(spark, data_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly billing against reported revenue: what the fact leaves out and counts repeatedly."""
-    return quality.revenue_reconciliation(all_validated(spark, data_dir))
+    return reconciliation.revenue_reconciliation(all_validated(spark, data_dir))
 
 
 def dimension_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids in the stored dimensions with gaps, overlaps, or not exactly one current version."""
     extract = Extract(spark, data_dir)
-    return quality.dimension_faults(extract.prior(DIM_PATIENT), extract.prior(DIM_DOCTOR))
+    return reconciliation.dimension_faults(extract.prior(DIM_PATIENT), extract.prior(DIM_DOCTOR))

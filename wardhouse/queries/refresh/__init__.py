@@ -19,7 +19,7 @@ def warehouse_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_warehouse_stream(spark: SparkSession, data_dir: str, refreshes: int = 3) -> DataFrame:
-    """The stored fact, its keys resolved, after the raw rows have arrived over several refreshes."""
+    """The stored fact, its keys resolved, after the raw rows arrived over several refreshes."""
     warehouse = _refreshed(spark, data_dir, refreshes)
     return FACT_BY_BUSINESS_KEYS.conform(resolved_fact(warehouse.store.snapshot()))
 
@@ -37,7 +37,9 @@ def refresh_run_history(spark: SparkSession, data_dir: str, refreshes: int = 2)
     return _refreshed(spark, data_dir, refreshes).run_log.history()
 
 
-def _refreshed(spark: SparkSession, data_dir: str, refreshes: int, interrupt: bool = False) -> Warehouse:
+def _refreshed(
+    spark: SparkSession, data_dir: str, refreshes: int, interrupt: bool = False
+) -> Warehouse:
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     for number in replay(raw_feeds(spark, data_dir), warehouse.raw, refreshes):
         if interrupt and number > 0:

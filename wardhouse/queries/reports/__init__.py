@@ -28,7 +28,7 @@ def unbilled_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def specialization_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Appointments, patients and no-show rates by specialization, year and month, with subtotals."""
+    """Appointments, patients and no-shows by specialization, year and month, with subtotals."""
     return operations.specialization_rollup(
         validated(spark, data_dir, APPOINTMENTS), validated(spark, data_dir, DOCTORS)
     )

@@ -22,7 +22,7 @@ class Calendar:
         return self.start + timedelta(days=self.days - 1)
 
     def covers(self, day: str) -> Column:
-        return F.col(day).between(self.start, self.end)
+        return F.expr(f"{day} >= DATE '{self.start}' AND {day} <= DATE '{self.end}'")
 
 
 @dataclass(frozen=True)

@@ -62,7 +62,7 @@ class Folder:
             raise OSError(f"could not publish {self / draft} as {self / name}")
 
     def remove(self, name: str) -> None:
-        """Remove a subfolder. Callers pass only names that they made up themselves in this run."""
+        """Remove a file or subfolder. Callers pass only what they made themselves in this run."""
         self._filesystem.delete(self._path(name), True)
 
     def _path(self, name: str):

@@ -22,6 +22,14 @@ class RawTables:
         self.spark = spark
         self.folder = Folder(spark, location)
 
+    def create(self, feed: Feed) -> None:
+        """Declare the feed's empty table, or check that the existing one has the same columns."""
+        declaration, columns = f"columns/{feed.name}.txt", feed.raw_table.ddl
+        if not self.folder.exists(declaration):
+            self.folder.create_text(declaration, columns)
+        elif (stored := self.folder.read_text(declaration)) != columns:
+            raise ValueError(f"{feed.raw_table.path} is stored as ({stored}), not ({columns})")
+
     def read(self, feed: Feed) -> DataFrame:
         return self._read(feed.raw_table, f"{feed.name}/*/rows")
 

@@ -13,20 +13,39 @@ from wardhouse.sources.folder import Folder
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class Scratch:
+    """A new folder under the cluster's shared one, removed at the latest when the process ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._shared = Folder(spark, _shared_location(spark))
+        self._name = f"wardhouse-{purpose}-{uuid4().hex}"
+        self.location = self._shared / self._name
+        atexit.register(self._remove)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once into a table here, which cuts their lineage and gives them a size."""
+        table = f"{self.location}/{uuid4().hex}"
+        rows.write.parquet(table)
+        return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
+    def discard(self) -> None:
+        atexit.unregister(self._remove)
+        self._remove()
+
+    def _remove(self) -> None:
+        # The JVM may already be gone while the interpreter shuts down.
+        with suppress(Py4JError, ConnectionError):
+            self._shared.remove(self._name)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the cluster's shared one. It is removed when this process ends."""
-    shared = Folder(spark, _shared_location(spark))
-    name = f"wardhouse-{purpose}-{uuid4().hex}"
-    atexit.register(_remove_own_folder, shared, name)
-    return shared / name
+    """The location of a `Scratch` that lasts as long as the process."""
+    return Scratch(spark, purpose).location
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into a scratch table, which cuts their lineage and gives them a size."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """`Scratch.materialize` for rows that must stay readable as long as the process lasts."""
+    return Scratch(rows.sparkSession, purpose).materialize(rows)
 
 
 def _shared_location(spark: SparkSession) -> str:
@@ -38,9 +57,3 @@ def _shared_location(spark: SparkSession) -> str:
         raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wardhouse-"))
     return context.getCheckpointDir()
-
-
-def _remove_own_folder(shared: Folder, name: str) -> None:
-    # The JVM may already be gone while the interpreter shuts down.
-    with suppress(Py4JError, ConnectionError):
-        shared.remove(name)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.schema import Table
 from wardhouse.sources.folder import Folder
+from wardhouse.sources.scratch import Scratch
 
 _MANIFESTS = "manifests"
 
@@ -23,8 +24,8 @@ class TableStore:
     """A folder of tables.
 
     Args:
-        readable_versions: how many of the newest versions stay readable. Folders that only older
-            versions need are removed if this object wrote them; those of other runs never are.
+        readable_versions: how many of the newest versions stay readable. What only older
+            versions need is removed if this object wrote it; files of other runs never are.
         max_folders: how many appends a table collects before they are rewritten as one folder.
     """
 
@@ -34,7 +35,7 @@ class TableStore:
         self.spark = spark
         self.folder = Folder(spark, location)
         self.max_folders = max_folders
-        self._own_folders: set[str] = set()
+        self._written: set[str] = set()
         self._readable: deque[set[str]] = deque(maxlen=readable_versions)
 
     def snapshot(self) -> "Snapshot":
@@ -53,13 +54,16 @@ class TableStore:
     def transaction(self) -> Iterator["Transaction"]:
         """Publish the block's writes when it ends. If it raises, nobody ever sees them."""
         transaction = Transaction(self)
-        yield transaction
-        if transaction.changed:
-            self._publish(transaction)
+        try:
+            yield transaction
+            if transaction.changed:
+                self._publish(transaction)
+        finally:
+            transaction.scratch.discard()
 
     def write_folder(self, table: Table, rows: DataFrame) -> str:
         name = f"{table.path}/{uuid4().hex}"
-        self._own_folders.add(name)
+        self._written.add(name)
         table.conform(rows).write.parquet(self.folder / name)
         return name
 
@@ -69,16 +73,18 @@ class TableStore:
         return self.spark.read.schema(table.ddl).parquet(*[self.folder / name for name in names])
 
     def _publish(self, transaction: "Transaction") -> None:
-        manifest = {"tables": transaction.tables, "marks": transaction.marks}
-        self.folder.create_text(
-            f"{_MANIFESTS}/{transaction.version + 1:012d}.json", json.dumps(manifest, indent=1)
-        )
-        self._readable.append(
-            {name for entry in transaction.tables.values() for name in entry["folders"]}
-        )
-        for name in self._own_folders.difference(*self._readable):
+        if self.snapshot().version != transaction.version:
+            raise FileExistsError(f"another job has written to {self.folder.location} meanwhile")
+        manifest = f"{_MANIFESTS}/{transaction.version + 1:012d}.json"
+        contents = {"tables": transaction.tables, "marks": transaction.marks}
+        self.folder.create_text(manifest, json.dumps(contents, indent=1))
+        self._written.add(manifest)
+
+        folders = [name for entry in transaction.tables.values() for name in entry["folders"]]
+        self._readable.append({manifest, *folders})
+        for name in self._written.difference(*self._readable):
             self.folder.remove(name)
-            self._own_folders.remove(name)
+            self._written.remove(name)
 
 
 class Snapshot:
@@ -110,9 +116,15 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """A snapshot that takes writes and sees them. Different tables can be written in parallel."""
+    """A snapshot that takes writes and sees them. Different tables can be written in parallel.
 
-    changed = False
+    Its `scratch` is for intermediate rows, which are gone once the transaction ends.
+    """
+
+    def __init__(self, store: TableStore):
+        super().__init__(store)
+        self.scratch = Scratch(store.spark, "transaction")
+        self.changed = False
 
     def create(self, table: Table) -> None:
         """Declare a typed, empty table unless it exists."""

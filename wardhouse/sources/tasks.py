@@ -79,7 +79,7 @@ def open_folders(
 def write_files(
     batches: Iterator[pa.RecordBatch], root_uri: str, subfolder: str
 ) -> Iterator[pa.RecordBatch]:
-    """Write each row's `content` to its `path`. Yields the files whose name or time was not kept."""
+    """Write each row's `content` to its `path`. Yields the files that lost their name or time."""
     filesystem, root = _connect(root_uri)
     keeps_times = isinstance(filesystem, fs.LocalFileSystem)
     for batch in batches:
@@ -97,7 +97,9 @@ def write_files(
                 os.utime(draft, ns=(micros * 1_000, micros * 1_000))
             filesystem.move(draft, target)
             if stored_path != path or not time_kept:
-                aliases.append({"stored_path": stored_path, "path": path, "modified_micros": micros})
+                aliases.append(
+                    {"stored_path": stored_path, "path": path, "modified_micros": micros}
+                )
         yield pa.RecordBatch.from_pylist(aliases, _ALIAS)
 
 

@@ -43,7 +43,9 @@ def start_patient_changes(
     return start_job(raw, store, PATIENT_CHANGES.name, [PATIENTS], job, interval)
 
 
-def start_error_rates(raw: RawTables, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def start_error_rates(
+    raw: RawTables, store: TableStore, interval: str | None = None
+) -> StreamingQuery:
     """Keep `ERROR_RATES` current for the feeds that have error rules."""
     return start(
         live.error_rates({feed: raw.stream(feed) for feed in FEEDS if feed.error_rules}),
@@ -78,7 +80,9 @@ def start_visit_bill_matches(
     feeds = (APPOINTMENTS, BILLING)
 
     def job(transaction: Transaction, batch: RawRows) -> None:
-        earlier = live.visit_and_bill_events(*[transaction.read(feed.validated_table) for feed in feeds])
+        earlier = live.visit_and_bill_events(
+            *[transaction.read(feed.validated_table) for feed in feeds]
+        )
         merged = merge_feeds(transaction, batch)
         arrived = live.visit_and_bill_events(merged[APPOINTMENTS], merged[BILLING])
         stored = transaction.read(VISIT_BILL_MATCHES)
