@@ -71,9 +71,8 @@ def assert_as_defined(result: DataFrame, name: str, extract: str) -> None:
     assert not expected_rows - actual_rows, f"missing: {list(expected_rows - actual_rows)[:5]}"
 
 
-def executed_plan(result: DataFrame) -> str:
-    """The physical plan after adaptive execution has run it."""
-    result.collect()
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; once the result has been collected, as adaptive execution left it."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 

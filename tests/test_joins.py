@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, executed_plan, frame, rows
+from tests.support import bag, frame, plan_of, rows
 from wardhouse.operators.joins import as_of_join, lookup
 from wardhouse.operators.keys import with_keys_above
 from wardhouse.operators.merge import apply_changes, diff, overwrite, unseen, upsert
@@ -35,9 +35,9 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(large_scale, how):
 
     split = regrouped(lookup(events, totals, ["k"], how))
     plain = regrouped(events.join(totals, "k", how))
-    assert "skew=true" in executed_plan(split)
-    assert "skew=true" not in executed_plan(plain)
     assert rows(split) == rows(plain)
+    assert "skew=true" in plan_of(split)
+    assert "skew=true" not in plan_of(plain)
 
 
 def test_lookup_matches_nulls_only_on_request(spark):

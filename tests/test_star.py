@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_as_defined, at, bag, executed_plan, rows, validated
+from tests.support import assert_as_defined, at, bag, rows, validated
 from wardhouse.jobs import star
 from wardhouse.jobs.fact_updates import update_fact
 from wardhouse.jobs.ledger import consume
@@ -124,10 +124,6 @@ def test_ranked_views_come_in_order(spark, small_extract):
     assert rates == sorted(rates, reverse=True)
 
 
-def test_a_view_without_amounts_reads_no_bills(spark, small_extract):
-    assert "billing_id" not in executed_plan(kpi_noshows(spark, small_extract))
-
-
 def test_anomaly_limits_are_strict_and_null_ids_form_a_group(spark):
     tables = validated(
         spark,

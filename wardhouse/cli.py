@@ -59,6 +59,12 @@ def _pending(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return monitoring.row_listing(_warehouse(spark, options).pending_rows())
 
 
+def _batches(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store and show what each minute's batch brought per feed, newest first."""
+    warehouse = _warehouse(spark, options)
+    return loading.audit_batches(warehouse.raw_rows(), warehouse.audits)
+
+
 def _history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show the runs of the refresh stages, newest first."""
     return _warehouse(spark, options).run_log.history()
@@ -112,8 +118,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in (_build, _status, _quarantine):
         add(command, "landing", "warehouse")
     add(_follow, "landing", "warehouse").add_argument("--every", default=EVERY_MINUTE)
-    add(_pending, "warehouse")
-    add(_history, "warehouse")
+    for command in (_pending, _batches, _history):
+        add(command, "warehouse")
     add(_sql, "warehouse", "statement")
     query = add(_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")

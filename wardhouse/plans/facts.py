@@ -127,17 +127,19 @@ def allocated_revenue(validated: Validated, calendar: Calendar = Calendar()) ->
     )
 
 
-def rows_per_patient_day(validated: Validated, calendar: Calendar = Calendar()) -> DataFrame:
-    """How many `fact_rows` each patient-day has, counted without producing them."""
-    diseases = _diseases(validated.medical).groupBy("patient_id").agg(
-        F.count("*").alias("diseases")
+def fact_summed_over_diagnoses(validated: Validated, calendar: Calendar = Calendar()) -> DataFrame:
+    """Per patient, doctor and day: the number of `fact_rows` and the sums of their measures.
+
+    The rows are counted and never produced, so a patient with very many visits and very many
+    diseases costs their sum rather than their product.
+    """
+    diseases = _diseases(validated.medical).groupBy("patient_id").count()
+    patients = _with_diagnoses(validated.patients, diseases).selectExpr(
+        "patient_id", "coalesce(count, 1) AS fact_rows"
     )
-    patients = _with_diagnoses(validated.patients.select("patient_id"), diseases)
-    visits = _visits(validated.appointments, calendar)
-    return (
-        _of_known(visits, patients, validated.doctors.select("doctor_id"))
-        .groupBy(*PATIENT_DAY)
-        .agg(F.expr("sum(coalesce(diseases, 1)) AS fact_rows"))
+    visits = _billed_visits(validated, calendar)
+    return _of_known(visits, patients, validated.doctors.select("doctor_id")).selectExpr(
+        *VISIT_KEY, "fact_rows", *[f"{name} * fact_rows AS {name}" for name in MEASURES]
     )
 
 
@@ -205,4 +207,5 @@ def _diseases(medical: DataFrame) -> DataFrame:
 
 
 def _with_diagnoses(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """Diagnoses are distinct, so a patient brings one row per disease, not one per record."""
     return patients.join(diagnoses, "patient_id", "left")

@@ -16,17 +16,21 @@ from wardhouse.functions.measures import REVENUE, percentage
 from wardhouse.operators.joins import lookup
 from wardhouse.plans.cleaning import Validated
 from wardhouse.plans.dimensions import calendar_days
-from wardhouse.plans.facts import fact_by_business_keys
+from wardhouse.plans.facts import fact_by_business_keys, fact_summed_over_diagnoses
 from wardhouse.settings import Calendar, RiskBands
 
 
 class Star(NamedTuple):
-    """The fact and the dimensions that the views join it to."""
+    """The fact and the dimensions that the views join it to.
+
+    `summary` is a coarser table with the same sums as the fact. Views that only sum prefer it.
+    """
 
     fact: DataFrame
     dim_patient: DataFrame
     dim_doctor: DataFrame
     dim_date: DataFrame
+    summary: DataFrame | None = None
 
 
 def transient_star(validated: Validated, calendar: Calendar = Calendar()) -> Star:
@@ -40,12 +44,13 @@ def transient_star(validated: Validated, calendar: Calendar = Calendar()) -> Sta
         dim_patient=validated.patients.withColumn("patient_sk", F.col("patient_id")),
         dim_doctor=validated.doctors.withColumn("doctor_sk", F.col("doctor_id")),
         dim_date=calendar_days(validated.patients.sparkSession, calendar),
+        summary=fact_summed_over_diagnoses(validated, calendar).withColumnsRenamed(keys),
     )
 
 
 def patient_360(star: Star) -> DataFrame:
     """Visits (missed ones included), revenue and no-shows per patient."""
-    return _totals(star.fact, star.dim_patient, "patient_sk", "patient_id", "name").select(
+    return _totals(star, star.dim_patient, "patient_sk", "patient_id", "name").select(
         "patient_id",
         "name",
         F.col("visits").alias("total_visits"),
@@ -63,20 +68,20 @@ def risk_index(star: Star, bands: RiskBands = RiskBands()) -> DataFrame:
         .when(visits >= bands.medium_from_visits, "MEDIUM")
         .otherwise("LOW")
     )
-    totals = _totals(star.fact, star.dim_patient, "patient_sk", "patient_id", "name")
+    totals = _totals(star, star.dim_patient, "patient_sk", "patient_id", "name")
     return totals.select("patient_id", "name", level.alias("risk_level"))
 
 
 def revenue(star: Star) -> DataFrame:
     """Revenue per calendar month, in date order."""
-    totals = _totals(star.fact, star.dim_date, "date_sk", "year", "month")
+    totals = _totals(star, star.dim_date, "date_sk", "year", "month")
     return totals.selectExpr("year", "month", "revenue AS total_revenue").orderBy("year", "month")
 
 
 def noshows(star: Star) -> DataFrame:
     """No-show rate per doctor name, highest first. Namesakes are counted together."""
     return (
-        _totals(star.fact, star.dim_doctor, "doctor_sk", "doctor_name")
+        _totals(star, star.dim_doctor, "doctor_sk", "doctor_name")
         .select(
             "doctor_name",
             F.col("visits").alias("total_appointments"),
@@ -103,13 +108,13 @@ def billing_risk(star: Star, bands: RiskBands = RiskBands()) -> DataFrame:
 
 def revenue_by_month(star: Star) -> DataFrame:
     """Revenue per month of the year, all years together."""
-    totals = _totals(star.fact, star.dim_date, "date_sk", "month")
+    totals = _totals(star, star.dim_date, "date_sk", "month")
     return totals.selectExpr("month", "revenue AS rev")
 
 
 def missed_by_doctor(star: Star) -> DataFrame:
     """Missed appointments per doctor name."""
-    totals = _totals(star.fact, star.dim_doctor, "doctor_sk", "doctor_name")
+    totals = _totals(star, star.dim_doctor, "doctor_sk", "doctor_name")
     return totals.select("doctor_name", "missed")
 
 
@@ -131,8 +136,9 @@ def publish_views(
         views[name](star).createOrReplaceTempView(name)
 
 
-def _totals(fact: DataFrame, dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
+def _totals(star: Star, dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
     """`visits`, `missed` and `revenue` per combination of the dimension's attributes."""
+    fact = star.fact if star.summary is None else star.summary
     measures = fact.selectExpr(
         key, "appointment_count AS visits", "no_show_count AS missed", "billing_amount AS revenue"
     )

@@ -9,7 +9,7 @@ from wardhouse.functions.measures import MONEY
 from wardhouse.operators.joins import lookup, union_all
 from wardhouse.operators.scd import audit_versions
 from wardhouse.plans.cleaning import Validated
-from wardhouse.plans.facts import PATIENT_DAY, rows_per_patient_day
+from wardhouse.plans.facts import PATIENT_DAY, fact_summed_over_diagnoses
 from wardhouse.settings import Calendar
 
 
@@ -64,13 +64,22 @@ def appointments_missing_from_fact(
 def revenue_reconciliation(validated: Validated, calendar: Calendar = Calendar()) -> DataFrame:
     """Per month, `billed` - `unmatched` + `overstated` = `reported`, the revenue in the views."""
     billed_days = (
-        validated.billing.groupBy("patient_id", "billing_date")
-        .agg(F.count("*").alias("bills"), F.sum("amount").alias("total"))
-        .withColumn("date_sk", date_key("billing_date"))
+        validated.billing.withColumn("date_sk", date_key("billing_date"))
+        .groupBy(*PATIENT_DAY)
+        .agg(
+            F.count("*").alias("bills"),
+            F.sum("amount").alias("total"),
+            F.min("billing_date").alias("billing_date"),
+        )
+    )
+    reported_days = (
+        fact_summed_over_diagnoses(validated, calendar)
+        .groupBy(*PATIENT_DAY)
+        .agg(F.sum("fact_rows").alias("fact_rows"))
     )
     total, fact_rows = F.col("total"), F.col("fact_rows")
     return (
-        billed_days.join(rows_per_patient_day(validated, calendar), list(PATIENT_DAY), "left")
+        billed_days.join(reported_days, list(PATIENT_DAY), "left")
         .groupBy(*year_and_month("billing_date"))
         .agg(
             F.sum("bills").alias("bills"),

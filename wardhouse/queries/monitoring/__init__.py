@@ -3,13 +3,12 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardhouse.jobs import ledger
+from wardhouse.jobs import ledger, loading
 from wardhouse.plans import monitoring
 from wardhouse.queries.inputs import new_store, raw_feeds
 from wardhouse.sources.extract import Extract
-from wardhouse.tables import BATCH_HISTORY, CONSUMED_FILES
+from wardhouse.tables import CONSUMED_FILES
 
 
 def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,5 +28,4 @@ def pending_feed_rows(
 
 def batch_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table of what each minute's batch consumed per feed, newest first."""
-    history = monitoring.batch_history(raw_feeds(spark, data_dir))
-    return new_store(spark).replace(BATCH_HISTORY, history).orderBy(F.desc("batch_start"), "feed")
+    return loading.audit_batches(raw_feeds(spark, data_dir), new_store(spark))
