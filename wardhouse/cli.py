@@ -7,10 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.jobs import loading
+from wardhouse.jobs.star import stored_calendar
 from wardhouse.plans import monitoring
 from wardhouse.queries.catalog import all_queries
 from wardhouse.session import build_session
 from wardhouse.settings import Calendar, Settings
+from wardhouse.sources.folder import Folder
 from wardhouse.sources.landing import LandingFolder
 from wardhouse.streaming.runner import EVERY_MINUTE, await_all
 from wardhouse.warehouse import Warehouse, build_warehouse
@@ -29,29 +31,28 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load new files and refresh the warehouse once."""
-    warehouse = build_warehouse(spark, options.landing, options.warehouse, _settings(options))
-    return warehouse.row_counts()
+    landing, settings = _landing(spark, options), _settings(spark, options)
+    return build_warehouse(spark, landing, options.warehouse, settings).row_counts()
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep loading and refreshing until interrupted."""
-    warehouse = _warehouse(spark, options)
+    landing, settings = _landing(spark, options), _settings(spark, options)
+    warehouse = Warehouse(spark, options.warehouse, settings)
     warehouse.create_tables()
-    ingest = warehouse.start_ingest(LandingFolder(spark, options.landing), options.every)
+    ingest = warehouse.start_ingest(landing, options.every)
     await_all([*ingest, warehouse.start_refresh(options.every)])
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show per feed what is loaded and which files wait."""
-    landed = LandingFolder(spark, options.landing).files()
+    landed = _landing(spark, options).files()
     return monitoring.ingest_status(_warehouse(spark, options).raw_rows(), landed)
 
 
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store and show the lines that loading skips."""
-    return loading.quarantine(
-        LandingFolder(spark, options.landing), _warehouse(spark, options).audits
-    )
+    return loading.quarantine(_landing(spark, options), _warehouse(spark, options).audits)
 
 
 def _pending(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -83,12 +84,24 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return all_queries()[options.name](spark, options.data_dir)
 
 
-def _settings(options: argparse.Namespace) -> Settings:
-    return Settings(calendar=Calendar(options.calendar_start, options.calendar_days))
+def _landing(spark: SparkSession, options: argparse.Namespace) -> LandingFolder:
+    if not Folder(spark, options.landing).exists():
+        raise SystemExit(f"there is no landing folder at {options.landing}")
+    return LandingFolder(spark, options.landing)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, _settings(options))
+    warehouse = Warehouse(spark, options.warehouse)
+    if warehouse.store.snapshot().version == 0:
+        raise SystemExit(f"there is no warehouse at {options.warehouse}; build it first")
+    return warehouse
+
+
+def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
+    """Without options, a warehouse keeps the calendar that it has."""
+    current = stored_calendar(Warehouse(spark, options.warehouse).store.snapshot()) or Calendar()
+    start, days = options.calendar_start or current.start, options.calendar_days or current.days
+    return Settings(calendar=Calendar(start, days))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,16 +121,15 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for positional in positionals:
             subparser.add_argument(positional)
-        if "warehouse" in positionals:
-            subparser.add_argument(
-                "--calendar-start", type=date.fromisoformat, default=Calendar.start
-            )
-            subparser.add_argument("--calendar-days", type=int, default=Calendar.days)
         return subparser
 
-    for command in (_build, _status, _quarantine):
+    build, follow = add(_build, "landing", "warehouse"), add(_follow, "landing", "warehouse")
+    follow.add_argument("--every", default=EVERY_MINUTE, help="how often to look for new data")
+    for writer in (build, follow):
+        writer.add_argument("--calendar-start", type=date.fromisoformat, help="its first day")
+        writer.add_argument("--calendar-days", type=int, help="its length")
+    for command in (_status, _quarantine):
         add(command, "landing", "warehouse")
-    add(_follow, "landing", "warehouse").add_argument("--every", default=EVERY_MINUTE)
     for command in (_pending, _batches, _history):
         add(command, "warehouse")
     add(_sql, "warehouse", "statement")

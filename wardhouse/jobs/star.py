@@ -38,6 +38,14 @@ def read_star(snapshot: Snapshot) -> Star:
     return Star(*map(snapshot.read, (FACT_HEALTHCARE, DIM_PATIENT, DIM_DOCTOR, DIM_DATE)))
 
 
+def stored_calendar(snapshot: Snapshot) -> Calendar | None:
+    """The calendar on which the stored fact was built."""
+    if DIM_DATE.name not in snapshot.marks:
+        return None
+    start, days = snapshot.marks[DIM_DATE.name].split()
+    return Calendar(date.fromisoformat(start), int(days))
+
+
 def load_star(
     transaction: Transaction,
     stored: Dimensions,
@@ -82,11 +90,10 @@ def load_fact(
     If `affected` lists the only patients whose rows can have changed since the last load, the rows
     of all others are copied instead of being computed again.
     """
-    span = f"{calendar.start}/{calendar.end}"
-    same_calendar = transaction.marks.get(DIM_DATE.name) == span
+    same_calendar = stored_calendar(transaction) == calendar
     if not same_calendar:
         transaction.replace(DIM_DATE, dimensions.calendar_days(transaction.spark, calendar))
-        transaction.mark(DIM_DATE.name, span)
+        transaction.mark(DIM_DATE.name, f"{calendar.start} {calendar.days}")
     if same_calendar and affected is not None:
         fact = _patched_fact(transaction, validated, affected, calendar)
     else:

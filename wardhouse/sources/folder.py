@@ -27,7 +27,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def exists(self, name: str) -> bool:
+    def awaiting(self, name: str) -> str:
+        """A subfolder's location as a pattern, on which a stream can start before it exists."""
+        return self / f"{{{name}}}"
+
+    def exists(self, name: str = "") -> bool:
         return self._filesystem.exists(self._path(name))
 
     def last_match(self, pattern: str) -> str | None:

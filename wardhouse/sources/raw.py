@@ -1,7 +1,7 @@
 """The append-only raw tables, readable as a batch or as a stream.
 
-A load is written aside and then renamed to `<feed>/<load>/`, so its rows and the list of the
-files they came from appear at the same moment.
+A load is written aside and then renamed to `<feed>/<load>/`, so its rows (Parquet) and the list
+of the files they came from (JSON) appear at the same moment.
 """
 
 from uuid import uuid4
@@ -31,25 +31,25 @@ class RawTables:
             raise ValueError(f"{feed.raw_table.path} is stored as ({stored}), not ({columns})")
 
     def read(self, feed: Feed) -> DataFrame:
-        return self._read(feed.raw_table, f"{feed.name}/*/rows")
+        return self._read(feed.raw_table, feed.name, "parquet")
 
     def stream(self, feed: Feed) -> DataFrame:
         """The feed's rows from the very first on, then each load as it is appended."""
         return (
             self.spark.readStream.schema(feed.raw_table.ddl)
-            .options(**NEVER_IGNORE_OLD_FILES)
-            .parquet(self.folder / f"{feed.name}/*/rows")
+            .options(recursiveFileLookup=True, pathGlobFilter="*.parquet", **NEVER_IGNORE_OLD_FILES)
+            .parquet(self.folder.awaiting(feed.name))
         )
 
     def loaded_files(self, feed: Feed) -> DataFrame:
         """The `source_file` of every landed file that has given the table a row."""
-        return self._read(_LOADED_FILES, f"{feed.name}/*/files")
+        return self._read(_LOADED_FILES, feed.name, "json")
 
     def append(self, feed: Feed, rows: DataFrame) -> None:
         draft = new_draft()
         feed.raw_table.conform(rows).write.parquet(self.folder / f"{draft}/rows")
-        files = self._read(_LOADED_FILES, f"{draft}/rows").distinct()
-        files.write.parquet(self.folder / f"{draft}/files")
+        files = self._read(_LOADED_FILES, draft, "parquet").distinct()
+        files.write.json(self.folder / f"{draft}/files")
         self.folder.publish(draft, f"{feed.name}/{uuid4().hex}")
 
     def hold_back(self, feed: Feed, rows: DataFrame, part: Column) -> str:
@@ -63,9 +63,13 @@ class RawTables:
         """Append one part that was held back, if it has any rows."""
         held = f"{ticket}/part={part}"
         if self.folder.exists(held):
-            self.folder.publish(held, f"{feed.name}/{uuid4().hex}/rows")
+            self.folder.publish(held, f"{feed.name}/{uuid4().hex}")
 
-    def _read(self, table: Table, pattern: str) -> DataFrame:
-        if self.folder.last_match(pattern) is None:
+    def _read(self, table: Table, name: str, file_format: str) -> DataFrame:
+        if not self.folder.exists(name):
             return table.empty(self.spark)
-        return self.spark.read.schema(table.ddl).parquet(self.folder / pattern)
+        return (
+            self.spark.read.schema(table.ddl)
+            .options(recursiveFileLookup=True, pathGlobFilter=f"*.{file_format}")
+            .load(self.folder / name, file_format)
+        )
