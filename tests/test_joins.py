@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, plan_of, rows
-from wardhouse.operators.joins import as_of_join, lookup
+from wardhouse.operators.joins import as_of_join, lookup, salted_join
 from wardhouse.operators.keys import with_keys_above
 from wardhouse.operators.merge import apply_changes, diff, overwrite, unseen, upsert
 
@@ -40,6 +40,16 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(large_scale, how):
     assert "skew=true" not in plan_of(plain)
 
 
+def test_salting_spreads_a_crowded_key_and_changes_no_row(large_scale):
+    large_scale.conf.set("spark.sql.adaptive.enabled", "false")
+    visits = large_scale.range(600).selectExpr("if(id % 3 = 0, 0, id) AS k", "id AS visit")
+    details = large_scale.range(150).selectExpr("if(id % 3 = 0, 0, id) AS k", "id AS detail")
+    joined = salted_join(visits, details, "k", large_scale.range(1).toDF("k"), ["visit"])
+    assert rows(joined) == rows(visits.join(details, "k"))
+    rows_per_task = rows(joined.select(F.spark_partition_id()))
+    assert max(rows_per_task.values()) < 0.2 * rows_per_task.total()
+
+
 def test_lookup_matches_nulls_only_on_request(spark):
     left = frame(spark, "k string", [("a",), (None,)])
     right = frame(spark, "k string, v int", [("a", 1), (None, 2)])

@@ -1,5 +1,7 @@
 """Patient segments: k-means on visits, no-shows, billing and diseases."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from wardhouse.feeds import NO_SHOW
 from wardhouse.plans.cleaning import Validated
 from wardhouse.plans.operations import charges
+from wardhouse.session import in_parallel
 from wardhouse.sources.scratch import materialize
 
 MEASURES = ("visits", "no_shows", "billed", "diseases")
@@ -31,10 +34,11 @@ def patient_measures(validated: Validated) -> DataFrame:
     return patients.fillna(0)
 
 
-def with_segments(measures: DataFrame, segments: int = 4) -> DataFrame:
+def with_segments(measures: DataFrame, segments: int = 4, starts: int = 2) -> DataFrame:
     """Add each patient's `segment`.
 
-    Coordinates are the standardized logarithms of one plus each measure.
+    Coordinates are the standardized logarithms of one plus each measure. The best of several
+    `starts` is kept, since a single one can spend a whole segment on one shared desk id.
     """
     measures = materialize(measures, "patient-measures")
     coordinates = _standardized(measures)
@@ -46,7 +50,12 @@ def with_segments(measures: DataFrame, segments: int = 4) -> DataFrame:
         F.count("*").alias("patients"),
     )
     cells = materialize(cells.select("features", "patients"), "patient-cells")
-    model = KMeans(k=segments, weightCol="patients", predictionCol="segment", seed=0).fit(cells)
+    learners = [
+        KMeans(k=segments, weightCol="patients", predictionCol="segment", seed=seed)
+        for seed in range(starts)
+    ]
+    fitted = in_parallel(cells.sparkSession, [partial(learner.fit, cells) for learner in learners])
+    model = min(fitted, key=lambda candidate: candidate.summary.trainingCost)
     points = measures.withColumn("features", array_to_vector(F.array(*coordinates)))
     return model.transform(points).drop("features")
 

@@ -36,6 +36,29 @@ def lookup(
     )
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    crowded: DataFrame,
+    spread_by: Sequence[str],
+    salts: int = 64,
+) -> DataFrame:
+    """Inner join that spreads the rows of the `crowded` keys, by `spread_by`, over `salts` tasks.
+
+    Adaptive execution sizes tasks by their input, so it overlooks a key whose few megabytes
+    multiply into billions of joined rows. Only the `table` rows of crowded keys are copied.
+    """
+    widths = crowded.selectExpr(key, f"{salts} AS _salts")
+    salted = lookup(rows, widths, [key], "left").selectExpr(
+        *rows.columns, f"pmod(hash({', '.join(spread_by)}), coalesce(_salts, 1)) AS _salt"
+    )
+    copied = table.join(widths, key, "left").selectExpr(
+        *table.columns, "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
+    )
+    return lookup(salted, copied, [key, "_salt"]).drop("_salt")
+
+
 def as_of_join(
     rows: DataFrame, timeline: DataFrame, key: str, day: str, forward: bool = False
 ) -> DataFrame:

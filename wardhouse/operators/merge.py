@@ -61,12 +61,14 @@ def diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     before, after = F.col("_old"), F.col("_new")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.struct(*keys).alias("_key"), F.struct(*values).alias(name))
+        # The hash spares the join's sort nearly all comparisons of whole keys.
+        packed = rows.select(F.xxhash64(*keys), F.struct(*keys), F.struct(*values))
+        return packed.toDF("_hash", "_key", name)
 
     change_type = F.when(before.isNull(), INSERT).when(after.isNull(), DELETE).otherwise(UPDATE)
     return (
         side(old, "_old")
-        .join(side(new, "_new"), "_key", "full_outer")
+        .join(side(new, "_new"), ["_hash", "_key"], "full_outer")
         .where(~before.eqNullSafe(after))
         .select("_key", F.coalesce(after, before).alias("_row"), change_type.alias("change_type"))
         .select("_key.*", "_row.*", "change_type")

@@ -5,7 +5,8 @@ patient, and a patient's bills of a day repeat for each doctor seen, so plain su
 overstate visits and revenue. `fact_without_diagnosis` and `allocated_revenue` undo that.
 
 Appointments and bills are reduced to days before any join, and diseases are attached to patients
-first, so the fan-out is the last step and its rows are never shuffled.
+first, so the fan-out is the last step and its rows are never shuffled. It is salted for patients
+with many diseases.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from wardhouse.feeds import NO_SHOW, Feed
 from wardhouse.functions.clock import date_key
 from wardhouse.functions.measures import MONEY
-from wardhouse.operators.joins import lookup, union_all
+from wardhouse.operators.joins import lookup, salted_join, union_all
 from wardhouse.plans.cleaning import Validated
 from wardhouse.settings import Calendar
 
@@ -25,16 +26,15 @@ FACT_KEY = (*VISIT_KEY, "disease_name")
 MEASURES = ("appointment_count", "no_show_count", "billing_amount")
 PATIENT_DAY = ("patient_id", "date_sk")
 
+# Above this, an id is probably shared by many people and has a great many visits too.
+_MANY_DIAGNOSES = 32
+
 
 def fact_by_business_keys(validated: Validated, calendar: Calendar = Calendar()) -> DataFrame:
     """The fact, keyed by patient id, doctor id, day and disease name."""
-    patients = _with_diagnoses(
-        validated.patients.select("patient_id"), _diseases(validated.medical)
-    )
-    visits = _billed_visits(validated, calendar)
-    return _of_known(visits, patients, validated.doctors.select("doctor_id")).select(
-        *FACT_KEY, *MEASURES
-    )
+    visits = _visits(validated, validated.doctors.select("doctor_id"), calendar)
+    patients, diseases = validated.patients.select("patient_id"), _diseases(validated.medical)
+    return _per_diagnosis(visits, patients, diseases).select(*FACT_KEY, *MEASURES)
 
 
 def fact_by_surrogate_keys(
@@ -45,27 +45,34 @@ def fact_by_surrogate_keys(
     calendar: Calendar = Calendar(),
 ) -> DataFrame:
     """The fact on the keys of the dimensions' current versions."""
-    diagnoses = lookup(
-        _diseases(validated.medical),
-        dim_diagnosis.select("disease_name", "diagnosis_sk"),
-        ["disease_name"],
-    )
-    patients = _with_diagnoses(
-        dim_patient.where("is_current").select("patient_id", "patient_sk"), diagnoses
-    )
+    patients = dim_patient.where("is_current").select("patient_id", "patient_sk")
     doctors = dim_doctor.where("is_current").select("doctor_id", "doctor_sk")
-    visits = _billed_visits(validated, calendar)
-    return _of_known(visits, patients, doctors).select(
+    diagnoses = lookup(_diseases(validated.medical), dim_diagnosis, ["disease_name"])
+    return _per_diagnosis(_visits(validated, doctors, calendar), patients, diagnoses).select(
         "patient_sk", "doctor_sk", "date_sk", "diagnosis_sk", *MEASURES
     )
 
 
 def fact_without_diagnosis(validated: Validated, calendar: Calendar = Calendar()) -> DataFrame:
     """The fact at patient, doctor and day grain, in which every appointment counts once."""
-    visits = _billed_visits(validated, calendar)
-    patients = validated.patients.select("patient_id")
-    doctors = validated.doctors.select("doctor_id")
-    return _of_known(visits, patients, doctors).select(*VISIT_KEY, *MEASURES)
+    visits = _visits(validated, validated.doctors.select("doctor_id"), calendar)
+    return lookup(visits, validated.patients, ["patient_id"], "left_semi")
+
+
+def fact_summed_over_diagnoses(validated: Validated, calendar: Calendar = Calendar()) -> DataFrame:
+    """Per patient, doctor and day: the number of `fact_rows` and the sums of their measures.
+
+    The rows are counted and never produced, so a patient with very many visits and very many
+    diseases costs their sum rather than their product.
+    """
+    diseases = _diseases(validated.medical).groupBy("patient_id").count()
+    patients = validated.patients.join(diseases, "patient_id", "left").selectExpr(
+        "patient_id", "coalesce(count, 1) AS fact_rows"
+    )
+    visits = _visits(validated, validated.doctors.select("doctor_id"), calendar)
+    return lookup(visits, patients, ["patient_id"]).selectExpr(
+        *VISIT_KEY, "fact_rows", *[f"{name} * fact_rows AS {name}" for name in MEASURES]
+    )
 
 
 def fact_with_copies(duplicated: Validated, calendar: Calendar = Calendar()) -> DataFrame:
@@ -82,10 +89,10 @@ def fact_with_copies(duplicated: Validated, calendar: Calendar = Calendar()) ->
     diagnoses = lookup(
         _diseases(duplicated.medical), copies(flags, "disease_name", "flags"), ["disease_name"]
     )
-    patients = _with_diagnoses(copies(duplicated.patients, "patient_id", "patient_rows"), diagnoses)
+    patients = copies(duplicated.patients, "patient_id", "patient_rows")
     doctors = copies(duplicated.doctors, "doctor_id", "doctor_rows")
-    visits = _billed_visits(duplicated, calendar, ids_repeat=True)
-    return _of_known(visits, patients, doctors).selectExpr(
+    visits = _visits(duplicated, doctors, calendar, ids_repeat=True)
+    return _per_diagnosis(visits, patients, diagnoses).selectExpr(
         *FACT_KEY, *MEASURES, "patient_rows * doctor_rows * coalesce(flags, 1) AS copies"
     )
 
@@ -103,14 +110,11 @@ def allocated_revenue(validated: Validated, calendar: Calendar = Calendar()) ->
         )
         return lookup(rows, summary, group)
 
-    visits = lookup(
-        _billed_visits(validated, calendar), validated.doctors, ["doctor_id"], "left_semi"
-    )
+    visits = _visits(validated, validated.doctors.select("doctor_id"), calendar)
     visits = with_count_and_first(visits, PATIENT_DAY, "doctor_id")
     diseases = with_count_and_first(_diseases(validated.medical), ["patient_id"], "disease_name")
-    patients = _with_diagnoses(validated.patients.select("patient_id"), diseases)
     return (
-        lookup(visits, patients, ["patient_id"])
+        _per_diagnosis(visits, validated.patients.select("patient_id"), diseases)
         .selectExpr(
             "*",
             "doctor_ids * coalesce(disease_names, 1) AS shares",
@@ -127,22 +131,6 @@ def allocated_revenue(validated: Validated, calendar: Calendar = Calendar()) ->
     )
 
 
-def fact_summed_over_diagnoses(validated: Validated, calendar: Calendar = Calendar()) -> DataFrame:
-    """Per patient, doctor and day: the number of `fact_rows` and the sums of their measures.
-
-    The rows are counted and never produced, so a patient with very many visits and very many
-    diseases costs their sum rather than their product.
-    """
-    diseases = _diseases(validated.medical).groupBy("patient_id").count()
-    patients = _with_diagnoses(validated.patients, diseases).selectExpr(
-        "patient_id", "coalesce(count, 1) AS fact_rows"
-    )
-    visits = _billed_visits(validated, calendar)
-    return _of_known(visits, patients, validated.doctors.select("doctor_id")).selectExpr(
-        *VISIT_KEY, "fact_rows", *[f"{name} * fact_rows AS {name}" for name in MEASURES]
-    )
-
-
 def affected_patients(validated: Validated, merged: Mapping[Feed, DataFrame]) -> DataFrame:
     """The patients whose fact rows can differ now that the `merged` rows are in `validated`."""
 
@@ -167,45 +155,41 @@ def narrowed(validated: Validated, patients: DataFrame) -> Validated:
     )
 
 
-def _visits(appointments: DataFrame, calendar: Calendar, ids_repeat: bool = False) -> DataFrame:
+def _visits(
+    validated: Validated, doctors: DataFrame, calendar: Calendar, ids_repeat: bool = False
+) -> DataFrame:
+    """The measures per patient, doctor and calendar day, once for each of that doctor's rows.
+
+    The billing amount is 0 without bills, and null if it is too large for its type. Both sides of
+    its join are aggregates, so a patient-day brings at most one row per doctor, and a query that
+    reads no amount skips the bills altogether.
+    """
     booked = F.count_distinct("appointment_id") if ids_repeat else F.count("*")
-    return (
-        appointments.where(calendar.covers("appointment_date"))
+    visits = (
+        validated.appointments.where(calendar.covers("appointment_date"))
         .groupBy("patient_id", "doctor_id", date_key("appointment_date").alias("date_sk"))
         .agg(
             booked.alias("appointment_count"),
             F.count_if(F.col("status") == NO_SHOW).alias("no_show_count"),
         )
     )
-
-
-def _billed_visits(validated: Validated, calendar: Calendar, ids_repeat: bool = False) -> DataFrame:
-    """Visits with the patient's total of the day: 0 without bills, null if it is too large.
-
-    Both sides are aggregates, so a patient-day brings at most one row per doctor to the join, and
-    a query that reads no amount skips the bills altogether.
-    """
     totals = (
         validated.billing.where(calendar.covers("billing_date"))
         .groupBy("patient_id", date_key("billing_date").alias("date_sk"))
         .agg(F.sum("amount").alias("total"))
     )
-    return (
-        _visits(validated.appointments, calendar, ids_repeat)
-        .join(totals, list(PATIENT_DAY), "left")
-        .withColumn("billing_amount", F.zeroifnull("total").try_cast(MONEY))
+    billed = visits.join(totals, list(PATIENT_DAY), "left").withColumn(
+        "billing_amount", F.zeroifnull("total").try_cast(MONEY)
     )
-
-
-def _of_known(visits: DataFrame, patients: DataFrame, doctors: DataFrame) -> DataFrame:
-    """Pair each visit with every row of its doctor and its patient; without both it is dropped."""
-    return lookup(lookup(visits, doctors, ["doctor_id"]), patients, ["patient_id"])
+    return lookup(billed.selectExpr(*VISIT_KEY, *MEASURES), doctors, ["doctor_id"])
 
 
 def _diseases(medical: DataFrame) -> DataFrame:
     return medical.selectExpr("patient_id", "disease AS disease_name").distinct()
 
 
-def _with_diagnoses(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """Diagnoses are distinct, so a patient brings one row per disease, not one per record."""
-    return patients.join(diagnoses, "patient_id", "left")
+def _per_diagnosis(visits: DataFrame, patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """Each visit of a known patient once per diagnosis of that patient, or once without any."""
+    diagnosed = patients.join(diagnoses, "patient_id", "left")
+    crowded = diagnoses.groupBy("patient_id").count().where(f"count > {_MANY_DIAGNOSES}")
+    return salted_join(visits, diagnosed, "patient_id", crowded, ["doctor_id", "date_sk"])
