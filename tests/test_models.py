@@ -1,6 +1,7 @@
 """Held-out accuracy of the models, and their behaviour on odd input made up for the tests."""
 
 import math
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from tests import extracts
 from tests.support import at, defined, frame, raw, validated
 from wardhouse.feeds import PATIENTS
-from wardhouse.models import bill_amount, demand, linkage, segments
+from wardhouse.models import bill_amount, demand, linkage, no_show, segments
 from wardhouse.queries import models
 from wardhouse.settings import Calendar
 from wardhouse.sources.extract import Extract
 
 SCORED = "DATE '2026-01-01'"
+MEASURE_COLUMNS = "visits bigint, no_shows bigint, billed double, diseases bigint"
 
 
 @pytest.fixture(params=["awkward_extract", "empty_extract"])
@@ -33,6 +35,28 @@ def test_no_show_probabilities_rank_and_add_up(spark, medium_extract):
     assert abs(scored.probability.mean() - scored.no_show.mean()) <= 0.03
 
 
+def test_no_show_model_learns_from_visit_types_and_from_patients(spark):
+    records = {
+        ("unreliable", "OUTPATIENT"): ["NO_SHOW"] * 16 + ["COMPLETED"] * 4,
+        ("reliable", "OUTPATIENT"): ["COMPLETED"] * 20,
+        (None, "INPATIENT"): ["COMPLETED"] * 39 + ["NO_SHOW"],
+    }
+    visits = [
+        (f"{patient}{n}", patient, None, "2025-03-07", status, visit_type)
+        for (patient, visit_type), statuses in records.items()
+        for n, status in enumerate(statuses)
+    ]
+    upcoming = [*records, ("stranger", "OUTPATIENT")]
+    visits += [(f"{who}", who, None, "2026-03-06", "SCHEDULED", kind) for who, kind in upcoming]
+    patients, doctors, appointments, *_ = validated(spark, appointments=visits)
+
+    model = no_show.NoShowModel.fit(no_show.decided_appointments(appointments, patients, doctors))
+    scheduled = no_show.with_features(appointments.where("status = 'SCHEDULED'"), patients, doctors)
+    chance = {row.patient_id: row.probability for row in model.score(scheduled).collect()}
+    assert chance["unreliable"] > chance["stranger"] > chance["reliable"] > chance[None]
+    assert chance["stranger"] == pytest.approx(0.4, abs=0.05)
+
+
 def test_every_later_appointment_is_scored(spark, odd_extract):
     scored = models.no_show_model(spark, odd_extract).collect()
     later = defined("clean_appointments", odd_extract).filter(
@@ -84,6 +108,22 @@ def test_every_later_charge_is_scored_once(spark, odd_extract):
     assert all(0 < row.expected_amount < math.inf for row in scored)
 
 
+def test_what_is_unusual_depends_on_the_visit(spark):
+    usual = {"INPATIENT": 8_000, "OUTPATIENT": 200}
+    days = {"2025-03-07": usual, "2026-03-07": dict.fromkeys(usual, 9_000)}
+    bills = [(day + kind, kind, day, str(days[day][kind])) for day in days for kind in usual]
+    visits = [(key, kind, None, day, "COMPLETED", kind) for key, kind, day, _ in bills]
+    tables = validated(spark, billing=bills, appointments=visits)
+    charges = bill_amount.charges_with_visit(tables.billing, tables.appointments, tables.doctors)
+
+    model = bill_amount.BillAmountModel.fit(charges.where(f"billing_date < {SCORED}"))
+    scored = model.score(charges.where(f"billing_date >= {SCORED}")).orderBy("billing_id")
+    assert [(row.expected_amount, row.unusual) for row in scored.collect()] == [
+        (pytest.approx(8_000, rel=0.02), False),
+        (pytest.approx(200, rel=0.02), True),
+    ]
+
+
 def test_a_single_training_bill_sets_the_expectation(spark):
     tables = validated(spark, billing=[("B1", None, "2025-03-07", "400")])
     bills = bill_amount.charges_with_visit(tables.billing, tables.appointments, tables.doctors)
@@ -114,10 +154,17 @@ def test_every_patient_gets_true_measures_and_a_segment(spark, odd_extract):
     assert {row.segment for row in patients} <= {0, 1, 2, 3}
 
 
+def test_four_planted_groups_become_the_four_segments(spark):
+    groups = [(1, 0, 100, 0), (40, 0, 90_000, 1), (40, 20, 100, 2), (1, 0, 90_000, 12)]
+    patients = [(v + n % 2, m, float(b + n), d) for v, m, b, d in groups for n in range(20)]
+    found = segments.with_segments(frame(spark, MEASURE_COLUMNS, patients)).collect()
+    assert len({(row.diseases, row.segment) for row in found}) == 4
+    assert {row.segment for row in found} == {0, 1, 2, 3}
+
+
 @pytest.mark.parametrize("visits", [[3, 3, 3], [3, 3, 9]])
 def test_equal_patients_share_a_segment(spark, visits):
-    columns = "visits bigint, no_shows bigint, billed double, diseases bigint"
-    measures = frame(spark, columns, [(n, 0, 0.1, 1) for n in visits])
+    measures = frame(spark, MEASURE_COLUMNS, [(n, 0, 0.1, 1) for n in visits])
     found = segments.with_segments(measures).collect()
     assert len({(row.visits, row.segment) for row in found}) == len(set(visits))
 
@@ -135,6 +182,15 @@ def test_forecast_beats_the_training_mean(spark, medium_extract):
     assert ((days.actual - days.forecast) ** 2).sum() <= 0.85 * naive_errors
 
 
+def test_forecast_rows_carry_the_true_counts(spark, odd_extract):
+    booked = defined("specialized_appointments", odd_extract)
+    counts = Counter(booked.project("specialization, appointment_date").fetchall())
+    trained = {name for name, day in counts if date(2024, 1, 1) <= day <= date(2026, 8, 29)}
+    days = models.appointment_demand_forecast(spark, odd_extract).collect()
+    assert Counter(day.specialization for day in days) == dict.fromkeys(trained, 28)
+    assert all(day.actual == counts[day[:2]] and day.forecast >= 0 for day in days)
+
+
 def test_forecast_repeats_a_steady_week_and_ignores_the_future(spark):
     mondays = [("Urology", date(2025, 3, day), 10) for day in (3, 10, 17)]
     future = [("Urology", date(2025, 3, 25), 99), ("Oncology", date(2025, 3, 25), 99)]

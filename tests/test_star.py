@@ -6,11 +6,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_as_defined, at, bag, rows, validated
+from tests.support import assert_as_defined, at, bag, raw, rows, validated
+from wardhouse.feeds import FEEDS
 from wardhouse.jobs import star
 from wardhouse.jobs.fact_updates import update_fact
 from wardhouse.jobs.ledger import consume
 from wardhouse.plans import anomalies, facts, kpis
+from wardhouse.plans.cleaning import validate_keeping_duplicates
 from wardhouse.queries.inputs import all_validated, raw_feeds
 from wardhouse.queries.kpis import kpi_noshows, kpi_revenue
 from wardhouse.settings import AnomalyLimits, Calendar
@@ -169,6 +171,27 @@ def test_loading_the_star_again_adds_no_version_and_moves_no_key(spark, store, a
     )
 
 
+def test_a_load_that_keeps_duplicates_stores_as_many_copies_as_predicted(spark, store):
+    delivered = {
+        "patients": [patient("P1")] * 2,
+        "doctors": DOCTORS * 3,
+        "appointments": [visit(1, "P1", status="NO_SHOW")] * 2,
+        "billing": [("B1", "P1", DAY, "70")] * 2,
+        "medical": [("R1", "P1", "Flu", "LOW", flag) for flag in ("YES", "NO")],
+    }
+    tables = validate_keeping_duplicates(
+        {feed: raw(spark, feed, *delivered[feed.name]) for feed in FEEDS}
+    )
+    with store.transaction() as transaction:
+        empty = star.read_dimensions(transaction)
+        star.load_star(transaction, empty, tables, date(2027, 1, 1), keep_duplicates=True)
+
+    fact_row = ("P1", "D1", 20250307, "Flu", 1, 2, 140)
+    stored = FACT_BY_BUSINESS_KEYS.conform(star.resolved_fact(store.snapshot()))
+    assert rows(stored) == bag([fact_row] * 12)
+    assert rows(facts.fact_with_copies(tables)) == bag([(*fact_row, 12)])
+
+
 def test_an_updated_fact_equals_a_full_rebuild(spark, store, small_extract):
     everything = raw_feeds(spark, small_extract)
     early = {

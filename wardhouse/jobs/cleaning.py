@@ -66,11 +66,10 @@ def merge_feed(transaction: Transaction, feed: Feed, raw: DataFrame) -> DataFram
 def catch_up(transaction: Transaction, feed: Feed, backlog: DataFrame) -> DataFrame:
     """Upsert a whole backlog as one batch. Returns the table with the `action` taken on each id."""
     table, incoming = feed.validated_table, validate_as_one_batch(feed, backlog)
-    merged = materialize(
-        upsert(transaction.read(table), incoming, feed.key, updates(feed)), "merge"
-    )
-    transaction.replace(table, merged)
-    return merged
+    merged = upsert(transaction.read(table), incoming, feed.key, updates(feed))
+    report = materialize(merged, "catch-up")
+    transaction.replace(table, report)
+    return report
 
 
 def apply_appointment_corrections(transaction: Transaction, batch: RawRows) -> None:

@@ -52,16 +52,21 @@ def load_star(
     validated: Validated,
     as_of: date,
     calendar: Calendar = Calendar(),
+    keep_duplicates: bool = False,
 ) -> None:
-    """Merge the validated tables into the `stored` dimensions, write those, and load the fact."""
+    """Merge the validated tables into the `stored` dimensions, write those, and load the fact.
+
+    `keep_duplicates` is for a first load of `validate_keeping_duplicates`: it stores the star of a
+    warehouse that never deduplicated, to compare with after a migration.
+    """
     merged = Dimensions(
         dimensions.merge_patients(stored.patient, validated.patients, as_of),
         dimensions.merge_doctors(stored.doctor, validated.doctors, as_of),
-        dimensions.merge_diagnoses(stored.diagnosis, validated.medical),
+        dimensions.merge_diagnoses(stored.diagnosis, validated.medical, unique=not keep_duplicates),
     )
     writes = [partial(transaction.replace, *pair) for pair in zip(DIMENSION_TABLES, merged)]
     in_parallel(transaction.spark, writes)
-    load_fact(transaction, validated, calendar)
+    load_fact(transaction, validated, calendar, ids_repeat=keep_duplicates)
 
 
 def merge_patient_batches(
@@ -83,6 +88,7 @@ def load_fact(
     validated: Validated,
     calendar: Calendar = Calendar(),
     affected: DataFrame | None = None,
+    ids_repeat: bool = False,
 ) -> None:
     """Replace the fact, and the calendar table too if it is new or has changed.
 
@@ -97,7 +103,8 @@ def load_fact(
     if same_calendar and affected is not None:
         fact = _patched_fact(transaction, validated, affected, calendar)
     else:
-        fact = fact_by_surrogate_keys(validated, *read_dimensions(transaction), calendar)
+        stored = read_dimensions(transaction)
+        fact = fact_by_surrogate_keys(validated, *stored, calendar, ids_repeat)
     transaction.replace(FACT_HEALTHCARE, with_fresh_keys(fact, "fact_sk"))
 
 

@@ -31,10 +31,8 @@ def grouped_pagerank(
             if the node has none, is spread evenly over all nodes.
     """
     links = materialize(_links(members), "links")
-    nodes = nodes.withColumn("stop", _stop(_NODE, "node")).join(
-        _total_weights(links), "stop", "left"
-    )
-    nodes = materialize(nodes.fillna(0), "nodes")
+    nodes = nodes.withColumn("vertex", _vertex(_NODE, "node"))
+    nodes = materialize(nodes.join(_total_weights(links), "vertex", "left").fillna(0), "nodes")
     even = F.lit(1 / max(nodes.count(), 1))
 
     outward, onward = in_parallel(
@@ -44,15 +42,15 @@ def grouped_pagerank(
             lambda: materialize(_onward_shares(nodes, links, even), "onward"),
         ],
     )
-    scores = nodes.select("stop", even.alias("score"))
+    scores = nodes.select("vertex", even.alias("score"))
     for done in range(1, iterations + 1):
         scores = _spread(_spread(scores, outward), onward)
         if done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores, "scores")
-    return nodes.join(scores, "stop").drop("stop")
+    return nodes.join(scores, "vertex").drop("vertex")
 
 
-def _stop(kind: str, name: str) -> Column:
+def _vertex(kind: str, name: str) -> Column:
     """Nodes and relays share one column, told apart by a leading letter."""
     return F.concat(F.lit(kind), name)
 
@@ -69,7 +67,7 @@ def _links(members: DataFrame) -> DataFrame:
     one_giver = F.col("givers") == 1
     one_receiver = (F.col("receivers") == 1) & ~one_giver
     relayed = (F.col("givers") > 1) & (F.col("receivers") > 1)
-    node, relay = _stop(_NODE, "node"), _stop(_RELAY, "group")
+    node, relay = _vertex(_NODE, "node"), _vertex(_RELAY, "group")
 
     def link(
         applies: Column, source: Column, target: Column, weight: int = 1, reach: str = "1"
@@ -85,8 +83,8 @@ def _links(members: DataFrame) -> DataFrame:
         )
 
     candidates = F.array(
-        link(one_giver & receives, _stop(_NODE, "a_giver"), node),
-        link(one_receiver & gives, node, _stop(_NODE, "a_receiver")),
+        link(one_giver & receives, _vertex(_NODE, "a_giver"), node),
+        link(one_receiver & gives, node, _vertex(_NODE, "a_receiver")),
         link(relayed & gives, node, relay, reach="receivers"),
         link(relayed & receives, relay, node, reach="givers"),
         link(gives & receives, node, node, weight=-1),
@@ -103,13 +101,13 @@ def _links(members: DataFrame) -> DataFrame:
 
 def _total_weights(links: DataFrame) -> DataFrame:
     ends = [
-        links.selectExpr("target AS stop", "weight * reach AS weight_in"),
-        links.selectExpr("source AS stop", "weight * reach AS weight_out"),
+        links.selectExpr("target AS vertex", "weight * reach AS weight_in"),
+        links.selectExpr("source AS vertex", "weight * reach AS weight_out"),
     ]
     return (
         union_all(ends)
-        .where(F.col("stop").startswith(_NODE))
-        .groupBy("stop")
+        .where(F.col("vertex").startswith(_NODE))
+        .groupBy("vertex")
         .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
     )
 
@@ -117,11 +115,11 @@ def _total_weights(links: DataFrame) -> DataFrame:
 def _outward_shares(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """How each node's score is divided among other nodes, relays and the random jump."""
     has_links = F.col("weight_out") > 0
-    givers = nodes.where(has_links).selectExpr("stop AS source", "weight_out")
+    givers = nodes.where(has_links).selectExpr("vertex AS source", "weight_out")
     linked = lookup(links, givers, ["source"]).select(
         "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
     )
-    jumps = nodes.select("stop", F.lit(_JUMP), F.when(has_links, 1 - damping).otherwise(1.0))
+    jumps = nodes.select("vertex", F.lit(_JUMP), F.when(has_links, 1 - damping).otherwise(1.0))
     return linked.union(jumps)
 
 
@@ -130,14 +128,14 @@ def _onward_shares(nodes: DataFrame, links: DataFrame, even: Column) -> DataFram
     relayed = links.where(F.col("source").startswith(_RELAY))
     return (
         relayed.select("source", "target", F.lit(1.0).alias("share"))
-        .union(nodes.select(F.lit(_JUMP), "stop", even))
-        .union(nodes.select("stop", "stop", F.lit(1.0)))
+        .union(nodes.select(F.lit(_JUMP), "vertex", even))
+        .union(nodes.select("vertex", "vertex", F.lit(1.0)))
     )
 
 
 def _spread(scores: DataFrame, shares: DataFrame) -> DataFrame:
     return (
-        lookup(scores, shares.withColumnRenamed("source", "stop"), ["stop"])
-        .groupBy(F.col("target").alias("stop"))
+        lookup(scores, shares.withColumnRenamed("source", "vertex"), ["vertex"])
+        .groupBy(F.col("target").alias("vertex"))
         .agg(F.expr("sum(score * share) AS score"))
     )

@@ -42,11 +42,17 @@ def merge_doctors(stored: DataFrame, doctors: DataFrame, as_of: date) -> DataFra
     return merge_versions(stored, versions_from_snapshot(doctors, as_of), DOCTOR_VERSIONING)
 
 
-def merge_diagnoses(stored: DataFrame, medical: DataFrame) -> DataFrame:
-    """The diagnosis lookup with one more row per new disease, flagged chronic if any record is."""
-    diseases = medical.groupBy(F.col("disease").alias("disease_name")).agg(
-        F.max("chronic_flag").alias("chronic_flag")
-    )
+def merge_diagnoses(stored: DataFrame, medical: DataFrame, unique: bool = True) -> DataFrame:
+    """The diagnosis lookup with a row for each new disease.
+
+    That row has the greatest of the disease's chronic flags, so `YES` beats `NO`. Without
+    `unique`, the disease gets a row for each of its flags.
+    """
+    flagged = medical.selectExpr("disease AS disease_name", "chronic_flag")
+    if unique:
+        diseases = flagged.groupBy("disease_name").agg(F.max("chronic_flag").alias("chronic_flag"))
+    else:
+        diseases = flagged.distinct()
     return extend_lookup(stored, diseases, "diagnosis_sk", "disease_name")
 
 

@@ -43,12 +43,17 @@ def fact_by_surrogate_keys(
     dim_doctor: DataFrame,
     dim_diagnosis: DataFrame,
     calendar: Calendar = Calendar(),
+    ids_repeat: bool = False,
 ) -> DataFrame:
-    """The fact on the keys of the dimensions' current versions."""
+    """The fact on the keys of the dimensions' current versions.
+
+    Set `ids_repeat` if the appointments were not deduplicated; it costs a distinct count.
+    """
     patients = dim_patient.where("is_current").select("patient_id", "patient_sk")
     doctors = dim_doctor.where("is_current").select("doctor_id", "doctor_sk")
     diagnoses = lookup(_diseases(validated.medical), dim_diagnosis, ["disease_name"])
-    return _per_diagnosis(_visits(validated, doctors, calendar), patients, diagnoses).select(
+    visits = _visits(validated, doctors, calendar, ids_repeat)
+    return _per_diagnosis(visits, patients, diagnoses).select(
         "patient_sk", "doctor_sk", "date_sk", "diagnosis_sk", *MEASURES
     )
 
