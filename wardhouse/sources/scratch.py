@@ -14,7 +14,10 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 class Scratch:
-    """A new folder under the cluster's shared one, removed at the latest when the process ends."""
+    """A new folder under the cluster's shared one.
+
+    It is removed when its `with` block ends, or else when the process does.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._shared = Folder(spark, _shared_location(spark))
@@ -22,6 +25,12 @@ class Scratch:
         self.location = self._shared / self._name
         atexit.register(self._remove)
 
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.discard()
+
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once into a table here, which cuts their lineage and gives them a size."""
         table = f"{self.location}/{uuid4().hex}"
