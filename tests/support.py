@@ -2,6 +2,8 @@
 
 import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tests.extracts import COLUMNS
 from wardhouse.feeds import FEEDS, Feed
+from wardhouse.operators.hot_keys import BROADCAST_LIMIT_SETTING
 from wardhouse.plans.cleaning import Validated, validate_feeds
 from wardhouse.queries.definitions import definition
 
@@ -76,6 +79,25 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def without_broadcasts(spark: SparkSession):
+    """A block in which joins take the paths that they take for large tables."""
+    limits = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    return configured(spark, limits)
+
+
 def land(folder: Path, path: str, *lines: str, modified_at: datetime = START) -> None:
     """Put a CSV file with a header and the given lines into a landing folder."""
     file = folder / path

@@ -56,7 +56,7 @@ def open_folders(
     batches: Iterator[pa.RecordBatch], root_uri: str, recursive: bool
 ) -> Iterator[pa.RecordBatch]:
     """Replace each folder among the entries by what it holds."""
-    filesystem, root = _connect(root_uri)
+    filesystem, root = connect(root_uri)
     for batch in batches:
         yield batch.filter(pc.invert(batch["is_folder"])).cast(_ENTRY)
         for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
@@ -80,7 +80,7 @@ def write_files(
     batches: Iterator[pa.RecordBatch], root_uri: str, subfolder: str
 ) -> Iterator[pa.RecordBatch]:
     """Write each row's `content` to its `path`. Yields the files that lost their name or time."""
-    filesystem, root = _connect(root_uri)
+    filesystem, root = connect(root_uri)
     keeps_times = isinstance(filesystem, fs.LocalFileSystem)
     for batch in batches:
         aliases = []
@@ -110,5 +110,6 @@ def _readable_path(path: str) -> str:
     return f"{_PLAIN_TOP_FOLDER.match(path).group()}{hashlib.sha256(path.encode()).hexdigest()}.txt"
 
 
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
+def connect(uri: str) -> tuple[fs.FileSystem, str]:
+    """The filesystem that a Hadoop URI names, and the path on it."""
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
