@@ -1,6 +1,7 @@
 """Token files round-trip exactly, are standard Zstandard, and can be read in part."""
 
 import io
+import random
 from dataclasses import replace
 from itertools import accumulate
 
@@ -80,6 +81,14 @@ def test_a_full_word_memory_changes_no_id(tokenization, monkeypatch):
     assert found == plainly_encoded(tokenization, texts)
 
 
+def test_any_mix_of_letters_and_marks_is_encoded_by_word_as_it_is_whole(tokenization):
+    generator = random.Random(0)
+    characters = [*map(chr, range(0x520)), *"aAsé'.,!<|> \u2003\u0301" * 60]
+    texts = ["".join(generator.choices(characters, k=40)) for _ in range(3_000)]
+    found = [np.frombuffer(ids, "<u2").tolist() for ids in Encoder(tokenization).encode(pa.array(texts))]
+    assert found == plainly_encoded(tokenization, texts)
+
+
 def test_a_tokenizer_that_keeps_white_space_is_applied_to_whole_texts():
     spacing, text = Tokenization.load("byte_bpe_50k.json", end_id=70_000), "two  words\n"
     (ids,) = Encoder(spacing).encode(pa.array([text]))

@@ -11,12 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wardhouse.llm.words import pieces
+from wardhouse.llm.words import lists, pieces, raw_bytes
 
 _PIECE_BYTES = 4 << 20
 _TEXTS_PER_CALL = 256
 _MAX_KNOWN_WORDS = 1_000_000
 _ID_LISTS = pa.list_(pa.uint32())
+_CLOSING_MARKS = '!"#$%&)*,.:;?]'
+# The letters of the Latin, Greek and Cyrillic scripts, no two of which merge when normalized.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 
 
 @dataclass(frozen=True)
@@ -27,8 +30,8 @@ class Tokenization:
         definition: the tokenizer's JSON. It travels with the tasks, so executors need no file.
         end_id: the id appended to every document.
         by_word: encode each distinct word once, which is several times faster. It gives the same
-            ids only if the tokenizer drops white space and never looks across it. Encoding spot
-            checks that, and fails otherwise.
+            ids only if the tokenizer drops white space, never looks across it, and parts letters
+            from punctuation. Encoding spot checks that, and fails otherwise.
     """
 
     definition: str = field(repr=False)
@@ -59,6 +62,8 @@ class Encoder:
         largest = max(tokenization.end_id, *self._tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         self._end = np.array(tokenization.end_id, self.id_type).tobytes()
+        self._spelling = _spelling(self._tokenizer) if self._by_word else {}
+        self._plain_word = f"^[{''.join(map(chr, self._spelling))}]+$"
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], _ID_LISTS)
 
@@ -80,12 +85,24 @@ class Encoder:
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        ids, word_bounds = _flat(self._recalled(coded.dictionary).take(coded.indices))
+        ids, word_bounds = _flat(self._in_parts(coded.dictionary).take(coded.indices))
         bounds = word_bounds[words.offsets.to_numpy()]
         if not np.array_equal(ids[: bounds[1]], _flat(self._whole(texts[:1]))[0]):
             raise ValueError("this tokenizer cannot be applied by word")
         return ids, bounds
 
+    def _in_parts(self, words: pa.Array) -> pa.Array:
+        """The ids of words, where plain letters and the marks after them are recalled apart."""
+        stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+        heads = pc.if_else(pc.match_substring_regex(stems, self._plain_word), stems, words)
+        content, bounds = raw_bytes(words)
+        cuts = np.repeat(bounds, 2)[:-1].astype(np.int32)
+        cuts[1::2] += pc.binary_length(heads).to_numpy()
+        parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+        coded = parts.dictionary_encode()
+        ids, part_bounds = _flat(self._recalled(coded.dictionary).take(coded.indices))
+        return lists(part_bounds[::2], ids)
+
     def _recalled(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, of which only the unknown go through the tokenizer."""
         asked = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
@@ -93,12 +110,37 @@ class Encoder:
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         unknown = words.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(unknown))
-        ids = pa.concat_arrays([self._known_ids, self._whole(unknown)])
+        ids = pa.concat_arrays([self._known_ids, self._learned(unknown)])
         # Common words turn up early, so a full memory keeps what it has.
         self._known_words = pa.concat_arrays([self._known_words, unknown])[:_MAX_KNOWN_WORDS]
         self._known_ids = ids[:_MAX_KNOWN_WORDS]
         return ids.take(places)
 
+    def _learned(self, words: pa.Array) -> pa.Array:
+        """The ids of new words. One of plain letters goes straight to the tokenizer's model."""
+        is_plain = pc.match_substring_regex(words, self._plain_word)
+        tokenize = self._tokenizer.model.tokenize
+        direct = (
+            [token.id for token in tokenize(word.translate(self._spelling))]
+            for word in words.filter(is_plain).to_numpy(zero_copy_only=False)
+        )
+        others = self._whole(words.filter(pc.invert(is_plain)))
+        ids = pa.concat_arrays([others, pa.array(direct, _ID_LISTS)])
+        return ids.take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """The plain letters, which the tokenizer leaves inside a word, as its model gets to see them."""
+    if not tokenizer.normalizer or not tokenizer.pre_tokenizer:
+        raise ValueError("this tokenizer cannot be applied by word")
+    spelling = {}
+    for letter in _LETTERS:
+        normalized = tokenizer.normalizer.normalize_str(f"a{letter}a")
+        (first, _), *further = tokenizer.pre_tokenizer.pre_tokenize_str(normalized)
+        if not further:
+            spelling[ord(letter)] = first[1:-1]
+    return spelling
+
 
 def _flat(id_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return id_lists.flatten().to_numpy(), id_lists.offsets.to_numpy()
