@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import lookup
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import Scratch, materialize
 
 _STEPS_IN_NODE_ORDER = 3
 
@@ -21,16 +21,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     set vanish. The first steps use the nodes' own order, which finishes stars and small clusters
     at once. Later ones reshuffle the order, so that even a chain ends in logarithmically many
     steps. A component is named after one of its nodes, not necessarily the smallest.
+    The result is stored, and the tables of the steps are removed.
     """
-    edges = _simplified(edges.toDF("a", "b"))
+    with Scratch(edges.sparkSession, "contractions") as scratch:
+        return materialize(_contracted(edges.toDF("a", "b"), scratch), "components")
+
+
+def _contracted(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    edges = scratch.materialize(_simplified(edges))
     contractions = []
     for step in count():
-        parents = materialize(_parents(edges, step), "contraction")
+        parents = scratch.materialize(_parents(edges, step))
         contractions.append(parents)
         for end in "ab":
             moved = lookup(edges, parents.toDF(end, "parent"), [end])
             edges = moved.withColumn(end, F.col("parent")).drop("parent")
-        edges = _simplified(edges)
+        edges = scratch.materialize(_simplified(edges))
         if edges.isEmpty():
             break
 
@@ -44,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     undirected = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(undirected.distinct(), "edges")
+    return undirected.distinct()
 
 
 def _parents(edges: DataFrame, step: int) -> DataFrame:
