@@ -75,7 +75,7 @@ def group_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
         sets = scratch.materialize(_full_sets(docs, members, rule))
 
         with_leaders = followers.select("leader", "doc_id").distinct()
-        groups = scratch.materialize(connected_components(_confirmed(with_leaders, sets, rule)))
+        groups = connected_components(_confirmed(with_leaders, sets, rule))
         unsettled = scratch.materialize(_unsettled(followers, groups))
         prefixes = scratch.materialize(_rare_shingles(unsettled, sets, rule))
         further = _confirmed(scratch.materialize(_pairs_within_bounds(prefixes)), sets, rule)
