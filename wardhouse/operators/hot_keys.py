@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "wardhouse.broadcast.maxBytes"
 
-_DEFAULT_BROADCAST_LIMIT = 32 << 20
+_DEFAULT_BROADCAST_LIMIT = 10 << 20
 _BYTES_PER_FIELD = 24
 # One for each bit of the mask that records which lanes a key occupies.
 _LANES = 64
 
 
 def fits_broadcast(table: DataFrame, payload_bytes: Column | None = None) -> bool:
-    """Measure whether `table` is within the session's `wardhouse.broadcast.maxBytes` (32 MB).
+    """Measure whether `table` is within the session's `wardhouse.broadcast.maxBytes` (10 MB).
 
     This runs a job, so pass a stored table. `payload_bytes` is the size of a row's strings and
     arrays, if it has any.
