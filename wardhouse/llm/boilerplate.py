@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.hot_keys import broadcast_if_small, spread_join
+from wardhouse.operators.hot_keys import spread_join
 from wardhouse.sources.scratch import Scratch, materialize
 
 _STANDARD_ERRORS = 6
@@ -45,7 +45,8 @@ def remove_boilerplate(
 
     rows = docs.drop("n_lines_removed").select(F.struct("*").alias("row"))
     same = F.expr("row.doc_id <=> doc_id AND xxhash64(row.text) = text_hash")
-    joined = rows.join(broadcast_if_small(cuts, 4 * F.size("positions")), same, "left")
+    # Most documents have a cut, so the cuts grow with the corpus. A hash join spares sorting texts.
+    joined = rows.join(cuts.hint("shuffle_hash"), same, "left")
     remaining = F.expr(
         "transform(array_except(sequence(0, size(lines) - 1), positions), kept -> lines[kept])"
     )
