@@ -50,11 +50,18 @@ def _wide_pairs(rows: DataFrame, narrow_pairs: DataFrame) -> DataFrame:
     """
     size = F.struct("width", "basket")
     widest = rows.groupBy("item").agg(F.max(size).alias("widest"))
-    overlap = lookup(rows, widest, ["item"]).where(size < F.col("widest")).select("basket", "item")
+    overlap = lookup(rows, widest, ["item"]).where(size < F.col("widest"))
+    overlap = overlap.select("basket", "item", F.ceil(F.sqrt("width")).alias("blocks"))
     rows = rows.drop("width")
-    among_wide = lookup(
-        overlap.toDF("basket", "item_a"), overlap.toDF("basket", "item_b"), ["basket"]
-    ).where("item_a < item_b")
+    # A basket's items are cut into blocks, so that its pairs are listed by many tasks.
+    blocked = overlap.selectExpr("basket", "item AS item_a", "pmod(xxhash64(item), blocks) AS block")
+    copied = overlap.selectExpr("basket", "item AS item_b", "explode(sequence(0, blocks - 1)) block")
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    among_wide = (
+        blocked.repartition(tasks, "basket", "block")
+        .join(copied.repartition(tasks, "basket", "block"), ["basket", "block"])
+        .where("item_a < item_b")
+    )
     candidates = union_all([narrow_pairs, among_wide]).select("item_a", "item_b").distinct()
     holding_a = lookup(candidates, rows.toDF("basket", "item_a"), ["item_a"])
     holding_both = lookup(

@@ -128,7 +128,7 @@ def defaulted_values(raw: RawRows) -> DataFrame:
 
 
 def offending_values(error_log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The raw values behind the logged errors, with how often and when each was delivered."""
+    """The raw values behind the logged errors, commonest first, with when each was delivered."""
 
     def faults(feed: Feed, rule: ErrorRule, key: str, name: str) -> DataFrame:
         return (
@@ -154,6 +154,7 @@ def offending_values(error_log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Dat
             F.min("error_time").alias("first_seen"),
             F.max("error_time").alias("last_seen"),
         )
+        .orderBy(F.desc("row_count"), "table_name", "column_name", "value")
     )
 
 
