@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wardhouse.feeds import NO_SHOW, Feed
 from wardhouse.functions.clock import date_key
 from wardhouse.functions.measures import MONEY
+from wardhouse.operators.hot_keys import with_group_totals
 from wardhouse.operators.joins import lookup, salted_join, union_all
 from wardhouse.plans.cleaning import Validated
 from wardhouse.settings import Calendar
@@ -136,6 +137,22 @@ def allocated_revenue(validated: Validated, calendar: Calendar = Calendar()) ->
     )
 
 
+def allocated_to_visits(validated: Validated, calendar: Calendar = Calendar()) -> DataFrame:
+    """`allocated_revenue` summed over diseases, without producing a row for each of them."""
+    diseases = _diseases(validated.medical).groupBy("patient_id").count()
+    patients = validated.patients.join(diseases, "patient_id", "left").selectExpr(
+        "patient_id", "coalesce(count, 1) AS diseases"
+    )
+    visits = _visits(validated, validated.doctors.select("doctor_id"), calendar)
+    totals = {"doctors": F.count("*"), "first_doctor": F.min("doctor_id")}
+    shared = with_group_totals(visits, PATIENT_DAY, "doctor_id", **totals)
+    split = lookup(shared, patients, ["patient_id"]).selectExpr(
+        "*", "doctors * diseases AS shares", "bigint(billing_amount * 100) AS cents"
+    )
+    own = "(cents div shares) * diseases + if(doctor_id = first_doctor, cents % shares, 0)"
+    return split.selectExpr(*VISIT_KEY, f"CAST(({own}) * 0.01 AS {MONEY}) AS allocated_amount")
+
+
 def affected_patients(validated: Validated, merged: Mapping[Feed, DataFrame]) -> DataFrame:
     """The patients whose fact rows can differ now that the `merged` rows are in `validated`."""
 

@@ -50,7 +50,7 @@ def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per specialization, free of the double counting in the KPI views."""
     tables = all_validated(spark, data_dir)
-    return operations.revenue_by_specialization(facts.allocated_revenue(tables), tables.doctors)
+    return operations.revenue_by_specialization(facts.allocated_to_visits(tables), tables.doctors)
 
 
 def appointments_with_patient_version(spark: SparkSession, data_dir: str) -> DataFrame:
