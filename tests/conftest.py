@@ -32,14 +32,20 @@ def spark():
     session.stop()
 
 
+def _data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
 def small_extract():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(Path(_data_dir(), "sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def medium_extract():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(Path(_data_dir(), "sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -58,11 +58,16 @@ def rows(result: DataFrame, *columns: str) -> Counter:
     return bag((result.select(*columns) if columns else result).collect())
 
 
-def defined(name: str, extract: str) -> duckdb.DuckDBPyRelation:
-    """What the SQL definition of that name gives on an extract."""
+def defined(name: str, extract: str, raw_rows: str = "true") -> duckdb.DuckDBPyRelation:
+    """What the SQL definition of that name gives on an extract.
+
+    `raw_rows` is a condition on the rows of each raw table, which it may name as `whole`.
+    """
     connection = duckdb.connect(config={"threads": 2})
     for table in COLUMNS:
-        connection.read_parquet(f"{extract}/{table}.parquet").create_view(table)
+        whole = f"WITH whole AS (FROM '{extract}/{table}.parquet')"
+        condition = raw_rows if table.startswith("raw_") else "true"
+        connection.execute(f"CREATE VIEW {table} AS {whole} FROM whole WHERE {condition}")
     return connection.sql(definition(name))
 
 
@@ -102,7 +107,7 @@ def land(folder: Path, path: str, *lines: str, modified_at: datetime = START) ->
     """Put a CSV file with a header and the given lines into a landing folder."""
     file = folder / path
     file.parent.mkdir(parents=True, exist_ok=True)
-    draft = file.with_name(f".{file.name}")
+    draft = folder.with_name(f"{folder.name}.draft")
     draft.write_text("".join(f"{line}\n" for line in ("header", *lines)), encoding="utf-8")
     os.utime(draft, (modified_at.timestamp(),) * 2)
     draft.rename(file)

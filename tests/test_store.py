@@ -52,21 +52,25 @@ def test_a_table_cannot_be_read_with_other_types(store):
         store.read(Table("layer", "left", {"id": "string"}))
 
 
-def test_many_appends_are_folded_without_losing_rows(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path), readable_versions=1, max_folders=3)
-    for number in range(7):
+def test_commits_neither_rewrite_nor_remove_what_a_reader_holds(spark, store):
+    reader = store.replace(RIGHT, spark.range(3))
+    files = set()
+    for number in range(40):
         with store.transaction() as transaction:
-            transaction.append(LEFT, spark.range(number, number + 1, numPartitions=1))
-    assert rows(store.read(LEFT)) == bag(zip(range(7)))
-    assert len(list(Path(tmp_path, LEFT.path).iterdir())) <= 3
+            files.update(transaction.append(LEFT, spark.range(1, numPartitions=1)).inputFiles())
+            if number == 0:
+                transaction.replace(RIGHT, spark.range(1))
+    assert set(store.read(LEFT).inputFiles()) == files and len(files) == 40
+    assert reader.count() == 3
 
 
 def test_only_outdated_folders_of_the_same_run_are_removed(spark, tmp_path):
     of_earlier_run = TableStore(spark, str(tmp_path)).replace(LEFT, spark.range(9))
-    store = TableStore(spark, str(tmp_path), readable_versions=2)
-    versions = [store.replace(LEFT, spark.range(size)) for size in range(4)]
-    assert [version.count() for version in (of_earlier_run, *versions[2:])] == [9, 2, 3]
-    assert len(list(Path(tmp_path, LEFT.path).iterdir())) == 3
+    store = TableStore(spark, str(tmp_path))
+    versions = [store.replace(LEFT, spark.range(size)) for size in range(3)]
+    store.remove_outdated()
+    assert [of_earlier_run.count(), versions[-1].count()] == [9, 2]
+    assert len(list(Path(tmp_path, LEFT.path).iterdir())) == 2
 
 
 def test_a_transaction_clears_its_intermediate_rows(spark, store):

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardhouse.feeds import APPOINTMENTS
 from wardhouse.jobs import loading
 from wardhouse.jobs.star import stored_calendar
 from wardhouse.plans import monitoring
@@ -14,7 +15,7 @@ from wardhouse.session import build_session
 from wardhouse.settings import Calendar, Settings
 from wardhouse.sources.folder import Folder
 from wardhouse.sources.landing import LandingFolder
-from wardhouse.streaming.runner import EVERY_MINUTE, await_all
+from wardhouse.streaming.runner import EVERY_MINUTE
 from wardhouse.warehouse import Warehouse, build_warehouse
 
 
@@ -32,16 +33,22 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load new files and refresh the warehouse once."""
     landing, settings = _landing(spark, options), _settings(spark, options)
-    return build_warehouse(spark, landing, options.warehouse, settings).row_counts()
+    warehouse = build_warehouse(spark, landing, options.warehouse, settings)
+    appointments = warehouse.store.read(APPOINTMENTS.validated_table)
+    if outside := appointments.where(~settings.calendar.covers("appointment_date")).count():
+        print(f"{outside} appointments lie outside the calendar and are not in the fact.")
+    return warehouse.row_counts()
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep loading and refreshing until interrupted."""
     landing, settings = _landing(spark, options), _settings(spark, options)
-    warehouse = Warehouse(spark, options.warehouse, settings)
-    warehouse.create_tables()
-    ingest = warehouse.start_ingest(landing, options.every)
-    await_all([*ingest, warehouse.start_refresh(options.every)])
+    Warehouse(spark, options.warehouse, settings).follow(landing, options.every)
+
+
+def _files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show each handled file with its rows, or why it could not be read."""
+    return loading.file_report(_warehouse(spark, options).raw).orderBy("status", ascending=False)
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -87,7 +94,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _landing(spark: SparkSession, options: argparse.Namespace) -> LandingFolder:
     if not Folder(spark, options.landing).exists():
         raise SystemExit(f"there is no landing folder at {options.landing}")
-    return LandingFolder(spark, options.landing)
+    return LandingFolder(spark, options.landing, uploading=options.uploading)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -107,6 +114,7 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
+    common.add_argument("--uploading", help="regular expression for paths of unfinished uploads")
     common.add_argument("--rows", type=int, default=20, help="how many rows to print")
     common.add_argument(
         "--output", help="write the whole result to this new Parquet folder instead"
@@ -130,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
         writer.add_argument("--calendar-days", type=int, help="its length")
     for command in (_status, _quarantine):
         add(command, "landing", "warehouse")
-    for command in (_pending, _batches, _history):
+    for command in (_files, _pending, _batches, _history):
         add(command, "warehouse")
     add(_sql, "warehouse", "statement")
     query = add(_query)

@@ -143,7 +143,8 @@ class Feed:
     @property
     def validated_table(self) -> Table:
         typed = {field.name: field.sql_type for field in self.fields}
-        return Table("validated", self.table_name.lower(), {**typed, "load_ts": "timestamp"})
+        columns, bucket_key = {**typed, "load_ts": "timestamp"}, self.key if self.updated else None
+        return Table("validated", self.table_name.lower(), columns, bucket_key)
 
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]

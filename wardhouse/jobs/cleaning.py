@@ -17,13 +17,17 @@ from wardhouse.plans.cleaning import (
     validate,
     validate_as_one_batch,
     validate_corrections,
-    with_delivery_count,
 )
+from wardhouse.schema import Table
 from wardhouse.session import in_parallel
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.store import Snapshot, Transaction
 from wardhouse.tables import CORRECTED_APPOINTMENTS, CORRECTED_BILLING, ERROR_LOG
 
+_APPOINTMENT_DELIVERIES = Table(
+    "control", "appointment_deliveries", {"appointment_id": "string", "load_ts": "timestamp"}
+)
+
 
 def read_validated(snapshot: Snapshot, feeds: tuple[Feed, ...]) -> Validated:
     return Validated(**{feed.name: snapshot.read(feed.validated_table) for feed in feeds})
@@ -59,7 +63,7 @@ def merge_feed(transaction: Transaction, feed: Feed, raw: DataFrame) -> DataFram
         return transaction.append(table, unseen(stored, incoming, feed.key))
     if transaction.was_written(table):
         incoming = transaction.scratch.materialize(incoming)
-    transaction.replace(table, upsert(stored, incoming, feed.key, updates(feed)))
+    transaction.replace(table, upsert(stored, incoming, feed.key, updates(feed)), incoming)
     return incoming.unionByName(stored.join(incoming, feed.key, "left_semi"))
 
 
@@ -75,7 +79,15 @@ def catch_up(transaction: Transaction, feed: Feed, backlog: DataFrame) -> DataFr
 def apply_appointment_corrections(transaction: Transaction, batch: RawRows) -> None:
     """Keep each appointment's latest delivery, its first status and its number of deliveries."""
     feed, raw = APPOINTMENTS.in_update_mode(), batch[APPOINTMENTS]
-    incoming = with_delivery_count(validate_corrections(feed, raw, "status"), feed, raw)
+    pair = [feed.key, "load_ts"]
+    delivered = raw.select(pair).dropna().distinct()
+    unseen_pairs = delivered.join(transaction.read(_APPOINTMENT_DELIVERIES), pair, "left_anti")
+    counts = transaction.append(_APPOINTMENT_DELIVERIES, unseen_pairs).groupBy(feed.key).count()
+    incoming = (
+        validate_corrections(feed, raw, "status")
+        .join(counts.toDF(feed.key, "deliveries"), feed.key, "left")
+        .fillna({"deliveries": 0})
+    )
     stored = transaction.read(CORRECTED_APPOINTMENTS)
     merged = upsert(stored, incoming, feed.key, {**updates(feed), "deliveries": operator.add})
     transaction.replace(CORRECTED_APPOINTMENTS, merged)

@@ -1,23 +1,31 @@
 """The record of consumed files, which lets a job take every raw row exactly once."""
 
 from collections.abc import Callable
+from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.operators.joins import lookup
 from wardhouse.plans.cleaning import RawRows
 from wardhouse.plans.monitoring import deliveries, unconsumed
 from wardhouse.session import in_parallel
 from wardhouse.sources.store import Snapshot, TableStore, Transaction
-from wardhouse.tables import CONSUMED_FILES
+from wardhouse.tables import CONSUMED_FILES, RETRACTED_FILES
 
 BatchJob = Callable[[Transaction, RawRows], object]
 
 
+def outstanding(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+    """The raw rows, tagged with their `feed`, that are neither consumed nor retracted."""
+    new = unconsumed(rows, snapshot.read(CONSUMED_FILES))
+    return lookup(new, snapshot.read(RETRACTED_FILES), list(RETRACTED_FILES.columns), "left_anti")
+
+
 def pending(snapshot: Snapshot, raw: RawRows) -> RawRows:
     """The rows that the next run would take. Looking consumes nothing."""
-    consumed = snapshot.read(CONSUMED_FILES)
     return {
-        feed: unconsumed(rows.withColumn("feed", F.lit(feed.name)), consumed).drop("feed")
+        feed: outstanding(snapshot, rows.withColumn("feed", F.lit(feed.name))).drop("feed")
         for feed, rows in raw.items()
     }
 
@@ -31,7 +39,9 @@ def consume(store: TableStore, raw: RawRows, job: BatchJob) -> bool:
     with store.transaction() as transaction:
         batch = raw
         if transaction.was_written(CONSUMED_FILES):
-            batch = pending(transaction, raw)
+            waiting = pending(transaction, raw).values()
+            freezes = [partial(transaction.scratch.materialize, rows) for rows in waiting]
+            batch = dict(zip(raw, in_parallel(store.spark, freezes)))
             idle = in_parallel(store.spark, [rows.isEmpty for rows in batch.values()])
             batch = {feed: batch[feed] for feed, is_idle in zip(batch, idle) if not is_idle}
         if batch:

@@ -5,10 +5,11 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardhouse.feeds import Feed
 from wardhouse.operators.joins import lookup
-from wardhouse.operators.keys import with_fresh_keys
+from wardhouse.operators.keys import with_fresh_keys, with_keys_above
 from wardhouse.operators.scd import merge_versions
 from wardhouse.plans import dimensions
 from wardhouse.plans.cleaning import Validated
@@ -70,16 +71,24 @@ def load_star(
 
 
 def merge_patient_batches(
-    transaction: Transaction, feed: Feed, raw_patients: DataFrame, patients: DataFrame
+    transaction: Transaction,
+    feed: Feed,
+    raw_patients: DataFrame,
+    patients: DataFrame,
+    not_before: date,
 ) -> DataFrame:
     """The patient dimension with every version that new raw rows open, batch by batch.
 
     Fields that are never updated, such as gender, come from the validated `patients`: their
-    first delivery may lie long before these rows.
+    first delivery may lie long before these rows. No version starts or ends before `not_before`.
     """
     settled = patients.select(feed.key, *feed.never_updated)
     versions = dimensions.patient_versions(raw_patients, feed).drop(*feed.never_updated)
-    versions = transaction.scratch.materialize(lookup(versions, settled, [feed.key]))
+    dates = {
+        name: F.expr(f"if({name} < DATE '{not_before}', DATE '{not_before}', {name})")
+        for name in ("start_date", "end_date")
+    }
+    versions = transaction.scratch.materialize(versions.withColumns(dates).join(settled, feed.key))
     return merge_versions(transaction.read(DIM_PATIENT), versions, dimensions.PATIENT_VERSIONING)
 
 
@@ -94,37 +103,40 @@ def load_fact(
 
     The fact is built from the dimensions as read back, so each key in it is one that was stored.
     If `affected` lists the only patients whose rows can have changed since the last load, the rows
-    of all others are copied instead of being computed again.
+    of all others keep their keys, and buckets that hold none of theirs are not written.
     """
     same_calendar = stored_calendar(transaction) == calendar
     if not same_calendar:
         transaction.replace(DIM_DATE, dimensions.calendar_days(transaction.spark, calendar))
         transaction.mark(DIM_DATE.name, f"{calendar.start} {calendar.days}")
     if same_calendar and affected is not None:
-        fact = _patched_fact(transaction, validated, affected, calendar)
+        _patch_fact(transaction, validated, affected, calendar)
     else:
         stored = read_dimensions(transaction)
         fact = fact_by_surrogate_keys(validated, *stored, calendar, ids_repeat)
-    transaction.replace(FACT_HEALTHCARE, with_fresh_keys(fact, "fact_sk"))
+        transaction.replace(FACT_HEALTHCARE, with_fresh_keys(fact, "fact_sk"))
 
 
 def resolved_fact(snapshot: Snapshot) -> DataFrame:
     """The stored fact with the ids and main attributes that its keys point to."""
     patient, doctor, diagnosis = read_dimensions(snapshot)
     fact = snapshot.read(FACT_HEALTHCARE)
-    fact = lookup(fact, patient.select("patient_sk", "patient_id", "city"), ["patient_sk"])
+    fact = lookup(fact, patient.select("patient_sk", "patient_id", "age", "city"), ["patient_sk"])
     fact = lookup(fact, doctor.select("doctor_sk", "doctor_id", "specialization"), ["doctor_sk"])
     return lookup(fact, diagnosis, ["diagnosis_sk"], "left")
 
 
-def _patched_fact(
+def _patch_fact(
     transaction: Transaction, validated: Validated, affected: DataFrame, calendar: Calendar
-) -> DataFrame:
+) -> None:
     patient, doctor, diagnosis = read_dimensions(transaction)
     # Once stored, the two lists have a size by which Spark can decide to broadcast them.
     affected = transaction.scratch.materialize(affected)
     versions = transaction.scratch.materialize(of_patients(patient, affected))
-    stored = transaction.read(FACT_HEALTHCARE).drop("fact_sk")
-    return lookup(stored, versions, ["patient_sk"], "left_anti").unionByName(
-        fact_by_surrogate_keys(narrowed(validated, affected), versions, doctor, diagnosis, calendar)
+    stored = transaction.read(FACT_HEALTHCARE)
+    own = narrowed(validated, affected)
+    recomputed = fact_by_surrogate_keys(own, versions, doctor, diagnosis, calendar)
+    fact = lookup(stored, versions, ["patient_sk"], "left_anti").unionByName(
+        with_keys_above(recomputed, stored, "fact_sk")
     )
+    transaction.replace(FACT_HEALTHCARE, fact, touched=versions)

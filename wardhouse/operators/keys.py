@@ -6,18 +6,21 @@ from pyspark.sql import functions as F
 _LANES = 1 << 16
 
 
-def with_keys_above(new_rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def with_keys_above(
+    new_rows: DataFrame, stored: DataFrame, key: str, owner: str | None = None
+) -> DataFrame:
     """Add the column `key` to `new_rows`, with distinct values above every key in `stored`.
 
     Rows are hashed into lanes and numbered within their lane; lane k hands out every key that
     leaves remainder k. Lanes fill evenly, so keys stay nearly dense over any number of loads.
-    They depend on the rows alone, so a task that is run again gives the same keys.
+    They depend on the rows alone, so a task that is run again gives the same keys. Rows with
+    the same value in the column `owner` share a lane, so their keys rise in column order.
     """
     columns = ", ".join(new_rows.columns)
     highest = stored.selectExpr(f"coalesce(max({key}), 0)").scalar()
     turn = f"bigint(row_number() OVER (PARTITION BY _lane ORDER BY {columns}) - 1)"
     return (
-        new_rows.selectExpr("*", f"pmod(xxhash64({columns}), {_LANES}) AS _lane")
+        new_rows.selectExpr("*", f"pmod(xxhash64({owner or columns}), {_LANES}) AS _lane")
         .selectExpr(f"{turn} * {_LANES} + _lane + 1 AS {key}", *new_rows.columns)
         .withColumn(key, highest + F.col(key))
     )

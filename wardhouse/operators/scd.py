@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardhouse.functions.clock import utc_date
-from wardhouse.operators.joins import lookup, union_all
+from wardhouse.operators.joins import union_all
 from wardhouse.operators.keys import with_keys_above
 
 
@@ -70,7 +70,8 @@ def merge_versions(stored: DataFrame, versions: DataFrame, versioning: Versionin
     A current row that differs from its id's first incoming version closes when that one starts.
     A current row that agrees stands in for it, and closes when it ends. Each stored row is judged
     by itself, so ids left with two current rows or none are handled too. Closed rows and ids
-    without incoming versions pass unchanged, the closed rows without a shuffle.
+    without incoming versions pass unchanged, the closed rows without a shuffle. An id's later
+    versions have greater keys.
     """
     key, tracked = versioning.business_key, versioning.tracked
     firsts = versions.where("version_no = 1").select(
@@ -81,19 +82,20 @@ def merge_versions(stored: DataFrame, versions: DataFrame, versioning: Versionin
     )
     agrees = F.struct(*tracked).eqNullSafe(F.col("_incoming"))
     closes_on = F.when(agrees, F.col("_ends")).otherwise(F.col("_starts"))
-    carried = lookup(stored.where("is_current"), firsts, [key], "left").withColumns(
+    current = stored.where("is_current")
+    carried = current.join(firsts, key, "left").withColumns(
         {"end_date": F.coalesce(closes_on, "end_date"), "is_current": closes_on.isNull()}
     )
 
     stand_ins = carried.where(agrees).selectExpr(key, "1 AS version_no").distinct()
-    opened = lookup(versions, stand_ins, [key, "version_no"], "left_anti").select(
-        *[column for column in stored.columns if column != versioning.surrogate_key]
+    opened = versions.join(stand_ins, [key, "version_no"], "left_anti").select(
+        "version_no", *[column for column in stored.columns if column != versioning.surrogate_key]
     )
     return union_all(
         [
             stored.where("NOT is_current"),
             carried.select(*stored.columns),
-            with_keys_above(opened, stored, versioning.surrogate_key),
+            with_keys_above(opened, stored, versioning.surrogate_key, key).drop("version_no"),
         ]
     )
 

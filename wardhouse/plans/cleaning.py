@@ -88,17 +88,6 @@ def validate_corrections(feed: Feed, raw: DataFrame, traced: str) -> DataFrame:
     )
 
 
-def with_delivery_count(rows: DataFrame, feed: Feed, raw: DataFrame) -> DataFrame:
-    """Add `deliveries` to each id's single row: at how many different times `raw` brought it."""
-    repeated = (
-        keyed(feed, raw)
-        .groupBy(feed.key)
-        .agg(F.count_distinct("load_ts").alias("deliveries"))
-        .where("deliveries > 1")
-    )
-    return rows.join(repeated, feed.key, "left").fillna({"deliveries": 1})
-
-
 def updates(feed: Feed) -> dict[str, Update]:
     """What an upsert of the feed does to a stored row."""
     return dict.fromkeys([*feed.updated, "load_ts"], overwrite)

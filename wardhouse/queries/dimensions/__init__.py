@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.feeds import DOCTORS, MEDICAL, PATIENTS
+from wardhouse.jobs.repair import repair_dimensions
+from wardhouse.jobs.star import DIMENSION_TABLES, Dimensions
 from wardhouse.operators.keys import with_fresh_keys
 from wardhouse.plans import dimensions
 from wardhouse.queries.inputs import RUN_AT, new_store, validated
@@ -37,3 +39,10 @@ def dim_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full patient history, rebuilt as if the dimension had been loaded after every batch."""
     versions = dimensions.patient_versions(Extract(spark, data_dir).raw(PATIENTS))
     return new_store(spark).replace(DIM_PATIENT_HISTORY, with_fresh_keys(versions, "patient_sk"))
+
+
+def repair_stored_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the inherited dimensions, and map every old surrogate key to its survivor."""
+    prior = Dimensions(*map(Extract(spark, data_dir).prior, DIMENSION_TABLES))
+    with new_store(spark).transaction() as transaction:
+        return repair_dimensions(transaction, prior)

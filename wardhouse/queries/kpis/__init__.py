@@ -1,9 +1,10 @@
-"""The KPI views. Each query publishes its view over the extract's star and reads it by name."""
+"""The KPI views. Each query stores the extract's star, publishes its view and reads it by name."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardhouse.plans.kpis import publish_views, transient_star
-from wardhouse.queries.inputs import all_validated
+from wardhouse.jobs.star import load_star, read_dimensions, read_star
+from wardhouse.plans.kpis import publish_views
+from wardhouse.queries.inputs import RUN_AT, all_validated, new_store
 
 
 def kpi_patient_360(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +48,8 @@ def kpi_missed_by_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    publish_views(transient_star(all_validated(spark, data_dir)), names=[name])
+    store, validated = new_store(spark), all_validated(spark, data_dir)
+    with store.transaction() as transaction:
+        load_star(transaction, read_dimensions(transaction), validated, RUN_AT.date())
+    publish_views(read_star(store.snapshot()), names=[name])
     return spark.table(name)

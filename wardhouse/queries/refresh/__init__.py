@@ -1,15 +1,36 @@
 """The whole warehouse from end to end: built from files, kept current, and recovered."""
 
+from datetime import UTC, date, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardhouse.functions.clock import utc_date, utc_minute
+from wardhouse.jobs.retraction import row_movements
 from wardhouse.jobs.star import resolved_fact
+from wardhouse.operators.joins import union_all
+from wardhouse.plans.cleaning import RawRows
 from wardhouse.queries.inputs import RUN_AT, landing_folder, raw_feeds
-from wardhouse.sources.scratch import scratch_folder
+from wardhouse.schema import Table
+from wardhouse.session import in_parallel
+from wardhouse.sources.scratch import materialize, scratch_folder
 from wardhouse.streaming.drill import interrupt_next_refresh
 from wardhouse.streaming.replay import replay
 from wardhouse.tables import CONSUMED_FILES, DIM_DATE, FACT_BY_BUSINESS_KEYS
 from wardhouse.warehouse import Warehouse, build_warehouse
 
+_VIEW_TOTALS = {
+    "kpi_patient_360": "sum(total_visits)",
+    "kpi_risk_index": "count_if(risk_level = 'HIGH')",
+    "kpi_revenue": "sum(total_revenue)",
+    "kpi_noshows": "sum(total_appointments)",
+    "kpi_patient_detail": "sum(billing_amount)",
+    "kpi_billing_risk": "count_if(risk = 'HIGH')",
+    "kpi_revenue_by_month": "sum(rev)",
+    "kpi_missed_by_doctor": "sum(missed)",
+}
+
 
 def warehouse_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every layer from the landed CSV files, and read the published patient view."""
@@ -27,16 +48,86 @@ def refresh_warehouse_stream(spark: SparkSession, data_dir: str, refreshes: int
 def refresh_after_crash(spark: SparkSession, data_dir: str, refreshes: int = 3) -> DataFrame:
     """Row counts of the stored tables after a refresh failed between its writes and was redone."""
     warehouse = _refreshed(spark, data_dir, refreshes, interrupt=True)
-    return warehouse.row_counts(
-        [table for table in warehouse.tables if table not in (DIM_DATE, CONSUMED_FILES)]
-    )
+    return warehouse.row_counts(_business_tables(warehouse))
 
 
 def refresh_run_history(spark: SparkSession, data_dir: str, refreshes: int = 2) -> DataFrame:
-    """Every run of the three stages with start, duration, outcome and error, newest first."""
+    """Every stage run and commit with start, duration, outcome and error, newest first."""
     return _refreshed(spark, data_dir, refreshes).run_log.history()
 
 
+def refresh_small_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after each feed's last minute reached a stored warehouse, with what `changed`."""
+    warehouse, earlier, latest = Warehouse(spark, scratch_folder(spark, "warehouse")), {}, {}
+    for feed, rows in raw_feeds(spark, data_dir).items():
+        is_latest = F.col("load_ts") >= rows.select(F.max(utc_minute("load_ts"))).scalar()
+        earlier[feed], latest[feed] = rows.where(~is_latest), rows.where(is_latest)
+
+    def fact_after(delivery: RawRows) -> DataFrame:
+        _deliver(warehouse, delivery)
+        warehouse.start_refresh().awaitTermination()
+        row = F.struct(*FACT_BY_BUSINESS_KEYS.columns, "age", "city")
+        return resolved_fact(warehouse.store.snapshot()).select(row.alias("row"))
+
+    before = fact_after(earlier).withColumn("known", F.lit(True))
+    compared = fact_after(latest).join(before, "row", "left")
+    return compared.select("row.*", F.isnull("known").alias("changed"))
+
+
+def live_kpi_views(
+    spark: SparkSession, data_dir: str, streamed_from: datetime = datetime(2026, 1, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Views published once, read when empty, after a batch refresh and after a streaming one."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    raw, is_streamed = raw_feeds(spark, data_dir), F.col("load_ts") >= streamed_from
+
+    def reading(number: int) -> DataFrame:
+        totals = union_all(
+            spark.table(name).selectExpr(
+                f"{number} AS reading",
+                f"'{name}' AS view_name",
+                "count(*) AS row_count",
+                f"CAST(coalesce({total}, 0) AS decimal(32,2)) AS total",
+            )
+            for name, total in _VIEW_TOTALS.items()
+        )
+        return materialize(totals, "reading")
+
+    warehouse.publish_kpis()
+    warehouse.publish_tables()
+    empty = reading(0)
+    _deliver(warehouse, {feed: rows.where(~is_streamed) for feed, rows in raw.items()})
+    warehouse.refresh(streamed_from)
+    after_batch = reading(1)
+    _deliver(warehouse, {feed: rows.where(is_streamed) for feed, rows in raw.items()})
+    warehouse.start_refresh().awaitTermination()
+    return union_all([empty, after_batch, reading(2)])
+
+
+def retract_loaded_files(
+    spark: SparkSession, data_dir: str, month: date = date(2026, 3, 1)
+) -> DataFrame:
+    """How each stored table changes when all files with a row loaded in one month are backed out."""
+    warehouse = _refreshed(spark, data_dir, refreshes=1)
+    before = warehouse.store.snapshot()
+    in_month = F.trunc(utc_date("load_ts"), "month") == month
+    files = union_all(
+        rows.where(in_month).select(F.lit(feed.name).alias("feed"), "source_file")
+        for feed, rows in warehouse.raw_rows().items()
+    )
+    warehouse.retract(files, RUN_AT)
+    return row_movements(before, warehouse.store.snapshot(), _business_tables(warehouse))
+
+
+def _business_tables(warehouse: Warehouse) -> list[Table]:
+    return [table for table in warehouse.tables if table not in (DIM_DATE, CONSUMED_FILES)]
+
+
+def _deliver(warehouse: Warehouse, delivery: RawRows) -> None:
+    appends = [partial(warehouse.raw.append, feed, rows) for feed, rows in delivery.items()]
+    in_parallel(warehouse.raw.spark, appends)
+
+
 def _refreshed(
     spark: SparkSession, data_dir: str, refreshes: int, interrupt: bool = False
 ) -> Warehouse:

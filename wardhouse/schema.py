@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Table:
-    """A named table of one warehouse layer. `columns` maps names to SQL types, in order."""
+    """A named table of one warehouse layer. `columns` maps names to SQL types, in order.
+
+    A table with a `bucket_key` can be stored in hash buckets of that column.
+    """
 
     layer: str
     name: str
     columns: Mapping[str, str]
+    bucket_key: str | None = None
 
     @property
     def path(self) -> str:

@@ -52,3 +52,5 @@ class Settings:
     calendar: Calendar = Calendar()
     limits: AnomalyLimits = AnomalyLimits()
     risk_bands: RiskBands = RiskBands()
+    # Patients and the fact are stored in this many buckets, fixed when the warehouse is made.
+    buckets: int = 16

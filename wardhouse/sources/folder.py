@@ -34,6 +34,11 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._filesystem.exists(self._path(name))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The final component of every path that matches a glob pattern."""
+        found = self._filesystem.globStatus(self._path(pattern)) or []
+        return [status.getPath().getName() for status in found]
+
     def last_match(self, pattern: str) -> str | None:
         """The final component of the last path, in sort order, that matches a glob pattern."""
         matches = self._filesystem.globStatus(self._path(pattern))

@@ -1,18 +1,16 @@
 """The append-only raw tables, readable as a batch or as a stream.
 
-A load is written aside and then renamed to `<feed>/<load>/`, so its rows (Parquet) and the list
+A load is written aside and then renamed to `<feed>/<number>/`, so its rows (Parquet) and the list
 of the files they came from (JSON) appear at the same moment.
 """
 
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardhouse.feeds import Feed
 from wardhouse.schema import Table
 from wardhouse.sources.folder import NEVER_IGNORE_OLD_FILES, Folder, new_draft
 
-_LOADED_FILES = Table("raw", "loaded_files", {"source_file": "string"})
+_LOADED_FILES = Table("raw", "loaded_files", {"path": "string", "reason": "string"})
 
 
 class RawTables:
@@ -33,6 +31,20 @@ class RawTables:
     def read(self, feed: Feed) -> DataFrame:
         return self._read(feed.raw_table, feed.name, "parquet")
 
+    def newest_load(self, feed: Feed) -> int:
+        """The number of the feed's last load; they count from 1."""
+        return int(self.folder.last_match(f"{feed.name}/*") or 0)
+
+    def read_loads(self, feed: Feed, numbers: range) -> DataFrame:
+        """The rows of just these loads. No other file is opened."""
+        if not numbers:
+            return feed.raw_table.empty(self.spark)
+        return (
+            self.spark.read.schema(feed.raw_table.ddl)
+            .options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+            .parquet(*[self.folder / _load_name(feed, number) for number in numbers])
+        )
+
     def stream(self, feed: Feed) -> DataFrame:
         """The feed's rows from the very first on, then each load as it is appended."""
         return (
@@ -42,15 +54,16 @@ class RawTables:
         )
 
     def loaded_files(self, feed: Feed) -> DataFrame:
-        """The `source_file` of every landed file that has given the table a row."""
+        """The `path` of every file that a load has handled, and the `reason` if unreadable."""
         return self._read(_LOADED_FILES, feed.name, "json")
 
-    def append(self, feed: Feed, rows: DataFrame) -> None:
+    def append(self, feed: Feed, rows: DataFrame, files: DataFrame | None = None) -> None:
+        """Add rows, together with the record of the landed `files` that they came from."""
         draft = new_draft()
         feed.raw_table.conform(rows).write.parquet(self.folder / f"{draft}/rows")
-        files = self._read(_LOADED_FILES, draft, "parquet").distinct()
-        files.write.json(self.folder / f"{draft}/files")
-        self.folder.publish(draft, f"{feed.name}/{uuid4().hex}")
+        if files is not None:
+            _LOADED_FILES.conform(files).write.json(self.folder / f"{draft}/files")
+        self.folder.publish(draft, _load_name(feed, self.newest_load(feed) + 1))
 
     def hold_back(self, feed: Feed, rows: DataFrame, part: Column) -> str:
         """Write rows aside in numbered parts, in one pass. Returns a ticket for `release`."""
@@ -63,7 +76,7 @@ class RawTables:
         """Append one part that was held back, if it has any rows."""
         held = f"{ticket}/part={part}"
         if self.folder.exists(held):
-            self.folder.publish(held, f"{feed.name}/{uuid4().hex}")
+            self.folder.publish(held, _load_name(feed, self.newest_load(feed) + 1))
 
     def _read(self, table: Table, name: str, file_format: str) -> DataFrame:
         if not self.folder.exists(name):
@@ -73,3 +86,7 @@ class RawTables:
             .options(recursiveFileLookup=True, pathGlobFilter=f"*.{file_format}")
             .load(self.folder / name, file_format)
         )
+
+
+def _load_name(feed: Feed, number: int) -> str:
+    return f"{feed.name}/{number:012d}"

@@ -6,37 +6,38 @@ manifest, created last, says which folders make up each table. One job writes to
 """
 
 import json
-from collections import deque
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardhouse.schema import Table
 from wardhouse.sources.folder import Folder
 from wardhouse.sources.scratch import Scratch
 
 _MANIFESTS = "manifests"
+_ANY_TABLE = Table("any", "table", {"unread": "int"})
 
 
 class TableStore:
-    """A folder of tables.
+    """A folder of tables. A commit never removes or rewrites a file, so readers are not disturbed.
 
     Args:
-        readable_versions: how many of the newest versions stay readable. What only older
-            versions need is removed if this object wrote it; files of other runs never are.
-        max_folders: how many appends a table collects before they are rewritten as one folder.
+        buckets: into how many Parquet partitions a new store cuts tables that have a `bucket_key`.
+            With 1 they stay whole.
+
+    Attributes:
+        after_commit: functions, by name, that are called whenever this object has committed.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, readable_versions: int = 10, max_folders: int = 32
-    ):
+    def __init__(self, spark: SparkSession, location: str, buckets: int = 1):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self.max_folders = max_folders
+        self.buckets = buckets
+        self.after_commit: dict[str, Callable[[], None]] = {}
         self._written: set[str] = set()
-        self._readable: deque[set[str]] = deque(maxlen=readable_versions)
 
     def snapshot(self) -> "Snapshot":
         """All tables as of the newest finished transaction."""
@@ -57,15 +58,35 @@ class TableStore:
         try:
             yield transaction
             if transaction.changed:
-                self._publish(transaction)
+                with transaction.around_commit:
+                    self._publish(transaction)
+                for notify in list(self.after_commit.values()):
+                    notify()
         finally:
             transaction.scratch.discard()
 
-    def write_folder(self, table: Table, rows: DataFrame) -> str:
-        name = f"{table.path}/{uuid4().hex}"
-        self._written.add(name)
-        table.conform(rows).write.parquet(self.folder / name)
-        return name
+    def remove_outdated(self) -> None:
+        """Remove the folders that this object wrote and the newest version no longer uses.
+
+        Call it between transactions, when nobody reads an older version any more.
+        """
+        used = [name for entry in self.snapshot().tables.values() for name in entry["folders"]]
+        for name in self._written.difference(used):
+            self.folder.remove(name)
+            self._written.remove(name)
+
+    def write_folders(self, table: Table, rows: DataFrame, bucket: Column | None) -> list[str]:
+        """Write rows to a new folder, or to one for each value of `bucket`."""
+        name, rows = f"{table.path}/{uuid4().hex}", table.conform(rows)
+        if bucket is None:
+            rows.write.parquet(self.folder / name)
+            names = [name]
+        else:
+            bucketed = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+            bucketed.write.partitionBy("bucket").parquet(self.folder / name)
+            names = [f"{name}/{part}" for part in self.folder.matches(f"{name}/bucket=*")]
+        self._written.update(names)
+        return names
 
     def read_folders(self, table: Table, names: list[str]) -> DataFrame:
         if not names:
@@ -78,13 +99,6 @@ class TableStore:
         manifest = f"{_MANIFESTS}/{transaction.version + 1:012d}.json"
         contents = {"tables": transaction.tables, "marks": transaction.marks}
         self.folder.create_text(manifest, json.dumps(contents, indent=1))
-        self._written.add(manifest)
-
-        folders = [name for entry in transaction.tables.values() for name in entry["folders"]]
-        self._readable.append({manifest, *folders})
-        for name in self._written.difference(*self._readable):
-            self.folder.remove(name)
-            self._written.remove(name)
 
 
 class Snapshot:
@@ -125,24 +139,47 @@ class Transaction(Snapshot):
         super().__init__(store)
         self.scratch = Scratch(store.spark, "transaction")
         self.changed = False
+        self.around_commit: AbstractContextManager = nullcontext()
+        self._buckets = self.marks.get("buckets", 1 if self.version else store.buckets)
+        if self._buckets > 1:
+            self.marks["buckets"] = self._buckets
+        self._new_folders: list[str] = []
 
     def create(self, table: Table) -> None:
         """Declare a typed, empty table unless it exists."""
         if table.path not in self.tables:
             self._point(table, [])
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        self._point(table, [self._store.write_folder(table, rows)])
+    def replace(self, table: Table, rows: DataFrame, touched: DataFrame | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored.
+
+        If `touched` holds the `bucket_key` of every row that may have come, gone or changed, only
+        their buckets are written.
+        """
+        bucket, kept = None, []
+        if table.bucket_key and self._buckets > 1:
+            bucket = F.pmod(F.xxhash64(table.bucket_key), F.lit(self._buckets))
+            if touched is not None and self.was_written(table):
+                stale = {number for (number,) in touched.select(bucket).distinct().collect()}
+                rows = rows.where(bucket.isin(stale))
+                kept = [old for old in self._folders(table) if int(old.split("=")[-1]) not in stale]
+        self._point(table, kept + self._write(table, rows, bucket))
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table, and return just those rows as stored."""
-        if len(self._folders(table)) >= self._store.max_folders:
-            self.replace(table, self.read(table))
-        added = self._store.write_folder(table, rows)
-        self._point(table, [*self._folders(table), added])
-        return self._store.read_folders(table, [added])
+        """Add `rows` to a table without buckets, and return just those rows as stored."""
+        added = self._write(table, rows, None)
+        self._point(table, self._folders(table) + added)
+        return self._store.read_folders(table, added)
+
+    def rows_written(self) -> int:
+        """How many rows this transaction has written, from the Parquet footers."""
+        return self._store.read_folders(_ANY_TABLE, self._new_folders).count()
+
+    def _write(self, table: Table, rows: DataFrame, bucket: Column | None) -> list[str]:
+        names = self._store.write_folders(table, rows, bucket)
+        self._new_folders.extend(names)
+        return names
 
     def mark(self, name: str, value: int | str) -> None:
         """Store a small fact, such as a stream's last batch, together with the writes."""

@@ -3,15 +3,19 @@
 The module is sent along with the tasks, so executors need pyarrow but not this package.
 """
 
+import gzip
 import hashlib
+import io
 import os
 import posixpath
 import re
 import sys
+import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
+from typing import BinaryIO
 from uuid import uuid4
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
@@ -32,24 +36,10 @@ _ENTRY = pa.schema(
 )
 _ALIAS = pa.schema({"stored_path": pa.string(), "path": pa.string(), "modified_micros": pa.int64()})
 
-_PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]{0,200}"
-_PLAIN_CSV_PATH = re.compile(rf"(?:{_PLAIN_NAME}/)*{_PLAIN_NAME}\.csv")
-_PLAIN_TOP_FOLDER = re.compile(rf"(?:{_PLAIN_NAME}/)?")
-
-
-def number_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Count 1, 2, 3 along each run of equal values in a task's rows."""
-    previous_value, previous_count = None, 0
-    for batch in batches:
-        runs = pc.run_end_encode(batch, run_end_type=pa.int64())
-        ends = runs.run_ends.to_numpy()
-        lengths = np.diff(ends, prepend=0)
-        starts = ends - lengths
-        if runs.values[0].as_py() == previous_value:
-            starts[0] = -previous_count
-        positions = np.arange(1, len(batch) + 1) - np.repeat(starts, lengths)
-        previous_value, previous_count = runs.values[-1].as_py(), positions[-1]
-        yield pa.array(positions)
+_ENTRIES_PER_BATCH = 10_000
+_CHUNK_BYTES = 4 << 20
+_GZIP_MAGIC = b"\x1f\x8b"
+_MAX_NAME_BYTES = 255
 
 
 def open_folders(
@@ -63,7 +53,7 @@ def open_folders(
             selector = fs.FileSelector(
                 posixpath.join(root, folder), allow_not_found=True, recursive=recursive
             )
-            entries = [
+            entries = (
                 {
                     "path": posixpath.relpath(entry.path, root),
                     "is_folder": not entry.is_file,
@@ -72,8 +62,54 @@ def open_folders(
                 }
                 for entry in filesystem.get_file_info(selector)
                 if entry.is_file or not recursive
-            ]
-            yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+            )
+            while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, _ENTRY)
+
+
+def check_files(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
+    """Add the `reason` why a file cannot be opened or, if compressed, be read to its end."""
+    filesystem, root = connect(root_uri)
+
+    def fault(path: str) -> str | None:
+        try:
+            with _open(filesystem, f"{root}/{path}") as file:
+                while path.endswith(".gz") and file.read(_CHUNK_BYTES):
+                    pass
+        except (EOFError, zlib.error, gzip.BadGzipFile, PermissionError) as error:
+            return f"{type(error).__name__}: {error}"
+        return None
+
+    for batch in batches:
+        reasons = [fault(path) for path in batch["stored_path"].to_pylist()]
+        yield batch.append_column("reason", pa.array(reasons, pa.string()))
+
+
+def read_blocks(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
+    """The lines that start after each block's first byte and up to its end, or at a file's start."""
+    filesystem, root = connect(root_uri)
+    for block in chain.from_iterable(batch.to_pylist() for batch in batches):
+        with _open(filesystem, f"{root}/{block['stored_path']}") as file:
+            if block["block_start"]:
+                file.seek(block["block_start"])
+                file.readline()
+            lines_before = 0
+            while (room := block["block_end"] - file.tell()) >= 0:
+                chunk = file.read(min(room, _CHUNK_BYTES)) + file.readline()
+                if not chunk:
+                    break
+                text = chunk.replace(b"\r\n", b"\n").removesuffix(b"\n").decode(errors="replace")
+                own = {name: [block[name]] for name in ("path", "modified_micros", "block_start")}
+                lines = pc.split_pattern(pa.array([text]), "\n")
+                yield pa.record_batch({**own, "lines_before": [lines_before], "lines": lines})
+                lines_before += len(lines.values)
+
+
+def _open(filesystem: fs.FileSystem, path: str) -> BinaryIO:
+    file = io.BufferedReader(filesystem.open_input_file(path))
+    if path.endswith(".gz") and file.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC):
+        return gzip.GzipFile(fileobj=file, mode="rb")
+    return file
 
 
 def write_files(
@@ -86,13 +122,12 @@ def write_files(
         aliases = []
         paths, times = batch["path"].to_pylist(), batch["modified_micros"].to_pylist()
         for path, micros, content in zip(paths, times, batch["content"]):
-            stored_path = _readable_path(path)
+            stored_path = _safe_path(path)
             draft, target = f"{root}/{uuid4().hex}", f"{root}/{subfolder}/{stored_path}"
             filesystem.create_dir(posixpath.dirname(target))
             with filesystem.open_output_stream(draft) as stream:
                 stream.write(content.as_buffer())
-            # Spark sees modification times as whole milliseconds after 1970.
-            time_kept = keeps_times and micros > 0 and micros % 1_000 == 0
+            time_kept = keeps_times and 0 < micros < 2**32 * 10**6
             if time_kept:
                 os.utime(draft, ns=(micros * 1_000, micros * 1_000))
             filesystem.move(draft, target)
@@ -103,11 +138,14 @@ def write_files(
         yield pa.RecordBatch.from_pylist(aliases, _ALIAS)
 
 
-def _readable_path(path: str) -> str:
-    """The path, or a stand-in for one that Spark would hide or misread, or that leads outside."""
-    if _PLAIN_CSV_PATH.fullmatch(path):
-        return path
-    return f"{_PLAIN_TOP_FOLDER.match(path).group()}{hashlib.sha256(path.encode()).hexdigest()}.txt"
+def _safe_path(path: str) -> str:
+    """The path, or a stand-in for one that leads outside or that no filesystem could hold."""
+    names = path.split("/")
+    if "\0" in path or any(
+        name in ("", ".", "..") or len(name.encode()) > _MAX_NAME_BYTES for name in names
+    ):
+        return re.match(r"([a-z]{1,99}/)?", path).group() + hashlib.sha256(path.encode()).hexdigest()
+    return path
 
 
 def connect(uri: str) -> tuple[fs.FileSystem, str]:

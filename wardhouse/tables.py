@@ -36,6 +36,7 @@ DIM_PATIENT = Table(
         "city": "string",
         **_VALIDITY,
     },
+    bucket_key="patient_id",
 )
 
 DIM_PATIENT_HISTORY = Table(
@@ -86,6 +87,7 @@ FACT_HEALTHCARE = Table(
         "diagnosis_sk": "bigint",
         **_MEASURES,
     },
+    bucket_key="patient_sk",
 )
 
 FACT_BY_BUSINESS_KEYS = Table(
@@ -104,6 +106,19 @@ FACT_CHANGES = Table(
     "curated", "fact_changes", {**FACT_BY_BUSINESS_KEYS.columns, "change_type": "string"}
 )
 
+SURVIVING_KEYS = Table(
+    "control",
+    "surviving_keys",
+    {
+        "dimension": "string",
+        "old_sk": "bigint",
+        "business_id": "string",
+        "kept_sk": "bigint",
+        **_VALIDITY,
+        "action": "string",
+    },
+)
+
 ERROR_LOG = Table(
     "control",
     "error_log",
@@ -132,6 +147,8 @@ CONSUMED_FILES = Table(
     {"feed": "string", "source_file": "string", "load_ts": "timestamp", "row_count": "bigint"},
 )
 
+RETRACTED_FILES = Table("control", "retracted_files", {"feed": "string", "source_file": "string"})
+
 BATCH_HISTORY = Table(
     "control",
     "batch_history",
