@@ -71,6 +71,7 @@ def test_odd_rows_and_empty_tables_pass(spark):
 def test_word_counts_and_topics(spark):
     texts = [None, " a\tb\n", prose(1, 500), edited(prose(1, 500), 3)]
     docs = documents(spark, list(enumerate(texts)))
-    null, short, long, variant = docs.select(mixing.word_count(), mixing.vocabulary_topic()).collect()
+    described = docs.select(mixing.word_count(), mixing.vocabulary_topic())
+    null, short, long, variant = described.collect()
     assert (tuple(null), tuple(short)) == ((0, None), (2, None))
     assert long == variant and long[0] == 500 and long[1].startswith("topic")

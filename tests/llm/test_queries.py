@@ -42,7 +42,8 @@ def test_held_out_labels_never_reach_training(spark, small_extract):
 
 def test_shards_report_sizes_and_checksums(spark, small_extract):
     texts = run_sql("SELECT doc_id, encode(text) FROM documents", small_extract)
-    assert rows(queries.shard_assignment(spark, small_extract), "doc_id", "size", "text_crc32") == bag(
+    assigned = queries.shard_assignment(spark, small_extract)
+    assert rows(assigned, "doc_id", "size", "text_crc32") == bag(
         (doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts
     )
 
@@ -84,8 +85,9 @@ def test_every_decision_of_the_pipeline_takes_effect(spark, tmp_path):
         for number, doc in enumerate(clean + junk + copies + leaked + odd_rows())
     ]
     labels = [(n, 1) for n, _ in clean[:60]] + [(n, 0) for n, _ in junk[:20]] + [(None, None)]
+    columns = "doc_id bigint, text string, lang string, source string"
     tables = {
-        "documents": documents(spark, values, "doc_id long, text string, lang string, source string"),
+        "documents": documents(spark, values, columns),
         "labels": frame(spark, "doc_id bigint, quality int", labels),
         "benchmark": frame(spark, "item_id bigint, text string", [(1, prose(500, 20))]),
     }

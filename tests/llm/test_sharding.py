@@ -17,8 +17,8 @@ from wardhouse.llm.sharding import (
 
 
 def test_draws_follow_the_hypergeometric_law():
-    generator, trials = np.random.default_rng(0), 10_000
-    drawn = Counter(draw_without_replacement(generator, np.array([4, 6]), 5)[0] for _ in range(trials))
+    generator, urn, trials = np.random.default_rng(0), np.array([4, 6]), 10_000
+    drawn = Counter(draw_without_replacement(generator, urn, 5)[0] for _ in range(trials))
     for red in range(5):
         chance = comb(4, red) * comb(6, 5 - red) / comb(10, 5)
         assert drawn[red] / trials == pytest.approx(chance, abs=0.015)

@@ -60,7 +60,8 @@ def test_a_damaged_frame_fails_only_those_who_ask_for_it(spark, tmp_path, tokeni
 
     def read(*doc_ids):
         wanted = frame(spark, "doc_id bigint", [(doc_id,) for doc_id in doc_ids])
-        return sorted(row.doc_id for row in read_token_files(spark, str(tmp_path), wanted).collect())
+        found = read_token_files(spark, str(tmp_path), wanted)
+        return sorted(row.doc_id for row in found.collect())
 
     assert read(1, 1, 57, 99, 1_000, -1, None) == [1, 57, 99]
     with pytest.raises(PythonException, match="frame 0 is damaged"):
@@ -85,7 +86,8 @@ def test_any_mix_of_letters_and_marks_is_encoded_by_word_as_it_is_whole(tokeniza
     generator = random.Random(0)
     characters = [*map(chr, range(0x520)), *"aAsé'.,!<|> \u2003\u0301" * 60]
     texts = ["".join(generator.choices(characters, k=40)) for _ in range(3_000)]
-    found = [np.frombuffer(ids, "<u2").tolist() for ids in Encoder(tokenization).encode(pa.array(texts))]
+    encoded = Encoder(tokenization).encode(pa.array(texts))
+    found = [np.frombuffer(ids, "<u2").tolist() for ids in encoded]
     assert found == plainly_encoded(tokenization, texts)
 
 

@@ -19,7 +19,7 @@ TEXTS = st.lists(st.text("aAb1é😀 \n\x0b\x00\x1c_.", max_size=40), min_size=1
 )
 @settings(deadline=None)
 @given(texts=TEXTS, width=st.integers(1, 4))
-def test_shingles_have_equal_hashes_exactly_if_their_words_are_equal(letters, pattern, texts, width):
+def test_shingles_have_equal_hashes_exactly_if_they_are_equal(letters, pattern, texts, width):
     words = Words(pa.array(texts), letters)
     listed = words.strings().to_pylist()
     expected = [words_of(text, pattern) for text in texts]

@@ -53,10 +53,11 @@ def scan_licenses(
         )
     )
     gram_bytes = 4 * F.octet_length(F.to_json(F.struct("label", "gram")))
-    votes = spread_join(probed.select("row", F.inline("hits")), grams, ["shingle"], "row", gram_bytes)
+    hits = probed.select("row", F.inline("hits"))
+    votes = spread_join(hits, grams, ["shingle"], "row", gram_bytes)
 
     bands = _merged_diagonals(votes.repartition("row"), max_drift)
-    spans = _verified(bands.where(F.col("votes") * F.col("width") / F.col("length") >= min_coverage))
+    spans = _verified(bands.where(F.expr("votes * width / length") >= min_coverage))
     match = F.struct("start", "end", "template", "label", "coverage")
     found = (
         spans.where(F.col("coverage") >= min_coverage)

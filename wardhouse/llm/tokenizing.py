@@ -98,7 +98,7 @@ class Encoder:
         content, bounds = raw_bytes(words)
         cuts = np.repeat(bounds, 2)[:-1].astype(np.int32)
         cuts[1::2] += pc.binary_length(heads).to_numpy()
-        parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+        parts = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, content)))
         coded = parts.dictionary_encode()
         ids, part_bounds = _flat(self._recalled(coded.dictionary).take(coded.indices))
         return lists(part_bounds[::2], ids)
@@ -130,7 +130,7 @@ class Encoder:
 
 
 def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
-    """The plain letters, which the tokenizer leaves inside a word, as its model gets to see them."""
+    """The plain letters, which the tokenizer leaves inside a word, as its model sees them."""
     if not tokenizer.normalizer or not tokenizer.pre_tokenizer:
         raise ValueError("this tokenizer cannot be applied by word")
     spelling = {}
