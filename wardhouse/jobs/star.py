@@ -114,7 +114,9 @@ def load_fact(
     else:
         stored = read_dimensions(transaction)
         fact = fact_by_surrogate_keys(validated, *stored, calendar, ids_repeat)
-        transaction.replace(FACT_HEALTHCARE, with_fresh_keys(fact, "fact_sk"))
+        # Sorted, so that a task redone halfway through a bucketed write gives the same keys.
+        ordered = fact.sortWithinPartitions(*fact.columns)
+        transaction.replace(FACT_HEALTHCARE, with_fresh_keys(ordered, "fact_sk"))
 
 
 def resolved_fact(snapshot: Snapshot) -> DataFrame:

@@ -54,8 +54,8 @@ def _wide_pairs(rows: DataFrame, narrow_pairs: DataFrame) -> DataFrame:
     overlap = overlap.select("basket", "item", F.ceil(F.sqrt("width")).alias("blocks"))
     rows = rows.drop("width")
     # A basket's items are cut into blocks, so that its pairs are listed by many tasks.
-    blocked = overlap.selectExpr("basket", "item AS item_a", "pmod(xxhash64(item), blocks) AS block")
-    copied = overlap.selectExpr("basket", "item AS item_b", "explode(sequence(0, blocks - 1)) block")
+    blocked = overlap.selectExpr("basket", "item item_a", "pmod(xxhash64(item), blocks) block")
+    copied = overlap.selectExpr("basket", "item item_b", "explode(sequence(0, blocks - 1)) block")
     tasks = rows.sparkSession.sparkContext.defaultParallelism
     among_wide = (
         blocked.repartition(tasks, "basket", "block")

@@ -29,6 +29,6 @@ def with_keys_above(
 def with_fresh_keys(rows: DataFrame, key: str) -> DataFrame:
     """Add distinct positive keys to a table that is being replaced whole, without a shuffle.
 
-    The values depend on the partitioning, so this must be the last step before the write.
+    The values depend on the order of the rows, so either sort those first or write them at once.
     """
     return rows.select((F.monotonically_increasing_id() + 1).alias(key), "*")

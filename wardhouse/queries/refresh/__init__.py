@@ -14,6 +14,7 @@ from wardhouse.plans.cleaning import RawRows
 from wardhouse.queries.inputs import RUN_AT, landing_folder, raw_feeds
 from wardhouse.schema import Table
 from wardhouse.session import in_parallel
+from wardhouse.settings import Settings
 from wardhouse.sources.scratch import materialize, scratch_folder
 from wardhouse.streaming.drill import interrupt_next_refresh
 from wardhouse.streaming.replay import replay
@@ -56,9 +57,10 @@ def refresh_run_history(spark: SparkSession, data_dir: str, refreshes: int = 2)
     return _refreshed(spark, data_dir, refreshes).run_log.history()
 
 
-def refresh_small_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_small_batch(spark: SparkSession, data_dir: str, buckets: int = 256) -> DataFrame:
     """The fact after each feed's last minute reached a stored warehouse, with what `changed`."""
-    warehouse, earlier, latest = Warehouse(spark, scratch_folder(spark, "warehouse")), {}, {}
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), Settings(buckets=buckets))
+    earlier, latest = {}, {}
     for feed, rows in raw_feeds(spark, data_dir).items():
         is_latest = F.col("load_ts") >= rows.select(F.max(utc_minute("load_ts"))).scalar()
         earlier[feed], latest[feed] = rows.where(~is_latest), rows.where(is_latest)
@@ -107,7 +109,7 @@ def live_kpi_views(
 def retract_loaded_files(
     spark: SparkSession, data_dir: str, month: date = date(2026, 3, 1)
 ) -> DataFrame:
-    """How each stored table changes when all files with a row loaded in one month are backed out."""
+    """How each stored table changes when the files loaded in one month are backed out."""
     warehouse = _refreshed(spark, data_dir, refreshes=1)
     before = warehouse.store.snapshot()
     in_month = F.trunc(utc_date("load_ts"), "month") == month

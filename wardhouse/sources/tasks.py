@@ -86,7 +86,7 @@ def check_files(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa
 
 
 def read_blocks(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
-    """The lines that start after each block's first byte and up to its end, or at a file's start."""
+    """Each block's lines: those that start after its first byte, up to its end, or at byte 0."""
     filesystem, root = connect(root_uri)
     for block in chain.from_iterable(batch.to_pylist() for batch in batches):
         with _open(filesystem, f"{root}/{block['stored_path']}") as file:
@@ -144,7 +144,8 @@ def _safe_path(path: str) -> str:
     if "\0" in path or any(
         name in ("", ".", "..") or len(name.encode()) > _MAX_NAME_BYTES for name in names
     ):
-        return re.match(r"([a-z]{1,99}/)?", path).group() + hashlib.sha256(path.encode()).hexdigest()
+        feed_folder = re.match(r"([a-z]{1,99}/)?", path).group()
+        return feed_folder + hashlib.sha256(path.encode()).hexdigest()
     return path
 
 
