@@ -92,10 +92,9 @@ def train_toxicity_model(
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
     with Scratch(docs.sparkSession, "toxicity") as scratch:
-        chosen = labelled_sample(docs, labels, max_rows).repartition(cores, "text")
-        sample = scratch.materialize(
-            chosen.groupBy("text", "label").agg(F.min("order").alias("example"))
-        )
+        copies = labelled_sample(docs, labels, max_rows).groupBy("text", "label")
+        distinct = copies.agg(F.min("order").alias("example"))
+        sample = scratch.materialize(distinct.repartition(cores, "example"))
         model = ToxicityModel(_chosen_insults(_candidates(sample, scratch)))
         judged = sample.select(model.evidence().alias("evidence"), "label").toArrow()
     evidence, toxic = judged["evidence"].to_numpy(), judged["label"].to_numpy() == 1
