@@ -88,6 +88,29 @@ def test_labels_teach_new_stems_and_excuse_harmless_words(spark):
     assert [text for text in unseen if found[text] >= 0.5] == unseen[::4]
 
 
+def test_a_repeated_sentence_counts_once_in_each_text(spark):
+    texts = ["You are no idiot.", "You are no idiot. " * 50]
+    once, often = scores(spark, ToxicityModel(), texts).values()
+    assert 0 < once == often < 0.5
+
+
+def test_a_stem_that_clean_texts_use_too_counts_only_beyond_chance(spark):
+    def text_of(number):
+        uses = [4, 1, 0, 0, 0, 0][number % 6]
+        grumbles = [f"Grux{ending}{number % 50}" for ending in "aeio"[:uses]]
+        return ". ".join([prose(number, 60), *grumbles, "Worthless" * (number % 12 == 0)])
+
+    docs = documents(spark, [(n, text_of(n)) for n in range(240)])
+    labels = frame(spark, LABEL_COLUMNS, [(n, int(n % 6 == 0)) for n in range(240)])
+    model = train_toxicity_model(docs, labels)
+    anthology = "\n".join(text_of(number) for number in range(1_000, 1_600) if number % 6)
+    toxic = ["Gruxul. Gruxen. Gruxy. Gruxish.", "Worthless", f"{anthology} You moron."]
+    harmless = ["Gruxul.", "A worthy cause, worthily worth it.", anthology]
+    found = scores(spark, model, toxic + harmless)
+    assert [found[text] >= 0.5 for text in toxic + harmless] == [True] * 3 + [False] * 3
+    assert train_toxicity_model(docs.repartition(5), labels) == model
+
+
 def test_without_examples_the_default_model_stays(spark):
     nothing = documents(spark, [])
     assert train_toxicity_model(nothing, frame(spark, LABEL_COLUMNS, [])) == ToxicityModel()

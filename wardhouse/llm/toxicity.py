@@ -5,6 +5,7 @@ labels teach it further words and stems, how severe each is, and how much eviden
 toxic. Scoring is one pass over the corpus without a shuffle.
 """
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -19,15 +20,21 @@ from wardhouse.llm.labelled import labelled_sample
 from wardhouse.llm.words import NON_BLANK, Words, bounds_of, lists, ranges, structs, text_udf
 from wardhouse.sources.scratch import Scratch
 
-_STEM_LENGTHS = (7, 6, 5)
+_SHORTEST_STEM, _LONGEST_ENDING = 3, 5
+_KINDS = {token: kind for kind, tokens in VOCABULARY.items() for token in tokens.split()}
 _BUILT_IN_INSULTS = VOCABULARY[Kind.INSULT].split()
 # A word's severity before any label is seen, and how many labelled documents that belief is worth.
 _PRIOR_SEVERITY, _PRIOR_DOCUMENTS = 0.8, 2
-# A learned term must explain this many toxic documents, and as many again for each clean one.
+# With this many toxic documents for each clean one, a demeaning word needs no target.
 _MIN_SUPPORT = 3
-# What a toxic document still counts for each time that a chosen term has explained it.
-_EXPLAINED = 0.8
-_MAX_CANDIDATES = 20_000
+# A new term must be this many times as frequent in toxic text as in clean text.
+_MIN_LEANING = 4
+_MAX_CANDIDATES = 2_000
+# The regression: log odds per unit of evidence, and the log loss that one of them must save.
+_LOG_ODDS, _PENALTY = 8.0, 1.0
+_STEPS = 300
+# How many times the average evidence of clean text is put down to chance.
+_CHANCE_MARGIN = 2
 _THRESHOLDS = (0.5, 0.35, 0.7, 1.0, 1.4, 2.0, 3.0, 4.0)
 
 
@@ -35,48 +42,53 @@ _THRESHOLDS = (0.5, 0.35, 0.7, 1.0, 1.4, 2.0, 3.0, 4.0)
 class ToxicityModel:
     """The grammar's lexicon of insults, and the evidence at which a document scores 0.5.
 
-    `insults` maps lower-case words, and stems of five to seven letters with a final `*`, to
-    severities from 0 to 1. The default model works without any labels.
+    Attributes:
+        insults: severities from 0 to 1 of lower-case words, and of stems with a final `*` that
+            stands for one to five letters. Those of a word and its stems add up. The default
+            lexicon works without any labels.
+        background: the evidence per character that weak stems collect by chance.
     """
 
     insults: Mapping[str, float] = field(
         default_factory=lambda: dict.fromkeys(_BUILT_IN_INSULTS, _PRIOR_SEVERITY)
     )
     threshold: float = _THRESHOLDS[0]
+    background: float = 0.0
 
     def score(self, text: Column | str = "text") -> Column:
         """From 0, for a text without an abusive clause, towards 1. Null and empty texts score 0.
 
-        It depends on nothing but the whole text, and clean passages do not dilute it.
+        It depends on nothing but the whole text. Clean passages do not dilute its worst clause.
         """
         return 1 - F.pow(0.5, self.evidence(text) / self.threshold)
 
     def evidence(self, text: Column | str = "text") -> Column:
-        """The summed weight of a text's `clauses`."""
-        return F.aggregate(self.clauses(text)["weight"], F.lit(0.0), lambda a, b: a + b)
+        """The weight of a text's `clauses` beyond chance, and at least that of the heaviest."""
+        weights = self.clauses(text)["weight"]
+        total = F.aggregate(weights, F.lit(0.0), lambda a, b: a + b)
+        beyond_chance = total - self.background * F.length(text)
+        return F.greatest(beyond_chance, F.array_max(weights), F.lit(0.0))
 
     def clauses(self, text: Column | str = "text") -> Column:
-        """The sentences in which the grammar matches, each as its `tokens` and its `weight`."""
-        lexicon = {
-            token: (kind, _PRIOR_SEVERITY)
-            for kind, tokens in VOCABULARY.items()
-            for token in tokens.split()
-            if kind != Kind.INSULT
-        } | {term: (Kind.INSULT, severity) for term, severity in self.insults.items()}
+        """The distinct sentences that the grammar matches, each as its `tokens` and `weight`."""
+        lexicon = {token: (kind, _PRIOR_SEVERITY) for token, kind in _KINDS.items()}
+        lexicon |= {term: (Kind.INSULT, severity) for term, severity in self.insults.items()}
         terms, grammar = pa.array(list(lexicon)), abuse_grammar()
         kinds, severities = map(np.array, zip(*lexicon.values(), (Kind.WORD, 0.0)))
 
         def find(texts: pa.Array) -> pa.Array:
             tokens, codes, forms = _tokenized(texts)
-            matches = [pc.index_in(form, terms) for form in forms]
-            entries = pc.coalesce(*matches).fill_null(len(terms)).to_numpy()[codes]
-            firsts, lengths = _suspect_sentences(kinds[entries])
+            entries = np.array([pc.index_in(form, terms).fill_null(len(terms)) for form in forms])
+            tape, severity = kinds[entries].max(axis=0)[codes], severities[entries].sum(axis=0)
+            firsts, lengths = _suspect_sentences(tape)
             read, bounds = ranges(firsts, lengths), bounds_of(lengths)
-            weighted = severities[entries[read]] * grammar.weights(kinds[entries[read]].tolist())
+            weighted = severity[codes[read]] * grammar.weights(tape[read].tolist())
             weights = np.add.reduceat(weighted, bounds[:-1])
             wording = pc.binary_join(lists(bounds, tokens.strings(read)), " ")
-            found = structs(tokens=wording, weight=weights).filter(weights > 0)
-            return lists(np.searchsorted(firsts[weights > 0], tokens.bounds), found)
+            owners = np.searchsorted(tokens.bounds, firsts, side="right")
+            listed = (weights > 0) & _is_first_use(owners, wording)
+            found = structs(tokens=wording, weight=weights).filter(listed)
+            return lists(np.searchsorted(firsts[listed], tokens.bounds), found)
 
         result_type = "array<struct<tokens: string, weight: double>>"
         return text_udf(find, result_type)(F.make_valid_utf8(text))
@@ -95,7 +107,8 @@ def train_toxicity_model(
         copies = labelled_sample(docs, labels, max_rows).groupBy("text", "label")
         distinct = copies.agg(F.min("order").alias("example"))
         sample = scratch.materialize(distinct.repartition(cores, "example"))
-        model = ToxicityModel(_chosen_insults(_candidates(sample, scratch)))
+        terms = scratch.materialize(_term_totals(sample))
+        model = _with_new_terms(_with_rated_vocabulary(terms), sample, terms)
         judged = sample.select(model.evidence().alias("evidence"), "label").toArrow()
     evidence, toxic = judged["evidence"].to_numpy(), judged["label"].to_numpy() == 1
     best = min(_THRESHOLDS, key=lambda threshold: np.sum((evidence >= threshold) != toxic))
@@ -105,18 +118,20 @@ def train_toxicity_model(
 def _tokenized(texts: pa.Array) -> tuple[Words, np.ndarray, list[pa.Array]]:
     """Words and punctuation marks, each one's code, and per code the word and its stems.
 
-    Every line, and so every text, ends in a full stop.
+    Every line, and so every text, ends in a full stop. The grammar's own words have no stems, so
+    that "worthless" casts no suspicion on "worthy".
     """
     plain = pc.replace_substring(pc.replace_substring(pc.utf8_lower(texts), "’", "'"), "\n", ".")
     spaced = pc.replace_substring_regex(plain, r"[^\pL\pN\pM\s']", r" \0 ")
     tokens = Words(pc.binary_join_element_wise(spaced, ".", " "), NON_BLANK)
     coded = tokens.strings().dictionary_encode()
     words = pc.ascii_trim(coded.dictionary, "'")
+    unknown = pc.if_else(pc.is_in(words, pa.array(list(_KINDS))), None, words)
     lengths, forms = pc.utf8_length(words), [words]
-    for length in _STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(words, 0, length)
-        long_enough = pc.if_else(pc.greater_equal(lengths, length), stems, None)
-        forms.append(pc.binary_join_element_wise(long_enough, "*", ""))
+    for ending in range(1, _LONGEST_ENDING + 1):
+        long_enough = pc.if_else(pc.greater_equal(lengths, _SHORTEST_STEM + ending), unknown, None)
+        stems = pc.utf8_slice_codeunits(long_enough, 0, -ending)
+        forms.append(pc.binary_join_element_wise(stems, "*", ""))
     return tokens, coded.indices.to_numpy(), forms
 
 
@@ -128,69 +143,110 @@ def _suspect_sentences(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bounds[sentences], bounds[sentences + 1] - bounds[sentences]
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    tokens, codes, forms = _tokenized(texts)
-    terms = pa.concat_arrays(forms).dictionary_encode()
-    numbers = terms.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)[:, codes]
-    size = len(terms.dictionary)
-    firsts = np.arange(len(texts) + 1) * size
-    pairs = np.unique((np.repeat(firsts[:-1], tokens.counts) + numbers)[numbers >= 0])
-    return lists(np.searchsorted(pairs, firsts), terms.dictionary.take(pairs % size))
-
-
-def _candidates(sample: DataFrame, scratch: Scratch) -> pa.Table:
-    """The built-in insults and the terms that lean most to toxic documents, longest first.
-
-    Each has its numbers of `toxic` and `clean` documents, and lists the toxic `examples`.
-    """
-    terms = text_udf(_distinct_terms, "array<string>")(F.make_valid_utf8("text"))
-    held = sample.select("example", "label", F.explode_outer(terms).alias("term"))
-    built_in = F.col("term").isin(_BUILT_IN_INSULTS)
-    leaning = F.col("toxic") / (F.col("clean") + 1)
-    grammatical = " ".join(words for kind, words in VOCABULARY.items() if kind <= Kind.VIOLENCE)
-    counted = scratch.materialize(
-        held.groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .where(built_in | (leaning >= _MIN_SUPPORT) & ~F.col("term").isin(grammatical.split()))
-        .orderBy(built_in.desc(), leaning.desc(), "term")
-        .limit(_MAX_CANDIDATES)
+def _is_first_use(owners: np.ndarray, wording: pa.Array) -> np.ndarray:
+    """Whether each sentence is the first one of its wording in the text that owns it."""
+    pairs = owners * len(wording) + wording.dictionary_encode().indices.to_numpy()
+    is_first = np.zeros(len(pairs), bool)
+    is_first[np.unique(pairs, return_index=True)[1]] = True
+    return is_first
+
+
+def _term_uses(sample: DataFrame, only: list[str] | None = None) -> DataFrame:
+    """How many `uses` each example makes of each `term`: of every word and stem, or `only` some."""
+
+    def count(texts: pa.Array) -> pa.Array:
+        tokens, codes, forms = _tokenized(texts)
+        every = pa.concat_arrays(forms)
+        terms = pc.unique(every).drop_null() if only is None else pa.array(only, every.type)
+        numbers = pc.index_in(every, terms).fill_null(-1).to_numpy()
+        numbers = numbers.reshape(len(forms), -1)[:, codes]
+        firsts = np.arange(len(texts) + 1) * len(terms)
+        used = (np.repeat(firsts[:-1], tokens.counts) + numbers)[numbers >= 0]
+        pairs, uses = np.unique(used, return_counts=True)
+        counted = structs(term=terms.take(pairs % len(terms)), uses=uses)
+        return lists(np.searchsorted(pairs, firsts), counted)
+
+    counts = text_udf(count, "array<struct<term: string, uses: bigint>>")(F.make_valid_utf8("text"))
+    return sample.select("example", "label", F.inline_outer(counts)).dropna()
+
+
+def _term_totals(sample: DataFrame) -> DataFrame:
+    """In how many `toxic` and `clean` examples a term stands, and how often it is used in each."""
+    uses = _term_uses(sample)
+    totals = uses.groupBy("term").agg(
+        F.expr("sum(label) AS toxic"),
+        F.expr("sum(1 - label) AS clean"),
+        F.expr("sum(label * uses) AS toxic_uses"),
+        F.expr("sum((1 - label) * uses) AS clean_uses"),
     )
-    examples = (
-        held.where("label = 1")
-        .join(F.broadcast(counted), "term")
-        .groupBy("term")
-        .agg(F.collect_list("example").alias("examples"))
+    return totals.where((F.col("toxic") > 1) | F.col("term").isin(_BUILT_IN_INSULTS))
+
+
+def _with_rated_vocabulary(terms: DataFrame) -> ToxicityModel:
+    """Rate each of the grammar's harsh words by the share of its documents that are toxic."""
+    demeaning = F.col("term").isin(VOCABULARY[Kind.DEMEANING].split())
+    promoted = demeaning & F.expr(f"toxic >= {_MIN_SUPPORT} * (clean + 1)")
+    harsh = terms.where(F.col("term").isin(_BUILT_IN_INSULTS) | promoted)
+    rated = {
+        term: (toxic + _PRIOR_SEVERITY * _PRIOR_DOCUMENTS) / (toxic + clean + _PRIOR_DOCUMENTS)
+        for term, toxic, clean in harsh.select("term", "toxic", "clean").collect()
+    }
+    return ToxicityModel({**ToxicityModel().insults, **rated})
+
+
+def _with_new_terms(model: ToxicityModel, sample: DataFrame, terms: DataFrame) -> ToxicityModel:
+    """Add the words and stems that explain the toxic examples which `model` misses."""
+    described = sample.select("example", "label", F.length("text"), model.evidence())
+    examples, labels, sizes, evidence = map(np.array, described.toArrow().sort_by("example"))
+    toxic_size, clean_size = int(sizes[labels == 1].sum()), int(sizes[labels == 0].sum())
+    candidates = _candidates(terms, clean_size / max(toxic_size, 1))
+    if not candidates:
+        return model
+
+    found = _term_uses(sample, candidates).toArrow()
+    found = found.sort_by([("example", "ascending"), ("term", "ascending")])
+    users, uses = np.searchsorted(examples, found["example"]), found["uses"].to_numpy()
+    used = pc.index_in(found["term"], pa.array(candidates)).to_numpy()
+    severities = _fit_severities(users, used, uses, evidence - model.threshold, labels)
+    learned = {candidates[term]: float(severities[term]) for term in np.flatnonzero(severities)}
+    by_chance = float(np.sum(severities[used] * uses, where=labels[users] == 0))
+    background = _CHANCE_MARGIN * by_chance / clean_size
+    return replace(model, insults={**model.insults, **learned}, background=background)
+
+
+def _candidates(terms: DataFrame, clean_per_toxic: float) -> list[str]:
+    """The unknown terms that lean most to toxic text, given how much more clean text there is.
+
+    A stem is left out if one more letter would cost it no toxic use.
+    """
+    leaning = F.col("toxic_uses") * clean_per_toxic / (F.col("clean_uses") + 1)
+    uses = dict(
+        terms.where((leaning >= _MIN_LEANING) & ~F.col("term").isin(list(_KINDS)))
+        .orderBy((F.col("toxic") * F.log(leaning)).desc(), "term")
+        .select("term", "toxic_uses")
+        .take(_MAX_CANDIDATES)
     )
-    listed = counted.join(examples, "term", "left").withColumn("letters", F.length("term"))
-    return listed.toArrow().sort_by([("letters", "descending"), ("term", "ascending")])
+    uses_if_longer = Counter()
+    for term, count in uses.items():
+        shorter = f"{term.removesuffix('*')[:-1]}*"
+        uses_if_longer[shorter] = max(uses_if_longer[shorter], count)
+    return [term for term, count in uses.items() if count > uses_if_longer[term]]
 
 
-def _chosen_insults(candidates: pa.Table) -> dict[str, float]:
-    """Pick terms one by one, each the best at explaining the toxic documents not yet explained.
+def _fit_severities(
+    users: np.ndarray, used: np.ndarray, uses: np.ndarray, margins: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    """Logistic regression with an L1 penalty and weights from 0 to 1, by projected AdaGrad.
 
-    A word that merely happens to stand in a few toxic documents is thus passed over.
+    Example `users[i]` has `uses[i]` of term `used[i]`, and starts with its margin over the
+    threshold. The penalty leaves at 0 a word that merely happens to stand in a few toxic texts,
+    and a stem that clean texts use too stays so weak that only several uses make a text toxic.
     """
-    terms = candidates["term"].to_pylist()
-    toxic, clean = candidates["toxic"].to_numpy(), candidates["clean"].to_numpy()
-    examples = candidates["examples"].combine_chunks()
-    holders = pc.list_parent_indices(examples).to_numpy()
-    documents, held_in = np.unique(examples.flatten().to_numpy(), return_inverse=True)
-    unexplained = np.ones(len(documents))
-    severities = (toxic + _PRIOR_SEVERITY * _PRIOR_DOCUMENTS) / (toxic + clean + _PRIOR_DOCUMENTS)
-
-    insults = dict(ToxicityModel().insults)
-    is_open = np.ones(len(terms), bool)
-
-    def choose(candidate: int) -> None:
-        insults[terms[candidate]] = float(severities[candidate])
-        unexplained[held_in[holders == candidate]] *= _EXPLAINED
-        is_open[candidate] = False
-
-    for candidate in np.flatnonzero([term in insults for term in terms]):
-        choose(candidate)
-    while is_open.any():
-        merits = is_open * np.bincount(holders, unexplained[held_in], len(terms)) / (clean + 1)
-        if merits.max() < _MIN_SUPPORT:
-            break
-        choose(merits.argmax())
-    return insults
+    severities, squares = np.zeros(used.max() + 1), np.full(used.max() + 1, 1e-8)
+    for _ in range(_STEPS):
+        added = np.bincount(users, uses * severities[used], len(labels))
+        errors = (1 + np.tanh(_LOG_ODDS * (margins + added) / 2)) / 2 - labels
+        slopes = np.bincount(used, uses * errors[users]) + _PENALTY
+        squares += slopes**2
+        severities = np.clip(severities - slopes / np.sqrt(squares) / _LOG_ODDS, 0, 1)
+    return severities
