@@ -19,20 +19,22 @@ def lookup(
     Spark splits a skewed partition only if both sides of the join come straight from a shuffle
     and no later step relies on the join's partitioning. A plain join to an aggregate, or one
     followed by a grouping on the same key, meets neither condition and sends all rows of the hot
-    key to one task. Joining on throwaway copies of the keys meets both. Spark still broadcasts
+    key to one task. Joining on a hash of the keys as well meets both, and gives the join's sort a
+    number to compare first. A filter on a key still reaches both sides, and Spark still broadcasts
     `table` when it measures it to be small.
     """
-
-    def with_copies(frame: DataFrame, side: str) -> DataFrame:
-        # The optimizer would see through a mere alias.
-        return frame.selectExpr("*", *[f"greatest({key}, {key}) AS {side}{key}" for key in keys])
-
+    # As text, a key hashes alike in columns of different integer types.
+    hashed = f"hash({', '.join(f'string({key})' for key in keys)})"
+    left = rows.selectExpr("*", f"{hashed} AS _left_hash")
+    right = table.selectExpr(
+        f"{hashed} AS _right_hash",
+        *[f"{key} AS _right_key_{key}" for key in keys],
+        f"* EXCEPT ({', '.join(keys)})",
+    )
     equals = "<=>" if match_nulls else "="
-    condition = " AND ".join(f"_left_{key} {equals} _right_{key}" for key in keys)
-    return (
-        with_copies(rows, "_left_")
-        .join(with_copies(table, "_right_").drop(*keys), F.expr(condition), how)
-        .drop(*[side + key for side in ("_left_", "_right_") for key in keys])
+    same = ["_left_hash = _right_hash", *[f"{key} {equals} _right_key_{key}" for key in keys]]
+    return left.join(right, F.expr(" AND ".join(same)), how).drop(
+        "_left_hash", "_right_hash", *[f"_right_key_{key}" for key in keys]
     )
 
 

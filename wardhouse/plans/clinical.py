@@ -42,7 +42,7 @@ def disease_prevalence(patients: DataFrame, medical: DataFrame) -> DataFrame:
     )
     residents = patients.groupBy("city").agg(F.count("*").alias("residents"))
     return (
-        lookup(by_city, residents, ["city"])
+        by_city.join(residents, "city")
         .withColumn("prevalence", percentage("patients", "residents"))
         .drop("residents")
     )
