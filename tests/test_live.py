@@ -34,6 +34,57 @@ class DyingStore(TableStore):
         raise RuntimeError("died after publishing")
 
 
+class WatchedStore(TableStore):
+    """Notes every folder that is opened for reading."""
+
+    def __init__(self, *arguments, **options):
+        super().__init__(*arguments, **options)
+        self.opened: set[str] = set()
+
+    def read_folders(self, table, names):
+        self.opened.update(names)
+        return super().read_folders(table, names)
+
+    def folders(self) -> set[str]:
+        return {name for entry in self.snapshot().tables.values() for name in entry["folders"]}
+
+
+def test_a_small_batch_opens_and_replaces_only_the_buckets_of_its_keys(spark, tmp_path, raw_tables):
+    # Per stream, how many of the stored folders one patient's day may open and replace.
+    expected = {
+        "stream_new_appointments": (0, 0),
+        "stream_monthly_billing": (1, 1),
+        "stream_patient_changes": (1, 1),
+        "stream_doctor_overload": (1, 1),
+        "stream_visit_bill_match": (1, 2),
+    }
+    stores = {name: WatchedStore(spark, str(tmp_path / name), buckets=8) for name in expected}
+
+    def deliver(numbers: range, loaded: int) -> None:
+        days = [(f"{n}/{loaded}", f"P{n}", f"2025-01-{n:02d}") for n in numbers]
+        deliveries = {
+            PATIENTS: [(patient, key, None, None, None) for key, patient, _ in days],
+            APPOINTMENTS: [(key, patient, "D1", day, None, None) for key, patient, day in days],
+            BILLING: [(key, patient, day, "5") for key, patient, day in days],
+        }
+        for feed, values in deliveries.items():
+            raw_tables.append(feed, raw(spark, feed, *[(*row, at(loaded)) for row in values]))
+
+    def advance(name: str) -> tuple[int, int]:
+        store = stores[name]
+        before, store.opened = store.folders(), set()
+        STREAMS[name][0](raw_tables, store).awaitTermination()
+        return len(before & store.opened), len(before - store.folders())
+
+    with ThreadPoolExecutor() as pool:
+        deliver(range(1, 29), loaded=0)
+        list(pool.map(advance, stores))
+        deliver(range(7, 8), loaded=1)
+        assert dict(zip(stores, pool.map(advance, stores))) == expected
+    matches = stores["stream_visit_bill_match"].read(tables.VISIT_BILL_MATCHES)
+    assert rows(matches, "appointments", "billed") == bag([(1, 5.0)] * 27 + [(2, 10.0)])
+
+
 def test_streams_lose_and_repeat_nothing_over_many_batches_and_a_crash(
     spark, tmp_path, raw_tables, awkward_extract
 ):
@@ -41,8 +92,8 @@ def test_streams_lose_and_repeat_nothing_over_many_batches_and_a_crash(
         start, location = STREAMS[name][0], str(tmp_path / name)
         if crash:
             with pytest.raises(StreamingQueryException, match="died after publishing"):
-                start(raw_tables, DyingStore(spark, location)).awaitTermination()
-        start(raw_tables, TableStore(spark, location)).awaitTermination()
+                start(raw_tables, DyingStore(spark, location, buckets=4)).awaitTermination()
+        start(raw_tables, TableStore(spark, location, buckets=4)).awaitTermination()
 
     history = raw_feeds(spark, awkward_extract, PATIENTS, APPOINTMENTS, BILLING)
     with ThreadPoolExecutor() as pool:

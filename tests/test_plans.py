@@ -2,16 +2,20 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, plan_of, rows, validated
-from wardhouse.plans import kpis, live
+from wardhouse.feeds import APPOINTMENTS, PATIENTS
+from wardhouse.operators.joins import lookup
+from wardhouse.plans import facts, kpis, live, operations
 from wardhouse.queries.facts import fact_without_diagnosis
-from wardhouse.queries.inputs import all_validated
+from wardhouse.queries.inputs import all_validated, raw_feeds
 from wardhouse.queries.kpis import kpi_noshows
 from wardhouse.queries.monitoring import ingest_status
 from wardhouse.queries.reports import top_no_show_doctors
 from wardhouse.settings import AnomalyLimits
+from wardhouse.tables import DOCTOR_DAYS
 
 
 def scanned_columns(result) -> list[set[str]]:
@@ -26,6 +30,13 @@ def test_duplicates_are_reduced_before_the_only_shuffle(spark, small_extract):
     assert "PushedFilters: [IsNotNull(patient_id)]" in plan
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_filter_on_the_key_reaches_both_scans_of_a_lookup(spark, small_extract, how):
+    appointments, patients = raw_feeds(spark, small_extract, APPOINTMENTS, PATIENTS).values()
+    joined = lookup(appointments, patients.select("patient_id", "city"), ["patient_id"], how)
+    assert plan_of(joined.where("patient_id = 'P1'")).count("EqualTo(patient_id,P1)") == 2
+
+
 def test_an_existence_check_reads_only_ids(spark, small_extract):
     scans = scanned_columns(fact_without_diagnosis(spark, small_extract))
     assert len(scans) == 4
@@ -44,19 +55,32 @@ def test_unneeded_tables_and_columns_are_not_read(spark, small_extract):
 
 def test_rankings_are_cut_before_their_shuffle(spark, small_extract):
     appointments = all_validated(spark, small_extract).appointments
-    alerts = live.overload_alerts(appointments, appointments, AnomalyLimits())
+    alerts = live.overload_alerts(DOCTOR_DAYS.empty(spark), appointments, AnomalyLimits())
     for ranked in (alerts, top_no_show_doctors(spark, small_extract)):
         assert re.search(r"WindowGroupLimit .* Partial", plan_of(ranked))
 
 
-def test_views_never_multiply_out_a_patient_with_many_visits_and_diseases(spark):
+@pytest.fixture
+def crowded_patient(spark):
+    """One patient with 200,000 visits and as many diseases: far too many pairs to produce."""
     many = spark.range(200_000).select(F.lit("P1").alias("patient_id"), F.expr("string(id) AS n"))
-    tables = validated(spark, patients=[("P1", None, None, None, None)])._replace(
-        doctors=many.selectExpr("n AS doctor_id"),
+    return validated(
+        spark, patients=[("P1", None, None, None, None)], billing=[("B1", "P1", "2025-03-07", "70")]
+    )._replace(
+        doctors=many.selectExpr("n AS doctor_id", "'GENERAL' AS specialization"),
         appointments=many.selectExpr(
             "patient_id", "n AS doctor_id", "DATE '2025-03-07' AS appointment_date", "n AS status"
         ),
         medical=many.selectExpr("patient_id", "n AS disease"),
     )
-    totals = kpis.patient_360(kpis.transient_star(tables))
+
+
+def test_views_never_multiply_out_a_patient_with_many_visits_and_diseases(crowded_patient):
+    totals = kpis.patient_360(kpis.transient_star(crowded_patient))
     assert rows(totals, "total_visits") == bag([(200_000**2,)])
+
+
+def test_revenue_is_allocated_to_specializations_without_a_row_per_disease(crowded_patient):
+    allocated = facts.allocated_to_visits(crowded_patient)
+    totals = operations.revenue_by_specialization(allocated, crowded_patient.doctors)
+    assert rows(totals) == bag([("GENERAL", 2025, 3, 70)])

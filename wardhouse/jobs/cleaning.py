@@ -55,15 +55,17 @@ def merge_feeds(transaction: Transaction, batch: RawRows) -> dict[Feed, DataFram
 def merge_feed(transaction: Transaction, feed: Feed, raw: DataFrame) -> DataFrame:
     """Merge raw rows into the feed's validated table; return the rows it added or replaced.
 
-    An insert-only table is appended to, and only its key column is read.
+    An insert-only table is appended to, and only its key column is read. Of any other, only the
+    buckets of the incoming ids are read and written.
     """
     table, incoming = feed.validated_table, validate(feed, raw)
-    stored = transaction.read(table)
     if not feed.updated:
-        return transaction.append(table, unseen(stored, incoming, feed.key))
+        return transaction.append(table, unseen(transaction.read(table), incoming, feed.key))
     if transaction.was_written(table):
         incoming = transaction.scratch.materialize(incoming)
-    transaction.replace(table, upsert(stored, incoming, feed.key, updates(feed)), incoming)
+    buckets = transaction.buckets_of(table, incoming)
+    stored = transaction.read(table, buckets)
+    transaction.replace(table, upsert(stored, incoming, feed.key, updates(feed)), buckets)
     return incoming.unionByName(stored.join(incoming, feed.key, "left_semi"))
 
 

@@ -135,10 +135,9 @@ def _patch_fact(
     # Once stored, the two lists have a size by which Spark can decide to broadcast them.
     affected = transaction.scratch.materialize(affected)
     versions = transaction.scratch.materialize(of_patients(patient, affected))
-    stored = transaction.read(FACT_HEALTHCARE)
+    buckets = transaction.buckets_of(FACT_HEALTHCARE, versions)
+    kept = lookup(transaction.read(FACT_HEALTHCARE, buckets), versions, ["patient_sk"], "left_anti")
     own = narrowed(validated, affected)
     recomputed = fact_by_surrogate_keys(own, versions, doctor, diagnosis, calendar)
-    fact = lookup(stored, versions, ["patient_sk"], "left_anti").unionByName(
-        with_keys_above(recomputed, stored, "fact_sk")
-    )
-    transaction.replace(FACT_HEALTHCARE, fact, touched=versions)
+    keyed = with_keys_above(recomputed, transaction.read(FACT_HEALTHCARE), "fact_sk")
+    transaction.replace(FACT_HEALTHCARE, kept.unionByName(keyed), buckets)

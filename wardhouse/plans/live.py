@@ -1,7 +1,6 @@
 """What a batch of newly arrived rows adds to the live tables.
 
-Earlier rows are only consulted for the keys that the batch touches, and are reduced to one row per
-key before they are shuffled.
+No earlier row is needed: each plan takes running totals or latest values, one row per key.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +11,6 @@ from wardhouse.functions.clock import utc_date, year_and_month
 from wardhouse.functions.measures import percentage
 from wardhouse.operators.joins import lookup, union_all
 from wardhouse.operators.merge import INSERT, UPDATE
-from wardhouse.operators.winners import latest_per_key
 from wardhouse.plans.cleaning import RawRows, is_logged, validate_each_batch
 from wardhouse.settings import AnomalyLimits
 
@@ -20,19 +18,14 @@ DOCTOR_DAY = ("doctor_id", "appointment_date")
 VISIT_DAY = ("patient_id", "visit_date")
 
 
-def patient_changes(earlier_changes: DataFrame, raw_patients: DataFrame) -> DataFrame:
-    """The inserts and updates that new raw rows make, with old and new values.
+def patient_changes(patients: DataFrame, raw_patients: DataFrame) -> DataFrame:
+    """The inserts and updates that new raw rows make to the validated `patients`.
 
-    The change feed is its own memory: a patient's last change holds the values to compare with.
-    The window sees one row per patient and minute.
+    Each has the old and the new values. The window sees one row per patient and minute.
     """
     tracked = PATIENTS.updated
     winners = validate_each_batch(PATIENTS, raw_patients).withColumn("arrived", F.lit(True))
-    history = lookup(
-        earlier_changes, winners.select("patient_id").distinct(), ["patient_id"], "left_semi"
-    )
-    history = history.withColumnsRenamed({f"new_{name}": name for name in tracked})
-    standing = latest_per_key(history, ["patient_id"], tracked)
+    standing = patients.join(winners.select("patient_id").distinct(), "patient_id", "left_semi")
     timeline = Window.partitionBy("patient_id").orderBy(F.asc_nulls_first("arrived"), "load_ts")
     return (
         union_all([standing, winners])
@@ -74,15 +67,18 @@ def error_rates(raw: RawRows) -> DataFrame:
     )
 
 
-def overload_alerts(earlier: DataFrame, arrived: DataFrame, limits: AnomalyLimits) -> DataFrame:
-    """An alert for each doctor-day that the `arrived` appointments take over the limit."""
+def doctor_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """How many appointments are `booked` per doctor and day, after adding the `arrived` ones."""
+    additions = arrived.select(*DOCTOR_DAY, F.lit(1).alias("booked"))
+    return stored.unionByName(additions).groupBy(*DOCTOR_DAY).agg(F.sum("booked").alias("booked"))
+
+
+def overload_alerts(booked: DataFrame, arrived: DataFrame, limits: AnomalyLimits) -> DataFrame:
+    """An alert for each doctor-day that the `arrived` appointments take over the limit.
+
+    `booked` is `doctor_days` as it stood before them.
+    """
     limit = limits.doctor_day_appointments
-    touched = arrived.select(*DOCTOR_DAY).distinct()
-    booked = (
-        lookup(earlier, touched, DOCTOR_DAY, "left_semi", match_nulls=True)
-        .groupBy(*DOCTOR_DAY)
-        .agg(F.count("*").alias("booked"))
-    )
     # The limit is passed within the first limit + 1 load times. Spark applies this rank filter
     # before the shuffle, so a crowded day brings only that many rows from each task.
     in_order = Window.partitionBy(*DOCTOR_DAY).orderBy("load_ts")
@@ -104,32 +100,35 @@ def overload_alerts(earlier: DataFrame, arrived: DataFrame, limits: AnomalyLimit
 
 
 def visit_and_bill_events(appointments: DataFrame, billing: DataFrame) -> DataFrame:
-    """Appointments and bills as rows of one shape. Only a bill has an `amount`."""
-    visits = appointments.selectExpr("patient_id", "appointment_date AS visit_date", "load_ts")
-    bills = billing.selectExpr("patient_id", "billing_date AS visit_date", "load_ts", "amount")
+    """What each appointment and each bill adds to the totals of its patient and day."""
+    visits = appointments.withColumnsRenamed(
+        {"appointment_date": "visit_date", "load_ts": "first_visit_at"}
+    ).selectExpr(*VISIT_DAY, "1 AS appointments", "first_visit_at")
+    bills = billing.withColumnsRenamed(
+        {"billing_date": "visit_date", "load_ts": "first_bill_at"}
+    ).selectExpr(*VISIT_DAY, "1 AS bills", "amount AS billed", "first_bill_at")
     return union_all([visits, bills]).dropna(subset="patient_id")
 
 
-def visit_bill_matches(stored: DataFrame, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The match table after `arrived` events: each patient-day with an appointment and a bill.
+def patient_days(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The totals of each patient and day, after adding new `visit_and_bill_events`.
 
     Both sides are totalled in one aggregate, so appointments are never paired with bills.
     """
-    touched = arrived.select(*VISIT_DAY).distinct()
-    is_bill = F.isnotnull("amount")
-    first_of_each_side = [F.min(F.when(side, F.col("load_ts"))) for side in (is_bill, ~is_bill)]
-    rematched = (
-        union_all([lookup(earlier, touched, VISIT_DAY, "left_semi"), arrived])
+    return (
+        stored.unionByName(events)
         .groupBy(*VISIT_DAY)
         .agg(
-            F.count_if(~is_bill).alias("appointments"),
-            F.count_if(is_bill).alias("bills"),
-            F.sum("amount").alias("billed"),
-            F.greatest(*first_of_each_side).alias("matched_at"),
+            *[F.sum(name).alias(name) for name in ("appointments", "bills", "billed")],
+            *[F.min(name).alias(name) for name in ("first_visit_at", "first_bill_at")],
         )
-        .where("appointments > 0 AND bills > 0")
     )
-    return lookup(stored, touched, VISIT_DAY, "left_anti").unionByName(rematched)
+
+
+def visit_bill_matches(days: DataFrame) -> DataFrame:
+    """The `patient_days` with both an appointment and a bill, and when the later side arrived."""
+    matched = days.where("appointments > 0 AND bills > 0")
+    return matched.withColumn("matched_at", F.greatest("first_visit_at", "first_bill_at"))
 
 
 def monthly_billing(stored: DataFrame, arrived: DataFrame, limits: AnomalyLimits) -> DataFrame:

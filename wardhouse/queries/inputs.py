@@ -36,8 +36,8 @@ def landing_folder(spark: SparkSession, data_dir: str) -> LandingFolder:
     return LandingFolder.restore(Extract(spark, data_dir).staged_files())
 
 
-def new_store(spark: SparkSession) -> TableStore:
-    return TableStore(spark, scratch_folder(spark, "store"))
+def new_store(spark: SparkSession, buckets: int = 1) -> TableStore:
+    return TableStore(spark, scratch_folder(spark, "store"), buckets)
 
 
 def new_raw_tables(spark: SparkSession) -> RawTables:

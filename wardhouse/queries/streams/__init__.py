@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardhouse import tables
 from wardhouse.feeds import APPOINTMENTS, BILLING, PATIENTS, Feed
 from wardhouse.queries.inputs import new_raw_tables, new_store, raw_feeds
+from wardhouse.settings import Settings
 from wardhouse.sources.raw import RawTables
 from wardhouse.sources.store import TableStore
 from wardhouse.streaming import live
@@ -61,7 +62,7 @@ def _replayed(
     start_stream: Callable[[RawTables, TableStore], StreamingQuery],
     *feeds: Feed,
 ) -> TableStore:
-    raw, store = new_raw_tables(spark), new_store(spark)
+    raw, store = new_raw_tables(spark), new_store(spark, Settings().buckets)
     for _ in replay(raw_feeds(spark, data_dir, *feeds), raw, _INSTALMENTS):
         start_stream(raw, store).awaitTermination()
     return store

@@ -20,6 +20,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
         self._shared = Folder(spark, _shared_location(spark))
         self._name = f"wardhouse-{purpose}-{uuid4().hex}"
         self.location = self._shared / self._name
@@ -35,7 +36,7 @@ class Scratch:
         """Compute `rows` once into a table here, which cuts their lineage and gives them a size."""
         table = f"{self.location}/{uuid4().hex}"
         rows.write.parquet(table)
-        return rows.sparkSession.read.schema(rows.schema).parquet(table)
+        return self._spark.read.schema(rows.schema).parquet(table)
 
     def discard(self) -> None:
         atexit.unregister(self._remove)

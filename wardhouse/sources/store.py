@@ -20,6 +20,9 @@ from wardhouse.sources.scratch import Scratch
 _MANIFESTS = "manifests"
 _ANY_TABLE = Table("any", "table", {"unread": "int"})
 
+# Some buckets of a table, by number. None stands for the whole table.
+Buckets = frozenset[int] | None
+
 
 class TableStore:
     """A folder of tables. A commit never removes or rewrites a file, so readers are not disturbed.
@@ -116,9 +119,10 @@ class Snapshot:
     def was_written(self, table: Table) -> bool:
         return bool(self._folders(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it was never written."""
-        return self._store.read_folders(table, self._folders(table))
+    def read(self, table: Table, buckets: Buckets = None) -> DataFrame:
+        """The rows of the table, or of just these `buckets`; none if it was never written."""
+        names = [name for name in self._folders(table) if _is_among(name, buckets)]
+        return self._store.read_folders(table, names)
 
     def _folders(self, table: Table) -> list[str]:
         entry = self.tables.get(table.path)
@@ -150,21 +154,21 @@ class Transaction(Snapshot):
         if table.path not in self.tables:
             self._point(table, [])
 
-    def replace(self, table: Table, rows: DataFrame, touched: DataFrame | None = None) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored.
-
-        If `touched` holds the `bucket_key` of every row that may have come, gone or changed, only
-        their buckets are written.
-        """
-        bucket, kept = None, []
-        if table.bucket_key and self._buckets > 1:
-            bucket = F.pmod(F.xxhash64(table.bucket_key), F.lit(self._buckets))
-            if touched is not None and self.was_written(table):
-                stale = {number for (number,) in touched.select(bucket).distinct().collect()}
-                rows = rows.where(bucket.isin(stale))
-                kept = [old for old in self._folders(table) if int(old.split("=")[-1]) not in stale]
+    def buckets_of(self, table: Table, keys: DataFrame) -> Buckets:
+        """The buckets that hold the rows with these values of the table's `bucket_key`."""
+        bucket = self._bucket(table)
+        if bucket is None or not self.was_written(table):
+            return None
+        return frozenset(number for (number,) in keys.select(bucket).distinct().collect())
+
+    def replace(self, table: Table, rows: DataFrame, buckets: Buckets = None) -> DataFrame:
+        """Make `rows` the whole table, or just these `buckets` of it; return what was written."""
+        bucket, kept = self._bucket(table), []
+        if buckets is not None:
+            rows = rows.where(bucket.isin(sorted(buckets)))
+            kept = [name for name in self._folders(table) if not _is_among(name, buckets)]
         self._point(table, kept + self._write(table, rows, bucket))
-        return self.read(table)
+        return self.read(table, buckets)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table without buckets, and return just those rows as stored."""
@@ -176,6 +180,11 @@ class Transaction(Snapshot):
         """How many rows this transaction has written, from the Parquet footers."""
         return self._store.read_folders(_ANY_TABLE, self._new_folders).count()
 
+    def _bucket(self, table: Table) -> Column | None:
+        if not table.bucket_key or self._buckets == 1:
+            return None
+        return F.pmod(F.xxhash64(table.bucket_key), F.lit(self._buckets))
+
     def _write(self, table: Table, rows: DataFrame, bucket: Column | None) -> list[str]:
         names = self._store.write_folders(table, rows, bucket)
         self._new_folders.extend(names)
@@ -189,3 +198,7 @@ class Transaction(Snapshot):
     def _point(self, table: Table, folders: list[str]) -> None:
         self.tables[table.path] = {"columns": table.ddl, "folders": folders}
         self.changed = True
+
+
+def _is_among(folder: str, buckets: Buckets) -> bool:
+    return buckets is None or int(folder.rpartition("=")[2]) in buckets

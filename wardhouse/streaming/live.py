@@ -1,25 +1,28 @@
 """Streams that each keep one live table current. Give each of them a store of its own.
 
-Ids must be remembered for ever, so these jobs keep what they have seen in Parquet tables rather
-than in executor-side state. Only the error rates, whose state is one row per feed and day, use a
-streaming aggregate.
+A micro-batch never reads earlier rows. Spark's state store remembers which ids were seen, and
+running totals lie in tables of which only the touched buckets are read and written. Totals are
+bucketed by day, because even a large batch concerns few days.
 """
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.feeds import APPOINTMENTS, BILLING, FEEDS, PATIENTS
-from wardhouse.jobs.cleaning import merge_feed, merge_feeds
+from wardhouse.jobs.cleaning import merge_feed
 from wardhouse.plans import live
-from wardhouse.plans.cleaning import RawRows
 from wardhouse.settings import AnomalyLimits
 from wardhouse.sources.raw import RawTables
 from wardhouse.sources.store import TableStore, Transaction
+from wardhouse.streaming.arrivals import Arrivals, start_on_arrivals
 from wardhouse.streaming.runner import start, start_job
 from wardhouse.tables import (
+    DOCTOR_DAYS,
     ERROR_RATES,
     MONTHLY_BILLING,
     OVERLOAD_ALERTS,
     PATIENT_CHANGES,
+    PATIENT_DAYS,
     VISIT_BILL_MATCHES,
 )
 
@@ -28,19 +31,25 @@ def start_new_appointments(
     raw: RawTables, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Append each appointment to its validated table when it first arrives, and never again."""
-    return start_job(raw, store, "new_appointments", [APPOINTMENTS], merge_feeds, interval)
+
+    def job(transaction: Transaction, arrived: Arrivals) -> None:
+        transaction.append(APPOINTMENTS.validated_table, arrived[APPOINTMENTS])
+
+    return start_on_arrivals(raw, store, "new_appointments", [APPOINTMENTS], job, interval)
 
 
 def start_patient_changes(
     raw: RawTables, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Append every insert and update of a patient to `PATIENT_CHANGES`."""
+    patients = PATIENTS.validated_table
 
-    def job(transaction: Transaction, batch: RawRows) -> None:
-        changes = live.patient_changes(transaction.read(PATIENT_CHANGES), batch[PATIENTS])
-        transaction.append(PATIENT_CHANGES, changes)
+    def job(transaction: Transaction, batch: DataFrame) -> None:
+        known = transaction.read(patients, transaction.buckets_of(patients, batch))
+        transaction.append(PATIENT_CHANGES, live.patient_changes(known, batch))
+        merge_feed(transaction, PATIENTS, batch)
 
-    return start_job(raw, store, PATIENT_CHANGES.name, [PATIENTS], job, interval)
+    return start_job(raw.stream(PATIENTS), store, PATIENT_CHANGES.name, job, interval)
 
 
 def start_error_rates(
@@ -65,12 +74,14 @@ def start_overload_alerts(
 ) -> StreamingQuery:
     """Append one alert to `OVERLOAD_ALERTS` at the moment a doctor's day passes the limit."""
 
-    def job(transaction: Transaction, batch: RawRows) -> None:
-        earlier = transaction.read(APPOINTMENTS.validated_table)
-        arrived = merge_feed(transaction, APPOINTMENTS, batch[APPOINTMENTS])
-        transaction.append(OVERLOAD_ALERTS, live.overload_alerts(earlier, arrived, limits))
+    def job(transaction: Transaction, arrived: Arrivals) -> None:
+        appointments = transaction.scratch.materialize(arrived[APPOINTMENTS])
+        buckets = transaction.buckets_of(DOCTOR_DAYS, appointments)
+        booked = transaction.read(DOCTOR_DAYS, buckets)
+        transaction.append(OVERLOAD_ALERTS, live.overload_alerts(booked, appointments, limits))
+        transaction.replace(DOCTOR_DAYS, live.doctor_days(booked, appointments), buckets)
 
-    return start_job(raw, store, OVERLOAD_ALERTS.name, [APPOINTMENTS], job, interval)
+    return start_on_arrivals(raw, store, OVERLOAD_ALERTS.name, [APPOINTMENTS], job, interval)
 
 
 def start_visit_bill_matches(
@@ -79,16 +90,16 @@ def start_visit_bill_matches(
     """Keep `VISIT_BILL_MATCHES` current, whichever side of a patient-day arrives first."""
     feeds = (APPOINTMENTS, BILLING)
 
-    def job(transaction: Transaction, batch: RawRows) -> None:
-        earlier = live.visit_and_bill_events(
-            *[transaction.read(feed.validated_table) for feed in feeds]
+    def job(transaction: Transaction, arrived: Arrivals) -> None:
+        additions = transaction.scratch.materialize(
+            live.visit_and_bill_events(arrived[APPOINTMENTS], arrived[BILLING])
         )
-        merged = merge_feeds(transaction, batch)
-        arrived = live.visit_and_bill_events(merged[APPOINTMENTS], merged[BILLING])
-        stored = transaction.read(VISIT_BILL_MATCHES)
-        transaction.replace(VISIT_BILL_MATCHES, live.visit_bill_matches(stored, earlier, arrived))
+        buckets = transaction.buckets_of(PATIENT_DAYS, additions)
+        days = live.patient_days(transaction.read(PATIENT_DAYS, buckets), additions)
+        days = transaction.replace(PATIENT_DAYS, days, buckets)
+        transaction.replace(VISIT_BILL_MATCHES, live.visit_bill_matches(days), buckets)
 
-    return start_job(raw, store, VISIT_BILL_MATCHES.name, feeds, job, interval)
+    return start_on_arrivals(raw, store, VISIT_BILL_MATCHES.name, feeds, job, interval)
 
 
 def start_monthly_billing(
@@ -99,9 +110,8 @@ def start_monthly_billing(
 ) -> StreamingQuery:
     """Keep `MONTHLY_BILLING` current, counting each bill once. Months never close."""
 
-    def job(transaction: Transaction, batch: RawRows) -> None:
-        arrived = merge_feed(transaction, BILLING, batch[BILLING])
-        totals = live.monthly_billing(transaction.read(MONTHLY_BILLING), arrived, limits)
+    def job(transaction: Transaction, arrived: Arrivals) -> None:
+        totals = live.monthly_billing(transaction.read(MONTHLY_BILLING), arrived[BILLING], limits)
         transaction.replace(MONTHLY_BILLING, totals)
 
-    return start_job(raw, store, MONTHLY_BILLING.name, [BILLING], job, interval)
+    return start_on_arrivals(raw, store, MONTHLY_BILLING.name, [BILLING], job, interval)

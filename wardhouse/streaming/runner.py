@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.feeds import Feed
-from wardhouse.jobs.ledger import BatchJob
 from wardhouse.operators.joins import union_all
 from wardhouse.plans.cleaning import RawRows
 from wardhouse.sources.folder import Folder
 from wardhouse.sources.raw import RawTables
-from wardhouse.sources.store import TableStore
+from wardhouse.sources.store import TableStore, Transaction
 
 EVERY_MINUTE = "1 minute"
 
@@ -37,14 +36,13 @@ def start(
 
 
 def start_job(
-    raw: RawTables,
+    stream: DataFrame,
     store: TableStore,
     name: str,
-    feeds: Sequence[Feed],
-    job: BatchJob,
+    job: Callable[[Transaction, DataFrame], object],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Apply `job` exactly once to each micro-batch of the feeds' raw rows.
+    """Apply `job` exactly once to the rows that each micro-batch of `stream` adds or updates.
 
     Spark hands over a batch again if the query stopped before noting it as done. The batch's
     number is stored in the same transaction as the job's writes, so a repeat is recognized.
@@ -52,11 +50,13 @@ def start_job(
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         with store.transaction() as transaction:
+            # A stream saves its state by computing the whole batch, so a repeat is computed too.
+            frozen = transaction.scratch.materialize(rows)
             if batch_id > transaction.marks.get(name, -1):
-                job(transaction, split_by_feed(rows, feeds))
+                job(transaction, frozen)
                 transaction.mark(name, batch_id)
 
-    return start(combined_stream(raw, feeds), store.folder, name, handle, interval)
+    return start(stream, store.folder, name, handle, interval, output_mode="update")
 
 
 def combined_stream(raw: RawTables, feeds: Iterable[Feed]) -> DataFrame:

@@ -209,6 +209,13 @@ ERROR_RATES = Table(
     },
 )
 
+DOCTOR_DAYS = Table(
+    "analytics",
+    "doctor_days",
+    {"doctor_id": "string", "appointment_date": "date", "booked": "bigint"},
+    bucket_key="appointment_date",
+)
+
 OVERLOAD_ALERTS = Table(
     "analytics",
     "overload_alerts",
@@ -220,6 +227,21 @@ OVERLOAD_ALERTS = Table(
     },
 )
 
+PATIENT_DAYS = Table(
+    "analytics",
+    "patient_days",
+    {
+        "patient_id": "string",
+        "visit_date": "date",
+        "appointments": "bigint",
+        "bills": "bigint",
+        "billed": "double",
+        "first_visit_at": "timestamp",
+        "first_bill_at": "timestamp",
+    },
+    bucket_key="visit_date",
+)
+
 VISIT_BILL_MATCHES = Table(
     "analytics",
     "visit_bill_matches",
@@ -231,6 +253,7 @@ VISIT_BILL_MATCHES = Table(
         "billed": "double",
         "matched_at": "timestamp",
     },
+    bucket_key="visit_date",
 )
 
 MONTHLY_BILLING = Table(
