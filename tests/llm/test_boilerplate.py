@@ -10,14 +10,16 @@ COLUMNS = "doc_id bigint, text string, source string"
 
 
 def brute_force(docs, min_sites):
-    sites = defaultdict(set)
+    sites, texts = defaultdict(set), defaultdict(set)
     for _, text, site in docs:
         for line in (text or "").split("\n"):
             if line.strip() and site is not None:
                 sites[line.strip()].add(site)
+                texts[line.strip()].add(text)
+    boilerplate = {line for line in sites if len(sites[line]) >= min_sites and len(texts[line]) > 1}
     for doc_id, text, _ in docs:
         lines = (text or "").split("\n")
-        kept = [line for line in lines if len(sites[line.strip()]) < min_sites]
+        kept = [line for line in lines if line.strip() not in boilerplate]
         yield doc_id, text and "\n".join(kept), len(lines) - len(kept)
 
 
@@ -33,6 +35,12 @@ def test_spread_counts_and_repetition_does_not(spark):
     assert found[0, "story 0\n\nown footer", 2] == found[None, "two sites", 1] == 1
 
 
+def test_a_reprinted_article_loses_only_what_other_texts_have_too(spark):
+    docs = [(n, "headline\nstory\ncookies", f"site {n}") for n in range(9)]
+    cleaned = remove_boilerplate(documents(spark, [*docs, (9, "cookies\nown", "site 0")], COLUMNS))
+    assert rows(cleaned, "text") == bag([("headline\nstory",)] * 9 + [("own",)])
+
+
 def test_lines_near_the_threshold_are_decided_exactly_despite_coarse_sketches(spark):
     spreads = [20, *range(290, 311), 900]
     docs = [

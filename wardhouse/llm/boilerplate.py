@@ -22,8 +22,9 @@ def remove_boilerplate(
 ) -> DataFrame:
     """Cut every line that at least `min_sites` distinct values of the column `site` carry.
 
-    Lines end at line feeds and are compared by a 64-bit hash, without the blanks around them. An
-    article that many sites reprint loses all its lines, so drop duplicate documents first.
+    Lines end at line feeds and are compared by a 64-bit hash, without the blanks around them. A
+    line that stands only in copies of one text stays, or a reprinted article would vanish from
+    every site. Edited reprints do lose their common lines, so drop near duplicates first.
 
     Every row is kept, with all its columns, whether or not its id is null or repeated. `text` loses
     the lines, and `n_lines_removed`, which replaces a column of that name, counts them. Blank lines
@@ -72,15 +73,23 @@ def hashed_lines(docs: DataFrame, site: str = "source") -> DataFrame:
 
 
 def site_sketches(lines: DataFrame, precision: int = 12) -> DataFrame:
-    """A `sketch` of the sites of each `line`. `hll_union_agg` merges those of several crawls."""
+    """A `sketch` of the sites of each `line`, and the `lowest` and `highest` hash of its texts.
+
+    `hll_union_agg`, `min` and `max` merge those of several crawls.
+    """
     sited = lines.where(F.isnotnull("site"))
-    return sited.groupBy("line").agg(F.hll_sketch_agg("site", precision).alias("sketch"))
+    return sited.groupBy("line").agg(
+        F.hll_sketch_agg("site", precision).alias("sketch"),
+        F.min("text_hash").alias("lowest"),
+        F.max("text_hash").alias("highest"),
+    )
 
 
 def _widespread(lines: DataFrame, min_sites: int, precision: int, scratch: Scratch) -> DataFrame:
     margin = 1 + _STANDARD_ERRORS * min_sites * 1.04 / math.sqrt(2**precision)
     plausible = scratch.materialize(
         site_sketches(lines, precision)
+        .where("lowest < highest")
         .select("line", F.hll_sketch_estimate("sketch").alias("sites"))
         .where(F.col("sites") >= min_sites - margin)
     )

@@ -98,7 +98,7 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that five or more sources carry."""
+    """Each document without the lines that five or more sources carry in differing texts."""
     cleaned = remove_boilerplate(read_table(spark, data_dir, "documents"), min_sites=5)
     return cleaned.select("doc_id", "text", "n_lines_removed")
 
