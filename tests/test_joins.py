@@ -50,6 +50,12 @@ def test_salting_spreads_a_crowded_key_and_changes_no_row(large_scale):
     assert max(rows_per_task.values()) < 0.2 * rows_per_task.total()
 
 
+def test_lookup_matches_equal_keys_of_different_types(spark):
+    left = frame(spark, "k int, x double", [(1, 0.0), (2, 1.0)])
+    right = frame(spark, "k bigint, x float, v int", [(1, -0.0, 7), (2**32 + 2, 1.0, 8)])
+    assert rows(lookup(left, right, ["k", "x"], "left")) == bag([(1, 0.0, 7), (2, 1.0, None)])
+
+
 def test_lookup_matches_nulls_only_on_request(spark):
     left = frame(spark, "k string", [("a",), (None,)])
     right = frame(spark, "k string, v int", [("a", 1), (None, 2)])

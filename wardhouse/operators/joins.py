@@ -23,11 +23,11 @@ def lookup(
     number to compare first. A filter on a key still reaches both sides, and Spark still broadcasts
     `table` when it measures it to be small.
     """
-    # As text, a key hashes alike in columns of different integer types.
-    hashed = f"hash({', '.join(f'string({key})' for key in keys)})"
-    left = rows.selectExpr("*", f"{hashed} AS _left_hash")
+    # Equal values hash alike only in the same type.
+    alike = [f"try_cast({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys]
+    left = rows.selectExpr("*", f"hash({', '.join(keys)}) AS _left_hash")
     right = table.selectExpr(
-        f"{hashed} AS _right_hash",
+        f"hash({', '.join(alike)}) AS _right_hash",
         *[f"{key} AS _right_key_{key}" for key in keys],
         f"* EXCEPT ({', '.join(keys)})",
     )
