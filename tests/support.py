@@ -21,6 +21,14 @@ from wardhouse.queries.definitions import definition
 
 START = datetime(2025, 3, 1, 23, 0, tzinfo=UTC)
 
+# Spark's names for the DuckDB types that it spells differently. DuckDB widens sums of integers.
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "HUGEINT": "bigint",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+}
+
 
 def at(days: int = 0, minutes: int = 0, seconds: int = 0) -> datetime:
     return START + timedelta(days=days, minutes=minutes, seconds=seconds)
@@ -73,7 +81,8 @@ def defined(name: str, extract: str, raw_rows: str = "true") -> duckdb.DuckDBPyR
 
 def assert_as_defined(result: DataFrame, name: str, extract: str) -> None:
     expected = defined(name, extract)
-    assert result.columns == expected.columns
+    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+    assert result.dtypes == list(zip(expected.columns, types)), result.dtypes
     actual_rows, expected_rows = rows(result), bag(expected.fetchall())
     assert not actual_rows - expected_rows, f"unexpected: {list(actual_rows - expected_rows)[:5]}"
     assert not expected_rows - actual_rows, f"missing: {list(expected_rows - actual_rows)[:5]}"
