@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import lookup, union_all
 from wardhouse.session import in_parallel
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import Scratch, materialize
 
 _NODE, _RELAY, _JUMP = "n", "r", "j"
 _ITERATIONS_PER_PLAN = 4
@@ -30,24 +30,26 @@ def grouped_pagerank(
         damping: the share of its score that a node passes along its links. The rest, or all of it
             if the node has none, is spread evenly over all nodes.
     """
-    links = materialize(_links(members), "links")
-    nodes = nodes.withColumn("vertex", _vertex(_NODE, "node"))
-    nodes = materialize(nodes.join(_total_weights(links), "vertex", "left").fillna(0), "nodes")
-    even = F.lit(1 / max(nodes.count(), 1))
-
-    outward, onward = in_parallel(
-        nodes.sparkSession,
-        [
-            lambda: materialize(_outward_shares(nodes, links, damping), "outward"),
-            lambda: materialize(_onward_shares(nodes, links, even), "onward"),
-        ],
-    )
-    scores = nodes.select("vertex", even.alias("score"))
-    for done in range(1, iterations + 1):
-        scores = _spread(_spread(scores, outward), onward)
-        if done % _ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores, "scores")
-    return nodes.join(scores, "vertex").drop("vertex")
+    spark = nodes.sparkSession
+    with Scratch(spark, "pagerank") as scratch:
+        links = scratch.materialize(_links(members))
+        nodes = nodes.withColumn("vertex", _vertex(_NODE, "node"))
+        nodes = scratch.materialize(nodes.join(_total_weights(links), "vertex", "left").fillna(0))
+        even = F.lit(1 / max(nodes.count(), 1))
+
+        outward, onward = in_parallel(
+            spark,
+            [
+                lambda: scratch.materialize(_outward_shares(nodes, links, damping)),
+                lambda: scratch.materialize(_onward_shares(nodes, links, even)),
+            ],
+        )
+        scores = nodes.select("vertex", even.alias("score"))
+        for done in range(1, iterations + 1):
+            scores = _spread(_spread(scores, outward), onward)
+            if done % _ITERATIONS_PER_PLAN == 0:
+                scores = scratch.materialize(scores)
+        return materialize(nodes.join(scores, "vertex").drop("vertex"), "scores")
 
 
 def _vertex(kind: str, name: str) -> Column:
