@@ -5,11 +5,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, defined, frame, raw, rows
 from wardhouse.feeds import PATIENTS
 from wardhouse.operators.components import connected_components
-from wardhouse.operators.cooccurrence import shared_pairs
+from wardhouse.operators.cooccurrence import _pairs_in_blocks, shared_pairs
 from wardhouse.operators.pagerank import grouped_pagerank
 from wardhouse.plans.networks import identity_groups
 from wardhouse.queries.reports import doctor_referral_rank
@@ -117,3 +118,11 @@ def test_a_basket_that_holds_everything_does_not_list_its_pairs(spark):
     memberships = items.selectExpr("-1 AS b", "id").union(items.selectExpr("id div 2", "id"))
     pairs = shared_pairs(memberships, "b", "id")
     assert rows(pairs.groupBy("baskets").count()) == bag([(2, 50_000)])
+
+
+def test_the_pairs_of_one_wide_basket_are_listed_by_many_tasks(spark):
+    basket = spark.range(1_600).selectExpr("0 AS basket", "id AS item", "1600 AS width")
+    per_task = _pairs_in_blocks(basket).groupBy(F.spark_partition_id()).count().collect()
+    counts = [count for _, count in per_task]
+    assert sum(counts) == 1_600 * 1_599 // 2
+    assert max(counts) <= 3 * sum(counts) / min(spark.sparkContext.defaultParallelism, 8)

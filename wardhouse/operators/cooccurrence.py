@@ -51,17 +51,7 @@ def _wide_pairs(rows: DataFrame, narrow_pairs: DataFrame) -> DataFrame:
     size = F.struct("width", "basket")
     widest = rows.groupBy("item").agg(F.max(size).alias("widest"))
     overlap = lookup(rows, widest, ["item"]).where(size < F.col("widest"))
-    overlap = overlap.select("basket", "item", F.ceil(F.sqrt("width")).alias("blocks"))
-    rows = rows.drop("width")
-    # A basket's items are cut into blocks, so that its pairs are listed by many tasks.
-    blocked = overlap.selectExpr("basket", "item item_a", "pmod(xxhash64(item), blocks) block")
-    copied = overlap.selectExpr("basket", "item item_b", "explode(sequence(0, blocks - 1)) block")
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    among_wide = (
-        blocked.repartition(tasks, "basket", "block")
-        .join(copied.repartition(tasks, "basket", "block"), ["basket", "block"])
-        .where("item_a < item_b")
-    )
+    among_wide, rows = _pairs_in_blocks(overlap), rows.drop("width")
     candidates = union_all([narrow_pairs, among_wide]).select("item_a", "item_b").distinct()
     holding_a = lookup(candidates, rows.toDF("basket", "item_a"), ["item_a"])
     holding_both = lookup(
@@ -70,5 +60,18 @@ def _wide_pairs(rows: DataFrame, narrow_pairs: DataFrame) -> DataFrame:
     return holding_both.select("item_a", "item_b", F.lit(1).alias("baskets"))
 
 
+def _pairs_in_blocks(rows: DataFrame) -> DataFrame:
+    """Each basket's pairs. Its items are cut into blocks, so that many tasks list them."""
+    rows = rows.select("basket", "item", F.ceil(F.sqrt("width")).alias("blocks"))
+    blocked = rows.selectExpr("basket", "item item_a", "pmod(xxhash64(item), blocks) block")
+    copied = rows.selectExpr("basket", "item item_b", "explode(sequence(0, blocks - 1)) block")
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return (
+        blocked.repartition(tasks, "basket", "block")
+        .join(copied.repartition(tasks, "basket", "block"), ["basket", "block"])
+        .where("item_a < item_b")
+    )
+
+
 def _summed(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
