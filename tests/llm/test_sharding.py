@@ -1,5 +1,6 @@
 """Shards have exact sizes, and the shuffle is uniform and repeatable."""
 
+import shutil
 from collections import Counter
 from math import comb
 
@@ -7,11 +8,12 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import documents, odd_rows
-from tests.support import bag, rows
+from tests.support import bag, configured, plan_of, rows
 from wardhouse.llm.sharding import (
     CommunicationMatrix,
     draw_without_replacement,
     shuffle_into_shards,
+    shuffle_table_into_shards,
     write_shards,
 )
 
@@ -55,3 +57,38 @@ def test_odd_rows_each_get_a_slot_and_keep_their_columns(spark, tmp_path):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert not shuffle_into_shards(documents(spark, []), 3).collect()
+
+
+def test_a_table_is_dealt_in_one_exchange_however_it_is_split(spark, tmp_path):
+    table, copy = str(tmp_path / "table"), str(tmp_path / "another place")
+    uneven_files = spark.range(20_003).selectExpr("id AS doc_id", "int(id % 10 = 0) AS kind")
+    uneven_files.coalesce(2).write.option("parquet.block.size", 4096).parquet(
+        table, partitionBy="kind"
+    )
+
+    def deal(location, **options):
+        sharded = shuffle_table_into_shards(spark, location, 4, **options)
+        return np.array(sorted(sharded.collect()))
+
+    dealt = deal(table)
+    assert (dealt[:, 0] == np.arange(20_003)).all()
+    for shard, size in enumerate([5_001, 5_001, 5_001, 5_000]):
+        assert sorted(dealt[dealt[:, 2] == shard, 3]) == list(range(size))
+    assert np.abs(np.corrcoef(dealt.T) - np.eye(4)).max() < 0.03
+    assert np.mean(dealt[1:, 2] == dealt[:-1, 2]) == pytest.approx(0.25, abs=0.02)
+    assert np.mean(dealt[:, 2] == deal(table, seed=1)[:, 2]) == pytest.approx(0.25, abs=0.02)
+    assert plan_of(shuffle_table_into_shards(spark, table, 4)).count("Exchange") == 1
+
+    shutil.copytree(table, copy)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
+        assert (dealt == deal(copy)).all()
+
+
+@pytest.mark.parametrize("values", [odd_rows(), [(None, None)] * 16, []])
+def test_odd_and_empty_tables_are_dealt_whole(spark, tmp_path, values):
+    docs = documents(spark, values).selectExpr("*", "1 AS _metadata", "2 AS part", "3 AS number")
+    docs.write.parquet(str(tmp_path / "table"))
+    sharded = shuffle_table_into_shards(spark, str(tmp_path / "table"), 16)
+    assert sorted(sharded.columns) == sorted(docs.columns)
+    assert rows(sharded, "doc_id", "text", "_metadata") == bag((*row, 1) for row in values)
+    assert rows(sharded, "shard", "slot") == bag((shard, 0) for shard in range(len(values)))

@@ -18,15 +18,19 @@ from wardhouse.llm.license_templates import BASE_PHRASES, NOTICES
 from wardhouse.llm.licenses import scan_licenses
 from wardhouse.llm.near_duplicates import Resemblance, group_near_duplicates
 from wardhouse.llm.quality import train_quality_model
-from wardhouse.llm.sharding import shuffle_into_shards
+from wardhouse.llm.sharding import shuffle_table_into_shards
 from wardhouse.llm.token_files import read_token_files, write_token_files
 from wardhouse.llm.tokenizing import Tokenization
 from wardhouse.llm.toxicity import train_toxicity_model
 from wardhouse.sources.scratch import materialize, scratch_folder
 
 
+def table_location(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_location(data_dir, name))
 
 
 def definition(name: str) -> str:
@@ -40,13 +44,15 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     The shards follow the law of equal `rows`. One more shard means a new shuffle, so there is no
     `grown_shard` to give.
     """
-    digests = read_table(spark, data_dir, "documents").select(
+    sharded = shuffle_table_into_shards(spark, table_location(data_dir, "documents"), shards=16)
+    return sharded.selectExpr(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1).alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-    )
-    return shuffle_into_shards(digests, shards=16).selectExpr(
-        *digests.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "bigint(coalesce(octet_length(text), 0)) + 1 AS size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

@@ -7,18 +7,23 @@ blocks before and after the exchange, gives the same distribution without a glob
 
 A shard is cut into several target blocks, so no task holds a whole shard. Nor does anybody hold
 the whole matrix: each task draws the rows that it needs from the seed.
+
+A task that is run again must send every row the same way, so each row needs a fixed place. Those
+of a Parquet table have one, and `shuffle_table_into_shards` needs no shuffle but the exchange.
+`shuffle_into_shards` takes any DataFrame, and spends another on placing its rows by their keys.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardhouse.llm.words import structs
+from wardhouse.llm.words import bounds_of, structs
 
 _MIN_BLOCKS = 256
 
@@ -32,43 +37,46 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Give every row a `shard` and a `slot` in it, as if dealing a well-shuffled deck.
 
-    Shard sizes are at most one apart, and each shard's slots count from 0 without a gap. Source
-    blocks are cut by a hash of `keys` and not by where rows happen to lie, so that the same rows
-    and seed give the same result after a lost executor and on any cluster. `keys` should tell most
-    rows apart, or blocks grow uneven.
+    Shard sizes are at most one apart, and each shard's slots count from 0 without a gap. Rows are
+    placed by a hash of `keys` and not by where they happen to lie, so that the same rows and seed
+    give the same result after a lost executor and on any cluster. `keys` should tell most rows
+    apart, or tasks grow uneven.
 
     Rows with null or repeated keys, and exact repeats, each get a slot of their own. All columns
     pass through untouched, except that an existing `shard` or `slot` is replaced. With fewer rows
     than shards, the last shards stay empty.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
-    blocks = max(_MIN_BLOCKS, math.ceil(rows.count() / rows_per_block))
+    parts = _block_count(rows.count(), rows_per_block)
+    keyed = (
+        rows.drop("shard", "slot")
+        .select(F.struct("*").alias("row"), F.xxhash64(F.lit("place"), *keys).alias("key"))
+        .withColumn("part", F.pmod("key", F.lit(parts)))
+    )
+    in_part = Window.partitionBy("part").orderBy("key", F.xxhash64(F.col("row").cast("string")))
+    placed = keyed.withColumn("rank", F.row_number().over(in_part) - 1)
+    sizes = keyed.groupBy("part").count().toArrow().sort_by("part")
+    return _exchanged(placed, sizes, shards, seed, rows_per_block)
 
-    def scrambled(purpose: str, *columns: str) -> Column:
-        return F.xxhash64(F.lit(f"{purpose} {seed}"), *columns)
 
-    sources = rows.drop("shard", "slot").select(
-        F.struct("*").alias("row"),
-        F.pmod(scrambled("block", *keys), F.lit(blocks)).alias("block"),
-        scrambled("order", *keys).alias("order"),
-    )
-    source_sizes = np.zeros(blocks, np.int64)
-    for block, size in sources.groupBy("block").count().collect():
-        source_sizes[block] = size
+def shuffle_table_into_shards(
+    spark: SparkSession, location: str, shards: int, seed: int = 0, rows_per_block: int = 100_000
+) -> DataFrame:
+    """`shuffle_into_shards` for the Parquet table at `location`, which moves each row only once.
 
-    content = F.xxhash64(F.col("row").cast("string"))
-    in_source = Window.partitionBy("block").orderBy("order", content)
-    in_target = Window.partitionBy("shard", "first_slot").orderBy(
-        scrambled("reorder", "block", "rank"), "block", "rank"
-    )
-    return (
-        sources.withColumn("rank", F.row_number().over(in_source) - 1)
-        .withColumn("target", _target(source_sizes, shards, seed))
-        .select("row", "block", "rank", "target.*")
-        .withColumn("slot", F.col("first_slot") + F.row_number().over(in_target) - 1)
-        .select("row.*", "shard", "slot")
+    Rows are known by their places in the files, so no column has to tell them apart. The same files
+    and seed give the same result, wherever they lie and however a cluster splits them. Nulls,
+    repeated rows, extra columns and empty tables are treated as in `shuffle_into_shards`.
+    """
+    table = spark.read.parquet(location).drop("shard", "slot")
+    place = table.metadataColumn("_metadata")
+    placed = table.select(
+        F.struct("*").alias("row"),
+        place["file_path"].alias("file"),
+        F.xxhash64(place["file_path"]).alias("part"),
+        place["row_index"].alias("rank"),
     )
+    sizes = placed.groupBy("file", "part").count().toArrow().sort_by("file")
+    return _exchanged(placed, sizes, shards, seed, rows_per_block)
 
 
 def write_shards(sharded: DataFrame, location: str) -> None:
@@ -101,6 +109,14 @@ class CommunicationMatrix:
                 low, places = middle, places - lower
         return places
 
+    def targets(self, source: int) -> np.ndarray:
+        """The target block of each row of this source block, after its local permutation.
+
+        Permuting the rows' addresses has the same effect as permuting the rows, and needs no sort.
+        """
+        addresses = np.repeat(np.arange(len(self.target_sizes), dtype=np.int32), self.row(source))
+        return np.random.default_rng([self.seed, source, source + 1]).permutation(addresses)
+
 
 def draw_without_replacement(
     generator: np.random.Generator, urn: np.ndarray, draws: int
@@ -117,23 +133,60 @@ def draw_without_replacement(
     return taken
 
 
-def _target(source_sizes: np.ndarray, shards: int, seed: int) -> Column:
-    """The `shard` and `first_slot` of the target block that a row's `block` and `rank` lead to."""
+def _exchanged(
+    placed: DataFrame, sizes: pa.Table, shards: int, seed: int, rows_per_block: int
+) -> DataFrame:
+    """Send each `row` to its target block, and permute it there.
+
+    A row's place is its `rank` in a `part`. `sizes` lists the parts in order, with their `count`.
+    """
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
+    routed = placed.select("row", _route(sizes, shards, seed, rows_per_block).alias("route"))
+    in_target = Window.partitionBy("shard", "first_slot").orderBy(
+        F.xxhash64(F.lit(f"reorder {seed}"), "number"), "number"
+    )
+    return (
+        routed.select("row", "route.*")
+        .withColumn("slot", F.col("first_slot") + F.row_number().over(in_target) - 1)
+        .select("row.*", "shard", "slot")
+    )
+
+
+def _route(sizes: pa.Table, shards: int, seed: int, rows_per_block: int) -> Column:
+    """A row's `number` among all, and the `shard` and `first_slot` of its target block.
+
+    Source blocks are even runs of those numbers, however uneven the parts are.
+    """
+    parts, part_starts = sizes["part"].to_numpy(), bounds_of(sizes["count"].to_numpy())
+    by_part, total = np.argsort(parts), part_starts[-1]
+    source_sizes = _even_parts(total, _block_count(total, rows_per_block))
+    source_starts = bounds_of(source_sizes)
     per_shard = math.ceil(len(source_sizes) / shards)
-    shard_sizes = _even_parts(source_sizes.sum(), shards)
-    target_sizes = np.array([_even_parts(size, per_shard) for size in shard_sizes])
+    target_sizes = np.array([_even_parts(size, per_shard) for size in _even_parts(total, shards)])
     first_slots = (target_sizes.cumsum(axis=1) - target_sizes).ravel()
     matrix = CommunicationMatrix(source_sizes, target_sizes.ravel(), seed)
 
-    def route(blocks: pa.Array, ranks: pa.Array) -> pa.Array:
-        blocks, ranks = blocks.to_numpy(), ranks.to_numpy()
-        targets = np.empty(len(blocks), np.int32)
-        for block in np.unique(blocks):
-            own = blocks == block
-            targets[own] = np.searchsorted(matrix.row(block).cumsum(), ranks[own], side="right")
-        return structs(shard=targets // per_shard, first_slot=first_slots[targets])
-
-    return F.arrow_udf(route, "struct<shard: int, first_slot: bigint>")("block", "rank")
+    def route(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        targets_of = lru_cache(maxsize=2)(matrix.targets)
+        for part, rank in batches:
+            found = by_part[np.searchsorted(parts, part.to_numpy(), sorter=by_part)]
+            numbers = part_starts[found] + rank.to_numpy()
+            sources = np.searchsorted(source_starts, numbers, side="right") - 1
+            targets = np.empty(len(numbers), np.int32)
+            for source in np.unique(sources):
+                own = sources == source
+                targets[own] = targets_of(source)[numbers[own] - source_starts[source]]
+            yield structs(
+                number=numbers, shard=targets // per_shard, first_slot=first_slots[targets]
+            )
+
+    result_type = "struct<number: bigint, shard: int, first_slot: bigint>"
+    return F.arrow_udf(route, result_type)("part", "rank")
+
+
+def _block_count(rows: int, rows_per_block: int) -> int:
+    return max(_MIN_BLOCKS, math.ceil(rows / rows_per_block))
 
 
 def _even_parts(total: int, parts: int) -> np.ndarray:
