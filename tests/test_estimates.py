@@ -5,9 +5,13 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from tests.support import bag, defined, frame, rows
+from tests.support import bag, defined, frame, plan_of, rows
 from wardhouse.plans import estimates
-from wardhouse.queries.estimates import approx_bill_quantiles, approx_distinct_patients
+from wardhouse.queries.estimates import (
+    approx_bill_quantiles,
+    approx_distinct_patients,
+    approx_dominant_ids,
+)
 
 
 def test_distinct_patients(spark, any_extract):
@@ -64,3 +68,16 @@ def test_a_dominant_value_is_found_among_many_rare_ones(spark):
         frame(spark, "v string", [(None,)])
     )
     assert rows(estimates.dominant_values(values, ["v"])) == bag([("v", "enough", 1_000, 200_000)])
+
+
+def test_nulls_do_not_crowd_out_a_dominant_value(spark):
+    values = spark.range(400_000).selectExpr(
+        "CASE WHEN id % 4000 = 0 THEN 'enough' WHEN id % 20 = 0 THEN string(id) END AS sparse",
+        "string(NULL) AS empty",
+    )
+    found = estimates.dominant_values(values, ["sparse", "empty"])
+    assert rows(found) == bag([("sparse", "enough", 100, 20_000)])
+
+
+def test_dominant_ids_take_two_scans_for_all_columns(spark, small_extract):
+    assert plan_of(approx_dominant_ids(spark, small_extract)).count("FileScan") == 2

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.clock import year_and_month
@@ -57,19 +57,22 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], one_in: int = 200)
     """The values that fill at least one in `one_in` of a column's non-null rows.
 
     A Misra-Gries summary names at most `2 * one_in` candidates per column and misses no such
-    value. That bound lets them be broadcast and counted, so the other values are never shuffled.
+    value; nulls, however many, take up only one of its counters. That bound lets the candidates be
+    broadcast to a second scan, which counts each of them, and all other values as one.
     """
-
-    def dominant(column: str) -> DataFrame:
-        values = rows.select(F.col(column).alias("id_value")).dropna()
-        summary = values.freqItems(["id_value"], support=0.5 / one_in)
-        candidates = summary.select(F.explode("id_value_freqItems").alias("id_value"))
-        return (
-            values.join(F.broadcast(candidates), "id_value")
-            .groupBy(F.lit(column).alias("column_name"), "id_value")
-            .agg(F.count("*").alias("approx_rows"))
-            .withColumn("total_rows", values.select(F.count("*")).scalar())
-            .where(F.col("approx_rows") * one_in >= F.col("total_rows"))
-        )
-
-    return union_all(map(dominant, columns))
+    keys = ["column_name", "id_value"]
+    summary = rows.freqItems(list(columns), support=0.5 / one_in).toDF(*columns)
+    candidates = (
+        summary.unpivot([], list(columns), *keys)
+        .withColumn("id_value", F.explode("id_value"))
+        .withColumn("candidate", F.col("id_value"))
+    )
+    return (
+        rows.unpivot([], list(columns), *keys)
+        .dropna()
+        .join(F.broadcast(candidates), keys, "left")
+        .groupBy("column_name", F.col("candidate").alias("id_value"))
+        .agg(F.count("*").alias("approx_rows"))
+        .withColumn("total_rows", F.sum("approx_rows").over(Window.partitionBy("column_name")))
+        .where(F.isnotnull("id_value") & (F.col("approx_rows") * one_in >= F.col("total_rows")))
+    )
