@@ -4,7 +4,8 @@ In a group, every giving node links to every other receiving node with weight 1.
 links would be quadratic in the group's size. Instead a group with several nodes on both sides
 becomes a relay that collects from its givers and hands the sum to each receiver, and a negative
 self-link takes back what a node would get from itself. The random jump is one more relay, so an
-iteration is two joins and two sums, with no total to fetch in between.
+iteration is two joins and two sums, with no total to fetch in between. It reaches every node, so
+its sum is copied to many lanes, each of which serves a part of them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from wardhouse.sources.scratch import Scratch, materialize
 
 _NODE, _RELAY, _JUMP = "n", "r", "j"
 _ITERATIONS_PER_PLAN = 4
+_JUMP_LANES = 4096
 
 
 def grouped_pagerank(
@@ -46,13 +48,13 @@ def grouped_pagerank(
         )
         scores = nodes.select("vertex", even.alias("score"))
         for done in range(1, iterations + 1):
-            scores = _spread(_spread(scores, outward), onward)
+            scores = _spread(_with_jump_lanes(_spread(scores, outward)), onward)
             if done % _ITERATIONS_PER_PLAN == 0:
                 scores = scratch.materialize(scores)
         return materialize(nodes.join(scores, "vertex").drop("vertex"), "scores")
 
 
-def _vertex(kind: str, name: str) -> Column:
+def _vertex(kind: str, name: Column | str) -> Column:
     """Nodes and relays share one column, told apart by a leading letter."""
     return F.concat(F.lit(kind), name)
 
@@ -128,13 +130,21 @@ def _outward_shares(nodes: DataFrame, links: DataFrame, damping: float) -> DataF
 def _onward_shares(nodes: DataFrame, links: DataFrame, even: Column) -> DataFrame:
     """Relays and the random jump hand on what they got; nodes keep theirs."""
     relayed = links.where(F.col("source").startswith(_RELAY))
+    lane = F.pmod(F.xxhash64("vertex"), F.lit(_JUMP_LANES)).cast("string")
     return (
         relayed.select("source", "target", F.lit(1.0).alias("share"))
-        .union(nodes.select(F.lit(_JUMP), "vertex", even))
+        .union(nodes.select(_vertex(_JUMP, lane), "vertex", even))
         .union(nodes.select("vertex", "vertex", F.lit(1.0)))
     )
 
 
+def _with_jump_lanes(scores: DataFrame) -> DataFrame:
+    """Replace the random jump's row by a copy for each of its lanes."""
+    lanes = f"transform(sequence(0, {_JUMP_LANES - 1}), lane -> vertex || lane)"
+    copies = f"explode(if(vertex = '{_JUMP}', {lanes}, array(vertex))) AS vertex"
+    return scores.selectExpr(copies, "score")
+
+
 def _spread(scores: DataFrame, shares: DataFrame) -> DataFrame:
     return (
         lookup(scores, shares.withColumnRenamed("source", "vertex"), ["vertex"])
