@@ -236,3 +236,20 @@ def test_linkage_tells_namesakes_apart_and_admits_ignorance(spark):
     assert (by_age["1e30"].matched_on, by_age["1e30"].candidates) == ("name", 2)
     assert by_age["72"].confidence > by_age["1e30"].confidence > 0
     assert [by_age[age][-4:] for age in ("0", None)] == [(None, 0, None, 0)] * 2
+
+
+def test_linkage_finds_a_misspelt_name_only_if_all_other_details_agree(spark):
+    patients = raw(
+        spark,
+        PATIENTS,
+        ("P1", "Ana Vell", "F", "40", "Velmora", at()),
+        (None, "Ana Vel", "F", "40", "Velmora", at()),
+        (None, "Anna Vell", "F", "41", "Velmora", at()),
+        (None, "Anne Vell", "F", "70", "Velmora", at()),
+    )
+    linked = linkage.suggest_patients(patients).collect()
+    assert {row.name: (row.suggested_patient_id, row.matched_on) for row in linked} == {
+        "Ana Vel": ("P1", "first_name, gender, city, birth_year"),
+        "Anna Vell": ("P1", "last_name, gender, city, birth_year"),
+        "Anne Vell": (None, None),
+    }

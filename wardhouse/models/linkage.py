@@ -1,8 +1,9 @@
 """Suggesting a patient for rows that were delivered without an id.
 
 A row is looked up under ever weaker clues, from all its details down to its name alone, and the
-first clue that fits anyone decides. Known patients are reduced to one best candidate per clue
-beforehand, so rows are never paired with all their namesakes.
+first clue that fits anyone decides. A misspelt or changed name usually keeps its first or its last
+word, so the last clues take one of those with all other details. Known patients are reduced to one
+best candidate per clue beforehand, so rows are never paired with all their namesakes.
 
 Confidence is measured, not assumed: every known delivery is treated in turn as if its id were
 missing, to see how often each kind of clue leads back to the right patient.
@@ -17,8 +18,15 @@ from wardhouse.operators.joins import lookup
 from wardhouse.plans.networks import comparable
 from wardhouse.sources.scratch import materialize
 
-# What must agree besides the name, from the strongest clue to the weakest.
-_CLUES = (("gender", "city", "birth_year"), ("birth_year",), ("city",), ())
+# What must agree, from the strongest clue to the weakest: a name, and then further details.
+_CLUES = (
+    ("name", "gender", "city", "birth_year"),
+    ("name", "birth_year"),
+    ("name", "city"),
+    ("name",),
+    ("first_name", "gender", "city", "birth_year"),
+    ("last_name", "gender", "city", "birth_year"),
+)
 _CLUE_KEY = ("clue_name", "clue_rank", "clue_details")
 _OLDEST_AGE = 120
 
@@ -27,7 +35,7 @@ def suggest_patients(raw_patients: DataFrame) -> DataFrame:
     """Every raw row without an id, with `suggested_patient_id` and a `confidence` from 0 to 1.
 
     `matched_on` names the details that agreed and `candidates` counts the patients they fit. A
-    row whose name nobody else has gets no suggestion, and confidence 0.
+    row whose clues fit nobody gets no suggestion, and confidence 0.
     """
     rows = _with_profile(raw_patients)
     keyless = rows.where("patient_id IS NULL")
@@ -42,7 +50,7 @@ def suggest_patients(raw_patients: DataFrame) -> DataFrame:
     matches = matches.join(F.broadcast(_trials_per_rank(known, per_patient)), "clue_rank", "left")
 
     reliability = (F.zeroifnull("hits") + 1) / (F.zeroifnull("trials") + 2)
-    descriptions = F.lit([", ".join(("name", *details)) for details in _CLUES])
+    descriptions = F.lit([", ".join(clue) for clue in _CLUES])
     return lookup(keyless, matches, ["profile"], "left").select(
         *PATIENTS.attributes,
         "load_ts",
@@ -59,6 +67,8 @@ def _with_profile(raw_patients: DataFrame) -> DataFrame:
     birth_year = F.when(age.between(0, _OLDEST_AGE), F.year(utc_date("load_ts")) - age)
     profile = F.struct(
         comparable("name"),
+        F.substring_index(comparable("name"), " ", 1).alias("first_name"),
+        F.substring_index(comparable("name"), " ", -1).alias("last_name"),
         F.left(comparable("gender"), F.lit(1)).alias("gender"),
         comparable("city"),
         birth_year.alias("birth_year"),
@@ -73,17 +83,18 @@ def _clues(rows: DataFrame) -> DataFrame:
     neighbouring years; those are not `exact`.
     """
     variants = []
-    for rank, details in enumerate(_CLUES):
+    for rank, (name_part, *details) in enumerate(_CLUES):
         complete = " AND ".join(f"profile.{name} IS NOT NULL" for name in ("name", *details))
         for years_off in (-1, 0, 1) if "birth_year" in details else (0,):
             shifted = {"birth_year": f"birth_year + {years_off}"}
             values = "".join(f", profile.{shifted.get(name, name)}" for name in details)
             variants.append(
                 f"struct({rank} AS clue_rank, xxhash64({rank}{values}) AS clue_details,"
-                f" {years_off} = 0 AS exact, {complete} AS complete)"
+                f" profile.{name_part} AS clue_name, {years_off} = 0 AS exact,"
+                f" {complete} AS complete)"
             )
     clues = f"inline(array({', '.join(variants)}))"
-    return rows.selectExpr("*", "profile.name AS clue_name", clues).where("complete")
+    return rows.selectExpr("*", clues).where("complete")
 
 
 def _best_matches(asked: DataFrame, per_patient: DataFrame) -> DataFrame:
