@@ -2,18 +2,26 @@
 
 Each stage takes the documents that the one before it kept. `sf_dir` is the folder that holds
 `documents.parquet`, `labels.parquet` and `benchmark.parquet`.
+
+No stage alters a row: extra columns pass through whatever their names, texts of any length are
+taken whole, and an empty table gives an empty one.
+
+    spark-submit --py-files wardhouse.zip corpus_pipeline.py CORPUS_FOLDER SHARD_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse import build_session
 from wardhouse.llm.decontamination import drop_contaminated
 from wardhouse.llm.labelled import training_labels
 from wardhouse.llm.mixing import mix_to_targets, vocabulary_topic, word_count
 from wardhouse.llm.near_duplicates import Resemblance, drop_near_duplicates
 from wardhouse.llm.quality import drop_low_quality, train_quality_model
 from wardhouse.llm.queries import read_table
-from wardhouse.llm.sharding import shuffle_into_shards
+from wardhouse.llm.sharding import shuffle_into_shards, write_shards
 from wardhouse.sources.scratch import Scratch
 
 TOKEN_SHARE = 0.5
@@ -21,18 +29,27 @@ SHARDS = 16
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the quality labels rejects. Without labels, all stay."""
+    """Drop what a classifier trained on the quality labels rejects. Without labels, all stay.
+
+    Each row is judged by its own text, even if its id is null or repeated. Null counts as empty.
+    """
     labels = training_labels(read_table(spark, sf_dir, "labels"), "quality")
     return drop_low_quality(docs, train_quality_model(docs, labels))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Texts without words all stay."""
+    """Keep the smallest id of each group of near duplicates.
+
+    Rows without words or without an id all stay. Rows that repeat an id stay or go together.
+    """
     return drop_near_duplicates(docs, Resemblance(shingle_words=5, similarity=0.8))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up a twentieth or more."""
+    """Drop documents of which benchmark passages make up a twentieth or more.
+
+    Each row is judged by its own text, even if its id is null or repeated. Rows without words stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -40,13 +57,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample `TOKEN_SHARE` of the words, thinning the largest sources, languages and topics.
 
     Documents without a source, a language or a topic form a group of their own in that dimension.
+    Rows without words are drawn like others, and rows with a null or repeated id share one draw.
     """
     dimensions = {"source": F.col("source"), "lang": F.col("lang"), "topic": vocabulary_topic()}
     return mix_to_targets(docs, dimensions, word_count(), token_share=TOKEN_SHARE)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle all documents into `SHARDS` equal shards, adding or replacing `shard` and `slot`."""
+    """Shuffle all documents into `SHARDS` equal shards, adding or replacing `shard` and `slot`.
+
+    Every row gets a slot of its own, even if it is all nulls or repeats another.
+    """
     return shuffle_into_shards(docs, SHARDS)
 
 
@@ -72,3 +93,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = scratch
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("corpus", help="the folder of the documents, labels and benchmark")
+    parser.add_argument("shards", help="a new folder, which gets one subfolder per shard")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.corpus), options.shards)
+
+
+if __name__ == "__main__":
+    main()
