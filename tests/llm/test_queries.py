@@ -103,3 +103,21 @@ def test_every_decision_of_the_pipeline_takes_effect(spark, tmp_path):
     sizes = Counter(row.shard for row in kept)
     assert len(sizes) == 16 and max(sizes.values()) - min(sizes.values()) <= 1
     assert corpus_pipeline.run(spark, str(tmp_path / "empty")).isEmpty()
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_passes_odd_rows_through_unaltered(spark, tmp_path, name, stage):
+    values = [(*row, None, None if row[1] is None else "a") for row in odd_rows()]
+    docs = documents(spark, values, "doc_id bigint, text string, lang string, source string")
+    labels = [(doc_id, 1) for doc_id, _ in odd_rows() if doc_id != 9005] + [(9001, None)]
+    items = [(1, prose(1, 20)), (2, ""), (None, None)]
+    frame(spark, "doc_id bigint, quality int", labels).write.parquet(f"{tmp_path}/labels.parquet")
+    frame(spark, "item_id int, text string", items).write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    result = stage(spark, docs, str(tmp_path))
+    assert sorted(result.columns) == sorted(docs.columns)
+    kept = rows(result, "doc_id", "text", "lang", "source")
+    if name == "mixing":
+        assert kept and kept.items() <= bag(values).items()
+    else:
+        assert kept == bag(values)
