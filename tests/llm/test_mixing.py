@@ -45,14 +45,44 @@ def test_a_scarce_value_is_kept_whole_and_an_unweighted_one_left_out(spark):
     dimensions = {"source": F.col("source")}
     cells = mixing.count_cells(skewed(spark), dimensions, F.lit(1))
     mixture = mixing.rake(cells, {"source": {"web": 1, "books": 9, "absent": 5}}, token_share=0.6)
-    chances = dict(cells.select("source", mixture.probability(dimensions)).collect())
+    weighed = mixture.with_probability(cells, dimensions)
+    chances = dict(weighed.select("source", "probability").collect())
     assert chances == pytest.approx({"books": 1, "web": 0.5, None: 0})
     assert mixture.gap < 0.005
-    assert mixing.tempered_targets(cells, max_values=1)["source"] == pytest.approx(
-        {"web": 200, mixing.OTHER: 20_000**0.5}
+    assert dict(mixing.tempered_targets(cells)["source"].collect()) == pytest.approx(
+        {"web": 200, "books": 100, mixing.OTHER: 100}
     )
 
 
+def test_each_of_ten_thousand_sources_meets_its_own_target(spark):
+    docs = spark.range(15_000).selectExpr(
+        "id AS doc_id", "if(id < 10000, string(id), 'hot') AS source", "id AS value", "0 AS weight"
+    )
+    dimensions = {"source": F.col("source")}
+    per_root = 7_500 / (5_000**0.5 + 10_000)
+    chance = F.when(F.col("source") == "hot", per_root / 5_000**0.5).otherwise(per_root)
+
+    sample = mixing.mix_to_targets(docs, dimensions, F.lit(1))
+    assert sample.where("source = 'hot'").count() / 7_500 == pytest.approx(0.007, abs=0.003)
+    assert sorted(sample.collect()) == sorted(docs.where(mixing.is_drawn(chance)).collect())
+    assert sample.columns == docs.columns
+    assert not any(node in plan_of(sample) for node in ("Python", "Arrow"))
+
+
+def test_joined_factors_equal_those_written_into_the_plan(spark):
+    dimensions = {name: F.col(name) for name in DIMENSIONS}
+    cells = mixing.count_cells(skewed(spark), dimensions, F.col("n"))
+    absent = {f"absent{number}": 1 for number in range(2_000)}
+
+    def chances(sources):
+        targets = {"source": sources, "lang": {"en": 1, "fr": 1}}
+        weighed = mixing.rake(cells, targets, 0.3).with_probability(cells, dimensions)
+        return {row[:3]: row.probability for row in weighed.collect()}
+
+    for sources in ({"web": 2, mixing.OTHER: 1}, {"books": 0, mixing.OTHER: 1}):
+        assert chances(sources | absent) == pytest.approx(chances(sources))
+
+
 def test_contradictory_targets_leave_a_gap(spark):
     cells = mixing.count_cells(skewed(spark), {"a": F.col("lang"), "b": F.col("lang")}, F.col("n"))
     targets = {"a": {"en": 9, "fr": 1}, "b": {"en": 1, "fr": 9}}

@@ -6,26 +6,32 @@ after another until all marginals hold at once (Deming and Stephan, 1940). A doc
 with the product of its factors as probability.
 
 Only built-in expressions are used. The corpus is read once to count tokens per cell and once to
-sample, and is never shuffled. The fitting aggregates the table of cells.
+sample. The fitting aggregates the table of cells. A dimension may have any number of values: their
+factors are a stored table that is joined to the cells and to the corpus, which is shuffled only if
+that table is too large to broadcast. The factors of a few values are written into the plan instead.
 """
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import cycle, islice
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import Scratch, materialize
 
 # The key that stands for null and for every value that has no weight of its own.
 OTHER = None
 
-Weights = Mapping[str | None, float]
+# A number for each value, as a mapping or as a table of distinct `value`s and their `weight`.
+Weights = Mapping[str | None, float] | DataFrame
 
 _CELLS_PER_TASK = 1_000_000
+# A map in the plan is searched entry by entry, so for more values than this a join is used.
+_INLINE_VALUES = 1_000
 _MAX_FACTOR = 1e9
 _CONTENT_WORD_BYTES = 6
 
@@ -54,26 +60,19 @@ def count_cells(docs: DataFrame, dimensions: Mapping[str, Column], tokens: Colum
     values = [column.cast("string").alias(name) for name, column in dimensions.items()]
     counted = docs.select(*values, F.greatest(tokens, F.lit(0)).alias("tokens"))
     cells = counted.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-    stored = materialize(cells, "cells")
-    return stored.coalesce(1 + stored.count() // _CELLS_PER_TASK)
+    return _in_few_tasks(materialize(cells, "cells"))
 
 
-def tempered_targets(
-    cells: DataFrame, exponent: float = 0.5, max_values: int = 1_000
-) -> dict[str, Weights]:
+def tempered_targets(cells: DataFrame, exponent: float = 0.5) -> dict[str, DataFrame]:
     """Weights that follow each value's tokens to a power: 1 keeps the mix and 0 evens it out.
 
-    The `max_values` largest values of a dimension get weights of their own, and all others share
-    that of `OTHER`.
+    Every value of a dimension gets a weight of its own, and null gets that of `OTHER`.
     """
-    total = cells.select(F.sum("tokens")).first()[0] or 0
-    targets = {}
-    for name in cells.drop("tokens").columns:
-        values = cells.where(F.isnotnull(name)).groupBy(name).agg(F.sum("tokens").alias("tokens"))
-        tokens = dict(values.orderBy(F.desc("tokens"), name).take(max_values))
-        tokens[OTHER] = total - sum(tokens.values())
-        targets[name] = {value: count**exponent for value, count in tokens.items() if count > 0}
-    return targets
+    weight = F.pow(F.sum("tokens"), exponent).alias("weight")
+    return {
+        name: cells.groupBy(F.col(name).alias("value")).agg(weight)
+        for name in cells.drop("tokens").columns
+    }
 
 
 @dataclass(frozen=True)
@@ -87,18 +86,23 @@ class Mixture:
     factors: Mapping[str, Weights]
     gap: float = math.inf
 
-    def probability(self, dimensions: Mapping[str, Column]) -> Column:
-        """A document's chance of being kept."""
-        factors = [_looked_up(self.factors[name], dimensions[name]) for name in self.factors]
-        return F.least(F.lit(1.0), math.prod(factors, start=F.lit(1.0)))
+    def with_probability(
+        self, docs: DataFrame, dimensions: Mapping[str, Column], column: str = "probability"
+    ) -> DataFrame:
+        """`docs` with each one's chance of being kept."""
+        found = {name: _unused_name() for name in self.factors}
+        for name, factors in self.factors.items():
+            docs = _looked_up(docs, factors, dimensions[name], found[name])
+        return docs.withColumn(column, _chance(found.values())).drop(*found.values())
+
 
-    def keeps(self, dimensions: Mapping[str, Column], seed: int = 0) -> Column:
-        """Whether a document is drawn, which depends only on its `doc_id`, its cell and the seed.
+def is_drawn(probability: Column, seed: int = 0) -> Column:
+    """Whether a document is drawn, which depends only on its `doc_id`, its chance and the seed.
 
-        So a retried task draws the same. Rows with a repeated or null id share one draw.
-        """
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mixture {seed}"), "doc_id"), 11) / 2.0**53
-        return draw < self.probability(dimensions)
+    So a retried task draws the same. Rows with a repeated or null id share one draw.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mixture {seed}"), "doc_id"), 11) / 2.0**53
+    return draw < probability
 
 
 def rake(
@@ -116,32 +120,15 @@ def rake(
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("raking needs targets, and a token share above 0 and up to 1")
-    for name, weights in targets.items():
-        cells = cells.where(_looked_up(weights, F.col(name)) > 0)
-    factors = {
-        name: {value: float(weight > 0) for value, weight in weights.items()}
-        for name, weights in targets.items()
-    }
-    wanted = {
-        name: _allot(_marginal(cells, factors, name), weights, token_share)
-        for name, weights in targets.items()
-    }
-
-    gaps = dict.fromkeys(targets, math.inf)
-    for name in islice(cycle(targets), max_sweeps * len(targets)):
-        gaps[name] = 0.0
-        for value, (certain, sampled) in _marginal(cells, factors, name).items():
-            goal = wanted[name][value]
-            gaps[name] = max(gaps[name], abs((certain + sampled) / goal - 1))
-            ratio = goal / (certain + sampled)
-            if ratio > 1 and sampled:
-                # Cells that are already kept whole cannot give more.
-                ratio = (goal - certain) / sampled
-            factor = factors[name][value] * ratio
-            factors[name][value] = min(max(factor, 1 / _MAX_FACTOR), _MAX_FACTOR)
-        if max(gaps.values()) <= tolerance:
-            break
-    return Mixture(factors, max(gaps.values()))
+    with Scratch(cells.sparkSession, "raking") as scratch:
+        fit = _Fit(scratch, cells, targets, token_share)
+        factors = dict(fit.first_factors)
+        gaps = dict.fromkeys(targets, math.inf)
+        for name in islice(cycle(targets), max_sweeps * len(targets)):
+            factors[name], gaps[name] = fit.corrected(factors, name)
+            if max(gaps.values()) <= tolerance:
+                break
+        return Mixture({name: _lasting(own) for name, own in factors.items()}, max(gaps.values()))
 
 
 def mix_to_targets(
@@ -160,49 +147,141 @@ def mix_to_targets(
     """
     cells = count_cells(docs, dimensions, tokens)
     mixture = rake(cells, targets or tempered_targets(cells), token_share)
-    return docs.where(mixture.keeps(dimensions, seed))
+    chance = _unused_name()
+    weighed = mixture.with_probability(docs, dimensions, chance)
+    return weighed.where(is_drawn(F.col(chance), seed)).drop(chance)
+
+
+class _Fit:
+    """The cells that have weight in every dimension, and the tokens wanted of each value."""
+
+    def __init__(
+        self, scratch: Scratch, cells: DataFrame, targets: Mapping[str, Weights], token_share: float
+    ):
+        self._scratch = scratch
+        self.first_factors: dict[str, Weights] = {}
+        for name, given in targets.items():
+            weights = self._held(given, cells.sparkSession)
+            self.first_factors[name] = _ones(weights)
+            cells = _looked_up(cells, weights, F.col(name), name).where(F.col(name)["weight"] > 0)
+        self._cells = _in_few_tasks(scratch.materialize(cells))
+        self._levels = {name: self._level(name, token_share) for name in targets}
+
+    def corrected(self, factors: Mapping[str, Weights], name: str) -> tuple[Weights, float]:
+        """New factors for one dimension, and its largest relative miss under the given ones."""
+        cells, found = self._cells, {other: _unused_name() for other in factors}
+        for other, own in factors.items():
+            cells = _looked_up(cells, own, F.col(other)["value"], found[other])
+        chances = cells.select(
+            F.col(name)["value"].alias("value"),
+            (F.col(name)["weight"] * self._levels[name]).alias("asked"),
+            F.col(found[name])["weight"].alias("factor"),
+            _chance(found.values()).alias("chance"),
+            "tokens",
+        )
+        marginal = chances.groupBy("value").agg(
+            F.expr("max(factor) AS factor"),
+            F.expr("least(max(asked), sum(tokens)) AS goal"),
+            F.expr("sum(if(chance = 1, tokens * chance, 0)) AS certain"),
+            F.expr("sum(if(chance < 1, tokens * chance, 0)) AS sampled"),
+        )
+        # Cells that are already kept whole cannot give more.
+        ratio = F.expr(
+            "if(goal > certain + sampled AND sampled > 0,"
+            " (goal - certain) / sampled, goal / (certain + sampled))"
+        )
+        factor = F.greatest(F.col("factor") * ratio, F.lit(1 / _MAX_FACTOR))
+        step = marginal.select(
+            "value",
+            F.least(factor, F.lit(_MAX_FACTOR)).alias("weight"),
+            F.expr("abs((certain + sampled) / goal - 1) AS miss"),
+        )
+        if not isinstance(factors[name], DataFrame):
+            rows = step.collect()
+            gap = max((row.miss for row in rows), default=0.0)
+            return {**factors[name], **{row.value: row.weight for row in rows}}, gap
+        # Values without a cell keep the factor they have.
+        merged = factors[name].alias("old").join(
+            step.alias("new"), F.expr("old.value <=> new.value"), "left"
+        )
+        stored = self._scratch.materialize(
+            merged.selectExpr("old.value", "coalesce(new.weight, old.weight) AS weight", "miss")
+        )
+        return stored.drop("miss"), stored.select(F.max("miss")).first()[0] or 0.0
+
+    def _held(self, weights: Weights, spark: SparkSession) -> Weights:
+        """All the weights: as a mapping if they are few, and otherwise as a stored table."""
+        if not isinstance(weights, DataFrame):
+            if len(weights) <= _INLINE_VALUES:
+                return weights
+            pairs = [
+                (value if value is OTHER else str(value), float(weight))
+                for value, weight in weights.items()
+            ]
+            weights = spark.createDataFrame(pairs, "value string, weight double")
+        stored = self._scratch.materialize(
+            weights.selectExpr("string(value) AS value", "double(weight) AS weight")
+        )
+        return dict(stored.collect()) if stored.count() <= _INLINE_VALUES else stored
+
+    def _level(self, name: str, token_share: float) -> float:
+        """The tokens per unit of weight that fill the sample if no value gives more than it has."""
+        values = self._cells.groupBy(F.col(name)["value"].alias("value")).agg(
+            F.max(F.col(name)["weight"]).alias("weight"), F.sum("tokens").alias("tokens")
+        )
+        level, whole_before = 0.0, None
+        while True:
+            scarce = F.col("tokens") <= F.col("weight") * level
+            total, whole, weight_left = values.select(
+                F.sum("tokens"),
+                F.sum(F.when(scarce, F.col("tokens")).otherwise(0)),
+                F.sum(F.when(~scarce, F.col("weight"))),
+            ).first()
+            if not weight_left or whole == whole_before:
+                return level
+            level, whole_before = max(level, (token_share * total - whole) / weight_left), whole
 
 
 def _words(text: str) -> Column:
     return F.split(text, r"\s+")
 
 
-def _looked_up(weights: Weights, value: Column) -> Column:
-    return F.coalesce(_own_weight(weights, value), F.lit(float(weights.get(OTHER, 0))))
+def _in_few_tasks(cells: DataFrame) -> DataFrame:
+    return cells.coalesce(1 + cells.count() // _CELLS_PER_TASK)
 
 
-def _own_weight(weights: Weights, value: Column) -> Column:
-    named = {key: float(weight) for key, weight in weights.items() if key is not OTHER}
-    table = F.from_json(F.lit(json.dumps(named)), "map<string, double>")
-    return F.try_element_at(table, value.cast("string"))
+def _unused_name() -> str:
+    return f"mixing_{uuid4().hex}"
 
 
-def _marginal(
-    cells: DataFrame, factors: Mapping[str, Weights], name: str
-) -> dict[str | None, tuple[float, float]]:
-    """Per weighted value, the expected tokens from cells kept whole and from sampled ones."""
-    chances = cells.select(
-        F.when(_own_weight(factors[name], F.col(name)).isNotNull(), F.col(name)).alias("value"),
-        "tokens",
-        Mixture(factors).probability({other: F.col(other) for other in factors}).alias("chance"),
-    )
-    sums = chances.groupBy("value").agg(
-        F.expr("sum(if(chance = 1, tokens * chance, 0))"),
-        F.expr("sum(if(chance < 1, tokens * chance, 0))"),
+def _ones(weights: Weights) -> Weights:
+    if isinstance(weights, DataFrame):
+        return weights.withColumn("weight", (F.col("weight") > 0).cast("double"))
+    return {value: float(weight > 0) for value, weight in weights.items()}
+
+
+def _lasting(factors: Weights) -> Weights:
+    return materialize(factors, "factors") if isinstance(factors, DataFrame) else factors
+
+
+def _chance(found: Iterable[str]) -> Column:
+    factors = [F.col(column)["weight"] for column in found]
+    return F.least(F.lit(1.0), math.prod(factors, start=F.lit(1.0)))
+
+
+def _looked_up(rows: DataFrame, weights: Weights, value: Column, column: str) -> DataFrame:
+    """Add a struct of each row's `value` and `weight`, or those of `OTHER` if it has no weight."""
+    value, key, weight = value.cast("string"), _unused_name(), _unused_name()
+    if isinstance(weights, DataFrame):
+        named = weights.select(F.col("value").alias(key), F.col("weight").alias(weight))
+        rows = rows.join(named, value == F.col(key), "left")
+        own, other = F.col(weight), weights.where("value IS NULL").select("weight").scalar()
+    else:
+        named = {name: float(number) for name, number in weights.items() if name is not OTHER}
+        table = F.from_json(F.lit(json.dumps(named)), "map<string, double>")
+        own, other = F.try_element_at(table, value), F.lit(float(weights.get(OTHER, 0)))
+    found = F.struct(
+        F.when(own.isNotNull(), value).alias("value"),
+        F.coalesce(own, other, F.lit(0.0)).alias("weight"),
     )
-    return {value: (certain, sampled) for value, certain, sampled in sums.collect()}
-
-
-def _allot(
-    marginal: Mapping[str | None, tuple[float, float]], weights: Weights, token_share: float
-) -> dict[str | None, float]:
-    """Split the sample's tokens by weight, giving no value more than it has."""
-    available = {value: sum(parts) for value, parts in marginal.items()}
-    tokens_left = token_share * sum(available.values())
-    scarce_first = sorted(available, key=lambda value: available[value] / weights[value])
-    allotted = {}
-    for done, value in enumerate(scarce_first):
-        share = weights[value] / sum(weights[other] for other in scarce_first[done:])
-        allotted[value] = min(available[value], tokens_left * share)
-        tokens_left -= allotted[value]
-    return allotted
+    return rows.withColumn(column, found).drop(key, weight)

@@ -127,9 +127,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = {name: F.col(name) for name in ("source", "lang", "topic")}
     cells = mixing.count_cells(described, dimensions, F.col("n_tokens"))
     mixture = mixing.rake(cells, mixing.tempered_targets(cells), token_share=0.5)
-    return described.withColumns(
-        {"probability": mixture.probability(dimensions), "kept": mixture.keeps(dimensions)}
-    )
+    weighed = mixture.with_probability(described, dimensions)
+    return weighed.withColumn("kept", mixing.is_drawn(F.col("probability")))
 
 
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
