@@ -86,7 +86,28 @@ def test_joined_factors_equal_those_written_into_the_plan(spark):
 def test_contradictory_targets_leave_a_gap(spark):
     cells = mixing.count_cells(skewed(spark), {"a": F.col("lang"), "b": F.col("lang")}, F.col("n"))
     targets = {"a": {"en": 9, "fr": 1}, "b": {"en": 1, "fr": 9}}
-    assert mixing.rake(cells, targets, token_share=0.1, max_sweeps=2).gap > 1
+    with pytest.warns(RuntimeWarning, match="misses a target weight"):
+        assert mixing.rake(cells, targets, token_share=0.1, max_sweeps=2).gap > 1
+
+
+def test_a_sample_that_cannot_meet_its_targets_says_so_and_keeps_its_size(spark):
+    dimensions = {"a": F.col("lang"), "b": F.col("lang")}
+    targets = {"a": {"en": 9, "fr": 1}, "b": {"en": 1, "fr": 9}}
+    with pytest.warns(RuntimeWarning, match="misses a target weight by 800.00%"):
+        sample = mixing.mix_to_targets(skewed(spark), dimensions, F.lit(1), targets, 0.1)
+    assert sample.count() == pytest.approx(6_000, rel=0.05)
+
+
+def test_strongly_tied_dimensions_are_swept_until_they_meet_their_targets(spark):
+    values = "('a', 'en', 1000), ('a', 'fr', 5), ('b', 'en', 5), ('b', 'fr', 1000)"
+    cells = spark.sql(f"SELECT * FROM VALUES {values} AS cells(source, lang, tokens)")
+    targets = {"source": {"a": 1, "b": 1}, "lang": {"en": 52, "fr": 48}}
+    mixture = mixing.rake(cells, targets, token_share=0.1)
+    assert mixture.gap <= 0.005
+    weighed = mixture.with_probability(cells, {name: F.col(name) for name in targets})
+    expected = weighed.withColumn("n", F.expr("tokens * probability"))
+    assert shares(expected, "source") == pytest.approx({"a": 0.5, "b": 0.5}, rel=0.005)
+    assert shares(expected, "lang") == pytest.approx({"en": 0.52, "fr": 0.48}, rel=0.005)
 
 
 def test_odd_rows_and_empty_tables_pass(spark):

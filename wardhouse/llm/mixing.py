@@ -3,7 +3,8 @@
 Targets for source, language and topic pull against each other, since each source has its own mix
 of the other two. Raking gives every value a factor, and corrects the factors of one dimension
 after another until all marginals hold at once (Deming and Stephan, 1940). A document is then kept
-with the product of its factors as probability.
+with the product of its factors as probability. Factors are held as logarithms, because targets that
+contradict each other drive them apart without bound.
 
 Only built-in expressions are used. The corpus is read once to count tokens per cell and once to
 sample. The fitting aggregates the table of cells. A dimension may have any number of values: their
@@ -13,9 +14,10 @@ that table is too large to broadcast. The factors of a few values are written in
 
 import json
 import math
+import warnings
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from itertools import cycle, islice
+from itertools import count, islice
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +34,10 @@ Weights = Mapping[str | None, float] | DataFrame
 _CELLS_PER_TASK = 1_000_000
 # A map in the plan is searched entry by entry, so for more values than this a join is used.
 _INLINE_VALUES = 1_000
-_MAX_FACTOR = 1e9
+_LOG_OF_ZERO = -math.inf
+# The misses have stopped falling once this many sweeps together take less than this share off them.
+_IDLE_SWEEPS = 10
+_LEAST_PROGRESS = 0.001
 _CONTENT_WORD_BYTES = 6
 
 
@@ -77,22 +82,22 @@ def tempered_targets(cells: DataFrame, exponent: float = 0.5) -> dict[str, DataF
 
 @dataclass(frozen=True)
 class Mixture:
-    """The calibrated `factors` of each dimension's values.
+    """The logarithms of the calibrated factors of each dimension's values.
 
-    `gap` is the largest relative miss of a marginal in the last sweep. It stays above the tolerance
-    if the targets contradict each other on this corpus.
+    `gap` is the largest relative miss of a marginal under these factors. It stays above the
+    tolerance if the targets contradict each other on this corpus.
     """
 
-    factors: Mapping[str, Weights]
+    log_factors: Mapping[str, Weights]
     gap: float = math.inf
 
     def with_probability(
         self, docs: DataFrame, dimensions: Mapping[str, Column], column: str = "probability"
     ) -> DataFrame:
         """`docs` with each one's chance of being kept."""
-        found = {name: _unused_name() for name in self.factors}
-        for name, factors in self.factors.items():
-            docs = _looked_up(docs, factors, dimensions[name], found[name])
+        found = {name: _unused_name() for name in self.log_factors}
+        for name, factors in self.log_factors.items():
+            docs = _looked_up(docs, factors, dimensions[name], found[name], _LOG_OF_ZERO)
         return docs.withColumn(column, _chance(found.values())).drop(*found.values())
 
 
@@ -110,25 +115,30 @@ def rake(
     targets: Mapping[str, Weights],
     token_share: float = 0.5,
     tolerance: float = 0.005,
-    max_sweeps: int = 25,
+    max_sweeps: int | None = None,
 ) -> Mixture:
     """Calibrate a sample of `token_share` of the tokens, in which each dimension meets its weights.
 
     No document is repeated: a value with fewer tokens than its weight asks for is kept whole, and
     the others of its dimension make up the rest. Values without weight, their own or that of
     `OTHER`, are left out, and so are their tokens from the total. Weights of absent values lapse.
+
+    Sweeps go on until every marginal is within `tolerance` or the misses stop falling, unless the
+    caller sets `max_sweeps`. A gap that remains is reported in a `RuntimeWarning`.
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("raking needs targets, and a token share above 0 and up to 1")
     with Scratch(cells.sparkSession, "raking") as scratch:
-        fit = _Fit(scratch, cells, targets, token_share)
-        factors = dict(fit.first_factors)
-        gaps = dict.fromkeys(targets, math.inf)
-        for name in islice(cycle(targets), max_sweeps * len(targets)):
-            factors[name], gaps[name] = fit.corrected(factors, name)
-            if max(gaps.values()) <= tolerance:
-                break
-        return Mixture({name: _lasting(own) for name, own in factors.items()}, max(gaps.values()))
+        factors, gap = _Fit(scratch, cells, targets, token_share).swept(tolerance, max_sweeps)
+        mixture = Mixture({name: _lasting(own) for name, own in factors.items()}, gap)
+    if gap > tolerance:
+        warnings.warn(
+            f"the sample misses a target weight by {gap:.2%}, where {tolerance:.2%} is tolerated; "
+            "the targets may contradict each other on this corpus",
+            RuntimeWarning,
+            stacklevel=2,
+        )
+    return mixture
 
 
 def mix_to_targets(
@@ -143,7 +153,8 @@ def mix_to_targets(
 
     `targets` maps dimension names to the weights of their values, and defaults to
     `tempered_targets`. Null values count as `OTHER`. Documents without tokens are drawn like the
-    others of their cell, and an empty table gives an empty sample.
+    others of their cell, and an empty table gives an empty sample. Targets that cannot all be met
+    give a `RuntimeWarning` with the remaining miss.
     """
     cells = count_cells(docs, dimensions, tokens)
     mixture = rake(cells, targets or tempered_targets(cells), token_share)
@@ -159,19 +170,46 @@ class _Fit:
         self, scratch: Scratch, cells: DataFrame, targets: Mapping[str, Weights], token_share: float
     ):
         self._scratch = scratch
-        self.first_factors: dict[str, Weights] = {}
+        self._first_factors: dict[str, Weights] = {}
         for name, given in targets.items():
             weights = self._held(given, cells.sparkSession)
-            self.first_factors[name] = _ones(weights)
+            self._first_factors[name] = _keeping_all(weights)
             cells = _looked_up(cells, weights, F.col(name), name).where(F.col(name)["weight"] > 0)
         self._cells = _in_few_tasks(scratch.materialize(cells))
         self._levels = {name: self._level(name, token_share) for name in targets}
 
-    def corrected(self, factors: Mapping[str, Weights], name: str) -> tuple[Weights, float]:
-        """New factors for one dimension, and its largest relative miss under the given ones."""
+    def swept(self, tolerance: float, max_sweeps: int | None) -> tuple[dict[str, Weights], float]:
+        """Factors within `tolerance`, or else those of the last sweep that helped, and their gap.
+
+        The sum of the misses counts as progress too, so that one value which cannot meet its
+        target does not end the fitting of the others.
+        """
+        factors, best = dict(self._first_factors), self._first_factors
+        gaps, sums = dict.fromkeys(factors, math.inf), {}
+        lowest, idle = [math.inf, math.inf], 0
+        for _ in islice(count(), max_sweeps):
+            for name in factors:
+                factors[name], gaps[name], sums[name] = self._corrected(factors, name)
+                if max(gaps.values()) <= tolerance and (gap := self._gap(factors)) <= tolerance:
+                    return factors, gap
+            misses = [max(gaps.values()), sum(sums.values())]
+            if any(miss < low * (1 - _LEAST_PROGRESS) for miss, low in zip(misses, lowest)):
+                best, lowest, idle = dict(factors), list(map(min, misses, lowest)), 0
+            elif (idle := idle + 1) == _IDLE_SWEEPS:
+                break
+        return best, self._gap(best)
+
+    def _gap(self, factors: Mapping[str, Weights]) -> float:
+        return max(self._corrected(factors, name)[1] for name in factors)
+
+    def _corrected(self, factors: Mapping[str, Weights], name: str) -> tuple[Weights, float, float]:
+        """One dimension's next factors, with its largest and its summed miss under the given ones.
+
+        The sum is on a log scale, on which one huge miss does not hide the others.
+        """
         cells, found = self._cells, {other: _unused_name() for other in factors}
         for other, own in factors.items():
-            cells = _looked_up(cells, own, F.col(other)["value"], found[other])
+            cells = _looked_up(cells, own, F.col(other)["value"], found[other], _LOG_OF_ZERO)
         chances = cells.select(
             F.col(name)["value"].alias("value"),
             (F.col(name)["weight"] * self._levels[name]).alias("asked"),
@@ -186,20 +224,20 @@ class _Fit:
             F.expr("sum(if(chance < 1, tokens * chance, 0)) AS sampled"),
         )
         # Cells that are already kept whole cannot give more.
-        ratio = F.expr(
+        log_ratio = F.expr(
             "if(goal > certain + sampled AND sampled > 0,"
-            " (goal - certain) / sampled, goal / (certain + sampled))"
+            " ln(goal - certain) - ln(sampled), ln(goal / (certain + sampled)))"
         )
-        factor = F.greatest(F.col("factor") * ratio, F.lit(1 / _MAX_FACTOR))
         step = marginal.select(
             "value",
-            F.least(factor, F.lit(_MAX_FACTOR)).alias("weight"),
+            (F.col("factor") + log_ratio).alias("weight"),
             F.expr("abs((certain + sampled) / goal - 1) AS miss"),
         )
         if not isinstance(factors[name], DataFrame):
             rows = step.collect()
-            gap = max((row.miss for row in rows), default=0.0)
-            return {**factors[name], **{row.value: row.weight for row in rows}}, gap
+            corrected = {**factors[name], **{row.value: row.weight for row in rows}}
+            misses = [row.miss for row in rows]
+            return corrected, max(misses, default=0.0), sum(map(math.log1p, misses))
         # Values without a cell keep the factor they have.
         merged = factors[name].alias("old").join(
             step.alias("new"), F.expr("old.value <=> new.value"), "left"
@@ -207,7 +245,8 @@ class _Fit:
         stored = self._scratch.materialize(
             merged.selectExpr("old.value", "coalesce(new.weight, old.weight) AS weight", "miss")
         )
-        return stored.drop("miss"), stored.select(F.max("miss")).first()[0] or 0.0
+        largest, summed = stored.select(F.max("miss"), F.sum(F.log1p("miss"))).first()
+        return stored.drop("miss"), largest or 0.0, summed or 0.0
 
     def _held(self, weights: Weights, spark: SparkSession) -> Weights:
         """All the weights: as a mapping if they are few, and otherwise as a stored table."""
@@ -254,10 +293,12 @@ def _unused_name() -> str:
     return f"mixing_{uuid4().hex}"
 
 
-def _ones(weights: Weights) -> Weights:
+def _keeping_all(weights: Weights) -> Weights:
+    """The factors that keep every value whole which has a weight, and nothing of the others."""
     if isinstance(weights, DataFrame):
-        return weights.withColumn("weight", (F.col("weight") > 0).cast("double"))
-    return {value: float(weight > 0) for value, weight in weights.items()}
+        factor = F.when(F.col("weight") > 0, 0.0).otherwise(_LOG_OF_ZERO)
+        return weights.withColumn("weight", factor)
+    return {value: 0.0 if weight > 0 else _LOG_OF_ZERO for value, weight in weights.items()}
 
 
 def _lasting(factors: Weights) -> Weights:
@@ -266,11 +307,13 @@ def _lasting(factors: Weights) -> Weights:
 
 def _chance(found: Iterable[str]) -> Column:
     factors = [F.col(column)["weight"] for column in found]
-    return F.least(F.lit(1.0), math.prod(factors, start=F.lit(1.0)))
+    return F.exp(F.least(F.lit(0.0), sum(factors, start=F.lit(0.0))))
 
 
-def _looked_up(rows: DataFrame, weights: Weights, value: Column, column: str) -> DataFrame:
-    """Add a struct of each row's `value` and `weight`, or those of `OTHER` if it has no weight."""
+def _looked_up(
+    rows: DataFrame, weights: Weights, value: Column, column: str, default: float = 0.0
+) -> DataFrame:
+    """Add a struct of each row's `value` and `weight`: its own, else `OTHER`'s, else `default`."""
     value, key, weight = value.cast("string"), _unused_name(), _unused_name()
     if isinstance(weights, DataFrame):
         named = weights.select(F.col("value").alias(key), F.col("weight").alias(weight))
@@ -279,9 +322,9 @@ def _looked_up(rows: DataFrame, weights: Weights, value: Column, column: str) ->
     else:
         named = {name: float(number) for name, number in weights.items() if name is not OTHER}
         table = F.from_json(F.lit(json.dumps(named)), "map<string, double>")
-        own, other = F.try_element_at(table, value), F.lit(float(weights.get(OTHER, 0)))
+        own, other = F.try_element_at(table, value), F.lit(float(weights.get(OTHER, default)))
     found = F.struct(
         F.when(own.isNotNull(), value).alias("value"),
-        F.coalesce(own, other, F.lit(0.0)).alias("weight"),
+        F.coalesce(own, other, F.lit(default)).alias("weight"),
     )
     return rows.withColumn(column, found).drop(key, weight)
