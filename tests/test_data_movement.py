@@ -7,9 +7,9 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import at, bag, frame, plan_of, rows, without_broadcasts
+from tests.support import at, bag, frame, plan_of, raw, rows, without_broadcasts
 from wardhouse.feeds import DOCTORS
-from wardhouse.jobs import retraction
+from wardhouse.jobs import cleaning, retraction
 from wardhouse.operators import merge
 from wardhouse.tables import FACT_HEALTHCARE
 
@@ -38,6 +38,17 @@ def shuffles(plan: str) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
 
 
+@pytest.mark.parametrize(("stored", "most_shuffles"), [(2, 3), (100, 4)])
+def test_new_rows_are_shuffled_once_on_their_way_in(spark, store, stored, most_shuffles):
+    for name, ids in (("old", range(stored)), ("new", (0, stored))):
+        doctors = raw(spark, DOCTORS, *[(f"D{n}", name, None) for n in ids])
+        with store.transaction() as transaction, written_plans() as plans:
+            added = cleaning.merge_feed(transaction, DOCTORS, doctors)
+    (found,) = map(shuffles, plans.values())
+    assert set(found) == {"doctor_id"} and len(found) <= most_shuffles
+    assert rows(added, "doctor_id", "doctor_name") == bag([(f"D{stored}", "new")])
+
+
 def test_groups_differ_by_their_repeats_and_the_places_of_their_nulls(spark):
     same = [("same", 1, 2), ("same", None, None), ("repeats", 1, 1), ("repeats", 2, 2)]
     old = [*same, ("repeats", 1, 1), ("nulls", 1, None), ("gone", 1, 1), (None, 1, 1)]
