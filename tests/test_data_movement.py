@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import at, bag, frame, plan_of, raw, rows, without_broadcasts
-from wardhouse.feeds import DOCTORS
+from wardhouse import Warehouse
+from wardhouse.feeds import APPOINTMENTS, DOCTORS, PATIENTS
 from wardhouse.jobs import cleaning, retraction
 from wardhouse.operators import merge
 from wardhouse.tables import FACT_HEALTHCARE
@@ -38,6 +39,20 @@ def shuffles(plan: str) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
 
 
+def test_a_bulk_refresh_rebuilds_instead_of_patching(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.raw.append(PATIENTS, raw(spark, PATIENTS, ("P1", None, None, None, None)))
+    warehouse.raw.append(DOCTORS, raw(spark, DOCTORS, ("D1", None, None)))
+    for day in range(2):
+        visit = (f"A{day}", "P1", "D1", "2025-03-07", None, None, at(day))
+        warehouse.raw.append(APPOINTMENTS, raw(spark, APPOINTMENTS, visit))
+        with written_plans() as plans:
+            warehouse.refresh(at(day))
+    derived = [plan for path, plan in plans.items() if re.search("/fact_|/anomaly_log", path)]
+    assert ["LeftAnti" in plan for plan in derived] == [False, False]
+    assert rows(warehouse.store.read(FACT_HEALTHCARE), "appointment_count") == bag([(2,)])
+
+
 @pytest.mark.parametrize(("stored", "most_shuffles"), [(2, 3), (100, 4)])
 def test_new_rows_are_shuffled_once_on_their_way_in(spark, store, stored, most_shuffles):
     for name, ids in (("old", range(stored)), ("new", (0, stored))):
