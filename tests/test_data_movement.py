@@ -12,6 +12,7 @@ from wardhouse import Warehouse
 from wardhouse.feeds import APPOINTMENTS, DOCTORS, PATIENTS
 from wardhouse.jobs import cleaning, retraction
 from wardhouse.operators import merge
+from wardhouse.sources.store import TableStore
 from wardhouse.tables import FACT_HEALTHCARE
 
 
@@ -39,6 +40,15 @@ def shuffles(plan: str) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
 
 
+@pytest.mark.parametrize(("buckets", "expected"), [(16, []), (64, ["bucket"])])
+def test_only_many_buckets_are_worth_a_shuffle(spark, tmp_path, buckets, expected):
+    table = spark.range(40).selectExpr(*[f"id AS {name}" for name in FACT_HEALTHCARE.columns])
+    with written_plans() as plans:
+        stored = TableStore(spark, str(tmp_path), buckets).replace(FACT_HEALTHCARE, table)
+    assert [shuffles(plan) for plan in plans.values()] == [expected]
+    assert rows(stored) == rows(table)
+
+
 def test_a_bulk_refresh_rebuilds_instead_of_patching(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.raw.append(PATIENTS, raw(spark, PATIENTS, ("P1", None, None, None, None)))
