@@ -12,6 +12,7 @@ from wardhouse import Warehouse
 from wardhouse.feeds import APPOINTMENTS, DOCTORS, PATIENTS
 from wardhouse.jobs import cleaning, retraction
 from wardhouse.operators import merge
+from wardhouse.operators.joins import lookup
 from wardhouse.sources.store import TableStore
 from wardhouse.tables import FACT_HEALTHCARE
 
@@ -40,6 +41,14 @@ def shuffles(plan: str) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
 
 
+def test_each_lookup_has_its_own_shuffles_and_adds_no_column_to_them(spark):
+    events, first, second = [
+        spark.range(9, numPartitions=2).selectExpr("id AS k", f"id + {n} AS v{n}") for n in range(3)
+    ]
+    found = shuffles(plan_of(lookup(lookup(events, first, ["k"]), second, ["k"])))
+    assert [keys.startswith("hash(") for keys in found] == [True] * 4
+
+
 @pytest.mark.parametrize(("buckets", "expected"), [(16, []), (64, ["bucket"])])
 def test_only_many_buckets_are_worth_a_shuffle(spark, tmp_path, buckets, expected):
     table = spark.range(40).selectExpr(*[f"id AS {name}" for name in FACT_HEALTHCARE.columns])
