@@ -11,6 +11,7 @@ from tests.support import at, bag, frame, plan_of, raw, rows, without_broadcasts
 from wardhouse import Warehouse
 from wardhouse.feeds import APPOINTMENTS, DOCTORS, PATIENTS
 from wardhouse.jobs import cleaning, retraction
+from wardhouse.models.linkage import suggest_patients
 from wardhouse.operators import merge
 from wardhouse.operators.joins import lookup
 from wardhouse.sources.store import TableStore
@@ -41,6 +42,17 @@ def shuffles(plan: str) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
 
 
+def test_linkage_stores_no_row_per_clue(spark):
+    known = [(f"P{n}", f"Ana Vell{n}", "F", "40", "Velmora") for n in range(5)]
+    patients = raw(spark, PATIENTS, *known, (None, "Ana Vell3", "F", "41", "Velmora"))
+    with written_plans() as plans:
+        linked = suggest_patients(patients)
+    assert sum(spark.read.parquet(path).count() for path in plans) == len(known)
+    assert rows(linked, "suggested_patient_id", "matched_on") == bag(
+        [("P3", "name, gender, city, birth_year")]
+    )
+
+
 def test_each_lookup_has_its_own_shuffles_and_adds_no_column_to_them(spark):
     events, first, second = [
         spark.range(9, numPartitions=2).selectExpr("id AS k", f"id + {n} AS v{n}") for n in range(3)

@@ -9,7 +9,9 @@ Confidence is measured, not assumed: every known delivery is treated in turn as
 missing, to see how often each kind of clue leads back to the right patient.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.feeds import PATIENTS
@@ -27,6 +29,11 @@ _CLUES = (
     ("first_name", "gender", "city", "birth_year"),
     ("last_name", "gender", "city", "birth_year"),
 )
+# The words of a name are cut out where they are needed, so that profiles stay short.
+_WORDS = {
+    "first_name": "substring_index(profile.name, ' ', 1)",
+    "last_name": "substring_index(profile.name, ' ', -1)",
+}
 _CLUE_KEY = ("clue_name", "clue_rank", "clue_details")
 _OLDEST_AGE = 120
 
@@ -40,14 +47,11 @@ def suggest_patients(raw_patients: DataFrame) -> DataFrame:
     rows = _with_profile(raw_patients)
     keyless = rows.where("patient_id IS NULL")
     keyed = rows.where("patient_id IS NOT NULL").select("patient_id", "load_ts", "profile")
-    known = _clues(materialize(keyed.distinct(), "deliveries"))
+    known = keyed.distinct().groupBy("patient_id", "profile").agg(F.count("*").alias("deliveries"))
+    known = materialize(known, "deliveries")
 
-    per_patient = known.groupBy(*_CLUE_KEY, "patient_id").agg(F.count("*").alias("deliveries"))
-    per_patient = materialize(per_patient, "clues")
-    matches = _best_matches(
-        _clues(keyless.select("profile").distinct()).where("exact"), per_patient
-    )
-    matches = matches.join(F.broadcast(_trials_per_rank(known, per_patient)), "clue_rank", "left")
+    matches = _best_matches(keyless.select("profile").distinct(), known)
+    matches = matches.join(F.broadcast(_trials_per_rank(known)), "clue_rank", "left")
 
     reliability = (F.zeroifnull("hits") + 1) / (F.zeroifnull("trials") + 2)
     descriptions = F.lit([", ".join(clue) for clue in _CLUES])
@@ -67,8 +71,6 @@ def _with_profile(raw_patients: DataFrame) -> DataFrame:
     birth_year = F.when(age.between(0, _OLDEST_AGE), F.year(utc_date("load_ts")) - age)
     profile = F.struct(
         comparable("name"),
-        F.substring_index(comparable("name"), " ", 1).alias("first_name"),
-        F.substring_index(comparable("name"), " ", -1).alias("last_name"),
         F.left(comparable("gender"), F.lit(1)).alias("gender"),
         comparable("city"),
         birth_year.alias("birth_year"),
@@ -76,31 +78,48 @@ def _with_profile(raw_patients: DataFrame) -> DataFrame:
     return raw_patients.withColumn("profile", profile)
 
 
-def _clues(rows: DataFrame) -> DataFrame:
+def _detail(name: str) -> str:
+    return _WORDS.get(name, f"profile.{name}")
+
+
+def _is_complete(details: Sequence[str]) -> str:
+    return " AND ".join(f"profile.{name} IS NOT NULL" for name in ("name", *details))
+
+
+def _clues(rows: DataFrame, years_off: Sequence[int] = (0,)) -> DataFrame:
     """One row per clue that a profile has all the details for.
 
-    An age fixes the year of birth only to within one, so clues that use it also come for the two
-    neighbouring years; those are not `exact`.
+    A clue that uses the year of birth comes once for each of `years_off`, with the `near_details`
+    that it would have in that year.
+    """
+
+    def digest(rank: int, details: Sequence[str], off: int) -> str:
+        shifted = {"birth_year": f"birth_year + {off}"}
+        values = "".join(f", profile.{shifted.get(name, name)}" for name in details)
+        return f"xxhash64({rank}{values})"
+
+    variants = [
+        f"struct({rank} AS clue_rank, {_detail(name_part)} AS clue_name,"
+        f" {digest(rank, details, 0)} AS clue_details,"
+        f" {digest(rank, details, off)} AS near_details, {_is_complete(details)} AS complete)"
+        for rank, (name_part, *details) in enumerate(_CLUES)
+        for off in (years_off if "birth_year" in details else (0,))
+    ]
+    return rows.selectExpr("*", f"inline(array({', '.join(variants)}))").where("complete")
+
+
+def _best_matches(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """Per profile, the most often delivered patient under its strongest clue that fits anyone.
+
+    An age fixes the year of birth only to within one, so the few `asked` profiles also look in the
+    two neighbouring years.
     """
-    variants = []
-    for rank, (name_part, *details) in enumerate(_CLUES):
-        complete = " AND ".join(f"profile.{name} IS NOT NULL" for name in ("name", *details))
-        for years_off in (-1, 0, 1) if "birth_year" in details else (0,):
-            shifted = {"birth_year": f"birth_year + {years_off}"}
-            values = "".join(f", profile.{shifted.get(name, name)}" for name in details)
-            variants.append(
-                f"struct({rank} AS clue_rank, xxhash64({rank}{values}) AS clue_details,"
-                f" profile.{name_part} AS clue_name, {years_off} = 0 AS exact,"
-                f" {complete} AS complete)"
-            )
-    clues = f"inline(array({', '.join(variants)}))"
-    return rows.selectExpr("*", clues).where("complete")
-
-
-def _best_matches(asked: DataFrame, per_patient: DataFrame) -> DataFrame:
-    """Per profile, the most often delivered patient under its strongest clue that fits anyone."""
+    near_key = ("clue_name", "clue_rank", "near_details")
+    wanted = _clues(asked, (-1, 0, 1)).select(*near_key, "clue_details").distinct()
     per_clue = (
-        lookup(per_patient, asked.select(*_CLUE_KEY).distinct(), _CLUE_KEY, "left_semi")
+        lookup(_clues(known).drop("clue_details"), wanted, near_key)
+        .groupBy(*_CLUE_KEY, "patient_id")
+        .agg(F.sum("deliveries").alias("deliveries"))
         .groupBy(*_CLUE_KEY)
         .agg(
             F.count("*").alias("candidates"),
@@ -109,24 +128,45 @@ def _best_matches(asked: DataFrame, per_patient: DataFrame) -> DataFrame:
         )
     )
     return (
-        lookup(asked, per_clue, _CLUE_KEY)
+        lookup(_clues(asked), per_clue, _CLUE_KEY)
         .groupBy("profile")
         .agg(F.min(F.struct("clue_rank", "candidates", "lead", "best")).alias("match"))
         .select("profile", "match.*")
     )
 
 
-def _trials_per_rank(known: DataFrame, per_patient: DataFrame) -> DataFrame:
+def _trials_per_rank(known: DataFrame) -> DataFrame:
     """One row per kind of clue: how often it decided a hidden delivery, and how often rightly."""
-    shared = (
-        per_patient.groupBy(*_CLUE_KEY).agg(F.sum("deliveries").alias("total")).where("total > 1")
-    )
-    still_matched = lookup(per_patient, shared, _CLUE_KEY, "left_semi")
-    fits_self = F.when(F.col("deliveries") > 1, F.col("clue_rank"))
+    profiles = known.groupBy("profile").agg(F.sum("deliveries").alias("deliveries"))
+    decided = _with_shared_clue(profiles, "clue_rank").drop("deliveries").dropna(subset="clue_rank")
     return (
-        lookup(known.where("exact"), still_matched, [*_CLUE_KEY, "patient_id"])
-        .groupBy("patient_id", "load_ts", "profile")
-        .agg(F.min("clue_rank").alias("clue_rank"), F.min(fits_self).alias("own_rank"))
+        lookup(_with_shared_clue(known, "own_rank", "patient_id"), decided, ["profile"])
         .groupBy("clue_rank")
-        .agg(F.count("*").alias("trials"), F.expr("count_if(own_rank = clue_rank) AS hits"))
+        .agg(
+            F.sum("deliveries").alias("trials"),
+            F.expr("sum(if(own_rank = clue_rank, deliveries, 0)) AS hits"),
+        )
     )
+
+
+def _with_shared_clue(counts: DataFrame, column: str, *owner: str) -> DataFrame:
+    """Add the rank of the strongest clue that fits a further delivery of the same `owner`, if any.
+
+    `counts` has one row per owner and profile, so a window holds the different profiles under a
+    clue, however many patients and deliveries have them.
+    """
+
+    def is_shared(details: Sequence[str]) -> Column:
+        alike = [_detail(name) for name in details if name != "birth_year"]
+        window = Window.partitionBy(*owner, "clue_name", *alike)
+        if "birth_year" in details:
+            window = window.orderBy("profile.birth_year").rangeBetween(-1, 1)
+        return F.expr(_is_complete(details)) & (F.sum("deliveries").over(window) > 1)
+
+    # From the weakest clue up, so that the shuffle by name also serves the three narrower clues.
+    rows, named_by = counts.withColumn(column, F.lit(None).cast("int")), None
+    for rank, (name_part, *details) in reversed(list(enumerate(_CLUES))):
+        if name_part != named_by:
+            rows, named_by = rows.withColumn("clue_name", F.expr(_detail(name_part))), name_part
+        rows = rows.withColumn(column, F.when(is_shared(details), rank).otherwise(F.col(column)))
+    return rows.drop("clue_name")
