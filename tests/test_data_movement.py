@@ -53,6 +53,13 @@ def test_linkage_stores_no_row_per_clue(spark):
     )
 
 
+def test_a_diff_shuffles_no_hash_beside_the_keys(spark):
+    old, new = [frame(spark, "k int, v int", [(None, value), (1, 1)]) for value in (1, 2)]
+    changes = merge.diff(old, new, ["k"])
+    assert shuffles(plan_of(changes)) == ["_key", "_key"]
+    assert rows(changes) == bag([(None, 2, "UPDATE")])
+
+
 def test_each_lookup_has_its_own_shuffles_and_adds_no_column_to_them(spark):
     events, first, second = [
         spark.range(9, numPartitions=2).selectExpr("id AS k", f"id + {n} AS v{n}") for n in range(3)
