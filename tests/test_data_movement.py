@@ -3,7 +3,9 @@
 import re
 from contextlib import contextmanager
 from unittest.mock import patch
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -14,6 +16,7 @@ from wardhouse.jobs import cleaning, retraction
 from wardhouse.models.linkage import suggest_patients
 from wardhouse.operators import merge
 from wardhouse.operators.joins import lookup
+from wardhouse.sources.scratch import Scratch
 from wardhouse.sources.store import TableStore
 from wardhouse.tables import FACT_HEALTHCARE
 
@@ -42,6 +45,13 @@ def shuffles(plan: str) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
 
 
+def test_intermediate_tables_are_cut_into_files_that_tasks_can_share(spark):
+    with Scratch(spark, "test") as scratch:
+        files = scratch.materialize(spark.range(500_000, numPartitions=1)).inputFiles()
+        lengths = [pq.read_metadata(urlparse(file).path).num_rows for file in files]
+    assert sorted(lengths) == [100_000, 200_000, 200_000]
+
+
 def test_linkage_stores_no_row_per_clue(spark):
     known = [(f"P{n}", f"Ana Vell{n}", "F", "40", "Velmora") for n in range(5)]
     patients = raw(spark, PATIENTS, *known, (None, "Ana Vell3", "F", "41", "Velmora"))
