@@ -11,11 +11,12 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import at, bag, frame, plan_of, raw, rows, without_broadcasts
 from wardhouse import Warehouse
-from wardhouse.feeds import APPOINTMENTS, DOCTORS, PATIENTS
+from wardhouse.feeds import APPOINTMENTS, BILLING, DOCTORS, PATIENTS
 from wardhouse.jobs import cleaning, retraction
 from wardhouse.models.linkage import suggest_patients
 from wardhouse.operators import merge
 from wardhouse.operators.joins import lookup
+from wardhouse.plans.cleaning import validate
 from wardhouse.sources.scratch import Scratch
 from wardhouse.sources.store import TableStore
 from wardhouse.tables import FACT_HEALTHCARE
@@ -52,6 +53,15 @@ def test_intermediate_tables_are_cut_into_files_that_tasks_can_share(spark):
     assert sorted(lengths) == [100_000, 200_000, 200_000]
 
 
+@pytest.mark.parametrize("day", [0, -30_000])
+def test_winners_are_shuffled_by_their_id_alone_and_keep_their_load_time(spark, day):
+    times = [at(day, seconds=second) for second in (0, 59.999999, 60)]
+    bills = [("B1", "P1", "2025-03-07", str(amount), time) for amount, time in enumerate(times)]
+    winners = validate(BILLING, raw(spark, BILLING, *bills))
+    assert shuffles(plan_of(winners)) == ["billing_id"]
+    assert rows(winners, "amount", "load_ts") == bag([(1.0, times[1])])
+
+
 def test_linkage_stores_no_row_per_clue(spark):
     known = [(f"P{n}", f"Ana Vell{n}", "F", "40", "Velmora") for n in range(5)]
     patients = raw(spark, PATIENTS, *known, (None, "Ana Vell3", "F", "41", "Velmora"))
