@@ -19,7 +19,8 @@ from wardhouse.operators.joins import lookup
 from wardhouse.plans.cleaning import validate
 from wardhouse.sources.scratch import Scratch
 from wardhouse.sources.store import TableStore
-from wardhouse.tables import FACT_HEALTHCARE
+from wardhouse.streaming import live
+from wardhouse.tables import FACT_HEALTHCARE, VISIT_BILL_MATCHES
 
 
 @pytest.fixture(autouse=True)
@@ -62,6 +63,17 @@ def test_winners_are_shuffled_by_their_id_alone_and_keep_their_load_time(spark,
     assert rows(winners, "amount", "load_ts") == bag([(1.0, times[1])])
 
 
+def test_arrivals_are_not_shuffled_again_to_meet_the_new_ids(spark, raw_tables, store):
+    visit = ("A1", "P1", "D1", "2025-03-07", None, None)
+    raw_tables.append(APPOINTMENTS, raw(spark, APPOINTMENTS, visit))
+    raw_tables.append(BILLING, raw(spark, BILLING, ("B1", "P1", "2025-03-07", "5")))
+    with written_plans() as plans:
+        live.start_visit_bill_matches(raw_tables, store).awaitTermination()
+    by_id = [keys for plan in plans.values() for keys in shuffles(plan) if "billing_id" in keys]
+    assert len(by_id) == 2
+    assert rows(store.read(VISIT_BILL_MATCHES), "appointments", "billed") == bag([(1, 5.0)])
+
+
 def test_linkage_stores_no_row_per_clue(spark):
     known = [(f"P{n}", f"Ana Vell{n}", "F", "40", "Velmora") for n in range(5)]
     patients = raw(spark, PATIENTS, *known, (None, "Ana Vell3", "F", "41", "Velmora"))
