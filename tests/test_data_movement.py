@@ -20,6 +20,7 @@ from wardhouse.plans.cleaning import validate
 from wardhouse.sources.scratch import Scratch
 from wardhouse.sources.store import TableStore
 from wardhouse.streaming import live
+from wardhouse.streaming.replay import replay
 from wardhouse.tables import FACT_HEALTHCARE, VISIT_BILL_MATCHES
 
 
@@ -54,6 +55,13 @@ def test_intermediate_tables_are_cut_into_files_that_tasks_can_share(spark):
     assert sorted(lengths) == [100_000, 200_000, 200_000]
 
 
+def test_replay_sorts_no_rows_into_partitions_and_adds_no_empty_load(spark, raw_tables):
+    history = {BILLING: raw(spark, BILLING, *[("B1", None, None, None, at(day)) for day in (0, 9)])}
+    with patch.object(DataFrameWriter, "partitionBy", side_effect=AssertionError):
+        loads = [raw_tables.newest_load(BILLING) for _ in replay(history, raw_tables, parts=3)]
+    assert loads == [1, 1, 2]
+
+
 @pytest.mark.parametrize("day", [0, -30_000])
 def test_winners_are_shuffled_by_their_id_alone_and_keep_their_load_time(spark, day):
     times = [at(day, seconds=second) for second in (0, 59.999999, 60)]
