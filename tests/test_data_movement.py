@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import at, bag, frame, plan_of, raw, rows, without_broadcasts
 from wardhouse import Warehouse
 from wardhouse.feeds import APPOINTMENTS, BILLING, DOCTORS, PATIENTS
-from wardhouse.jobs import cleaning, retraction
+from wardhouse.jobs import cleaning, ledger, retraction
 from wardhouse.models.linkage import suggest_patients
 from wardhouse.operators import merge
 from wardhouse.operators.joins import lookup
@@ -21,7 +21,7 @@ from wardhouse.sources.scratch import Scratch
 from wardhouse.sources.store import TableStore
 from wardhouse.streaming import live
 from wardhouse.streaming.replay import replay
-from wardhouse.tables import FACT_HEALTHCARE, VISIT_BILL_MATCHES
+from wardhouse.tables import CONSUMED_FILES, FACT_HEALTHCARE, RETRACTED_FILES, VISIT_BILL_MATCHES
 
 
 @pytest.fixture(autouse=True)
@@ -142,6 +142,24 @@ def test_new_rows_are_shuffled_once_on_their_way_in(spark, store, stored, most_s
     assert rows(added, "doctor_id", "doctor_name") == bag([(f"D{stored}", "new")])
 
 
+@pytest.mark.parametrize(
+    ("consumed", "retracted", "joined"),
+    [((), (), 0), ((0, 1), (), 0), ((0, 2), (3,), 3), (range(5), (), 5)],
+)
+def test_raw_rows_meet_the_ledger_only_where_new_and_spent_ones_mingle(
+    spark, store, consumed, retracted, joined
+):
+    files = [("doctors", f"{day}.csv", at(day), 1) for day in range(5)]
+    for table, days in ((CONSUMED_FILES, consumed), (RETRACTED_FILES, retracted)):
+        store.replace(table, frame(spark, table.ddl, [files[day] for day in days]))
+    watched = patch.object(ledger, "outstanding", wraps=ledger.outstanding)
+    with store.transaction() as transaction, watched as judged:
+        found = ledger.freeze_outstanding(transaction, frame(spark, CONSUMED_FILES.ddl, files))
+        assert rows(found) == bag(files[day] for day in {*range(5)} - {*consumed, *retracted})
+        asked = [call.args[1] for call in judged.call_args_list]
+        assert sum(each.count() for each in asked if each.columns == found.columns) == joined
+
+
 def test_groups_differ_by_their_repeats_and_the_places_of_their_nulls(spark):
     same = [("same", 1, 2), ("same", None, None), ("repeats", 1, 1), ("repeats", 2, 2)]
     old = [*same, ("repeats", 1, 1), ("nulls", 1, None), ("gone", 1, 1), (None, 1, 1)]
