@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import at, bag, frame, plan_of, raw, rows, without_broadcasts
+from tests.support import at, bag, frame, plan_of, raw, rows, validated, without_broadcasts
 from wardhouse import Warehouse
 from wardhouse.feeds import APPOINTMENTS, BILLING, DOCTORS, PATIENTS
 from wardhouse.jobs import cleaning, ledger, retraction
 from wardhouse.models.linkage import suggest_patients
 from wardhouse.operators import merge
 from wardhouse.operators.joins import lookup
+from wardhouse.plans import facts
 from wardhouse.plans.cleaning import validate
 from wardhouse.sources.scratch import Scratch
 from wardhouse.sources.store import TableStore
@@ -82,6 +83,20 @@ def test_arrivals_are_not_shuffled_again_to_meet_the_new_ids(spark, raw_tables,
     assert rows(store.read(VISIT_BILL_MATCHES), "appointments", "billed") == bag([(1, 5.0)])
 
 
+def test_visits_are_counted_and_billed_in_one_shuffle(spark):
+    tables = validated(
+        spark,
+        patients=[("P1", None, None, None, None)],
+        doctors=[("D1", None, None)],
+        appointments=[(key, "P1", "D1", "2025-03-07", "NO_SHOW", None) for key in ("A1", "A2")],
+        billing=[("B1", "P1", "2025-03-07", "70")],
+    )
+    with Scratch(spark, "test") as scratch:
+        fact = facts.fact_by_business_keys(tables, materialize=scratch.materialize)
+        assert not any("patient_id, doctor_id" in keys for keys in shuffles(plan_of(fact)))
+        assert rows(fact) == bag([("P1", "D1", 20250307, None, 2, 2, 70)])
+
+
 def test_linkage_stores_no_row_per_clue(spark):
     known = [(f"P{n}", f"Ana Vell{n}", "F", "40", "Velmora") for n in range(5)]
     patients = raw(spark, PATIENTS, *known, (None, "Ana Vell3", "F", "41", "Velmora"))
