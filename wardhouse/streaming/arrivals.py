@@ -1,12 +1,13 @@
 """Telling the first delivery of an id from its repeats, however late those come.
 
-Spark's state store keeps each id with two timestamps, and a micro-batch looks up only its own ids.
+Spark's state store keeps each id on disk, and a micro-batch looks up only its own ids.
 There is no watermark, so no id is ever forgotten. The state is saved with the stream's checkpoint
 and outlives any executor.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardhouse.feeds import Feed
 from wardhouse.operators.joins import union_all
 from wardhouse.plans.cleaning import validate
+from wardhouse.session import state_on_disk
 from wardhouse.sources.raw import RawTables
 from wardhouse.sources.store import TableStore, Transaction
 from wardhouse.streaming.runner import combined_stream, split_by_feed, start_job
@@ -36,23 +38,30 @@ def start_on_arrivals(
         job(transaction, _arrivals(batch, feeds))
 
     rows = combined_stream(raw, feeds)
-    return start_job(union_all([rows, _new_ids(rows, feeds)]), store, name, on_batch, interval)
+    stream = union_all([rows, _new_ids(rows, feeds)])
+    with state_on_disk(raw.spark):
+        return start_job(stream, store, name, on_batch, interval)
 
 
 def _new_ids(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The `feed` and `new_id` of each id that one micro-batch alone has held so far.
+    """The `feed` and `new_id` of each id that no earlier micro-batch has held.
 
-    Unlike `dropDuplicates`, an aggregate reduces a hot id to one row per task before the shuffle.
-    The clock stands still during a micro-batch, and shows the same time when that is redone.
+    A checkpoint fixes the number of state partitions, so a streaming aggregate would hold ever more
+    ids in each task. `dropDuplicates` holds none, but shuffles every row that it is given. A hot id
+    is therefore first reduced to one row per Arrow batch.
     """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
     own_id = F.coalesce(*[F.when(F.col("feed") == feed.name, F.col(feed.key)) for feed in feeds])
     return (
-        rows.select("feed", own_id.alias("new_id"), F.current_timestamp().alias("batch_time"))
+        rows.select("feed", own_id.alias("new_id"))
         .dropna()
-        .groupBy("feed", "new_id")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
+        .mapInArrow(thinned, "feed string, new_id string")
+        .dropDuplicates()
     )
 
 

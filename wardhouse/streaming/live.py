@@ -16,6 +16,7 @@ from wardhouse.sources.raw import RawTables
 from wardhouse.sources.store import TableStore, Transaction
 from wardhouse.streaming.arrivals import Arrivals, start_on_arrivals
 from wardhouse.streaming.runner import start, start_job
+from wardhouse.streaming.sizing import size_shuffles
 from wardhouse.tables import (
     DOCTOR_DAYS,
     ERROR_RATES,
@@ -46,6 +47,7 @@ def start_patient_changes(
 
     def job(transaction: Transaction, batch: DataFrame) -> None:
         known = transaction.read(patients, transaction.buckets_of(patients, batch))
+        size_shuffles(known, batch)
         transaction.append(PATIENT_CHANGES, live.patient_changes(known, batch))
         merge_feed(transaction, PATIENTS, batch)
 
@@ -78,6 +80,7 @@ def start_overload_alerts(
         appointments = transaction.scratch.materialize(arrived[APPOINTMENTS])
         buckets = transaction.buckets_of(DOCTOR_DAYS, appointments)
         booked = transaction.read(DOCTOR_DAYS, buckets)
+        size_shuffles(booked, appointments)
         transaction.append(OVERLOAD_ALERTS, live.overload_alerts(booked, appointments, limits))
         transaction.replace(DOCTOR_DAYS, live.doctor_days(booked, appointments), buckets)
 
@@ -95,8 +98,9 @@ def start_visit_bill_matches(
             live.visit_and_bill_events(arrived[APPOINTMENTS], arrived[BILLING])
         )
         buckets = transaction.buckets_of(PATIENT_DAYS, additions)
-        days = live.patient_days(transaction.read(PATIENT_DAYS, buckets), additions)
-        days = transaction.replace(PATIENT_DAYS, days, buckets)
+        stored = transaction.read(PATIENT_DAYS, buckets)
+        size_shuffles(stored, additions)
+        days = transaction.replace(PATIENT_DAYS, live.patient_days(stored, additions), buckets)
         transaction.replace(VISIT_BILL_MATCHES, live.visit_bill_matches(days), buckets)
 
     return start_on_arrivals(raw, store, VISIT_BILL_MATCHES.name, feeds, job, interval)
